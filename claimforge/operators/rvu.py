@@ -50,3 +50,32 @@ def rvu_on_service_date(lines: DataFrame, rvu: DataFrame) -> DataFrame:
     return j.select("procedure_code", F.col("service_date").alias("on_date"),
                     best.eff.alias("effective_date"), best.work.alias("work_rvu"),
                     best.total.alias("total_rvu"))
+
+
+def covering_version(facts: DataFrame, versions: DataFrame, keys: list[str], on_date,
+                     fields: list[str], eff: str = "effective_date", end: str = "end_date",
+                     prefix: str = "v_") -> DataFrame:
+    """Point-in-time lookup on a small effective-dated dimension.
+
+    For each fact row, among the dimension rows with equal ``keys`` whose
+    [eff, end] covers ``on_date`` (null end open), take the one with the
+    latest ``eff``; its ``fields`` are added as ``prefix + field`` (null when
+    none covers).  The dimension is folded to one row per key holding all of
+    its versions and joined by broadcast, so facts are not shuffled.
+    """
+    on = F.col(on_date) if isinstance(on_date, str) else on_date
+    packed = versions.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(
+        F.collect_list(F.struct(F.col(eff).alias("eff"), F.col(end).alias("end"),
+                                *[F.col(f).alias(f) for f in fields])).alias("_vers"))
+    cond = None
+    for k in keys:
+        c = facts[k] == packed[f"_k_{k}"]
+        cond = c if cond is None else cond & c
+    j = facts.join(small(packed), cond, "left")
+    cov = F.filter(F.coalesce(F.col("_vers"), F.array()),
+                   lambda v: (v.eff <= on) & (v.end.isNull() | (on <= v.end)))
+    best = F.array_max(cov)
+    out = j.select(*[facts[c] for c in facts.columns],
+                   *[best[f].alias(prefix + f) for f in fields],
+                   best["eff"].alias(prefix + eff))
+    return out
