@@ -15,3 +15,19 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # The few pandas-backed steps (ordered per-key state) run Python on the
+    # executors.  Pickling this package's functions by value lets executors
+    # run them without the package being installed there.
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -84,13 +84,16 @@ def with_fee_schedule(lines: DataFrame, rvu: DataFrame, as_of, how: str = "left"
 
 
 def price_fast(lines: DataFrame, rvu: DataFrame, as_of) -> DataFrame:
-    """Adds ``rvu_total`` (per unit) and ``line_reimbursement`` to each line."""
+    """Adds ``rvu_total`` (per unit), ``line_reimbursement`` (rounded to
+    cents) and ``line_amount_exact`` (unrounded) to each line."""
     j = with_fee_schedule(lines, rvu, as_of)
     rvu_total = F.coalesce(F.col("_total"), F.lit(DEFAULT_RVU).cast("decimal(8,4)")).cast("decimal(8,4)")
     units = F.coalesce(F.col("units"), F.lit(1))
-    amount = F.round(rvu_total * units.cast("decimal(10,0)") * F.lit(FAST_CONVERSION_FACTOR).cast("decimal(4,2)"), 2)
+    exact = (rvu_total * units.cast("decimal(10,0)") * F.lit(FAST_CONVERSION_FACTOR).cast("decimal(4,2)")).cast("decimal(24,6)")
     keep = [c for c in lines.columns]
-    return j.select(*keep, rvu_total.alias("rvu_total"), amount.cast("decimal(12,2)").alias("line_reimbursement"))
+    return j.select(*keep, rvu_total.alias("rvu_total"),
+                    F.round(exact, 2).cast("decimal(12,2)").alias("line_reimbursement"),
+                    exact.alias("line_amount_exact"))
 
 
 def price_full(lines: DataFrame, rvu: DataFrame, facilities: DataFrame, as_of,

@@ -181,8 +181,8 @@ def standard_rules(as_of) -> list[Rule]:
 
 
 # Financial classes accepted by the comprehensive rule set.
-VALID_FINANCIAL_CLASSES = ["INPATIENT", "OUTPATIENT", "EMERGENCY", "OBSERVATION", "AMBULATORY",
-                           "MEDICARE", "MEDICAID", "COMMERCIAL", "SELF_PAY", "WORKERS_COMP", "OTHER"]
+VALID_FINANCIAL_CLASSES = ["INPATIENT", "OUTPATIENT", "EMERGENCY", "OBSERVATION", "CLINIC",
+                           "HOME_HEALTH", "HOSPICE", "SNF", "REHAB", "PSYCH", "SUBSTANCE_ABUSE"]
 
 
 def comprehensive_rules(as_of) -> list[Rule]:
@@ -215,7 +215,7 @@ def comprehensive_rules(as_of) -> list[Rule]:
              (c("line_rows") == 0) | (F.abs((total - c("line_charge_sum")).cast("double")) <= tolerance),
              "Claim total does not match the sum of line charges", "total_charges"),
         Rule("FVR003", "financial_class", "financial", "error",
-             F.coalesce(F.upper(F.trim("financial_class")).isin(*VALID_FINANCIAL_CLASSES), F.lit(False)),
+             F.coalesce(F.upper("financial_class").isin(*VALID_FINANCIAL_CLASSES), F.lit(False)),
              "Unknown financial class", "financial_class"),
         Rule("CCR001", "diagnosis_code", "coding", "error", icd10_loose("primary_diagnosis_code"),
              "Primary diagnosis missing or not ICD-10 shaped", "primary_diagnosis_code"),

@@ -99,11 +99,13 @@ def pricing_audit(spark: SparkSession, base: str, as_of=None) -> DataFrame:
                      "total_rvu", "reimbursement", "charge_amount"))
 
 
-def claim_expected_fast(t: Tables, as_of) -> DataFrame:
-    """Per claim with lines: the sum of its rounded fast-priced line amounts."""
+def claim_expected_fast(t: Tables, as_of, round_lines: bool = True) -> DataFrame:
+    """Per claim with lines: the fast-priced expected reimbursement, either
+    the sum of the rounded line amounts or the rounded sum of exact ones."""
     p = price_fast(latest_lines(t.claim_lines), t.rvu_data, as_of)
-    return p.groupBy(F.col("claim_id").alias("_cid")).agg(
-        F.sum("line_reimbursement").cast("decimal(22,2)").alias("expected"))
+    total = (F.sum("line_reimbursement") if round_lines
+             else F.round(F.sum("line_amount_exact"), 2))
+    return p.groupBy(F.col("claim_id").alias("_cid")).agg(total.cast("decimal(22,2)").alias("expected"))
 
 
 VARIANCE_EDGES = [-50, -25, -10, -5, 0, 5, 10, 25, 50]
@@ -176,7 +178,7 @@ def revenue_by_payer(spark: SparkSession, base: str, as_of=None, start=None, end
     t = Tables(spark, base)
     d = _claims_as_of(as_of, t)
     c = t.claims.filter(between_inclusive("created_at", start, end) & optional_eq("facility_id", facility_id))
-    e = claim_expected_fast(t, d)
+    e = claim_expected_fast(t, d, round_lines=False)
     j = c.join(e, c.id == e._cid, "left")
     g = (j.groupBy("insurance_type")
          .agg(F.count(F.lit(1)).alias("claims"),
@@ -224,7 +226,7 @@ def payer_contract_rates(spark: SparkSession, base: str, as_of=None) -> DataFram
     d = _claims_as_of(as_of, t)
     c = t.claims.select("id", "facility_id", "financial_class_id", "created_at", "total_charges")
     m = claims_with_contract(c, t.payer_classes)
-    e = claim_expected_fast(t, d)
+    e = claim_expected_fast(t, d, round_lines=False)
     j = m.join(e, m.id == e._cid, "left")
     g = (j.groupBy("facility_id", "financial_class_id")
          .agg(F.first("v_payer_name", ignorenulls=True).alias("payer_name"),
