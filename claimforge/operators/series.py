@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def epoch_us(c) -> Column:
     """Microseconds since the epoch of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", EPOCH, F.col(c) if isinstance(c, str) else c)
+    return F.timestamp_diff("MICROSECOND", _epoch(), F.col(c) if isinstance(c, str) else c)
 
 
 def ordered(keys: list[str]):
