@@ -441,3 +441,197 @@ def top_diagnoses(spark: SparkSession, base: str, start=None, end=None, facility
     w = Window.orderBy(F.desc("claims"), F.asc("diagnosis_code"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "diagnosis_code",
                       "claims", "charges", "avg_charges")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names) stating what the reports return with their default parameters.
+# ---------------------------------------------------------------------------
+
+_SECS = "((epoch_us(updated_at) - epoch_us(created_at)) / 1e6)"
+_AS_OF_DAY = "(SELECT CAST(max(created_at) AS DATE) FROM claims)"
+_AS_OF_TS = "(SELECT max(created_at) FROM claims)"
+
+DAILY_CLAIMS_SUMMARY_SQL = f"""
+SELECT CAST(created_at AS DATE) AS processing_date, facility_id, count(*) AS total_claims,
+  count(*) FILTER (WHERE processing_status = 'completed') AS completed,
+  count(*) FILTER (WHERE processing_status = 'failed') AS failed,
+  count(*) FILTER (WHERE processing_status = 'processing') AS processing,
+  CAST(sum(total_charges) AS DECIMAL(22,2)) AS total_charges, avg(CAST(total_charges AS DOUBLE)) AS avg_charges,
+  max(total_charges) AS max_charges, min(total_charges) AS min_charges,
+  count(DISTINCT patient_account_number) AS unique_patients, count(DISTINCT billing_provider_npi) AS unique_providers,
+  avg({_SECS}) AS avg_processing_seconds
+FROM claims WHERE created_at >= CAST({_AS_OF_DAY} - INTERVAL 90 DAY AS TIMESTAMP)
+GROUP BY 1, 2
+"""
+
+HOURLY_THROUGHPUT_SQL = f"""
+SELECT date_trunc('hour', created_at) AS processing_hour, facility_id, count(*) AS claims_count,
+  count(*) / 3600.0 AS claims_per_second, CAST(sum(total_charges) AS DECIMAL(22,2)) AS total_revenue,
+  count(*) FILTER (WHERE processing_status = 'failed') AS failed_count,
+  count(*) FILTER (WHERE processing_status = 'failed') * 100.0 / count(*) AS failure_rate_percent
+FROM claims WHERE created_at >= {_AS_OF_TS} - INTERVAL 7 DAY
+GROUP BY 1, 2
+"""
+
+FIVE_MINUTE_METRICS_SQL = f"""
+SELECT date_trunc('hour', created_at) + to_minutes(CAST(floor(minute(created_at) / 5) * 5 AS INTEGER)) AS metric_interval,
+  facility_id, count(*) AS claims_processed, count(*) / 300.0 AS claims_per_second,
+  count(*) FILTER (WHERE processing_status = 'completed') AS successful,
+  count(*) FILTER (WHERE processing_status = 'failed') AS failed,
+  CAST(sum(total_charges) AS DECIMAL(22,2)) AS total_revenue, avg({_SECS}) AS avg_processing_seconds,
+  min(created_at) AS interval_start, max(created_at) AS interval_end
+FROM claims WHERE created_at >= {_AS_OF_TS} - INTERVAL 24 HOUR
+GROUP BY 1, 2
+"""
+
+MINUTE_METRICS_P95_SQL = f"""
+SELECT date_trunc('minute', created_at) AS minute, count(*) AS total,
+  count(*) FILTER (WHERE processing_status = 'completed') AS completed,
+  count(*) FILTER (WHERE processing_status = 'failed') AS failed,
+  count(*) FILTER (WHERE processing_status = 'pending') AS pending,
+  avg({_SECS}) AS avg_seconds, quantile_cont({_SECS}, 0.95) AS p95_seconds,
+  CAST(sum(total_charges) AS DECIMAL(22,2)) AS total_charges
+FROM claims WHERE created_at >= {_AS_OF_TS} - INTERVAL 24 HOUR
+GROUP BY 1
+"""
+
+PROVIDER_PERFORMANCE_MONTHLY_SQL = f"""
+SELECT billing_provider_npi, billing_provider_name, facility_id,
+  CAST(date_trunc('month', created_at) AS DATE) AS performance_month, count(*) AS total_claims,
+  count(*) FILTER (WHERE processing_status = 'completed') AS successful,
+  count(*) FILTER (WHERE processing_status = 'failed') AS failed,
+  count(*) FILTER (WHERE processing_status = 'completed') * 100.0 / count(*) AS success_rate_percent,
+  CAST(sum(total_charges) AS DECIMAL(22,2)) AS total_charges, avg(CAST(total_charges AS DOUBLE)) AS avg_charges,
+  count(DISTINCT patient_account_number) AS unique_patients, count(DISTINCT primary_diagnosis_code) AS unique_diagnoses,
+  avg({_SECS}) AS avg_processing_seconds
+FROM claims
+WHERE created_at >= CAST({_AS_OF_DAY} - INTERVAL 12 MONTH AS TIMESTAMP) AND billing_provider_npi IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+DIAGNOSIS_ANALYTICS_SQL = f"""
+WITH lt AS (SELECT claim_id, count(*) AS n, sum(coalesce(units, 0)) AS u, sum(coalesce(charge_amount, 0)) AS ch
+            FROM claim_lines GROUP BY claim_id)
+SELECT primary_diagnosis_code, CAST(date_trunc('month', created_at) AS DATE) AS analytics_month,
+  count(*) AS claim_count, CAST(sum(total_charges) AS DECIMAL(22,2)) AS total_charges,
+  avg(CAST(total_charges AS DOUBLE)) AS avg_charges, count(DISTINCT patient_account_number) AS unique_patients,
+  count(DISTINCT billing_provider_npi) AS unique_providers, count(DISTINCT facility_id) AS unique_facilities,
+  CAST(coalesce(sum(lt.n), 0) AS BIGINT) AS total_line_items, avg(CAST(lt.n AS DOUBLE)) AS avg_line_items,
+  CAST(coalesce(sum(lt.u), 0) AS BIGINT) AS total_units, avg(CAST(lt.u AS DOUBLE)) AS avg_units,
+  CAST(coalesce(sum(lt.ch), 0) AS DECIMAL(30,2)) AS total_line_charges,
+  count(*) FILTER (WHERE processing_status = 'completed') AS completed,
+  count(*) FILTER (WHERE processing_status = 'failed') AS failed,
+  count(*) FILTER (WHERE processing_status = 'completed') * 100.0 / count(*) AS completion_rate_percent
+FROM claims c LEFT JOIN lt ON lt.claim_id = c.id
+WHERE created_at >= CAST({_AS_OF_DAY} - INTERVAL 12 MONTH AS TIMESTAMP) AND primary_diagnosis_code IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PROCEDURE_PAYER_PERFORMANCE_SQL = f"""
+SELECT l.procedure_code, l.procedure_description, c.insurance_type AS payer_type,
+  CAST(date_trunc('month', c.created_at) AS DATE) AS performance_month, count(*) AS procedure_count,
+  CAST(sum(l.charge_amount) AS DECIMAL(20,2)) AS total_charges, avg(CAST(l.charge_amount AS DOUBLE)) AS avg_charge,
+  CAST(sum(l.units) AS BIGINT) AS total_units, avg(CAST(l.units AS DOUBLE)) AS avg_units,
+  count(DISTINCT c.id) AS unique_claims, count(DISTINCT c.patient_account_number) AS unique_patients,
+  count(DISTINCT c.billing_provider_npi) AS unique_providers,
+  count(*) FILTER (WHERE c.processing_status = 'completed') AS successful,
+  count(*) FILTER (WHERE c.processing_status = 'failed') AS failed,
+  count(*) FILTER (WHERE c.processing_status = 'completed') * 100.0 / count(*) AS success_rate_percent
+FROM claim_lines l JOIN claims c ON l.claim_id = c.id
+WHERE c.created_at >= CAST({_AS_OF_DAY} - INTERVAL 12 MONTH AS TIMESTAMP) AND l.procedure_code IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+FACILITY_DASHBOARD_DAILY_SQL = f"""
+WITH f AS (SELECT facility_id AS ff, CAST(failed_at AS DATE) AS fd, sum(charge_amount) AS amt,
+                  count(DISTINCT failure_category) AS cats
+           FROM failed_claims WHERE failed_at >= CAST({_AS_OF_DAY} - INTERVAL 30 DAY AS TIMESTAMP) GROUP BY 1, 2),
+g AS (SELECT c.facility_id, fa.facility_name, CAST(c.created_at AS DATE) AS performance_date, count(*) AS daily_claims,
+        count(DISTINCT patient_account_number) AS unique_patients, count(DISTINCT billing_provider_npi) AS unique_providers,
+        CAST(sum(total_charges) AS DECIMAL(22,2)) AS daily_revenue, avg(CAST(total_charges AS DOUBLE)) AS avg_claim_amount,
+        count(*) FILTER (WHERE processing_status = 'completed') AS completed,
+        count(*) FILTER (WHERE processing_status = 'failed') AS failed,
+        count(*) FILTER (WHERE processing_status = 'processing') AS processing,
+        avg({_SECS}) AS avg_processing_seconds
+      FROM claims c JOIN facilities fa ON c.facility_id = fa.facility_id
+      WHERE c.created_at >= CAST({_AS_OF_DAY} - INTERVAL 30 DAY AS TIMESTAMP) GROUP BY 1, 2, 3)
+SELECT g.facility_id, facility_name, performance_date, daily_claims, unique_patients, unique_providers, daily_revenue,
+  avg_claim_amount, completed, failed, processing, completed * 100.0 / daily_claims AS completion_rate_percent,
+  avg_processing_seconds, CAST(coalesce(f.amt, 0) AS DECIMAL(22,2)) AS failed_amount,
+  CAST(coalesce(f.cats, 0) AS BIGINT) AS failure_categories
+FROM g LEFT JOIN f ON g.facility_id = f.ff AND g.performance_date = f.fd
+"""
+
+FACILITY_COMPARISON_SQL = """
+WITH p AS (SELECT facility_id, count(*) AS n, count(*) FILTER (WHERE processing_status = 'failed') AS nf,
+                  sum(total_charges) AS ch, count(DISTINCT CAST(created_at AS DATE)) AS days
+           FROM claims GROUP BY 1)
+SELECT f.facility_id, f.facility_name, f.beds, coalesce(n, 0) AS total_claims, coalesce(nf, 0) AS total_failed,
+  CASE WHEN coalesce(n, 0) > 0 THEN (n - nf) * 100.0 / n ELSE 0.0 END AS success_rate,
+  CAST(coalesce(ch, 0) AS DECIMAL(22,2)) AS total_charges,
+  CASE WHEN days > 0 THEN n * 1.0 / days ELSE 0.0 END AS avg_daily_claims,
+  CASE WHEN f.beds > 0 THEN coalesce(n, 0) * 1.0 / f.beds ELSE 0.0 END AS claims_per_bed
+FROM facilities f LEFT JOIN p ON p.facility_id = f.facility_id
+"""
+
+BATCH_PERFORMANCE_SQL = """
+WITH c AS (SELECT batch_id, count(*) FILTER (WHERE processing_status = 'completed') AS processed,
+                  count(*) FILTER (WHERE processing_status = 'failed') AS failed
+           FROM claims WHERE batch_id IS NOT NULL GROUP BY 1),
+b AS (SELECT b.*, coalesce(c.processed, 0) AS processed, coalesce(c.failed, 0) AS failed,
+        (epoch_us(completed_at) - epoch_us(started_at)) / 1e6 AS seconds
+      FROM batches b LEFT JOIN c ON c.batch_id = b.id
+      WHERE status = 'completed' AND submitted_at >= (SELECT max(submitted_at) FROM batches) - INTERVAL 7 DAY)
+SELECT batch_id, facility_id, source_system, date_trunc('hour', submitted_at) AS processing_hour, total_claims,
+  processed, failed, CASE WHEN total_claims <> 0 THEN processed * 100.0 / total_claims END AS success_rate_percent,
+  seconds, processed / greatest(seconds, 1.0) AS throughput, submitted_by, priority
+FROM b
+"""
+
+STATUS_DISTRIBUTION_SQL = """
+SELECT processing_status, count(*) AS count, count(DISTINCT facility_id) AS distinct_facilities,
+  count(DISTINCT CAST(created_at AS DATE)) AS distinct_days FROM claims GROUP BY 1
+UNION ALL
+SELECT NULL, count(*), count(DISTINCT facility_id), count(DISTINCT CAST(created_at AS DATE)) FROM claims
+"""
+
+PROCESSING_STATISTICS_SQL = """
+SELECT count(*) AS total, count(*) FILTER (WHERE processing_status = 'completed') AS completed,
+  count(*) FILTER (WHERE processing_status = 'failed') AS failed,
+  count(*) FILTER (WHERE processing_status = 'processing') AS processing,
+  count(*) - count(*) FILTER (WHERE processing_status = 'completed') - count(*) FILTER (WHERE processing_status = 'failed')
+    - count(*) FILTER (WHERE processing_status = 'processing') AS pending,
+  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE processing_status = 'completed') * 100.0 / count(*) ELSE 0.0 END AS success_rate,
+  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE processing_status = 'failed') * 100.0 / count(*) ELSE 0.0 END AS failure_rate,
+  CAST(coalesce(sum(total_charges), 0) AS DECIMAL(22,2)) AS total_charges
+FROM claims
+"""
+
+DAILY_VOLUME_TREND_SQL = """
+WITH d AS (SELECT facility_id, CAST(created_at AS DATE) AS day, count(*) AS claims FROM claims GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY day) AS rn,
+        avg(claims) OVER (PARTITION BY facility_id ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma,
+        first_value(day) OVER (PARTITION BY facility_id ORDER BY claims DESC, day) AS peak,
+        avg(claims) OVER (PARTITION BY facility_id) AS mean_per_day FROM d)
+SELECT facility_id, day, claims, CASE WHEN rn >= 7 THEN ma END AS moving_avg_7, day = peak AS is_peak, mean_per_day FROM r
+"""
+
+TOP_DIAGNOSES_SQL = """
+WITH g AS (SELECT upper(trim(primary_diagnosis_code)) AS diagnosis_code, count(*) AS claims,
+                  CAST(sum(total_charges) AS DECIMAL(22,2)) AS charges, avg(CAST(total_charges AS DOUBLE)) AS avg_charges
+           FROM claims WHERE primary_diagnosis_code IS NOT NULL AND trim(primary_diagnosis_code) <> '' GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY claims DESC, diagnosis_code) AS INTEGER) AS rank, diagnosis_code, claims,
+  charges, avg_charges FROM g ORDER BY claims DESC, diagnosis_code LIMIT 20
+"""
+
+BATCH_FINALIZE_SQL = """
+WITH c AS (SELECT batch_id, count(*) AS total, count(*) FILTER (WHERE processing_status = 'completed') AS processed,
+                  count(*) FILTER (WHERE processing_status = 'failed') AS failed, sum(total_charges) AS amt
+           FROM claims WHERE batch_id IS NOT NULL GROUP BY 1)
+SELECT b.id AS batch_pk, b.batch_id, coalesce(total, 0) AS total, coalesce(processed, 0) AS processed,
+  coalesce(failed, 0) AS failed, CAST(coalesce(amt, 0) AS DECIMAL(22,2)) AS total_amount,
+  (epoch_us(completed_at) - epoch_us(started_at)) / 1e6 AS seconds,
+  coalesce(processed, 0) / greatest((epoch_us(completed_at) - epoch_us(started_at)) / 1e6, 1.0) AS throughput
+FROM batches b LEFT JOIN c ON c.batch_id = b.id
+"""
