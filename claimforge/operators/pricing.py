@@ -41,19 +41,16 @@ MEDICARE_CF = "36.04"
 MEDICAID_CF = "30.634"
 OTHER_CF = "39.644"
 
-_W = "decimal(30,12)"
-
-
 def modifier_factor(mods) -> Column:
     """Product of the payment factors of every modifier occurrence (unknown: 1)."""
     mods = F.col(mods) if isinstance(mods, str) else mods
     m = F.create_map(*[x for k, v in MODIFIER_FACTORS.items()
                        for x in (F.lit(k), F.lit(v).cast("decimal(6,4)"))])
-    one = F.lit("1").cast("decimal(20,8)")
+    one = F.lit("1").cast("decimal(12,8)")
     return F.aggregate(
         F.coalesce(mods, F.array().cast("array<string>")), one,
         lambda acc, x: (acc * F.coalesce(F.element_at(m, x), F.lit("1").cast("decimal(6,4)")))
-        .cast("decimal(20,8)"))
+        .cast("decimal(12,8)"))
 
 
 def payer_conversion_factor(insurance_type) -> Column:
@@ -116,14 +113,14 @@ def price_full(lines: DataFrame, rvu: DataFrame, facilities: DataFrame, as_of,
     units = F.coalesce(F.col("units"), F.lit(1)).cast("decimal(10,0)")
     zero = F.lit("0").cast("decimal(8,4)")
 
+    # Natural precisions keep every product exact within 38 digits:
+    # (8,4) x (12,8) x (5,3) x (10,0) -> (38,15).
     def comp(part: str, g: str) -> Column:
-        base = F.coalesce(F.col(part), zero).cast(_W)
-        v = (base * factor).cast(_W)
-        v = (v * F.coalesce(F.col(g), one)).cast(_W)
-        return (v * units).cast(_W)
+        base = F.coalesce(F.col(part), zero)
+        return base * factor * F.coalesce(F.col(g), one) * units
 
     w, p, m = comp("_work", "_gw"), comp("_pe", "_gp"), comp("_mp", "_gm")
-    total = (w + p + m).cast(_W)
+    total = w + p + m
     cf = payer_conversion_factor(insurance_col)
     keep = [c for c in lines.columns]
     return j.select(
@@ -133,7 +130,7 @@ def price_full(lines: DataFrame, rvu: DataFrame, facilities: DataFrame, as_of,
         F.round(m, 4).cast("decimal(18,4)").alias("mp_rvu"),
         F.round(total, 4).cast("decimal(18,4)").alias("total_rvu"),
         cf.alias("conversion_factor"),
-        F.round((total * cf).cast(_W), 2).cast("decimal(18,2)").alias("reimbursement"))
+        F.round(total * cf, 2).cast("decimal(18,2)").alias("reimbursement"))
 
 
 def price_table(lines: DataFrame, rvu: DataFrame, as_of) -> DataFrame:

@@ -250,3 +250,126 @@ def scenario_estimates(scenarios: DataFrame, rvu: DataFrame, facilities: DataFra
     return p.select("scenario_id", "procedure_code", "units", "insurance_type", "facility_id",
                     "modifiers", "work_rvu", "pe_rvu", "mp_rvu", "total_rvu", "conversion_factor",
                     "reimbursement")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default parameters (as_of = newest claim day).
+# ---------------------------------------------------------------------------
+
+_AS_OF = "(SELECT CAST(max(created_at) AS DATE) FROM claims)"
+_RVU_NOW = f"""rvu_now AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY procedure_code ORDER BY effective_date DESC, total_rvu DESC) AS rn
+                 FROM rvu_data WHERE end_date IS NULL OR end_date >= {_AS_OF}) WHERE rn = 1)"""
+_LINES_DEDUP = """lines AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY claim_id, line_number
+                                               ORDER BY updated_at DESC, charge_amount DESC NULLS LAST, service_date DESC NULLS LAST,
+                                                        procedure_code DESC NULLS LAST, procedure_description DESC NULLS LAST,
+                                                        modifier_codes DESC NULLS LAST, units DESC NULLS LAST) AS rn2
+                 FROM claim_lines) WHERE rn2 = 1)"""
+_EFF_TOTAL = "coalesce(r.total_rvu, r.work_rvu + r.practice_expense_rvu + r.malpractice_rvu)"
+
+PRICE_LINES_FAST_SQL = f"""
+WITH {_RVU_NOW}, {_LINES_DEDUP},
+p AS (SELECT l.claim_id, l.line_number, l.procedure_code,
+        CAST(coalesce({_EFF_TOTAL}, 0.1) AS DECIMAL(8,4)) AS rvu_total, l.units,
+        CAST(round(CAST(coalesce({_EFF_TOTAL}, 0.1) AS DECIMAL(8,4)) * coalesce(l.units, 1) * 38.87, 2) AS DECIMAL(12,2))
+          AS line_reimbursement
+      FROM lines l LEFT JOIN rvu_now r ON l.procedure_code = r.procedure_code)
+SELECT *, CAST(sum(line_reimbursement) OVER (PARTITION BY claim_id) AS DECIMAL(22,2)) AS claim_reimbursement FROM p
+"""
+
+PRICE_LINES_TABLE_SQL = f"""
+WITH {_RVU_NOW}
+SELECT l.claim_id, count(*) AS lines, count(*) FILTER (WHERE r.procedure_code IS NOT NULL AND r.conversion_factor IS NOT NULL)
+    AS priced_lines,
+  CAST(round(sum(CASE WHEN r.procedure_code IS NOT NULL AND r.conversion_factor IS NOT NULL
+                      THEN {_EFF_TOTAL} * coalesce(l.units, 1) * r.conversion_factor ELSE 0 END), 2) AS DECIMAL(22,2))
+    AS expected_reimbursement
+FROM claim_lines l LEFT JOIN rvu_now r ON l.procedure_code = r.procedure_code
+GROUP BY 1
+"""
+
+EFFECTIVE_RVU_ASOF_SQL = f"""
+WITH {_RVU_NOW}
+SELECT procedure_code, {_AS_OF} AS on_date, effective_date, work_rvu, total_rvu FROM rvu_now
+"""
+
+TOP_PROCEDURES_BY_RVU_SQL = f"""
+WITH {_RVU_NOW},
+g AS (SELECT l.procedure_code, any_value(r.description) AS description, any_value(r.category) AS category,
+        count(*) AS line_count, CAST(sum(coalesce(l.units, 1)) AS BIGINT) AS units,
+        CAST(sum({_EFF_TOTAL} * coalesce(l.units, 1)) AS DECIMAL(28,4)) AS total_rvu,
+        CAST(sum(l.charge_amount) AS DECIMAL(20,2)) AS charges
+      FROM claim_lines l JOIN rvu_now r ON l.procedure_code = r.procedure_code GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY total_rvu DESC, procedure_code) AS INTEGER) AS rank, procedure_code, description,
+  category, line_count, units, total_rvu, charges
+FROM g ORDER BY total_rvu DESC, procedure_code LIMIT 20
+"""
+
+RVU_BY_CATEGORY_SQL = f"""
+WITH {_RVU_NOW},
+j AS (SELECT r.category, l.procedure_code, {_EFF_TOTAL} * coalesce(l.units, 1) AS rvu
+      FROM claim_lines l JOIN rvu_now r ON l.procedure_code = r.procedure_code),
+g AS (SELECT category, count(*) AS lines, count(DISTINCT procedure_code) AS distinct_procedures,
+        CAST(sum(rvu) AS DECIMAL(28,4)) AS total_rvu FROM j GROUP BY 1
+      UNION ALL
+      SELECT NULL, count(*), count(DISTINCT procedure_code), CAST(sum(rvu) AS DECIMAL(28,4)) FROM j)
+SELECT *, CASE WHEN category IS NULL THEN 100.0
+               ELSE total_rvu * 100.0 / (SELECT total_rvu FROM g WHERE category IS NULL) END AS share
+FROM g
+"""
+
+REVENUE_BY_PAYER_SQL = f"""
+WITH {_RVU_NOW}, {_LINES_DEDUP},
+e AS (SELECT l.claim_id, round(sum(CAST(coalesce({_EFF_TOTAL}, 0.1) AS DECIMAL(8,4)) * coalesce(l.units, 1) * 38.87), 2)
+        AS expected FROM lines l LEFT JOIN rvu_now r ON l.procedure_code = r.procedure_code GROUP BY 1),
+g AS (SELECT insurance_type, count(*) AS claims, CAST(sum(total_charges) AS DECIMAL(22,2)) AS charges,
+        CAST(coalesce(sum(expected), 0) AS DECIMAL(22,2)) AS reimbursement
+      FROM claims c LEFT JOIN e ON e.claim_id = c.id GROUP BY 1)
+SELECT insurance_type, claims, charges, reimbursement,
+  CASE WHEN charges <> 0 THEN reimbursement * 100.0 / charges ELSE 0.0 END AS rate,
+  charges * 100.0 / sum(charges) OVER () AS share,
+  insurance_type IS NOT DISTINCT FROM first_value(insurance_type) OVER (ORDER BY charges DESC, insurance_type NULLS FIRST)
+    AS is_top
+FROM g
+"""
+
+REVENUE_BY_CLASS_PAYER_SQL = """
+WITH m AS (
+  SELECT c.id, c.total_charges, p.financial_class_name, p.payer_name, p.payer_type, p.reimbursement_rate,
+         row_number() OVER (PARTITION BY c.id ORDER BY p.effective_date DESC) AS rn
+  FROM claims c JOIN payer_classes p ON p.facility_id = c.facility_id AND p.financial_class_id = c.financial_class_id
+   AND p.effective_date <= CAST(c.created_at AS DATE) AND (p.end_date IS NULL OR CAST(c.created_at AS DATE) <= p.end_date)),
+lc AS (SELECT claim_id, count(*) AS n FROM claim_lines GROUP BY 1),
+g AS (SELECT financial_class_name, payer_name, payer_type, reimbursement_rate, count(DISTINCT id) AS claim_count,
+        CAST(coalesce(sum(lc.n), 0) AS BIGINT) AS line_count, CAST(sum(total_charges) AS DECIMAL(22,2)) AS charges
+      FROM m LEFT JOIN lc ON lc.claim_id = m.id WHERE rn = 1 GROUP BY 1, 2, 3, 4)
+SELECT *, charges * 100.0 / sum(charges) OVER () AS share FROM g
+"""
+
+PRICING_AUDIT_SQL = f"""
+WITH {_RVU_NOW}, {_LINES_DEDUP},
+j AS (SELECT l.claim_id, l.line_number, l.procedure_code, l.charge_amount, l.units, l.modifier_codes,
+        c.insurance_type, coalesce(f.work_gpci, 1.000) AS gw, coalesce(f.pe_gpci, 1.000) AS gp,
+        coalesce(f.mp_gpci, 1.000) AS gm, coalesce(r.work_rvu, 0) AS w, coalesce(r.practice_expense_rvu, 0) AS p,
+        coalesce(r.malpractice_rvu, 0) AS m
+      FROM lines l JOIN claims c ON l.claim_id = c.id
+      LEFT JOIN rvu_now r ON l.procedure_code = r.procedure_code
+      LEFT JOIN facilities f ON f.facility_id = c.facility_id),
+k AS (SELECT *, coalesce((SELECT product(CASE x WHEN '26' THEN 0.26 WHEN 'TC' THEN 0.74 WHEN '50' THEN 1.5 WHEN '51' THEN 0.5
+          WHEN '52' THEN 0.5 WHEN '53' THEN 0 WHEN '22' THEN 1.25 WHEN '78' THEN 0.7 WHEN '79' THEN 1
+          WHEN '80' THEN 0.16 WHEN '81' THEN 0.16 WHEN '82' THEN 0.16 WHEN 'AS' THEN 0.16 ELSE 1 END)
+          FROM unnest(modifier_codes) t(x)), 1) AS factor FROM j),
+t AS (SELECT *, CAST(CAST(CAST(w * CAST(factor AS DECIMAL(20,8)) AS DECIMAL(30,12)) * gw AS DECIMAL(30,12)) * coalesce(units, 1) AS DECIMAL(30,12))
+          + CAST(CAST(CAST(p * CAST(factor AS DECIMAL(20,8)) AS DECIMAL(30,12)) * gp AS DECIMAL(30,12)) * coalesce(units, 1) AS DECIMAL(30,12))
+          + CAST(CAST(CAST(m * CAST(factor AS DECIMAL(20,8)) AS DECIMAL(30,12)) * gm AS DECIMAL(30,12)) * coalesce(units, 1) AS DECIMAL(30,12)) AS tot,
+        CASE WHEN upper(trim(insurance_type)) IN ('MEDICARE', 'MEDICARE_ADVANTAGE') THEN 36.04
+             WHEN upper(trim(insurance_type)) = 'MEDICAID' THEN 30.634 ELSE 39.644 END AS cf FROM k),
+u AS (SELECT claim_id, line_number, procedure_code, CAST(round(tot, 4) AS DECIMAL(18,4)) AS total_rvu,
+        CAST(round(CAST(tot * CAST(cf AS DECIMAL(8,3)) AS DECIMAL(38,12)), 2) AS DECIMAL(18,2)) AS reimbursement,
+        charge_amount FROM t)
+SELECT claim_id, line_number, procedure_code, 'missing_rvu' AS issue, total_rvu, reimbursement, charge_amount FROM u WHERE total_rvu = 0
+UNION ALL SELECT claim_id, line_number, procedure_code, 'high_rvu', total_rvu, reimbursement, charge_amount FROM u WHERE total_rvu > 50
+UNION ALL SELECT claim_id, line_number, procedure_code, 'high_reimbursement', total_rvu, reimbursement, charge_amount FROM u
+  WHERE reimbursement <> 0 AND charge_amount <> 0 AND reimbursement > 2 * charge_amount
+"""

@@ -48,7 +48,8 @@ def _norm(v):
 
 
 def _rows(df: pd.DataFrame, cols) -> list[tuple]:
-    return [tuple(_norm(r[c]) for c in cols) for _, r in df.iterrows()]
+    sub = df[cols].astype(object)
+    return [tuple(_norm(v) for v in r) for r in sub.itertuples(index=False, name=None)]
 
 
 def _key(row):
