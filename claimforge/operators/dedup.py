@@ -1,31 +1,36 @@
 """Keep-one-row-per-key operators.
 
-All of them are expressed as a grouped ``max``/``min`` over a struct whose
-leading fields are the ordering keys.  That is a hash aggregate with a
-map-side partial step, so a key holding a large share of the rows is
-reduced before the shuffle instead of landing whole in one task (which a
-``row_number`` window would do).
+The version groups these operators see are small (a claim resent a few
+times, a line corrected twice, a sample delivered again), so one row per
+key is picked with ``row_number`` over a window partitioned by the key:
+one shuffle on the key and one sort, with every remaining column as a
+tie-breaker so the pick is deterministic.  (A grouped ``max`` over a struct
+of all columns would fall back to sort-based aggregation for string and
+array fields and sort twice.)  Keys that can be hot — e.g. a shared
+correlation id — use grouped aggregates with map-side partial aggregation
+instead (see ``plans.jobs.first_per_correlation``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _orderable(df: DataFrame, c: str) -> bool:
+    t = df.schema[c].dataType
+    return not isinstance(t, (T.MapType, T.BinaryType))
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], latest: bool) -> DataFrame:
-    cols = df.columns
-    rest = [c for c in cols if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                      *[F.col(c) for c in rest])
-    agg = F.max(packed) if latest else F.min(packed)
-    out = df.groupBy(*keys).agg(agg.alias("_k"))
-    sel = [F.col(k) for k in keys]
-    sel += [F.col(f"_k._o{i}").alias(c) for i, c in enumerate(order)]
-    sel += [F.col(f"_k.{c}").alias(c) for c in rest]
-    return out.select(*sel).select(*cols)
+    rest = [c for c in df.columns if c not in keys and c not in order and _orderable(df, c)]
+    cols = list(order) + rest
+    ords = [F.col(c).desc_nulls_last() if latest else F.col(c).asc_nulls_first() for c in cols]
+    w = Window.partitionBy(*keys).orderBy(*ords)
+    return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

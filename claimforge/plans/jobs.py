@@ -18,6 +18,7 @@ stop converges to the same tables.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,17 +46,26 @@ MAX_AGE = 120
 # the claims job
 # ---------------------------------------------------------------------------
 
-def claim_outcomes(claims: DataFrame, lines: DataFrame, rvu: DataFrame, as_of) -> DataFrame:
-    """Outcome of the claims job per claim row of ``claims``.
+def priced_claim_lines(claims: DataFrame, lines: DataFrame, rvu: DataFrame, as_of) -> DataFrame:
+    """Newest version of each line of the selected claims, fast-priced.
 
-    Lines are restricted to the selected claims (semi join), deduplicated
-    (newest version per line), priced at the fast factor and rolled up per
-    claim *before* they meet the claim rows.  Adds: outcome,
-    failure_category, failure_reason, expected_reimbursement, line_count.
-    """
+    Lines are restricted to the selected claims first (semi join against the
+    claim ids), so only the relevant part of the largest table is shuffled."""
     ids = claims.select(F.col("id").alias("_sel"))
     l = latest_lines(lines.join(ids, lines.claim_id == ids._sel, "left_semi"))
-    priced = price_fast(l, rvu, as_of)
+    return price_fast(l, rvu, as_of)
+
+
+def claim_outcomes(claims: DataFrame, lines: DataFrame, rvu: DataFrame, as_of,
+                   priced: DataFrame | None = None) -> DataFrame:
+    """Outcome of the claims job per claim row of ``claims``.
+
+    Lines (deduplicated, fast-priced) are rolled up per claim *before* they
+    meet the claim rows.  Adds: outcome, failure_category, failure_reason,
+    expected_reimbursement, line_count.
+    """
+    if priced is None:
+        priced = priced_claim_lines(claims, lines, rvu, as_of)
     per = priced.groupBy(F.col("claim_id").alias("_lc")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.array_sort(F.collect_list(F.when(blank("procedure_code"), F.col("line_number")))).alias("_blank"),
@@ -91,49 +101,65 @@ def claim_outcomes(claims: DataFrame, lines: DataFrame, rvu: DataFrame, as_of) -
                     n.cast("int").alias("line_count"))
 
 
-def _write_claims_job_sinks(spark: SparkSession, out: DataFrame, lines: DataFrame, rvu: DataFrame,
-                            as_of, out_dir: str, run_ts: dt.datetime, batch_id=None) -> None:
+def _write_claims_job_sinks(spark: SparkSession, out: DataFrame, priced: DataFrame,
+                            out_dir: str, run_ts: dt.datetime, batch_id=None) -> None:
+    """Fan the persisted outcome frame out to the job's five sinks.  The
+    writes are independent Spark jobs and are submitted concurrently."""
     now = ts_lit(run_ts)
+    stamp = f"{run_ts:%Y%m%dT%H%M%S}"
     done = out.filter(F.col("outcome") == "completed")
-    # production claims: upsert on (claim_id, facility_id), stamped
-    prod_dir = f"{out_dir}/claims"
-    prod = done.select(*[F.col(c) for c in CLAIMS.fieldNames() if c not in
-                         ("processing_status", "updated_at", "processed_at")],
-                       F.lit("completed").alias("processing_status"),
-                       now.alias("updated_at"), now.alias("processed_at"),
-                       F.col("expected_reimbursement"))
-    target = writers.read_current(spark, prod_dir)
-    merged = merge_newest(target, prod, ["claim_id", "facility_id"], ["created_at", "id", "updated_at"])
-    writers.write_version(merged.withColumn("year_month", writers.year_month("created_at")),
-                          prod_dir, ["year_month"])
-    # priced lines of completed claims: upsert on (claim_id, line_number)
-    ids = done.select(F.col("id").alias("_done"))
-    pl = price_fast(latest_lines(lines.join(ids, lines.claim_id == ids._done, "left_semi")), rvu, as_of)
-    line_dir = f"{out_dir}/claim_lines"
-    tl = writers.read_current(spark, line_dir)
-    pl = pl.select("claim_id", "line_number", "service_date", "procedure_code", "units", "charge_amount",
-                   "rendering_provider_npi", "rvu_total", F.col("line_reimbursement").alias("expected_reimbursement"),
-                   "updated_at")
-    writers.write_version(merge_newest(tl, pl, ["claim_id", "line_number"], ["updated_at"]), line_dir)
-    # failure sink: append with category, reason and the original claim as JSON
-    failed = out.filter(F.col("outcome") == "failed").select(
-        F.col("id").alias("original_claim_id"), F.col("claim_id").alias("claim_reference"), "facility_id",
-        "failure_category", "failure_reason",
-        F.to_json(F.struct(F.col("failure_reason").alias("reason"), F.col("line_count"))).alias("failure_details"),
-        F.to_json(F.struct(*[F.col(c) for c in CLAIMS.fieldNames()])).alias("claim_data"),
-        F.col("total_charges").alias("charge_amount"), now.alias("failed_at"))
-    writers.append(failed, f"{out_dir}/failed_claims/run={run_ts:%Y%m%dT%H%M%S}")
-    # batch roll-up and metric rows
-    roll = out.agg(F.count(F.lit(1)).alias("total"),
-                   F.count_if(F.col("outcome") == "completed").alias("processed"),
-                   F.count_if(F.col("outcome") == "failed").alias("failed"),
-                   F.coalesce(F.sum("expected_reimbursement"), F.lit(0)).cast("decimal(22,2)").alias("reimbursement"))
-    roll = roll.select(F.lit(str(batch_id) if batch_id is not None else "all").alias("batch"), now.alias("run_at"), "*")
-    roll.write.mode("overwrite").parquet(f"{out_dir}/batch_rollup/run={run_ts:%Y%m%dT%H%M%S}")
-    metrics = roll.select("batch", "run_at", F.expr(
-        "stack(3, 'claims_processed', cast(processed as double), 'claims_failed', cast(failed as double), "
-        "'success_rate', case when total > 0 then processed * 100.0D / total end) as (metric_name, metric_value)"))
-    metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics/run={run_ts:%Y%m%dT%H%M%S}")
+
+    def production_claims():
+        # upsert completed claims on (claim_id, facility_id), stamped
+        prod_dir = f"{out_dir}/claims"
+        prod = done.select(*[F.col(c) for c in CLAIMS.fieldNames() if c not in
+                             ("processing_status", "updated_at", "processed_at")],
+                           F.lit("completed").alias("processing_status"),
+                           now.alias("updated_at"), now.alias("processed_at"),
+                           F.col("expected_reimbursement"))
+        target = writers.read_current(spark, prod_dir)
+        merged = merge_newest(target, prod, ["claim_id", "facility_id"], ["created_at", "id", "updated_at"])
+        writers.write_version(merged.withColumn("year_month", writers.year_month("created_at")),
+                              prod_dir, ["year_month"])
+
+    def priced_lines():
+        # priced lines of completed claims: upsert on (claim_id, line_number)
+        ids = done.select(F.col("id").alias("_done"))
+        pl = priced.join(ids, priced.claim_id == ids._done, "left_semi")
+        line_dir = f"{out_dir}/claim_lines"
+        tl = writers.read_current(spark, line_dir)
+        pl = pl.select("claim_id", "line_number", "service_date", "procedure_code", "units", "charge_amount",
+                       "rendering_provider_npi", "rvu_total",
+                       F.col("line_reimbursement").alias("expected_reimbursement"), "updated_at")
+        writers.write_version(merge_newest(tl, pl, ["claim_id", "line_number"], ["updated_at"]), line_dir)
+
+    def failures():
+        # append failures with category, reason and the original claim as JSON
+        failed = out.filter(F.col("outcome") == "failed").select(
+            F.col("id").alias("original_claim_id"), F.col("claim_id").alias("claim_reference"), "facility_id",
+            "failure_category", "failure_reason",
+            F.to_json(F.struct(F.col("failure_reason").alias("reason"), F.col("line_count"))).alias("failure_details"),
+            F.to_json(F.struct(*[F.col(c) for c in CLAIMS.fieldNames()])).alias("claim_data"),
+            F.col("total_charges").alias("charge_amount"), now.alias("failed_at"))
+        failed.write.mode("overwrite").parquet(f"{out_dir}/failed_claims/run={stamp}")
+
+    def rollup_and_metrics():
+        roll = out.agg(F.count(F.lit(1)).alias("total"),
+                       F.count_if(F.col("outcome") == "completed").alias("processed"),
+                       F.count_if(F.col("outcome") == "failed").alias("failed"),
+                       F.coalesce(F.sum("expected_reimbursement"), F.lit(0)).cast("decimal(22,2)").alias("reimbursement"))
+        roll = roll.select(F.lit(str(batch_id) if batch_id is not None else "all").alias("batch"),
+                           now.alias("run_at"), "*").persist()
+        roll.write.mode("overwrite").parquet(f"{out_dir}/batch_rollup/run={stamp}")
+        metrics = roll.select("batch", "run_at", F.expr(
+            "stack(3, 'claims_processed', cast(processed as double), 'claims_failed', cast(failed as double), "
+            "'success_rate', case when total > 0 then processed * 100.0D / total end) as (metric_name, metric_value)"))
+        metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics/run={stamp}")
+        roll.unpersist()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for f in [pool.submit(w) for w in (production_claims, priced_lines, failures, rollup_and_metrics)]:
+            f.result()
 
 
 PROCESS_COLUMNS = ["id", "claim_id", "facility_id", "outcome", "failure_category",
@@ -142,10 +168,12 @@ PROCESS_COLUMNS = ["id", "claim_id", "facility_id", "outcome", "failure_category
 
 def run_claims_job(spark: SparkSession, claims: DataFrame, lines: DataFrame, rvu: DataFrame, as_of,
                    out_dir: str | None, batch_id=None, write: bool = True) -> DataFrame:
-    out = claim_outcomes(claims, lines, rvu, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    priced = priced_claim_lines(claims, lines, rvu, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    out = claim_outcomes(claims, lines, rvu, as_of, priced).persist(StorageLevel.MEMORY_AND_DISK)
     if write:
         out_dir = out_dir or run_dir(spark, "process_claims")
-        _write_claims_job_sinks(spark, out, lines, rvu, as_of, out_dir, dt.datetime.now(), batch_id)
+        _write_claims_job_sinks(spark, out, priced, out_dir, dt.datetime.now(), batch_id)
+    priced.unpersist()
     return out
 
 
@@ -177,7 +205,8 @@ def reprocess_failed_claims(spark: SparkSession, base: str, as_of=None, out_dir:
                  F.col("reprocess_count").alias("_rc")),
         ["_oc"], ["failed_at", "failed_id"])
     claims = t.claims.join(chosen.select(F.col("_oc").alias("_sel")), F.col("id") == F.col("_sel"), "left_semi")
-    out = claim_outcomes(claims, t.claim_lines, t.rvu_data, d)
+    priced = priced_claim_lines(claims, t.claim_lines, t.rvu_data, d).persist(StorageLevel.MEMORY_AND_DISK)
+    out = claim_outcomes(claims, t.claim_lines, t.rvu_data, d, priced)
     res = out.join(chosen, F.col("id") == F.col("_oc"), "inner").select(
         "failed_id", F.col("id").alias("claim_pk"), (F.col("_rc") + 1).cast("int").alias("new_reprocess_count"),
         "outcome", "failure_category", "expected_reimbursement")
@@ -191,7 +220,7 @@ def reprocess_failed_claims(spark: SparkSession, base: str, as_of=None, out_dir:
                          F.coalesce("new_reprocess_count", "reprocess_count").alias("reprocess_count"),
                          F.when(F.col("_fid").isNotNull(), ts_lit(now)).alias("last_reprocessed_at"))
         writers.write_version(upd, f"{out_dir}/failed_claims")
-        _write_claims_job_sinks(spark, out, t.claim_lines, t.rvu_data, d, out_dir, now)
+        _write_claims_job_sinks(spark, out, priced, out_dir, now)
     return res
 
 

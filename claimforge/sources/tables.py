@@ -36,19 +36,32 @@ class Tables:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base, name)
+        df = self._frames.get(name)
+        if df is None:
+            df = read_table(self.spark, self.base, name)
+            self._frames[name] = df
+        return df
+
+
+_COUNTS: dict = {}
 
 
 def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast-hint ``df`` only when its row count is proven under ``limit``.
 
-    The count runs once on the (already filtered) dimension; above the
-    limit the join is left to the planner (sort-merge, with AQE able to
-    switch strategy at runtime).
+    The count runs once per distinct plan of the (already filtered)
+    dimension and is remembered for the session; above the limit the join
+    is left to the planner (sort-merge, with AQE able to switch strategy at
+    runtime).
     """
-    n = df.count()
+    key = (id(df.sparkSession), df.semanticHash())
+    n = _COUNTS.get(key)
+    if n is None:
+        n = df.count()
+        _COUNTS[key] = n
     return F.broadcast(df) if n <= limit else df
