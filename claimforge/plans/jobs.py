@@ -468,3 +468,99 @@ def retention_archive(spark: SparkSession, base: str, as_of=None, retention_days
         .write.mode("append").partitionBy("year_month").parquet(f"{out_dir}/audit_archive")
     writers.write_version(routed.filter(F.col("target") == "keep").drop("target"), f"{out_dir}/audit_logs")
     return routed.select("id", "created_at", "target")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+# ---------------------------------------------------------------------------
+
+UPSERT_CLAIMS_SQL = """
+SELECT claim_id, facility_id, arg_max(id, (created_at, id)) AS id, arg_max(total_charges, (created_at, id)) AS total_charges,
+  arg_max(processing_status, (created_at, id)) AS processing_status, max(created_at) AS created_at,
+  CAST(count(*) AS INTEGER) AS versions
+FROM claims GROUP BY 1, 2
+"""
+
+CLAIMS_ANALYTICS_PROJECTION_SQL = """
+SELECT id, claim_id, facility_id,
+  trim(regexp_replace(concat_ws(' ', patient_first_name, patient_middle_name, patient_last_name), '\\s+', ' ', 'g'))
+    AS patient_name,
+  CASE WHEN upper(trim(gender)) IN ('M', 'F', 'U') THEN upper(trim(gender)) ELSE 'U' END AS gender,
+  financial_class_id AS class_code, total_charges, created_at
+FROM claims
+"""
+
+RESET_COMPLETED_CLAIMS_SQL = """
+WITH b AS (SELECT processing_status, count(*) AS n FROM claims GROUP BY 1),
+a AS (SELECT CASE WHEN processing_status = 'completed' THEN 'pending' ELSE processing_status END AS processing_status,
+        count(*) AS n FROM claims GROUP BY 1)
+SELECT coalesce(b.processing_status, a.processing_status) AS processing_status, coalesce(b.n, 0) AS before,
+  coalesce(a.n, 0) AS after
+FROM b FULL JOIN a ON b.processing_status IS NOT DISTINCT FROM a.processing_status
+"""
+
+MONTHLY_PARTITIONED_CLAIMS_SQL = """
+SELECT strftime(created_at, '%Y-%m') AS year_month, count(*) AS rows, CAST(sum(total_charges) AS DECIMAL(22,2)) AS charges
+FROM claims GROUP BY 1
+"""
+
+DUPLICATE_SUBMISSION_GUARD_SQL = """
+SELECT id, claim_id, correlation_id, created_at FROM claims
+WHERE correlation_id IS NULL OR trim(correlation_id) = ''
+UNION ALL
+SELECT arg_min(id, (created_at, id)), arg_min(claim_id, (created_at, id)), correlation_id, min(created_at)
+FROM claims WHERE NOT (correlation_id IS NULL OR trim(correlation_id) = '') GROUP BY correlation_id
+"""
+
+RETENTION_ARCHIVE_SQL = """
+SELECT id, created_at,
+  CASE WHEN created_at < (SELECT max(created_at) FROM audit_logs) - INTERVAL 2555 DAY THEN 'archive' ELSE 'keep' END AS target
+FROM audit_logs
+"""
+
+FETCH_PENDING_CLAIMS_SQL = """
+WITH p AS (SELECT id, claim_id, priority, created_at,
+             row_number() OVER (ORDER BY CASE priority WHEN 'critical' THEN 3 WHEN 'high' THEN 2 WHEN 'medium' THEN 1
+                                                        WHEN 'low' THEN 0 ELSE -1 END DESC, created_at, id) AS rank
+           FROM claims WHERE processing_status = 'pending'),
+l AS (SELECT claim_id, list({'line_number': line_number, 'procedure_code': procedure_code, 'units': units,
+                             'charge_amount': charge_amount}
+                            ORDER BY line_number NULLS FIRST, charge_amount NULLS FIRST, procedure_code NULLS FIRST,
+                                     units NULLS FIRST) AS lines
+      FROM claim_lines GROUP BY 1)
+SELECT rank, p.id, p.claim_id, priority, created_at, coalesce(l.lines, []) AS lines
+FROM p LEFT JOIN l ON l.claim_id = p.id WHERE rank <= 50000
+"""
+
+PROCESS_CLAIMS_SQL = """
+WITH rvu_now AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY procedure_code ORDER BY effective_date DESC, total_rvu DESC) AS rn
+                 FROM rvu_data WHERE end_date IS NULL OR end_date >= (SELECT CAST(max(created_at) AS DATE) FROM claims))
+  WHERE rn = 1),
+pc AS (SELECT * FROM claims WHERE processing_status = 'pending'),
+dl AS (SELECT * FROM (SELECT l.*, row_number() OVER (PARTITION BY l.claim_id, l.line_number
+                                                      ORDER BY l.updated_at DESC, l.charge_amount DESC NULLS LAST, l.service_date DESC NULLS LAST, l.procedure_code DESC NULLS LAST, l.procedure_description DESC NULLS LAST, l.modifier_codes DESC NULLS LAST, l.units DESC NULLS LAST, l.rendering_provider_npi DESC NULLS LAST, l.diagnosis_pointers DESC NULLS LAST) AS rn
+                      FROM claim_lines l WHERE l.claim_id IN (SELECT id FROM pc)) WHERE rn = 1),
+per AS (SELECT dl.claim_id, count(*) AS n,
+          count(*) FILTER (WHERE dl.procedure_code IS NULL OR trim(dl.procedure_code) = '') AS blank,
+          round(sum(CAST(coalesce(coalesce(r.total_rvu, r.work_rvu + r.practice_expense_rvu + r.malpractice_rvu), 0.1)
+                         AS DECIMAL(8,4)) * coalesce(dl.units, 1) * 38.87), 2) AS expected
+        FROM dl LEFT JOIN rvu_now r ON r.procedure_code = dl.procedure_code GROUP BY 1),
+o AS (SELECT c.id, c.claim_id, c.facility_id, coalesce(p.n, 0) AS n, p.expected,
+        (c.claim_id IS NULL OR trim(c.claim_id) = '') OR (c.facility_id IS NULL OR trim(c.facility_id) = '')
+          OR (c.patient_account_number IS NULL OR trim(c.patient_account_number) = '')
+          OR coalesce(c.service_from_date > c.service_to_date, false) OR coalesce(c.total_charges <= 0, true)
+          OR coalesce(p.n, 0) = 0 OR coalesce(p.blank, 0) > 0 AS invalid,
+        c.total_charges > 50000
+          OR floor(date_diff('day', c.patient_date_of_birth, (SELECT CAST(max(created_at) AS DATE) FROM claims)) / 365) < 0
+          OR floor(date_diff('day', c.patient_date_of_birth, (SELECT CAST(max(created_at) AS DATE) FROM claims)) / 365) > 120
+          AS rejected
+      FROM pc c LEFT JOIN per p ON p.claim_id = c.id)
+SELECT id, claim_id, facility_id,
+  CASE WHEN invalid OR coalesce(rejected, false) THEN 'failed' ELSE 'completed' END AS outcome,
+  CASE WHEN invalid THEN 'validation_error' WHEN coalesce(rejected, false) THEN 'ml_rejection' END AS failure_category,
+  CASE WHEN invalid OR coalesce(rejected, false) THEN NULL ELSE CAST(coalesce(expected, 0) AS DECIMAL(12,2)) END
+    AS expected_reimbursement,
+  CAST(n AS INTEGER) AS line_count
+FROM o
+"""

@@ -262,9 +262,7 @@ _RVU_NOW = f"""rvu_now AS (
                  FROM rvu_data WHERE end_date IS NULL OR end_date >= {_AS_OF}) WHERE rn = 1)"""
 _LINES_DEDUP = """lines AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY claim_id, line_number
-                                               ORDER BY updated_at DESC, charge_amount DESC NULLS LAST, service_date DESC NULLS LAST,
-                                                        procedure_code DESC NULLS LAST, procedure_description DESC NULLS LAST,
-                                                        modifier_codes DESC NULLS LAST, units DESC NULLS LAST) AS rn2
+                                               ORDER BY updated_at DESC, charge_amount DESC NULLS LAST, service_date DESC NULLS LAST, procedure_code DESC NULLS LAST, procedure_description DESC NULLS LAST, modifier_codes DESC NULLS LAST, units DESC NULLS LAST, rendering_provider_npi DESC NULLS LAST, diagnosis_pointers DESC NULLS LAST) AS rn2
                  FROM claim_lines) WHERE rn2 = 1)"""
 _EFF_TOTAL = "coalesce(r.total_rvu, r.work_rvu + r.practice_expense_rvu + r.malpractice_rvu)"
 

@@ -224,3 +224,42 @@ def role_row_scope(spark: SparkSession, base: str, scope: str = "system", scope_
     (claims of unknown facilities only under system scope)."""
     t = Tables(spark, base)
     return row_scope(t.claims, t.facilities, scope, scope_id)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+# ---------------------------------------------------------------------------
+
+def _mask_sql(c: str, prefix: str = "") -> str:
+    return (f"CASE WHEN {c} IS NULL OR {c} = '' THEN {c} "
+            f"ELSE '{prefix}' || CASE WHEN length({c}) >= 4 THEN right({c}, 4) ELSE '0000' END END")
+
+
+PHI_MASKING_SQL = f"""
+SELECT id,
+  CASE WHEN patient_first_name IS NULL OR patient_first_name = '' THEN patient_first_name ELSE 'Patient' END
+    AS patient_first_name,
+  CASE WHEN patient_middle_name IS NULL OR patient_middle_name = '' THEN patient_middle_name ELSE 'X' END
+    AS patient_middle_name,
+  {_mask_sql('patient_last_name')} AS patient_last_name, {_mask_sql('patient_ssn', 'XXX-XX-')} AS patient_ssn,
+  {_mask_sql('medical_record_number', 'MRN')} AS medical_record_number,
+  CAST(date_trunc('year', patient_date_of_birth) AS DATE) AS patient_date_of_birth
+FROM claims
+"""
+
+ANONYMIZE_CLAIMS_SQL = """
+WITH a AS (SELECT *, (SELECT CAST(max(created_at) AS DATE) FROM claims) AS d FROM claims),
+b AS (SELECT *, year(d) - year(patient_date_of_birth)
+        - CASE WHEN month(d) < month(patient_date_of_birth)
+                 OR (month(d) = month(patient_date_of_birth) AND day(d) < day(patient_date_of_birth)) THEN 1 ELSE 0 END AS age
+      FROM a)
+SELECT id, claim_id, total_charges,
+  CASE WHEN age IS NULL THEN NULL WHEN age < 18 THEN '0-17' WHEN age < 30 THEN '18-29' WHEN age < 40 THEN '30-39'
+       WHEN age < 50 THEN '40-49' WHEN age < 65 THEN '50-64' ELSE '65+' END AS age_group,
+  substr(sha256(facility_id || ':claimforge'), 1, 16) AS facility_hash,
+  CASE WHEN billing_provider_npi IS NOT NULL THEN substr(sha256(billing_provider_npi || ':claimforge'), 1, 16) END
+    AS provider_hash
+FROM b
+"""
+
+ROLE_ROW_SCOPE_SQL = "SELECT id, facility_id FROM claims"
