@@ -277,3 +277,123 @@ def compliance_checks(spark: SparkSession, base: str) -> DataFrame:
                   F.count(F.lit(1)).cast("bigint").alias("checked"), F.lit(None).cast("boolean").alias("passed"),
                   (F.count_if("passed") * 100.0 / F.count(F.lit(1))).alias("score"))
     return x.withColumn("score", F.lit(None).cast("double")).unionByName(score)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+# ---------------------------------------------------------------------------
+
+_AUDIT = """a AS (SELECT *, CASE WHEN json_valid(additional_context)
+                           THEN TRY_CAST(json_extract_string(additional_context, '$.status') AS INTEGER) END AS status
+      FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_at) AS rn FROM audit_logs) WHERE rn = 1)"""
+
+AUDIT_PHI_ANALYTICS_SQL = f"""
+WITH {_AUDIT},
+x AS (SELECT user_role, action_type, user_id, business_justification, status,
+        unnest(CASE WHEN len(coalesce(phi_fields_accessed, [])) > 0 THEN phi_fields_accessed ELSE ['none'] END) AS phi_field
+      FROM a WHERE accessed_phi)
+SELECT user_role, action_type, phi_field, count(*) AS reads, count(DISTINCT user_id) AS users,
+  count(*) FILTER (WHERE business_justification IS NULL OR trim(business_justification) = '') AS unjustified,
+  count(*) FILTER (WHERE status IN (401, 403)) AS denied
+FROM x GROUP BY 1, 2, 3
+"""
+
+LOGIN_LOCKOUT_SQL = """
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_at) AS rn FROM audit_logs)
+           WHERE rn = 1 AND action_type = 'LOGIN_FAILED'),
+c AS (SELECT id, user_id, created_at,
+        count(*) OVER (PARTITION BY user_id ORDER BY epoch_us(created_at)
+                       RANGE BETWEEN 1799999999 PRECEDING AND CURRENT ROW) AS attempts FROM f),
+p AS (SELECT *, lag(attempts) OVER (PARTITION BY user_id ORDER BY created_at, id) AS prev FROM c)
+SELECT user_id, created_at AS locked_at, attempts, created_at + INTERVAL 30 MINUTE AS locked_until
+FROM p WHERE attempts >= 5 AND (prev IS NULL OR prev < 5)
+"""
+
+USER_SESSIONS_SQL = """
+WITH a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_at) AS rn FROM audit_logs) WHERE rn = 1),
+g AS (SELECT user_id, created_at,
+        CASE WHEN lag(created_at) OVER w IS NULL
+               OR epoch_us(created_at) - epoch_us(lag(created_at) OVER w) > CAST(28800000000 AS BIGINT) THEN 1 ELSE 0 END AS st
+      FROM a WINDOW w AS (PARTITION BY user_id ORDER BY created_at, id)),
+s AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS sid FROM g),
+t AS (SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS events FROM s
+      GROUP BY user_id, sid)
+SELECT user_id, session_start, session_end, events,
+  CAST(floor((epoch_us(session_end) - epoch_us(session_start)) / 1e6) AS BIGINT) AS duration_seconds,
+  CASE WHEN (epoch_us(session_end) - epoch_us(session_start)) / 6e7 <= 1 THEN '1'
+       WHEN (epoch_us(session_end) - epoch_us(session_start)) / 6e7 <= 5 THEN '5'
+       WHEN (epoch_us(session_end) - epoch_us(session_start)) / 6e7 <= 15 THEN '15'
+       WHEN (epoch_us(session_end) - epoch_us(session_start)) / 6e7 <= 30 THEN '30'
+       WHEN (epoch_us(session_end) - epoch_us(session_start)) / 6e7 <= 60 THEN '60'
+       WHEN (epoch_us(session_end) - epoch_us(session_start)) / 6e7 <= 120 THEN '120'
+       WHEN (epoch_us(session_end) - epoch_us(session_start)) / 6e7 <= 240 THEN '240'
+       WHEN (epoch_us(session_end) - epoch_us(session_start)) / 6e7 <= 480 THEN '480' ELSE '+Inf' END AS bucket
+FROM t
+"""
+
+REQUEST_RATE_LIMIT_SQL = f"""
+WITH {_AUDIT},
+r AS (SELECT id, ip_address AS client, created_at,
+        CASE WHEN json_valid(additional_context) THEN json_extract_string(additional_context, '$.endpoint') END AS ep FROM a),
+q AS (SELECT *, CASE WHEN starts_with(ep, '/api/v1/claims') THEN 60 ELSE 30 END AS pm,
+        CASE WHEN starts_with(ep, '/api/v1/claims') THEN 1000 ELSE 500 END AS ph,
+        CASE WHEN starts_with(ep, '/api/v1/claims') THEN 10 ELSE 5 END AS burst,
+        row_number() OVER (PARTITION BY client, date_trunc('minute', created_at) ORDER BY created_at, id) AS minute_count,
+        row_number() OVER (PARTITION BY client, date_trunc('hour', created_at) ORDER BY created_at, id) AS hour_count,
+        count(*) OVER (PARTITION BY client ORDER BY epoch_us(created_at)
+                       RANGE BETWEEN 59999999 PRECEDING AND CURRENT ROW) AS sliding_count
+      FROM r)
+SELECT id, client, created_at, minute_count, hour_count, sliding_count,
+  minute_count > pm + burst OR hour_count > ph AS blocked
+FROM q
+"""
+
+RAPID_PHI_ACCESS_SQL = """
+WITH a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_at) AS rn FROM audit_logs) WHERE rn = 1),
+p AS (SELECT id, user_id, created_at,
+        count(*) OVER (PARTITION BY user_id ORDER BY epoch_us(created_at) RANGE BETWEEN 59999999 PRECEDING AND CURRENT ROW)
+          AS reads
+      FROM a WHERE accessed_phi),
+p2 AS (SELECT *, lag(reads) OVER (PARTITION BY user_id ORDER BY created_at, id) AS prev FROM p),
+fi AS (SELECT user_id, ip_address, arg_min(id, (created_at, id)) AS id, min(created_at) AS created_at
+       FROM a GROUP BY 1, 2),
+fu AS (SELECT user_id, arg_min(id, (created_at, id)) AS first_id FROM a GROUP BY 1)
+SELECT id, user_id, created_at, 'rapid_access' AS signal, reads AS value FROM p2
+WHERE reads > 20 AND (prev IS NULL OR prev <= 20)
+UNION ALL
+SELECT fi.id, fi.user_id, fi.created_at, 'new_ip', 1 FROM fi JOIN fu ON fu.user_id = fi.user_id WHERE fi.id <> fu.first_id
+"""
+
+ACCESS_HOUR_PROFILE_SQL = """
+WITH a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_at) AS rn FROM audit_logs)
+           WHERE rn = 1 AND created_at < (SELECT max(created_at) FROM audit_logs)),
+h AS (SELECT action_type, hour(created_at) AS hr, count(*) AS n,
+        count(*) FILTER (WHERE created_at >= (SELECT max(created_at) FROM audit_logs) - INTERVAL 7 DAY) AS r
+      FROM a GROUP BY 1, 2),
+t AS (SELECT action_type, sum(n) AS tn, sum(r) AS tr FROM h GROUP BY 1),
+p AS (SELECT h.action_type,
+        coalesce(list(hr ORDER BY hr) FILTER (WHERE n > 1.5 * tn / 24.0), []) AS peak_hours,
+        coalesce(list(hr ORDER BY hr) FILTER (WHERE r > 1.5 * tr / 24.0), []) AS recent_peaks
+      FROM h JOIN t USING (action_type) GROUP BY 1)
+SELECT action_type, peak_hours, recent_peaks,
+  CASE WHEN len(list_distinct(list_concat(peak_hours, recent_peaks))) > 0
+       THEN len(list_intersect(peak_hours, recent_peaks)) / len(list_distinct(list_concat(peak_hours, recent_peaks)))
+       ELSE 0.0 END AS jaccard
+FROM p
+"""
+
+API_ENDPOINT_STATS_SQL = f"""
+WITH {_AUDIT},
+r AS (SELECT json_extract_string(additional_context, '$.endpoint') AS endpoint,
+        TRY_CAST(json_extract(additional_context, '$.duration_ms') AS DOUBLE) AS d, status
+      FROM a WHERE json_valid(additional_context)
+        AND json_type(additional_context, '$.endpoint') = 'VARCHAR'
+        AND json_type(additional_context, '$.duration_ms') IN ('UBIGINT', 'BIGINT', 'DOUBLE')),
+g AS (SELECT endpoint, count(*) AS executions, avg(d) AS avg_ms, CAST(max(d) AS BIGINT) AS max_ms,
+        count(*) FILTER (WHERE status >= 500) AS error_calls FROM r GROUP BY 1)
+SELECT *, CASE WHEN avg_ms < 50 THEN 'excellent' WHEN avg_ms < 200 THEN 'good' WHEN avg_ms < 1000 THEN 'fair'
+               WHEN avg_ms < 5000 THEN 'poor' ELSE 'critical' END AS rating,
+  list_filter([CASE WHEN avg_ms > 5000 THEN 'slow_high' WHEN avg_ms > 1000 THEN 'slow' END,
+               CASE WHEN executions > 100 AND avg_ms > 100 THEN 'frequent' END], lambda x: x IS NOT NULL) AS findings
+FROM g
+"""

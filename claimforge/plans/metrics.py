@@ -26,10 +26,12 @@ LATENCY_TARGET_MS = 100.0
 
 
 def samples(spark: SparkSession, base: str, names: list[str] | None = None) -> DataFrame:
-    m = Tables(spark, base).performance_metrics
+    """Metric samples with resent copies removed (copies are resolved before
+    any filter, so a copy that differs does not leak through a filter)."""
+    m = metric_samples(Tables(spark, base).performance_metrics)
     if names:
         m = m.filter(F.col("metric_name").isin(*names))
-    return with_value(metric_samples(m))
+    return with_value(m)
 
 
 # ---------------------------------------------------------------------------
@@ -147,7 +149,7 @@ def latency_histogram_quantile(spark: SparkSession, base: str, q: float = 0.95)
     g = s.filter(le.isNotNull()).groupBy("service_name", "recorded_at").agg(
         F.array_sort(F.collect_list(F.struct(le.alias("le"), F.col("value").alias("cnt")))).alias("b"))
     b = F.col("b")
-    total = F.element_at(F.filter(b, lambda x: x.le == float("inf")), 1).cnt
+    total = F.try_element_at(F.filter(b, lambda x: x.le == float("inf")), F.lit(1)).cnt
     rank = F.lit(q) * total
     idx = F.array_position(F.transform(b, lambda x: x.cnt >= rank), True)
     cur = F.element_at(b, idx.cast("int"))
@@ -392,3 +394,209 @@ def seasonal_lag_features(spark: SparkSession, base: str) -> DataFrame:
         F.avg("value").over(w.rangeBetween(-7 * day_us, 0)).alias("mean_7d"),
         F.hour(t).alias("hour"), wd.alias("weekday"), F.month(t).alias("month"),
         ((wd < 5) & (F.hour(t) >= 9) & (F.hour(t) < 17)).alias("business_hours"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+# ---------------------------------------------------------------------------
+
+_SAMPLES = """s AS (SELECT *, CAST(metric_value AS DOUBLE) AS value
+      FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at) AS rn FROM performance_metrics) WHERE rn = 1)"""
+
+METRIC_THRESHOLD_ALERTS_SQL = f"""
+WITH {_SAMPLES}
+SELECT id, service_name, recorded_at, 'high_cpu' AS alert, value FROM s WHERE metric_name = 'cpu_percent' AND value > 90
+UNION ALL SELECT id, service_name, recorded_at, 'low_cpu', value FROM s WHERE metric_name = 'cpu_percent' AND value < 10
+UNION ALL SELECT id, service_name, recorded_at, 'high_memory', value FROM s WHERE metric_name = 'memory_percent' AND value > 85
+UNION ALL SELECT id, service_name, recorded_at, 'pool_exhausted', value FROM s
+  WHERE metric_name = 'db_pool_usage_percent' AND value > 90
+UNION ALL SELECT id, service_name, recorded_at, 'low_cache_hit', value FROM s WHERE metric_name = 'cache_hit_ratio' AND value < 80
+UNION ALL SELECT id, service_name, recorded_at, 'throughput_below_target', value FROM s
+  WHERE metric_name = 'throughput_claims_per_sec' AND value > 0 AND value < 6667
+UNION ALL SELECT id, service_name, recorded_at, 'latency_above_target', value FROM s WHERE metric_name = 'latency_ms' AND value > 100
+"""
+
+COUNTER_RATES_SQL = f"""
+WITH {_SAMPLES},
+x AS (SELECT id, service_name, metric_name, recorded_at, value,
+        lag(value) OVER w AS prev, lag(recorded_at) OVER w AS prev_ts
+      FROM s WHERE metric_name IN ('claims_processed_total', 'claims_failed_total')
+      WINDOW w AS (PARTITION BY service_name, metric_name ORDER BY recorded_at, id))
+SELECT id, service_name, metric_name, recorded_at,
+  CASE WHEN value < prev THEN value ELSE value - prev END AS increase,
+  CASE WHEN epoch_us(recorded_at) <> epoch_us(prev_ts)
+       THEN (CASE WHEN value < prev THEN value ELSE value - prev END) / ((epoch_us(recorded_at) - epoch_us(prev_ts)) / 1e6)
+  END AS rate,
+  (CASE WHEN value < prev THEN value ELSE value - prev END) = 0 AS no_progress
+FROM x WHERE prev_ts IS NOT NULL
+"""
+
+SLA_TARGET_ADHERENCE_SQL = f"""
+WITH {_SAMPLES}
+SELECT service_name, date_trunc('hour', recorded_at) AS hour, count(*) AS samples, avg(value) AS avg_throughput,
+  least(100.0, avg(value) / 6667.0 * 100.0) AS adherence, count(*) FILTER (WHERE value >= 6667) * 100.0 / count(*) AS met_percent
+FROM s WHERE metric_name = 'throughput_claims_per_sec' GROUP BY 1, 2
+"""
+
+NEAREST_RANK_PERCENTILES_SQL = f"""
+WITH {_SAMPLES}
+SELECT service_name, CAST(recorded_at AS DATE) AS day, count(*) AS n, avg(value) AS avg,
+  list_sort(list(value))[CAST(least(floor(count(*) * 0.95), count(*) - 1) AS BIGINT) + 1] AS p95,
+  list_sort(list(value))[CAST(least(floor(count(*) * 0.99), count(*) - 1) AS BIGINT) + 1] AS p99
+FROM s WHERE metric_name = 'latency_ms' GROUP BY 1, 2
+"""
+
+METRIC_TRAILING_STATS_SQL = f"""
+WITH {_SAMPLES}
+SELECT id, service_name, metric_name, recorded_at, value, avg(value) OVER f AS mean5, max(value) OVER f AS max5,
+  stddev_pop(value) OVER f AS std5, value - first_value(value) OVER f AS change5, lead(value, 5) OVER w AS lead5
+FROM s
+WINDOW w AS (PARTITION BY service_name, metric_name, tags ORDER BY recorded_at, id),
+       f AS (PARTITION BY service_name, metric_name, tags ORDER BY recorded_at, id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+METRIC_TREND_FORECAST_SQL = f"""
+WITH {_SAMPLES},
+x AS (SELECT id, service_name, metric_name, recorded_at, value, count(*) OVER f AS n,
+        (value - first_value(value) OVER f) / count(*) OVER f AS slope
+      FROM s WHERE metric_name IN ('queue_depth', 'cpu_percent', 'memory_percent')
+      WINDOW f AS (PARTITION BY service_name, metric_name ORDER BY recorded_at, id ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))
+SELECT id, service_name, metric_name, recorded_at, slope,
+  CASE WHEN n < 2 THEN value WHEN metric_name = 'queue_depth' THEN greatest(value + slope * 5, 0.0)
+       ELSE least(greatest(value + slope * 5, 0.0), 100.0) END AS forecast
+FROM x
+"""
+
+THROUGHPUT_DROP_ALERTS_SQL = f"""
+WITH {_SAMPLES},
+x AS (SELECT id, service_name, recorded_at, value AS v3, lag(value, 1) OVER w AS v2, lag(value, 2) OVER w AS v1,
+        lag(recorded_at, 2) OVER w AS t1
+      FROM s WHERE metric_name = 'throughput_claims_per_sec'
+      WINDOW w AS (PARTITION BY service_name ORDER BY recorded_at, id))
+SELECT id, service_name, recorded_at, v1, v2, v3 FROM x
+WHERE v2 < 0.9 * v1 AND v3 < 0.9 * v1 AND (epoch_us(recorded_at) - epoch_us(t1)) / 1e6 <= 300
+"""
+
+
+def _zscore_sql(metric: str, thr: float, hist: int, need: int) -> str:
+    return f"""SELECT id, service_name, metric_name, recorded_at, value, m AS mean, sd AS std, abs(value - m) / sd AS z,
+  {thr} AS threshold, CASE WHEN abs(value - m) / sd > {1.5 * thr} THEN 'high' ELSE 'medium' END AS severity
+FROM (SELECT *, avg(value) OVER f AS m, stddev_pop(value) OVER f AS sd, count(value) OVER f AS k
+      FROM s WHERE metric_name = '{metric}'
+      WINDOW f AS (PARTITION BY service_name, metric_name ORDER BY recorded_at, id
+                   ROWS BETWEEN {hist} PRECEDING AND 1 PRECEDING))
+WHERE k >= {need} AND sd > 0 AND abs(value - m) / sd > {thr}"""
+
+
+METRIC_ZSCORE_ANOMALIES_SQL = f"WITH {_SAMPLES}\n" + "\nUNION ALL\n".join(
+    _zscore_sql(m, thr, h, n) for m, (thr, h, n) in ZSCORE.items())
+
+BASELINE_ANOMALIES_24H_SQL = f"""
+WITH {_SAMPLES},
+t AS (SELECT * FROM (VALUES ('cpu_percent', 2.5), ('memory_percent', 2.0), ('queue_depth', 3.0), ('latency_ms', 2.0))
+      v(metric_name, thr)),
+x AS (SELECT s.id, s.metric_name, s.service_name, s.value, t.thr,
+        avg(value) OVER f AS m, stddev_pop(value) OVER f AS sd, count(value) OVER f AS k
+      FROM s JOIN t ON s.metric_name = t.metric_name
+      WINDOW f AS (PARTITION BY s.service_name, s.metric_name ORDER BY s.recorded_at, s.id
+                   ROWS BETWEEN 1440 PRECEDING AND 1 PRECEDING))
+SELECT id, metric_name, service_name, abs(value - m) / sd AS z,
+  CASE WHEN abs(value - m) / sd > 1.5 * thr THEN 'critical' ELSE 'warning' END AS severity,
+  least(0.99, abs(value - m) / sd / thr) AS confidence
+FROM x WHERE k >= 10 AND sd > 0 AND abs(value - m) / sd > thr
+"""
+
+ROLLING_TARGET_GRADE_SQL = f"""
+WITH {_SAMPLES},
+w AS (SELECT * FROM s WHERE metric_name IN ('throughput_claims_per_sec', 'latency_ms')
+      AND recorded_at > (SELECT max(recorded_at) FROM s WHERE metric_name IN ('throughput_claims_per_sec', 'latency_ms'))
+                         - INTERVAL 5 MINUTE),
+g AS (SELECT service_name, count(*) FILTER (WHERE metric_name = 'throughput_claims_per_sec') AS samples,
+        avg(value) FILTER (WHERE metric_name = 'throughput_claims_per_sec') AS avg_throughput,
+        max(value) FILTER (WHERE metric_name = 'throughput_claims_per_sec') AS max_throughput,
+        count(*) FILTER (WHERE metric_name = 'throughput_claims_per_sec' AND value >= 6667) AS tm,
+        count(*) FILTER (WHERE metric_name = 'latency_ms') AS ln,
+        count(*) FILTER (WHERE metric_name = 'latency_ms' AND value <= 100) AS lm
+      FROM w GROUP BY 1)
+SELECT service_name, samples, avg_throughput, max_throughput, tm * 100.0 / samples AS throughput_met_percent,
+  CASE WHEN ln > 0 THEN lm * 100.0 / ln END AS latency_met_percent,
+  CASE WHEN tm * 100.0 / samples >= 90 THEN 'EXCELLENT' WHEN tm * 100.0 / samples >= 70 THEN 'GOOD'
+       WHEN tm * 100.0 / samples >= 50 THEN 'FAIR' ELSE 'POOR' END AS grade
+FROM g WHERE samples > 0
+"""
+
+LATENCY_HISTOGRAM_QUANTILE_SQL = f"""
+WITH {_SAMPLES},
+b AS (SELECT service_name, recorded_at, value AS cnt,
+        CASE WHEN json_extract_string(tags, '$.le') = '+Inf' THEN 'Infinity'::DOUBLE
+             ELSE TRY_CAST(json_extract_string(tags, '$.le') AS DOUBLE) END AS le
+      FROM s WHERE metric_name = 'claim_latency_seconds_bucket'),
+b2 AS (SELECT *, lag(le) OVER w AS prev_le, lag(cnt) OVER w AS prev_cnt,
+         max(cnt) FILTER (WHERE le = 'Infinity'::DOUBLE) OVER (PARTITION BY service_name, recorded_at) AS total,
+         max(le) FILTER (WHERE le <> 'Infinity'::DOUBLE) OVER (PARTITION BY service_name, recorded_at) AS largest
+       FROM b WHERE le IS NOT NULL WINDOW w AS (PARTITION BY service_name, recorded_at ORDER BY le, cnt)),
+hit AS (SELECT *, row_number() OVER (PARTITION BY service_name, recorded_at ORDER BY le, cnt) AS k
+        FROM b2 WHERE cnt >= 0.95 * total),
+g AS (SELECT DISTINCT service_name, recorded_at, total FROM b2)
+SELECT g.service_name, g.recorded_at, g.total,
+  CASE WHEN h.le = 'Infinity'::DOUBLE THEN h.largest
+       WHEN h.cnt - coalesce(h.prev_cnt, 0) > 0
+       THEN coalesce(h.prev_le, 0) + (h.le - coalesce(h.prev_le, 0)) * (0.95 * h.total - coalesce(h.prev_cnt, 0))
+            / (h.cnt - coalesce(h.prev_cnt, 0)) END AS p95_seconds
+FROM g LEFT JOIN hit h ON h.service_name = g.service_name AND h.recorded_at = g.recorded_at AND h.k = 1
+"""
+
+RECORDING_RULES_SQL = f"""
+WITH {_SAMPLES},
+c AS (SELECT service_name, metric_name, recorded_at, id,
+        coalesce(CASE WHEN value < lag(value) OVER w THEN value ELSE value - lag(value) OVER w END, 0) AS inc
+      FROM s WHERE metric_name IN ('claims_processed_total', 'claims_failed_total')
+      WINDOW w AS (PARTITION BY service_name, metric_name ORDER BY recorded_at, id)),
+x AS (SELECT service_name, metric_name, recorded_at,
+        sum(CASE WHEN metric_name = 'claims_processed_total' THEN inc ELSE 0 END) OVER r5 AS p5,
+        sum(CASE WHEN metric_name = 'claims_failed_total' THEN inc ELSE 0 END) OVER r5 AS f5,
+        sum(CASE WHEN metric_name = 'claims_processed_total' THEN inc ELSE 0 END) OVER r1h AS p1h,
+        sum(CASE WHEN metric_name = 'claims_processed_total' THEN inc ELSE 0 END) OVER r1d AS p1d
+      FROM c
+      WINDOW r5 AS (PARTITION BY service_name ORDER BY epoch_us(recorded_at) RANGE BETWEEN 299999999 PRECEDING AND CURRENT ROW),
+             r1h AS (PARTITION BY service_name ORDER BY epoch_us(recorded_at) RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW),
+             r1d AS (PARTITION BY service_name ORDER BY epoch_us(recorded_at) RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW))
+SELECT service_name, recorded_at AS t, p5 / 300.0 AS processed_rate_5m, f5 / 300.0 AS failed_rate_5m,
+  CASE WHEN p5 + f5 <> 0 THEN f5 * 100.0 / (p5 + f5) END AS failure_percent_5m, p1h / 3600.0 AS processed_rate_1h,
+  p1d AS daily_processed
+FROM x WHERE metric_name = 'claims_processed_total'
+"""
+
+HOLD_TIME_ALERTS_SQL = f"""
+WITH {_SAMPLES},
+r AS (SELECT * FROM (VALUES ('throughput_low', 5000.0, 120, 'warning'), ('throughput_critical', 3000.0, 60, 'critical'))
+      v(rule, th, hold, severity)),
+x AS (SELECT s.id, s.service_name, s.recorded_at, s.value, r.*, s.value < r.th AS c
+      FROM s, r WHERE s.metric_name = 'throughput_claims_per_sec'),
+x2 AS (SELECT *, lag(c) OVER (PARTITION BY service_name, rule ORDER BY recorded_at, id) AS pc FROM x),
+y AS (SELECT *, sum(CASE WHEN c IS NOT DISTINCT FROM pc THEN 0 ELSE 1 END)
+                  OVER (PARTITION BY service_name, rule ORDER BY recorded_at, id ROWS UNBOUNDED PRECEDING) AS isl FROM x2),
+z AS (SELECT *, min(recorded_at) OVER (PARTITION BY service_name, rule, isl) AS st FROM y WHERE c)
+SELECT service_name, rule, severity, min(recorded_at) AS started_at,
+  min(recorded_at) FILTER (WHERE (epoch_us(recorded_at) - epoch_us(st)) / 1e6 >= hold) AS fired_at,
+  max(recorded_at) AS ended_at, count(*) AS samples
+FROM z GROUP BY service_name, rule, severity, isl
+HAVING min(recorded_at) FILTER (WHERE (epoch_us(recorded_at) - epoch_us(st)) / 1e6 >= hold) IS NOT NULL
+"""
+
+SEASONAL_LAG_FEATURES_SQL = f"""
+WITH {_SAMPLES},
+q AS (SELECT id, service_name, recorded_at, value FROM s WHERE metric_name = 'queue_depth')
+SELECT q.id, q.service_name, q.recorded_at, q.value,
+  (SELECT arg_max(p.value, (p.recorded_at, p.id)) FROM q p WHERE p.service_name = q.service_name
+     AND p.recorded_at = (SELECT max(recorded_at) FROM q p2 WHERE p2.service_name = q.service_name
+                          AND p2.recorded_at <= q.recorded_at - INTERVAL 1 HOUR)) AS lag_1h,
+  (SELECT arg_max(p.value, (p.recorded_at, p.id)) FROM q p WHERE p.service_name = q.service_name
+     AND p.recorded_at = (SELECT max(recorded_at) FROM q p2 WHERE p2.service_name = q.service_name
+                          AND p2.recorded_at <= q.recorded_at - INTERVAL 24 HOUR)) AS lag_24h,
+  (SELECT avg(p.value) FROM q p WHERE p.service_name = q.service_name
+     AND p.recorded_at BETWEEN q.recorded_at - INTERVAL 7 DAY AND q.recorded_at) AS mean_7d,
+  hour(q.recorded_at) AS hour, isodow(q.recorded_at) - 1 AS weekday, month(q.recorded_at) AS month,
+  isodow(q.recorded_at) - 1 < 5 AND hour(q.recorded_at) >= 9 AND hour(q.recorded_at) < 17 AS business_hours
+FROM q
+"""

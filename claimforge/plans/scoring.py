@@ -80,3 +80,51 @@ def classifier_metrics(spark: SparkSession, base: str, as_of=None) -> DataFrame:
                  prec.alias("precision"), rec.alias("recall"))
     p, r = F.col("precision"), F.col("recall")
     return g.withColumn("f1", F.when(p + r > 0, 2 * p * r / (p + r)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+# ---------------------------------------------------------------------------
+
+_FEATURES = """dl AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY claim_id, line_number
+                                  ORDER BY updated_at DESC, charge_amount DESC NULLS LAST, service_date DESC NULLS LAST, procedure_code DESC NULLS LAST, procedure_description DESC NULLS LAST, modifier_codes DESC NULLS LAST, units DESC NULLS LAST, rendering_provider_npi DESC NULLS LAST, diagnosis_pointers DESC NULLS LAST) AS rn FROM claim_lines) WHERE rn = 1),
+r AS (SELECT claim_id, count(*) AS n, avg(CAST(coalesce(charge_amount, 0) AS DOUBLE)) AS a,
+        stddev_pop(CAST(coalesce(charge_amount, 0) AS DOUBLE)) AS sd FROM dl GROUP BY 1),
+f AS (SELECT c.id, c.processing_status, CAST(c.total_charges AS DOUBLE) AS total_charges, coalesce(r.n, 0) AS line_item_count,
+        CAST(floor(date_diff('day', c.patient_date_of_birth, (SELECT CAST(max(created_at) AS DATE) FROM claims)) / 365) AS INTEGER)
+          AS patient_age, coalesce(r.a, 0.0) AS avg_line, r.sd
+      FROM claims c LEFT JOIN r ON r.claim_id = c.id),
+sc AS (SELECT *, CASE WHEN total_charges > 50000 THEN 'high_charges' WHEN line_item_count = 0 THEN 'no_line_items'
+                      WHEN patient_age > 120 OR patient_age < 0 THEN 'invalid_age' ELSE 'fast_rules_approval' END AS reason
+       FROM f)"""
+
+RULE_SCORING_SQL = f"""
+WITH {_FEATURES}
+SELECT id, reason = 'fast_rules_approval' AS should_process,
+  CASE reason WHEN 'high_charges' THEN 0.9 WHEN 'no_line_items' THEN 0.95 WHEN 'invalid_age' THEN 0.8 ELSE 0.75 END
+    AS confidence, reason,
+  CASE WHEN reason <> 'fast_rules_approval' THEN 'ML rejection: ' || reason || ' (confidence: '
+       || CASE reason WHEN 'high_charges' THEN '0.90' WHEN 'no_line_items' THEN '0.95' ELSE '0.80' END || ')' END AS message
+FROM sc
+"""
+
+FINANCIAL_ANOMALY_SCORE_SQL = f"""
+WITH {_FEATURES}
+SELECT id, avg_line, CASE WHEN line_item_count >= 2 AND avg_line <> 0 THEN sd / avg_line ELSE 0.0 END AS cv,
+  least(1.0, CASE WHEN total_charges > 100000 THEN 0.5 ELSE 0.0 END + CASE WHEN avg_line > 5000 THEN 0.3 ELSE 0.0 END
+             + CASE WHEN line_item_count >= 2 AND avg_line <> 0 AND sd / avg_line > 2 THEN 0.2 ELSE 0.0 END) AS score
+FROM f
+"""
+
+CLASSIFIER_METRICS_SQL = f"""
+WITH {_FEATURES},
+m AS (SELECT count(*) FILTER (WHERE processing_status = 'completed' AND reason = 'fast_rules_approval') AS tp,
+        count(*) FILTER (WHERE processing_status = 'failed' AND reason = 'fast_rules_approval') AS fp,
+        count(*) FILTER (WHERE processing_status = 'failed' AND reason <> 'fast_rules_approval') AS tn,
+        count(*) FILTER (WHERE processing_status = 'completed' AND reason <> 'fast_rules_approval') AS fn
+      FROM sc WHERE processing_status IN ('completed', 'failed')),
+p AS (SELECT *, CASE WHEN tp + fp + tn + fn > 0 THEN (tp + tn) / (tp + fp + tn + fn) END AS accuracy,
+        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
+      FROM m)
+SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1 FROM p
+"""
