@@ -240,37 +240,35 @@ def row_integrity_hashes(spark: SparkSession, base: str, out_dir: str | None = N
 
 def compliance_checks(spark: SparkSession, base: str) -> DataFrame:
     """Compliance checks with violations, severity and pass flag, plus an
-    overall score row (passed checks / checks x 100)."""
+    overall score row (passed checks / checks x 100).  Each check is one
+    global aggregate over its table; the checks are unioned."""
     t = Tables(spark, base)
     c = t.claims
     a = t.audit_logs.dropDuplicates(["id"])
-    ssn_plain = F.coalesce(F.col("patient_ssn").rlike(r"^\d{3}-?\d{2}-?\d{4}$"), F.lit(False))
-    cc = c.agg(F.count(F.lit(1)).alias("n"), F.count_if(ssn_plain).alias("ssn"),
-               F.count_if(F.col("patient_date_of_birth").isNotNull()).alias("dob"),
-               F.count_if(~blank("medical_record_number")).alias("mrn"))
     ctx = _ctx()
-    ac = a.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("accessed_phi")).alias("phi"),
-               F.count_if(F.col("accessed_phi") & blank("business_justification")).alias("unjust"),
-               F.count_if(ctx.status.isin(401, 403)).alias("denied"),
-               F.count_if(F.col("action_type") == "LOGIN_FAILED").alias("failed_logins"))
+
+    def check(df, name, category, severity, violations, checked):
+        return df.agg(F.lit(name).alias("check"), F.lit(category).alias("category"),
+                      F.lit(severity).alias("severity"), violations.cast("bigint").alias("violations"),
+                      checked.cast("bigint").alias("checked"))
+
+    n = F.count(F.lit(1))
+    ssn_plain = F.coalesce(F.col("patient_ssn").rlike(r"^\d{3}-?\d{2}-?\d{4}$"), F.lit(False))
     days = a.select(F.to_date("created_at").alias("d")).distinct()
-    span = days.agg(F.count(F.lit(1)).alias("seen"),
-                    (F.datediff(F.max("d"), F.min("d")) + 1).alias("span"))
-    rows = cc.crossJoin(ac.select([F.col(x).alias("a_" + x) for x in ac.columns])).crossJoin(span)
-    def chk(name, category, severity, violations, checked):
-        return F.struct(F.lit(name).alias("check"), F.lit(category).alias("category"),
-                        F.lit(severity).alias("severity"), violations.cast("bigint").alias("violations"),
-                        checked.cast("bigint").alias("checked"))
-
-    checks = F.array(
-        chk("unencrypted_ssn", "encryption", "critical", F.col("ssn"), F.col("n")),
-        chk("unencrypted_birth_dates", "encryption", "high", F.col("dob"), F.col("n")),
-        chk("unencrypted_record_numbers", "encryption", "high", F.col("mrn"), F.col("n")),
-        chk("unjustified_phi_reads", "access", "high", F.col("a_unjust"), F.col("a_phi")),
-        chk("denied_requests", "access", "medium", F.col("a_denied"), F.col("a_n")),
-        chk("failed_logins", "authentication", "medium", F.col("a_failed_logins"), F.col("a_n")),
-        chk("audit_gap_days", "audit", "high", F.col("span") - F.col("seen"), F.col("span")))
-    x = rows.select(F.explode(checks).alias("k")).select("k.*")
+    parts = [
+        check(c, "unencrypted_ssn", "encryption", "critical", F.count_if(ssn_plain), n),
+        check(c, "unencrypted_birth_dates", "encryption", "high", F.count_if(F.col("patient_date_of_birth").isNotNull()), n),
+        check(c, "unencrypted_record_numbers", "encryption", "high", F.count_if(~blank("medical_record_number")), n),
+        check(a, "unjustified_phi_reads", "access", "high",
+              F.count_if(F.col("accessed_phi") & blank("business_justification")), F.count_if(F.col("accessed_phi"))),
+        check(a, "denied_requests", "access", "medium", F.count_if(ctx.status.isin(401, 403)), n),
+        check(a, "failed_logins", "authentication", "medium", F.count_if(F.col("action_type") == "LOGIN_FAILED"), n),
+        check(days, "audit_gap_days", "audit", "high",
+              F.datediff(F.max("d"), F.min("d")) + 1 - n, F.datediff(F.max("d"), F.min("d")) + 1),
+    ]
+    x = parts[0]
+    for p in parts[1:]:
+        x = x.unionByName(p)
     x = x.select("check", "category", "severity", "violations", "checked", (F.col("violations") == 0).alias("passed"))
     score = x.agg(F.lit("overall_score").alias("check"), F.lit("summary").alias("category"),
                   F.lit("info").alias("severity"), F.lit(None).cast("bigint").alias("violations"),

@@ -262,10 +262,11 @@ def process_batch(spark: SparkSession, base: str, batch_pk=None, as_of=None,
         res.write.mode("overwrite").parquet(f"{out_dir}/results")
         priced.select("claim_id", "line_number", "procedure_code", "work_rvu", "pe_rvu", "mp_rvu", "total_rvu",
                       "conversion_factor", "reimbursement").write.mode("overwrite").parquet(f"{out_dir}/priced_lines")
-        bt = b.filter(F.col("id") == F.lit(batch_pk))
-        secs = seconds_between("started_at", "completed_at")
-        m = res.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_valid").alias("ok")).crossJoin(
-            bt.select(secs.alias("secs")))
+        # one batch row: its elapsed time is a scalar of the run
+        row = b.filter(F.col("id") == F.lit(batch_pk)).select(
+            seconds_between("started_at", "completed_at").alias("secs")).first()
+        secs = F.lit(row["secs"] if row else None).cast("double")
+        m = res.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_valid").alias("ok")).withColumn("secs", secs)
         m.select(F.lit(batch_pk).alias("batch_pk"), F.expr(
             "stack(3, 'throughput_claims_per_sec', ok / greatest(coalesce(secs, 1.0D), 1.0D), "
             "'latency_ms_per_claim', case when n > 0 then coalesce(secs, 0) * 1000.0D / n end, "
