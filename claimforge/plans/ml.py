@@ -63,8 +63,11 @@ def _fit_and_score(spark: SparkSession, t: Tables, estimator, name: str, as_of,
 
 def train_boosted_classifier(spark: SparkSession, base: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """Boosted trees (100 rounds, depth 6, step 0.1) predicting whether a
-    processed claim completes; one row per held-out claim."""
-    est = GBTClassifier(featuresCol="features", labelCol="label", maxIter=100, maxDepth=6, stepSize=0.1, seed=42)
+    processed claim completes; one row per held-out claim.  Splits need at
+    least 50 claims per child and a minimal gain, which keeps 100 deep
+    rounds from fitting noise on small, imbalanced training sets."""
+    est = GBTClassifier(featuresCol="features", labelCol="label", maxIter=100, maxDepth=6, stepSize=0.1, seed=42,
+                        minInstancesPerNode=50, minInfoGain=0.001)
     return _fit_and_score(spark, Tables(spark, base), est, "boosted_classifier", as_of, out_dir)
 
 
