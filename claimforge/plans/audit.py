@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimforge.functions import blank, seconds_between
+from claimforge.operators.dedup import earliest_per_key
 from claimforge.operators.timeline import (HOUR_US, previous_value, running_max, trailing_count,
                                            with_time)
 from claimforge.plans.params import as_of_ts, ts_lit
@@ -21,7 +22,8 @@ CONTEXT = "struct<endpoint:string,status:int,duration_ms:double>"
 
 
 def audit_rows(spark: SparkSession, base: str) -> DataFrame:
-    return Tables(spark, base).audit_logs.dropDuplicates(["id"])
+    """Audit rows with exact copies (equal id) counted once."""
+    return earliest_per_key(Tables(spark, base).audit_logs, ["id"], ["created_at"])
 
 
 def _ctx(c: str = "additional_context"):
@@ -244,7 +246,7 @@ def compliance_checks(spark: SparkSession, base: str) -> DataFrame:
     global aggregate over its table; the checks are unioned."""
     t = Tables(spark, base)
     c = t.claims
-    a = t.audit_logs.dropDuplicates(["id"])
+    a = audit_rows(spark, base)
     ctx = _ctx()
 
     def check(df, name, category, severity, violations, checked):

@@ -282,13 +282,11 @@ def process_batch(spark: SparkSession, base: str, batch_pk=None, as_of=None,
 def merged_claims(claims: DataFrame) -> DataFrame:
     """One row per (claim_id, facility_id): the newest version (created_at,
     then id) with the number of versions seen."""
-    g = claims.groupBy("claim_id", "facility_id").agg(
-        F.max(F.struct("created_at", "id", "total_charges", "processing_status")).alias("_m"),
-        F.count(F.lit(1)).cast("int").alias("versions"))
-    return g.select("claim_id", "facility_id", F.col("_m.id").alias("id"),
-                    F.col("_m.total_charges").alias("total_charges"),
-                    F.col("_m.processing_status").alias("processing_status"),
-                    F.col("_m.created_at").alias("created_at"), "versions")
+    key = Window.partitionBy("claim_id", "facility_id")
+    x = claims.select("claim_id", "facility_id", "id", "total_charges", "processing_status", "created_at",
+                      F.row_number().over(key.orderBy(F.desc("created_at"), F.desc("id"))).alias("_rn"),
+                      F.count(F.lit(1)).over(key).cast("int").alias("versions"))
+    return x.filter(F.col("_rn") == 1).drop("_rn")
 
 
 def upsert_claims(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -143,10 +143,10 @@ def top_procedures_by_rvu(spark: SparkSession, base: str, as_of=None, limit: int
          .agg(F.count(F.lit(1)).alias("line_count"),
               F.sum(units).cast("bigint").alias("units"),
               F.sum(F.col("_total") * units).cast("decimal(28,4)").alias("total_rvu"),
-              F.sum("charge_amount").cast("decimal(20,2)").alias("charges"),
-              F.first("_description").alias("description"),
-              F.first("_category").alias("category")))
+              F.sum("charge_amount").cast("decimal(20,2)").alias("charges")))
     top = g.orderBy(F.desc("total_rvu"), F.asc("procedure_code")).limit(limit)
+    top = top.join(fs.select("_code", F.col("_description").alias("description"), F.col("_category").alias("category")),
+                   F.col("procedure_code") == F.col("_code"), "left")
     w = Window.orderBy(F.desc("total_rvu"), F.asc("procedure_code"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "procedure_code",
                       "description", "category", "line_count", "units", "total_rvu", "charges")

@@ -2,9 +2,9 @@
 masking for non-production copies, reversible tokens, anonymised analytics
 copies, role-based column views and row scopes.
 
-Keys never enter a query plan as literals: they travel as a one-row key
-table joined by broadcast on a constant key id, so ``explain`` and logs show
-only column references.
+Keys never enter a query plan as literals: they are read from a one-row key
+table as scalar subqueries, so ``explain`` and logs show only the subquery
+reference, never the key bytes.
 """
 
 from __future__ import annotations
@@ -44,10 +44,11 @@ def session_keys(spark: SparkSession) -> tuple[bytes, bytes | None]:
     return cur, old
 
 
-def with_keys(spark: SparkSession, df: DataFrame, key: bytes, old_key: bytes | None = None) -> DataFrame:
-    keys = spark.createDataFrame([(1, bytearray(key), bytearray(old_key) if old_key else None)],
-                                 "_kid int, _key binary, _old_key binary")
-    return df.withColumn("_kid", F.lit(1)).join(F.broadcast(keys), "_kid").drop("_kid")
+def key_columns(spark: SparkSession, key: bytes, old_key: bytes | None = None) -> tuple[Column, Column]:
+    """The current and previous key as scalar-subquery columns."""
+    keys = spark.createDataFrame([(bytearray(key), bytearray(old_key) if old_key else None)],
+                                 "k binary, k_old binary")
+    return keys.select("k").scalar(), keys.select("k_old").scalar()
 
 
 def _as_text(c: str) -> Column:
@@ -57,27 +58,28 @@ def _as_text(c: str) -> Column:
 def encrypt_phi(spark: SparkSession, claims: DataFrame, key: bytes, columns=PHI_COLUMNS) -> DataFrame:
     """Replace each PHI column by ``<name>_encrypted`` (AES-GCM, fresh IV per
     value); nulls stay null."""
-    k = with_keys(spark, claims, key)
-    enc = [F.when(F.col(c).isNotNull(), F.aes_encrypt(_as_text(c).cast("binary"), F.col("_key"), F.lit("GCM")))
+    k, _ = key_columns(spark, key)
+    enc = [F.when(F.col(c).isNotNull(), F.aes_encrypt(_as_text(c).cast("binary"), k, F.lit("GCM")))
            .alias(f"{c}_encrypted") for c in columns]
     keep = [c for c in claims.columns if c not in columns]
-    return k.select(*keep, *enc)
+    return claims.select(*keep, *enc)
 
 
 def decrypt_phi(spark: SparkSession, enc: DataFrame, key: bytes, old_key: bytes | None = None,
                 columns=PHI_COLUMNS) -> DataFrame:
     """Decrypt ``<name>_encrypted`` columns, trying the current key first and
     the previous one second."""
-    k = with_keys(spark, enc, key, old_key)
+    k, k_old = key_columns(spark, key, old_key)
 
     def dec(c):
         e = F.col(f"{c}_encrypted")
-        first = F.try_aes_decrypt(e, F.col("_key"), F.lit("GCM"))
-        second = F.try_aes_decrypt(e, F.col("_old_key"), F.lit("GCM"))
-        return F.coalesce(first, F.when(F.col("_old_key").isNotNull(), second)).cast("string").alias(c)
+        first = F.try_aes_decrypt(e, k, F.lit("GCM"))
+        if old_key is None:
+            return first.cast("string").alias(c)
+        return F.coalesce(first, F.try_aes_decrypt(e, k_old, F.lit("GCM"))).cast("string").alias(c)
 
     keep = [c for c in enc.columns if not c.endswith("_encrypted")]
-    return k.select(*keep, *[dec(c) for c in columns])
+    return enc.select(*keep, *[dec(c) for c in columns])
 
 
 def phi_encryption(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -124,24 +126,24 @@ DETOKENIZE_ROLES = ["admin", "compliance_officer", "billing_manager"]
 
 def tokenize(spark: SparkSession, claims: DataFrame, key: bytes, fields=TOKEN_FIELDS) -> DataFrame:
     """Reversible tokens 'TOK_' + hex(AES-GCM of {field, value})."""
-    k = with_keys(spark, claims, key)
+    k, _ = key_columns(spark, key)
     tok = [F.when(F.col(f).isNotNull(), F.concat(F.lit("TOK_"), F.hex(F.aes_encrypt(
         F.to_json(F.struct(F.lit(f).alias("field"), F.col(f).alias("value"))).cast("binary"),
-        F.col("_key"), F.lit("GCM"))))).alias(f"{f}_token") for f in fields]
-    return k.select("id", *tok)
+        k, F.lit("GCM"))))).alias(f"{f}_token") for f in fields]
+    return claims.select("id", *tok)
 
 
 def detokenize(spark: SparkSession, tokens: DataFrame, key: bytes, role: str, fields=TOKEN_FIELDS) -> DataFrame:
     allowed = role in DETOKENIZE_ROLES
-    k = with_keys(spark, tokens, key)
+    k, _ = key_columns(spark, key)
 
     def restore(f):
         t = F.col(f"{f}_token")
-        raw = F.try_aes_decrypt(F.unhex(F.substring(t, 5, 1 << 20)), F.col("_key"), F.lit("GCM")).cast("string")
+        raw = F.try_aes_decrypt(F.unhex(F.substring(t, 5, 1 << 20)), k, F.lit("GCM")).cast("string")
         val = F.get_json_object(raw, "$.value")
         return (val if allowed else F.lit(None).cast("string")).alias(f)
 
-    return k.select("id", *[F.col(f"{f}_token") for f in fields], *[restore(f) for f in fields])
+    return tokens.select("id", *[F.col(f"{f}_token") for f in fields], *[restore(f) for f in fields])
 
 
 def phi_tokenization(spark: SparkSession, base: str, role: str = "admin") -> DataFrame:
