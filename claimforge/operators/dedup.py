@@ -43,10 +43,22 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return _pick(df, list(keys), list(order), latest=False)
 
 
-def latest_lines(lines: DataFrame) -> DataFrame:
+LINE_KEY = ["claim_id", "line_number"]
+LINE_ORDER = ["updated_at", "charge_amount"]
+
+
+def latest_lines(lines: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Line items resent as copies or corrections: keep the newest version of
-    each (claim_id, line_number), ties to the larger charge."""
-    return latest_per_key(lines, ["claim_id", "line_number"], ["updated_at", "charge_amount"])
+    each (claim_id, line_number), ties to the larger charge, then to the
+    ``keep`` columns in order.
+
+    Callers name the columns they need in ``keep`` so that only those are
+    read from the (largest) line table and moved through the shuffle; the
+    default keeps every column."""
+    if keep is not None:
+        cols = LINE_KEY + LINE_ORDER + [c for c in keep if c not in LINE_KEY + LINE_ORDER]
+        lines = lines.select(*cols)
+    return latest_per_key(lines, LINE_KEY, LINE_ORDER)
 
 
 def first_delivery(df: DataFrame, key: str, arrival: str) -> DataFrame:

@@ -58,8 +58,12 @@ def line_rollup(lines: DataFrame) -> DataFrame:
         F.countDistinct("rendering_provider_npi").alias("_rend"))
 
 
+# Line columns the features read (also the tie-break order among copies).
+FEATURE_LINE_COLUMNS = ["procedure_code", "units", "rendering_provider_npi"]
+
+
 def claims_with_rollup(claims: DataFrame, lines: DataFrame, dedup: bool = True) -> DataFrame:
-    l = latest_lines(lines) if dedup else lines
+    l = latest_lines(lines, FEATURE_LINE_COLUMNS) if dedup else lines
     r = line_rollup(l)
     return claims.join(r, claims.id == r._rc, "left")
 

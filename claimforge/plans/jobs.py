@@ -46,13 +46,17 @@ MAX_AGE = 120
 # the claims job
 # ---------------------------------------------------------------------------
 
+# Line columns the claims job reads and writes (also the tie-break order).
+JOB_LINE_COLUMNS = ["procedure_code", "units", "service_date", "rendering_provider_npi"]
+
+
 def priced_claim_lines(claims: DataFrame, lines: DataFrame, rvu: DataFrame, as_of) -> DataFrame:
     """Newest version of each line of the selected claims, fast-priced.
 
     Lines are restricted to the selected claims first (semi join against the
     claim ids), so only the relevant part of the largest table is shuffled."""
     ids = claims.select(F.col("id").alias("_sel"))
-    l = latest_lines(lines.join(ids, lines.claim_id == ids._sel, "left_semi"))
+    l = latest_lines(lines.join(ids, lines.claim_id == ids._sel, "left_semi"), JOB_LINE_COLUMNS)
     return price_fast(l, rvu, as_of)
 
 
@@ -243,7 +247,8 @@ def process_batch(spark: SparkSession, base: str, batch_pk=None, as_of=None,
     claims = t.claims.filter(F.col("batch_id") == F.lit(batch_pk))
     lines = t.claim_lines.join(claims.select(F.col("id").alias("_s")), F.col("claim_id") == F.col("_s"), "left_semi")
     ev = evaluate(claims_with_line_facts(claims, lines), standard_rules(d), ["id", "claim_id", "facility_id", "insurance_type"])
-    dl = latest_lines(lines).join(claims.select(F.col("id").alias("_cid"), F.col("insurance_type").alias("_ins"),
+    dl = latest_lines(lines, ["procedure_code", "units", "modifier_codes"]).join(
+        claims.select(F.col("id").alias("_cid"), F.col("insurance_type").alias("_ins"),
                                                 F.col("facility_id").alias("_facility")), F.col("claim_id") == F.col("_cid"))
     priced = price_full(dl, t.rvu_data, t.facilities, d, insurance_col="_ins", facility_col="_facility")
     per = priced.groupBy(F.col("claim_id").alias("_pc")).agg(
@@ -314,7 +319,7 @@ def merged_lines(lines: DataFrame, claims: DataFrame) -> DataFrame:
     """Lines of known claims, newest version per (claim_id, line_number)
     (ties: larger charge), defaults filled and pointers normalised."""
     known = claims.select(F.col("id").alias("_cid"), F.col("service_from_date").alias("_from"))
-    l = latest_lines(drop_orphans(lines, claims))
+    l = latest_lines(drop_orphans(lines, claims), ["procedure_code", "units", "service_date", "diagnosis_pointers"])
     j = l.join(known, l.claim_id == known._cid, "inner")
     return j.select("claim_id", "line_number", "procedure_code",
                     F.coalesce("units", F.lit(1)).cast("int").alias("units"),
@@ -538,7 +543,7 @@ WITH rvu_now AS (
   WHERE rn = 1),
 pc AS (SELECT * FROM claims WHERE processing_status = 'pending'),
 dl AS (SELECT * FROM (SELECT l.*, row_number() OVER (PARTITION BY l.claim_id, l.line_number
-                                                      ORDER BY l.updated_at DESC, l.charge_amount DESC NULLS LAST, l.service_date DESC NULLS LAST, l.procedure_code DESC NULLS LAST, l.procedure_description DESC NULLS LAST, l.modifier_codes DESC NULLS LAST, l.units DESC NULLS LAST, l.rendering_provider_npi DESC NULLS LAST, l.diagnosis_pointers DESC NULLS LAST) AS rn
+                                                      ORDER BY l.updated_at DESC, l.charge_amount DESC NULLS LAST, l.procedure_code DESC NULLS LAST, l.units DESC NULLS LAST, l.service_date DESC NULLS LAST, l.rendering_provider_npi DESC NULLS LAST) AS rn
                       FROM claim_lines l WHERE l.claim_id IN (SELECT id FROM pc)) WHERE rn = 1),
 per AS (SELECT dl.claim_id, count(*) AS n,
           count(*) FILTER (WHERE dl.procedure_code IS NULL OR trim(dl.procedure_code) = '') AS blank,

@@ -15,6 +15,11 @@ from claimforge.plans.params import as_of_date, between_inclusive, optional_eq
 from claimforge.sources.tables import Tables
 
 
+# Line columns each pricing mode reads (also the tie-break order among copies).
+FAST_LINE_COLUMNS = ["procedure_code", "units"]
+FULL_LINE_COLUMNS = ["procedure_code", "units", "modifier_codes"]
+
+
 def _lines_as_of(as_of, t: Tables):
     # The pricing date defaults to the newest claim's creation date.
     return as_of_date(as_of, t.claims, "created_at")
@@ -27,7 +32,7 @@ def _claims_as_of(as_of, t: Tables):
 def fast_priced_lines(lines: DataFrame, rvu: DataFrame, as_of) -> DataFrame:
     """Deduplicated lines priced at the fixed factor, with the claim total of
     the rounded line amounts."""
-    priced = price_fast(latest_lines(lines), rvu, as_of)
+    priced = price_fast(latest_lines(lines, FAST_LINE_COLUMNS), rvu, as_of)
     return priced.withColumn(
         "claim_reimbursement",
         F.sum("line_reimbursement").over(Window.partitionBy("claim_id")).cast("decimal(22,2)"))
@@ -43,7 +48,7 @@ def price_lines_fast(spark: SparkSession, base: str, as_of=None) -> DataFrame:
 
 
 def fully_priced_lines(t: Tables, as_of) -> DataFrame:
-    lines = latest_lines(t.claim_lines)
+    lines = latest_lines(t.claim_lines, FULL_LINE_COLUMNS)
     c = t.claims.select(F.col("id").alias("_cid"), F.col("insurance_type").alias("_ins"),
                         F.col("facility_id").alias("_fac_id"))
     j = lines.join(c, lines.claim_id == c._cid, "inner")
@@ -102,7 +107,7 @@ def pricing_audit(spark: SparkSession, base: str, as_of=None) -> DataFrame:
 def claim_expected_fast(t: Tables, as_of, round_lines: bool = True) -> DataFrame:
     """Per claim with lines: the fast-priced expected reimbursement, either
     the sum of the rounded line amounts or the rounded sum of exact ones."""
-    p = price_fast(latest_lines(t.claim_lines), t.rvu_data, as_of)
+    p = price_fast(latest_lines(t.claim_lines, FAST_LINE_COLUMNS), t.rvu_data, as_of)
     total = (F.sum("line_reimbursement") if round_lines
              else F.round(F.sum("line_amount_exact"), 2))
     return p.groupBy(F.col("claim_id").alias("_cid")).agg(total.cast("decimal(22,2)").alias("expected"))
@@ -260,10 +265,17 @@ _AS_OF = "(SELECT CAST(max(created_at) AS DATE) FROM claims)"
 _RVU_NOW = f"""rvu_now AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY procedure_code ORDER BY effective_date DESC, total_rvu DESC) AS rn
                  FROM rvu_data WHERE end_date IS NULL OR end_date >= {_AS_OF}) WHERE rn = 1)"""
-_LINES_DEDUP = """lines AS (
+
+
+def _lines_dedup(ties: list[str]) -> str:
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ties)
+    return f"""lines AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY claim_id, line_number
-                                               ORDER BY updated_at DESC, charge_amount DESC NULLS LAST, service_date DESC NULLS LAST, procedure_code DESC NULLS LAST, procedure_description DESC NULLS LAST, modifier_codes DESC NULLS LAST, units DESC NULLS LAST, rendering_provider_npi DESC NULLS LAST, diagnosis_pointers DESC NULLS LAST) AS rn2
+                                               ORDER BY updated_at DESC, charge_amount DESC NULLS LAST, {order}) AS rn2
                  FROM claim_lines) WHERE rn2 = 1)"""
+
+
+_LINES_DEDUP = _lines_dedup(FAST_LINE_COLUMNS)
 _EFF_TOTAL = "coalesce(r.total_rvu, r.work_rvu + r.practice_expense_rvu + r.malpractice_rvu)"
 
 PRICE_LINES_FAST_SQL = f"""
@@ -346,7 +358,7 @@ SELECT *, charges * 100.0 / sum(charges) OVER () AS share FROM g
 """
 
 PRICING_AUDIT_SQL = f"""
-WITH {_RVU_NOW}, {_LINES_DEDUP},
+WITH {_RVU_NOW}, {_lines_dedup(FULL_LINE_COLUMNS)},
 j AS (SELECT l.claim_id, l.line_number, l.procedure_code, l.charge_amount, l.units, l.modifier_codes,
         c.insurance_type, coalesce(f.work_gpci, 1.000) AS gw, coalesce(f.pe_gpci, 1.000) AS gp,
         coalesce(f.mp_gpci, 1.000) AS gm, coalesce(r.work_rvu, 0) AS w, coalesce(r.practice_expense_rvu, 0) AS p,

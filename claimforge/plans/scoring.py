@@ -87,7 +87,7 @@ def classifier_metrics(spark: SparkSession, base: str, as_of=None) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 _FEATURES = """dl AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY claim_id, line_number
-                                  ORDER BY updated_at DESC, charge_amount DESC NULLS LAST, service_date DESC NULLS LAST, procedure_code DESC NULLS LAST, procedure_description DESC NULLS LAST, modifier_codes DESC NULLS LAST, units DESC NULLS LAST, rendering_provider_npi DESC NULLS LAST, diagnosis_pointers DESC NULLS LAST) AS rn FROM claim_lines) WHERE rn = 1),
+                                  ORDER BY updated_at DESC, charge_amount DESC NULLS LAST, procedure_code DESC NULLS LAST, units DESC NULLS LAST, rendering_provider_npi DESC NULLS LAST) AS rn FROM claim_lines) WHERE rn = 1),
 r AS (SELECT claim_id, count(*) AS n, avg(CAST(coalesce(charge_amount, 0) AS DOUBLE)) AS a,
         stddev_pop(CAST(coalesce(charge_amount, 0) AS DOUBLE)) AS sd FROM dl GROUP BY 1),
 f AS (SELECT c.id, c.processing_status, CAST(c.total_charges AS DOUBLE) AS total_charges, coalesce(r.n, 0) AS line_item_count,
