@@ -106,11 +106,14 @@ def claim_outcomes(claims: DataFrame, lines: DataFrame, rvu: DataFrame, as_of,
 
 
 def _write_claims_job_sinks(spark: SparkSession, out: DataFrame, priced: DataFrame,
-                            out_dir: str, run_ts: dt.datetime, batch_id=None) -> None:
+                            out_dir: str, run_ts: dt.datetime, batch_id=None, run_key: str | None = None) -> None:
     """Fan the persisted outcome frame out to the job's five sinks.  The
-    writes are independent Spark jobs and are submitted concurrently."""
+    writes are independent Spark jobs and are submitted concurrently.
+    Appending sinks write to a folder named by ``run_key`` (overwrite), so
+    replaying the same run (e.g. a stream's micro-batch) does not append
+    twice."""
     now = ts_lit(run_ts)
-    stamp = f"{run_ts:%Y%m%dT%H%M%S}"
+    stamp = run_key or f"{run_ts:%Y%m%dT%H%M%S}"
     done = out.filter(F.col("outcome") == "completed")
 
     def production_claims():
@@ -171,12 +174,12 @@ PROCESS_COLUMNS = ["id", "claim_id", "facility_id", "outcome", "failure_category
 
 
 def run_claims_job(spark: SparkSession, claims: DataFrame, lines: DataFrame, rvu: DataFrame, as_of,
-                   out_dir: str | None, batch_id=None, write: bool = True) -> DataFrame:
+                   out_dir: str | None, batch_id=None, write: bool = True, run_key: str | None = None) -> DataFrame:
     priced = priced_claim_lines(claims, lines, rvu, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     out = claim_outcomes(claims, lines, rvu, as_of, priced).persist(StorageLevel.MEMORY_AND_DISK)
     if write:
         out_dir = out_dir or run_dir(spark, "process_claims")
-        _write_claims_job_sinks(spark, out, priced, out_dir, dt.datetime.now(), batch_id)
+        _write_claims_job_sinks(spark, out, priced, out_dir, dt.datetime.now(), batch_id, run_key)
     priced.unpersist()
     return out
 

@@ -26,7 +26,10 @@ def stream_claim_intake(spark: SparkSession, base: str, as_of=None, out_dir: str
     s = read_stream(spark, base, "claims", max_files).filter(F.col("processing_status") == "pending")
 
     def each(df: DataFrame, batch_id: int) -> None:
-        res = run_claims_job(spark, df, lines, rvu, d, f"{out}/sinks/batch={batch_id:09d}", batch_id=batch_id)
+        # one set of target tables for the whole stream; appending sinks are
+        # keyed by batch id so a replayed batch overwrites its own output
+        res = run_claims_job(spark, df, lines, rvu, d, f"{out}/sinks", batch_id=batch_id,
+                             run_key=f"batch{batch_id:09d}")
         res.select(*PROCESS_COLUMNS).write.mode("overwrite").parquet(f"{out}/outcomes/batch={batch_id:09d}")
         res.unpersist()
 

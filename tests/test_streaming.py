@@ -89,3 +89,13 @@ def test_claim_intake_equals_claims_job(spark, split_base, tmp_path):
     want = jobs.process_claims(spark, split_base, write=False)
     _same(got, want, ["id"])
     assert got.count() == got.select("id").distinct().count()
+
+
+def test_claim_intake_replay_does_not_duplicate_failures(spark, split_base, tmp_path):
+    out = str(tmp_path / "ir")
+    first = intake.stream_claim_intake(spark, split_base, out_dir=out)
+    failed_once = spark.read.parquet(f"{out}/output/sinks/failed_claims").count()
+    again = intake.stream_claim_intake(spark, split_base, out_dir=out)
+    assert again.count() == first.count()
+    assert spark.read.parquet(f"{out}/output/sinks/failed_claims").count() == failed_once
+    assert failed_once == first.filter("outcome = 'failed'").count()
