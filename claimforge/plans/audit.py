@@ -280,7 +280,7 @@ def compliance_checks(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The results stated in SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
 _AUDIT = """a AS (SELECT *, CASE WHEN json_valid(additional_context)

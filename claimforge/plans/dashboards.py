@@ -125,7 +125,7 @@ def scaling_oscillation(spark: SparkSession, base: str, window_minutes: int = 30
                                                             F.col("tick").alias("detected_at"), "action")
 
 
-# Reference SQL (DuckDB) for the default parameters.
+# The results stated in SQL (DuckDB) for the default parameters.
 METRIC_SUMMARY_SQL = """
 WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at) AS rn FROM performance_metrics)
            WHERE rn = 1)

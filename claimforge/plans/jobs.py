@@ -478,7 +478,7 @@ def retention_archive(spark: SparkSession, base: str, as_of=None, retention_days
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The results stated in SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
 UPSERT_CLAIMS_SQL = """

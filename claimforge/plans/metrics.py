@@ -397,7 +397,7 @@ def seasonal_lag_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The results stated in SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
 _SAMPLES = """s AS (SELECT *, CAST(metric_value AS DOUBLE) AS value

@@ -258,7 +258,7 @@ def scenario_estimates(scenarios: DataFrame, rvu: DataFrame, facilities: DataFra
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the default parameters (as_of = newest claim day).
+# The results stated in SQL (DuckDB) for the default parameters (as_of = newest claim day).
 # ---------------------------------------------------------------------------
 
 _AS_OF = "(SELECT CAST(max(created_at) AS DATE) FROM claims)"

@@ -229,7 +229,7 @@ def role_row_scope(spark: SparkSession, base: str, scope: str = "system", scope_
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The results stated in SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
 def _mask_sql(c: str, prefix: str = "") -> str:

@@ -444,7 +444,7 @@ def top_diagnoses(spark: SparkSession, base: str, start=None, end=None, facility
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables registered as views under their
+# The results stated in SQL (DuckDB dialect, tables registered as views under their
 # names) stating what the reports return with their default parameters.
 # ---------------------------------------------------------------------------
 

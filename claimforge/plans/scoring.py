@@ -83,7 +83,7 @@ def classifier_metrics(spark: SparkSession, base: str, as_of=None) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The results stated in SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
 _FEATURES = """dl AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY claim_id, line_number

@@ -1,4 +1,4 @@
-"""Dashboard panels against reference SQL and simple laws."""
+"""Dashboard panels against their SQL statements and simple laws."""
 
 import pytest
 

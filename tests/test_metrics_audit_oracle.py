@@ -1,4 +1,4 @@
-"""Metric, audit and scoring queries equal their reference SQL."""
+"""Metric, audit and scoring queries equal their SQL statements."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Reports equal their reference SQL (DuckDB) on the sf0.01 tables."""
+"""Reports equal their SQL statements (DuckDB) on the sf0.01 tables."""
 
 import pytest
 
