@@ -50,7 +50,7 @@ LINE_ORDER = ["updated_at", "charge_amount"]
 def latest_lines(lines: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Line items resent as copies or corrections: keep the newest version of
     each (claim_id, line_number), ties to the larger charge, then to the
-    ``keep`` columns in order.
+    ``keep`` columns in order.  The result is hash-partitioned by claim_id.
 
     Callers name the columns they need in ``keep`` so that only those are
     read from the (largest) line table and moved through the shuffle; the
@@ -58,7 +58,11 @@ def latest_lines(lines: DataFrame, keep: Sequence[str] | None = None) -> DataFra
     if keep is not None:
         cols = LINE_KEY + LINE_ORDER + [c for c in keep if c not in LINE_KEY + LINE_ORDER]
         lines = lines.select(*cols)
-    return latest_per_key(lines, LINE_KEY, LINE_ORDER)
+    # Hash-partition by claim only: it satisfies the (claim_id, line_number)
+    # window and is reused by the per-claim aggregates and claim joins that
+    # follow, so the line table is shuffled once.  A claim's lines are few,
+    # so the key cannot be hot.
+    return latest_per_key(lines.repartition("claim_id"), LINE_KEY, LINE_ORDER)
 
 
 def first_delivery(df: DataFrame, key: str, arrival: str) -> DataFrame:
