@@ -191,3 +191,46 @@ def financial_anomaly(claims: DataFrame, lines: DataFrame) -> DataFrame:
     score = (F.when(F.col("total_charges") > 100000, 0.5).otherwise(0.0)
              + F.when(avg > 5000, 0.3).otherwise(0.0) + F.when(cv > 2, 0.2).otherwise(0.0))
     return j.select("id", avg.alias("avg_line"), cv.alias("cv"), F.least(score, F.lit(1.0)).alias("score"))
+
+
+# Procedure codes per service specialty used by the complexity score.
+SPECIALTY_CODES = {
+    "emergency": ["99281", "99282", "99283", "99284", "99285"],
+    "surgery": ["10021", "10040", "10060", "10080", "10120"],
+    "radiology": ["70010", "70015", "70100", "70110", "70120"],
+    "laboratory": ["80047", "80048", "80050", "80051", "80053"],
+    "pathology": ["88104", "88106", "88107", "88108", "88112"],
+}
+
+
+def risk_scores(claims: DataFrame, lines: DataFrame) -> DataFrame:
+    """Composite risk scores per claim from its deduplicated lines:
+    financial risk (charges and line count), clinical complexity (distinct
+    procedures), fraud risk (their mean) and procedure complexity (0.1 per
+    line, 0.2 per surgical line in 10021..69990, 0.1 per specialty touched,
+    capped at 1)."""
+    l = latest_lines(lines, ["procedure_code"])
+    code = F.col("procedure_code")
+    surgical = code.rlike(r"^[0-9]+$") & code.try_cast("bigint").between(10021, 69990)
+    spec = None
+    for name, codes in SPECIALTY_CODES.items():
+        e = F.when(code.isin(*codes), F.lit(name))
+        spec = e if spec is None else F.coalesce(spec, e)
+    per = l.groupBy(F.col("claim_id").alias("_rc")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count("procedure_code").alias("_coded"),
+        F.countDistinct("procedure_code").alias("_uniq"),
+        F.count_if(F.coalesce(surgical, F.lit(False))).alias("_surg"),
+        F.countDistinct(spec).alias("_spec"),
+        F.count_if(code.isin(*SPECIALTY_CODES["emergency"])).alias("_er"))
+    j = claims.select("id", "total_charges").join(per, F.col("id") == F.col("_rc"), "left")
+    n, uniq = F.coalesce("_n", F.lit(0)), F.coalesce("_uniq", F.lit(0))
+    total = F.col("total_charges").cast("double")
+    fin = (F.when(total > 50000, 0.4).otherwise(0.0) + F.when(total > 100000, 0.3).otherwise(0.0)
+           + F.when(n > 20, 0.2).otherwise(0.0) + F.when(n > 50, 0.1).otherwise(0.0))
+    clin = F.when(uniq > 10, 0.3).otherwise(0.0) + F.when(uniq > 20, 0.2).otherwise(0.0)
+    coded = F.coalesce("_coded", F.lit(0))
+    proc = F.when(coded == 0, 0.0).otherwise(F.least(
+        F.lit(1.0), coded * 0.1 + F.coalesce("_surg", F.lit(0)) * 0.2 + F.coalesce("_spec", F.lit(0)) * 0.1))
+    return j.select("id", fin.alias("financial_risk_score"), clin.alias("clinical_complexity_score"),
+                    ((fin + clin) / 2).alias("fraud_risk_score"), proc.alias("procedure_complexity"),
+                    F.coalesce("_er", F.lit(0)).alias("emergency_procedures"))

@@ -254,6 +254,20 @@ def nearest_rank_percentiles(spark: SparkSession, base: str) -> DataFrame:
         F.max(F.when(F.col("_pos") == p99, F.col("value"))).alias("p99"))
 
 
+def load_estimates(spark: SparkSession, base: str) -> DataFrame:
+    """Closed-form resource estimates from each queue-depth sample: CPU
+    (20 + depth/100, extra capped at 80, total at 100), memory (30 +
+    depth/200, extra capped at 50, total at 90) and throughput (100 + 0.2 x
+    depth below 500, then 200 + 0.05 x (depth - 500))."""
+    s = samples(spark, base, ["queue_depth"])
+    q = F.col("value")
+    cpu = F.least(F.lit(20.0) + F.least(q / 100.0, F.lit(80.0)), F.lit(100.0))
+    mem = F.least(F.lit(30.0) + F.least(q / 200.0, F.lit(50.0)), F.lit(90.0))
+    thr = F.when(q < 500, F.lit(100.0) + q * 0.2).otherwise(F.lit(200.0) + (q - 500) * 0.05)
+    return s.select("id", "service_name", "recorded_at", F.col("value").alias("queue_depth"),
+                    cpu.alias("est_cpu_percent"), mem.alias("est_memory_percent"), thr.alias("est_throughput"))
+
+
 # ---------------------------------------------------------------------------
 # trailing statistics, forecasts, anomalies, trends
 # ---------------------------------------------------------------------------

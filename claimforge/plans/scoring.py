@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimforge.operators.scoring import (basic_features, fast_rule_score, financial_anomaly,
-                                          first_rule_score, scoring_features, weighted_ensemble)
+                                          first_rule_score, risk_scores, scoring_features,
+                                          weighted_ensemble)
 from claimforge.plans.params import as_of_date
 from claimforge.sources.tables import Tables
 
@@ -128,3 +129,10 @@ p AS (SELECT *, CASE WHEN tp + fp + tn + fn > 0 THEN (tp + tn) / (tp + fp + tn +
       FROM m)
 SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1 FROM p
 """
+
+
+def claim_risk_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Financial, clinical-complexity, fraud and procedure-complexity scores
+    per claim."""
+    t = Tables(spark, base)
+    return risk_scores(t.claims, t.claim_lines)

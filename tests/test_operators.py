@@ -79,3 +79,18 @@ def test_previous_and_running_max_match_brute_force(spark):
         prev = (mine[pos - 1][0] * 37 % 101) if pos > 0 else None
         rmax = max(r[0] * 37 % 101 for r in mine[:pos + 1])
         assert got[rid] == (prev, rmax)
+
+
+def test_risk_scores_on_built_claims(spark):
+    from claimforge.operators.scoring import risk_scores
+    claims = spark.createDataFrame([(1, D("120000.00")), (2, D("10.00")), (3, D("60000.00"))], "id long, total_charges decimal(12,2)")
+    rows = [(1, i, f"{10021 + i:05d}", D("1.00"), T0) for i in range(25)]            # 25 surgical lines
+    rows += [(2, 1, "99283", D("1.00"), T0), (2, 2, None, D("1.00"), T0)]          # one emergency, one blank code
+    lines = spark.createDataFrame(rows, "claim_id long, line_number int, procedure_code string, "
+                                        "charge_amount decimal(10,2), updated_at timestamp_ntz")
+    got = {r.id: r for r in risk_scores(claims, lines).collect()}
+    assert got[1].financial_risk_score == 0.4 + 0.3 + 0.2
+    assert got[1].clinical_complexity_score == 0.5
+    assert got[1].procedure_complexity == 1.0
+    assert got[2].emergency_procedures == 1 and abs(got[2].procedure_complexity - 0.2) < 1e-12
+    assert got[3].financial_risk_score == 0.4 and got[3].procedure_complexity == 0.0
