@@ -12,6 +12,7 @@ appends one row to the refresh log.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,8 @@ def refresh_order(tables: dict) -> list[str]:
         if n in path:
             raise ValueError(f"dependency cycle at {n}")
         for d in sorted(tables[n][1]):
-            visit(d, path + (n,))
+            if d in tables:
+                visit(d, path + (n,))
         done.append(n)
 
     for n in sorted(tables):
@@ -54,6 +56,14 @@ def refresh_order(tables: dict) -> list[str]:
     return done
 
 
+def dependency_levels(tables: dict) -> list[list[str]]:
+    """Tables grouped by dependency depth (level 0 has no due dependencies)."""
+    depth: dict[str, int] = {}
+    for n in refresh_order(tables):
+        depth[n] = 1 + max([depth[d] for d in tables[n][1] if d in tables] or [-1])
+    return [sorted(n for n, d in depth.items() if d == lv) for lv in range(max(depth.values(), default=-1) + 1)]
+
+
 def gold_tables_refresh(spark: SparkSession, base: str, as_of=None, out_dir: str | None = None,
                         only: list[str] | None = None) -> DataFrame:
     """Refresh the due gold tables under ``out_dir`` and return this run's
@@ -68,18 +78,24 @@ def gold_tables_refresh(spark: SparkSession, base: str, as_of=None, out_dir: str
             last[r["table"]] = r["t"]
     registry = {k: v for k, v in GOLD_TABLES.items() if only is None or k in only}
     due: set[str] = set()
-    rows = []
     for name in refresh_order(registry):
-        build, deps, minutes = registry[name]
+        _, deps, minutes = registry[name]
         stale = name not in last or last[name] + dt.timedelta(minutes=minutes) <= now
-        if not (stale or any(d in due for d in deps)):
-            continue
-        due.add(name)
+        if stale or any(d in due for d in deps):
+            due.add(name)
+
+    def refresh(name):
         t0 = dt.datetime.now()
-        df = build(spark, base)
-        path = writers.write_version(df, f"{out_dir}/{name}")
+        path = writers.write_version(registry[name][0](spark, base), f"{out_dir}/{name}")
         n = spark.read.parquet(path).count()
-        rows.append((name, now, n, (dt.datetime.now() - t0).total_seconds(), path))
+        return (name, now, n, (dt.datetime.now() - t0).total_seconds(), path)
+
+    # Tables of one dependency level are independent Spark jobs and are
+    # refreshed concurrently; levels run in order.
+    rows = []
+    for level in dependency_levels({k: v for k, v in registry.items() if k in due}):
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            rows.extend(pool.map(refresh, level))
     new = spark.createDataFrame(rows, "table string, refreshed_at timestamp_ntz, rows long, seconds double, path string")
     merged = new if log is None else log.unionByName(new)
     writers.write_version(merged, log_path)

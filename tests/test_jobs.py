@@ -68,3 +68,19 @@ def test_fetch_pending_ranks_and_nests(spark, sf001):
     for r in got:
         nums = [x["line_number"] for x in r["lines"]]
         assert nums == sorted(nums)
+
+
+def test_gold_refresh_only_when_due(spark, sf001, tmp_path):
+    import datetime as dt
+    from claimforge.plans import gold
+    out = str(tmp_path / "g")
+    t0 = dt.datetime(2025, 1, 1, 12, 0)
+    first = gold.gold_tables_refresh(spark, sf001, as_of=t0, out_dir=out,
+                                     only=["five_minute_metrics", "daily_claims_summary", "performance_alert_list"])
+    assert sorted(r["table"] for r in first.collect()) == ["daily_claims_summary", "five_minute_metrics",
+                                                           "performance_alert_list"]
+    # ten minutes later only the five-minute tables are due (and what depends on them)
+    again = gold.gold_tables_refresh(spark, sf001, as_of=t0 + dt.timedelta(minutes=10), out_dir=out,
+                                     only=["five_minute_metrics", "daily_claims_summary", "performance_alert_list"])
+    assert sorted(r["table"] for r in again.collect()) == ["five_minute_metrics", "performance_alert_list"]
+    assert gold.dependency_levels(gold.GOLD_TABLES)[-1] == ["performance_alert_list"]
