@@ -28,6 +28,9 @@ from claimforge.session import run_dir
 from claimforge.sources.tables import Tables
 
 
+SPLIT_SEED = 42
+
+
 def outcome_examples(t: Tables, as_of) -> DataFrame:
     """Completed (label 1) and failed (label 0) claims with the scoring
     features (nulls as 0)."""
@@ -43,7 +46,10 @@ def outcome_examples(t: Tables, as_of) -> DataFrame:
 def _fit_and_score(spark: SparkSession, t: Tables, estimator, name: str, as_of, out_dir) -> DataFrame:
     d = as_of_date(as_of, t.claims, "created_at")
     ex = outcome_examples(t, d)
-    train, test = ex.randomSplit([0.8, 0.2], seed=42)
+    # Seeded hash of the claim id: the same 80/20 split on any cluster size
+    # or partitioning (randomSplit depends on partition layout).
+    bucket = F.pmod(F.xxhash64(F.col("id"), F.lit(SPLIT_SEED)), F.lit(100))
+    train, test = ex.filter(bucket < 80), ex.filter(bucket >= 80)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=SCORING_FEATURES, outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
                             estimator])
@@ -72,14 +78,19 @@ def train_boosted_classifier(spark: SparkSession, base: str, as_of=None, out_dir
 
 
 def train_forest_classifier(spark: SparkSession, base: str, as_of=None, out_dir: str | None = None) -> DataFrame:
-    """Random-forest claim outcome classifier behind a feature scaler."""
-    est = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100, maxDepth=8, seed=42)
+    """Random-forest claim outcome classifier behind a feature scaler
+    (leaves of at least 20 claims, so small training sets are not fitted
+    to noise)."""
+    est = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100, maxDepth=8, seed=42,
+                                 minInstancesPerNode=20)
     return _fit_and_score(spark, Tables(spark, base), est, "forest_classifier", as_of, out_dir)
 
 
 def train_neural_classifier(spark: SparkSession, base: str, as_of=None, out_dir: str | None = None,
-                            max_iter: int = 100) -> DataFrame:
-    """Feed-forward network 10-512-256-128-64-2 (softmax output)."""
+                            max_iter: int = 40) -> DataFrame:
+    """Feed-forward network 10-512-256-128-64-2 (softmax output), trained
+    with L-BFGS for ``max_iter`` iterations (more iterations overfit the
+    small, imbalanced training sets)."""
     est = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label",
                                          layers=[len(SCORING_FEATURES), 512, 256, 128, 64, 2],
                                          maxIter=max_iter, blockSize=256, seed=42)
