@@ -79,20 +79,22 @@ def long_results(evaluated: DataFrame, keep: list[str]) -> DataFrame:
 # per-claim line aggregates the rule sets read
 # ---------------------------------------------------------------------------
 
-def line_facts(lines: DataFrame) -> DataFrame:
-    """Per claim: line rows, rows with a blank code, sum of charges, and the
-    line codes failing the CPT/HCPCS shape (as text, for messages)."""
-    code_bad = ~cpt_or_hcpcs("procedure_code")
-    return lines.groupBy(F.col("claim_id").alias("_lc_claim")).agg(
-        F.count(F.lit(1)).alias("line_rows"),
-        F.count_if(blank("procedure_code")).alias("blank_code_rows"),
-        F.sum(F.coalesce("charge_amount", F.lit(0))).alias("line_charge_sum"),
-        F.array_sort(F.collect_list(F.when(code_bad, F.struct(
+def line_facts(lines: DataFrame, with_codes: bool = True) -> DataFrame:
+    """Per claim: line rows, rows with a blank code, sum of charges, and
+    (``with_codes``) the line codes failing the CPT/HCPCS shape, for
+    messages."""
+    aggs = [F.count(F.lit(1)).alias("line_rows"),
+            F.count_if(blank("procedure_code")).alias("blank_code_rows"),
+            F.sum(F.coalesce("charge_amount", F.lit(0))).alias("line_charge_sum")]
+    if with_codes:
+        code_bad = ~cpt_or_hcpcs("procedure_code")
+        aggs.append(F.array_sort(F.collect_list(F.when(code_bad, F.struct(
             F.col("line_number"), F.coalesce("procedure_code", F.lit("")).alias("code"))))).alias("bad_codes"))
+    return lines.groupBy(F.col("claim_id").alias("_lc_claim")).agg(*aggs)
 
 
-def claims_with_line_facts(claims: DataFrame, lines: DataFrame) -> DataFrame:
-    lf = line_facts(lines)
+def claims_with_line_facts(claims: DataFrame, lines: DataFrame, with_codes: bool = True) -> DataFrame:
+    lf = line_facts(lines, with_codes)
     j = claims.join(lf, claims.id == lf._lc_claim, "left")
     return j.withColumn("line_rows", F.coalesce("line_rows", F.lit(0))) \
             .withColumn("blank_code_rows", F.coalesce("blank_code_rows", F.lit(0))) \
