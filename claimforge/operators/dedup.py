@@ -50,19 +50,25 @@ LINE_ORDER = ["updated_at", "charge_amount"]
 def latest_lines(lines: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Line items resent as copies or corrections: keep the newest version of
     each (claim_id, line_number), ties to the larger charge, then to the
-    ``keep`` columns in order.  The result is hash-partitioned by claim_id.
+    ``keep`` columns in order.
 
     Callers name the columns they need in ``keep`` so that only those are
     read from the (largest) line table and moved through the shuffle; the
-    default keeps every column."""
+    default keeps every column.  The pick is a window partitioned by claim
+    only (first row of each line number within the claim), so it reuses a
+    claim partitioning the input already has (e.g. from a sort-merge join on
+    claim_id) and the per-claim aggregates and claim joins that follow reuse
+    it in turn: the line table is shuffled once.  A claim's lines are few, so
+    the key cannot be hot."""
     if keep is not None:
         cols = LINE_KEY + LINE_ORDER + [c for c in keep if c not in LINE_KEY + LINE_ORDER]
         lines = lines.select(*cols)
-    # Hash-partition by claim only: it satisfies the (claim_id, line_number)
-    # window and is reused by the per-claim aggregates and claim joins that
-    # follow, so the line table is shuffled once.  A claim's lines are few,
-    # so the key cannot be hot.
-    return latest_per_key(lines.repartition("claim_id"), LINE_KEY, LINE_ORDER)
+    rest = [c for c in lines.columns if c not in LINE_KEY + LINE_ORDER and _orderable(lines, c)]
+    w = Window.partitionBy("claim_id").orderBy(
+        F.col("line_number").asc(), *[F.col(c).desc_nulls_last() for c in LINE_ORDER + rest])
+    prev = F.lag("line_number").over(w)
+    x = lines.withColumn("_prev_line", prev)
+    return x.filter(F.col("_prev_line").isNull() | (F.col("_prev_line") != F.col("line_number"))).drop("_prev_line")
 
 
 def first_delivery(df: DataFrame, key: str, arrival: str) -> DataFrame:
