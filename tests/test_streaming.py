@@ -99,3 +99,17 @@ def test_claim_intake_replay_does_not_duplicate_failures(spark, split_base, tmp_
     assert again.count() == first.count()
     assert spark.read.parquet(f"{out}/output/sinks/failed_claims").count() == failed_once
     assert failed_once == first.filter("outcome = 'failed'").count()
+
+
+def test_stream_lockout_equals_batch(spark, sf001, tmp_path_factory, tmp_path):
+    from claimforge.plans import audit
+    from claimforge.streaming import security
+    base = tmp_path_factory.mktemp("audit_split")
+    table = pq.read_table(f"{sf001}/audit_logs.parquet").sort_by([("created_at", "ascending"), ("id", "ascending")])
+    os.makedirs(base / "audit_logs.parquet")
+    n = table.num_rows
+    for i in range(3):
+        pq.write_table(table.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3), base / "audit_logs.parquet" / f"p{i}.parquet")
+    got = security.stream_login_lockout(spark, str(base), out_dir=str(tmp_path / "lk"))
+    want = audit.login_lockout(spark, sf001)
+    _same(got, want, ["user_id", "locked_at"])
