@@ -94,3 +94,31 @@ def test_risk_scores_on_built_claims(spark):
     assert got[1].procedure_complexity == 1.0
     assert got[2].emergency_procedures == 1 and abs(got[2].procedure_complexity - 0.2) < 1e-12
     assert got[3].financial_risk_score == 0.4 and got[3].procedure_complexity == 0.0
+
+
+def test_rvu_on_service_date_matches_brute_force(spark, sf001):
+    import pandas as pd
+    from claimforge.plans import pricing
+    got = pricing.effective_rvu_asof(spark, sf001, mode="service_date").toPandas()
+    lines = pd.read_parquet(f"{sf001}/claim_lines.parquet")
+    lines = lines[lines.service_date.notna()]
+    rvu = pd.read_parquet(f"{sf001}/rvu_data.parquet")
+    by_code = {k: g for k, g in rvu.groupby("procedure_code")}
+    want = []
+    for code, day in zip(lines.procedure_code, lines.service_date):
+        g = by_code.get(code)
+        hit = None
+        if g is not None:
+            cov = g[(g.effective_date <= day) & (g.end_date.isna() | (day <= g.end_date))]
+            if len(cov):
+                hit = cov.sort_values(["effective_date", "total_rvu"]).iloc[-1]
+        want.append((code, day, None if hit is None else hit.effective_date,
+                     None if hit is None else hit.total_rvu))
+    key = lambda r: (str(r[0]), str(r[1]), str(r[2]), str(r[3]))
+    g = sorted(((r.procedure_code, r.on_date, r.effective_date if pd.notna(r.effective_date) else None,
+                 r.total_rvu if r.total_rvu is not None and pd.notna(r.total_rvu) else None)
+                for r in got.itertuples()), key=key)
+    w = sorted(((c, d, e if e is not None and pd.notna(e) else None, t if t is not None and pd.notna(t) else None)
+                for c, d, e, t in want), key=key)
+    assert len(g) == len(w)
+    assert [key(x) for x in g] == [key(x) for x in w]
