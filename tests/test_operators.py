@@ -122,3 +122,15 @@ def test_rvu_on_service_date_matches_brute_force(spark, sf001):
                 for c, d, e, t in want), key=key)
     assert len(g) == len(w)
     assert [key(x) for x in g] == [key(x) for x in w]
+
+
+def test_weighted_ensemble_renormalises_over_present_scores(spark):
+    from claimforge.operators.scoring import weighted_ensemble
+    df = spark.createDataFrame([(0.9, 0.5, 1.0), (None, 0.5, 1.0), (None, None, None), (0.2, None, None)],
+                               "a double, b double, c double")
+    got = weighted_ensemble(df, {"a": 0.4, "b": 0.4, "c": 0.2}, threshold=0.85).collect()
+    assert abs(got[0]["ensemble_probability"] - (0.4 * 0.9 + 0.4 * 0.5 + 0.2 * 1.0)) < 1e-12
+    assert abs(got[1]["ensemble_probability"] - (0.4 * 0.5 + 0.2 * 1.0) / 0.6) < 1e-12
+    assert got[2]["ensemble_probability"] is None and got[2]["should_process_ensemble"] is False
+    assert abs(got[3]["ensemble_probability"] - 0.2) < 1e-12 and abs(got[3]["ensemble_confidence"] - 0.6) < 1e-12
+    assert [r["models_used"] for r in got] == ["a+b+c", "b+c", "", "a"]
