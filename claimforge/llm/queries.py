@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimforge.llm import byte_bpe, packed_ids, token_counts
+from claimforge.llm import byte_bpe, language_id, license_scan, packed_ids, quality_model, quality_rules, token_counts
 from claimforge.llm.tables import read
 
 
@@ -33,3 +33,23 @@ def packed_token_ids(spark: SparkSession, base: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Token count of every document and whether it is over 512."""
     return token_counts.count_tokens(read(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json").decode())
+
+
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """Licence labels of every document."""
+    return license_scan.scan(read(spark, base, "documents"))
+
+
+def document_quality_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return quality_rules.apply_rules(read(spark, base, "documents"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    return language_id.held_out_predictions(read(spark, base, "documents"))
+
+
+def document_quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones outside the held-out fifth."""
+    return quality_model.held_out_scores(read(spark, base, "documents"), read(spark, base, "labels"))
