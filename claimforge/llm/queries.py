@@ -9,7 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimforge.llm import byte_bpe, language_id, license_scan, packed_ids, quality_model, quality_rules, token_counts
+from claimforge.llm import (byte_bpe, decontaminate, language_id, license_scan, packed_ids, quality_model, quality_rules,
+                            substring_dedup, token_counts)
 from claimforge.llm.tables import read
 
 
@@ -53,3 +54,14 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones outside the held-out fifth."""
     return quality_model.held_out_scores(read(spark, base, "documents"), read(spark, base, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Every benchmark item that a document contains."""
+    return decontaminate.find(read(spark, base, "documents"), read(spark, base, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Words of every document left after removing passages of earlier documents."""
+    out = substring_dedup.remove_duplicates(read(spark, base, "documents").select("doc_id", "text"))
+    return out.select("doc_id", "n_words", "n_removed", substring_dedup.kept_words_digest("text").alias("kept_sha256"))
