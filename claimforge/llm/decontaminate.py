@@ -79,16 +79,19 @@ def contained(document: np.ndarray, index: list[Partition]) -> Iterator[tuple[in
                 yield item_id, containment
 
 
-def find(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id``, ``item_id`` and ``containment`` of every item found in a document."""
+def blocks(benchmark: DataFrame) -> Iterator[list[Partition]]:
+    """The index of all items, in blocks of bounded size."""
     items = benchmark.select("item_id", "text")
     size = items.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
-    blocks = max(1, math.ceil(size["n"] / BLOCK_ITEMS), math.ceil(size["bytes"] / BLOCK_BYTES))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    n = max(1, math.ceil(size["n"] / BLOCK_ITEMS), math.ceil(size["bytes"] / BLOCK_BYTES))
+    for i in range(n):
+        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == i)
+        yield partitions([tuple(r) for r in rows.collect()])
 
-    def against(rows: list[tuple[int, str | None]]) -> DataFrame:
-        index = partitions(rows)
 
+def find(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id``, ``item_id`` and ``containment`` of every item found in a document."""
+    def against(index: list[Partition]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = [(doc, *hit) for doc, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")),
@@ -100,5 +103,19 @@ def find(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, item_id long, containment double")
 
-    return reduce(DataFrame.unionAll, [against([tuple(r) for r in items.filter(block == i).collect()])
-                                       for i in range(blocks)])
+    return reduce(DataFrame.unionAll, map(against, blocks(benchmark)))
+
+
+def without_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that contain no item, with all their columns."""
+    text = documents.columns.index("text")
+
+    def against(rest: DataFrame, index: list[Partition]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array([next(contained(shingles(t), index), None) is None
+                                             for t in batch.column(text).to_pylist()], pa.bool_()))
+
+        return rest.mapInArrow(run, documents.schema)
+
+    return reduce(against, blocks(benchmark), documents)

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimforge.llm.characters import codes, groups, letters, summed
 from claimforge.llm.language_id import remainder
@@ -175,7 +176,19 @@ def score(documents: DataFrame, model: tuple[np.ndarray, Network], out: str = "s
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), pa.array(scores, pa.float64())],
                                              names=[*(f.name for f in rest), out])
 
-    return documents.mapInArrow(run, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), f"`{out}` double"]))
+    return documents.mapInArrow(run, T.StructType([*rest, T.StructField(out, T.DoubleType())]))
+
+
+def accepted(documents: DataFrame, model: tuple[np.ndarray, Network], threshold: float = 0.3) -> DataFrame:
+    """The documents that score at least ``threshold``, with all their columns."""
+    vectors, network = model
+    text = documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(network.score(pooled(batch.column(text).to_pylist(), vectors)) >= threshold))
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def held_out_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:

@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimforge.llm import (byte_bpe, decontaminate, language_id, license_scan, packed_ids, quality_model, quality_rules,
-                            substring_dedup, token_counts)
+from claimforge.llm import (byte_bpe, decontaminate, jaccard_join, language_id, license_scan, packed_ids, quality_model,
+                            quality_rules, substring_dedup, token_counts)
 from claimforge.llm.tables import read
 
 
@@ -65,3 +65,8 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Words of every document left after removing passages of earlier documents."""
     out = substring_dedup.remove_duplicates(read(spark, base, "documents").select("doc_id", "text"))
     return out.select("doc_id", "n_words", "n_removed", substring_dedup.kept_words_digest("text").alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The group of nearly equal documents that each document belongs to."""
+    return jaccard_join.near_duplicates(read(spark, base, "documents"))

@@ -31,9 +31,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimforge.llm.shingles import runs, windows, word_hashes
-from claimforge.llm.tables import written
+from claimforge.llm.tables import free_name, written
 
 WINDOW, ANCHOR = 50, 10
 
@@ -131,16 +132,16 @@ def remove_duplicates(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with duplicate passages taken out of ``text`` and the columns
     ``n_words`` and ``n_removed``.  Where words went, the kept ones are joined by
     single spaces; other texts keep their spacing."""
-    spans = duplicate_spans(documents).select(F.col("doc_id").alias("_id"), F.col("block").alias("_block"),
-                                              F.col("window").alias("_window"))
-    joined = documents.join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    key, found_in, single_in = (free_name(documents, c) for c in ("key", "block", "window"))
+    spans = duplicate_spans(documents.select("doc_id", F.col(text).alias("text"))).toDF(key, found_in, single_in)
+    joined = documents.join(spans, F.col("doc_id") == F.col(key), "left").drop(key)
     rest = [f for f in documents.schema.fields if f.name not in ("n_words", "n_removed")]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), "n_words long", "n_removed long"])
+    counted = [T.StructField(c, T.LongType()) for c in ("n_words", "n_removed")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts, removed = [], [], []
-            for own, found, single in zip(*(batch.column(c).to_pylist() for c in (text, "_block", "_window")), strict=True):
+            for own, found, single in zip(*(batch.column(c).to_pylist() for c in (text, found_in, single_in)), strict=True):
                 words, gone = (own or "").encode().split(), np.zeros(0, bool)
                 if found or single:
                     gone = _covered(own or "", found, single)
@@ -152,7 +153,7 @@ def remove_duplicates(documents: DataFrame, text: str = "text") -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
                                              names=[*(f.name for f in rest), "n_words", "n_removed"])
 
-    return joined.mapInArrow(run, schema)
+    return joined.mapInArrow(run, T.StructType([*rest, *counted]))
 
 
 def kept_words_digest(text: str) -> Column:
