@@ -1,7 +1,7 @@
 """Linking documents whose sets of four-word shingles are nearly equal.
 
 Two documents link when their shingle sets have a Jaccard similarity of at least
-``PERCENT`` / 100.  Equal sets are one class, represented by its smallest id.
+``PERCENT`` / 100.  Equal sets are one class, known by a hash of the set.
 
 Candidates pass several prefix filters.  If all shingles are put in any fixed
 order, two similar sets share one among the first few of each (the prefix), so a
@@ -21,7 +21,8 @@ change an order, which stays the same for all documents, but no result.
 
 Texts without words, and null texts, have the empty set and link with nothing.
 With fewer than four words the whole sequence is the only shingle.  Rows that
-share an id are one node; rows with a null id have a null component.
+share an id are judged by their own texts; rows with a null id link with nothing
+and have a null component.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ from claimforge.llm.shingles import mix, windows, word_hashes
 from claimforge.llm.tables import written
 
 SHINGLE, PERCENT = 4, 85
-COUNTERS = 1 << 20
+COUNTERS = 1 << 22
 ORDERS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
 GROUP, BLOCK = 32, 256
 
@@ -57,7 +58,7 @@ def shingle_set(text: str | None) -> np.ndarray:
 def frequencies(documents: DataFrame) -> np.ndarray:
     """How many documents hold a shingle of each hashed counter."""
     def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(COUNTERS, "i8")
+        total = np.zeros(COUNTERS, "i4")
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 np.add.at(total, shingle_set(text) % COUNTERS, 1)
@@ -74,22 +75,44 @@ def prefixes(own: np.ndarray, bands: np.ndarray) -> list[np.ndarray]:
             for seed in ORDERS]
 
 
-def describe(documents: DataFrame, bands: np.ndarray) -> DataFrame:
-    """Set size, two hashes that identify the set, and its prefixes."""
-    lists = [f"prefix_{i}" for i in range(len(ORDERS))]
+def key_of(own: np.ndarray) -> int | None:
+    """A hash that identifies a set; none for the empty one."""
+    return int(mix(own ^ ORDERS[0]).sum(dtype="u8").view("i8")) if len(own) else None
 
+
+def describe(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``key`` of every document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
-            firsts = [prefixes(s, bands) for s in sets]
-            keys = [[int(mix(s ^ seed).sum(dtype="u8").view("i8")) if len(s) else None for s in sets] for seed in ORDERS]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(k, pa.int64()) for k in keys),
-                 *(pa.array([f[i].view("i8") for f in firsts], pa.list_(pa.int64())) for i in range(len(ORDERS)))],
-                names=["doc_id", "n_shingles", "key_a", "key_b", *lists])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                                              pa.array(map(key_of, sets), pa.int64())], names=["doc_id", "n_shingles", "key"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, key long")
 
-    return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, key_a long, key_b long, " + ", ".join(f"{n} array<long>" for n in lists))
+
+def prefix_rows(documents: DataFrame, bands: np.ndarray) -> DataFrame:
+    """``shingle`` (its lowest bits name the order), ``n_shingles`` and ``key`` for
+    every prefix shingle; a task leaves out sets that it has met before."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = set()
+        for batch in batches:
+            found = []
+            for text in batch.column("text").to_pylist():
+                own = shingle_set(text)
+                key = key_of(own)
+                if key is not None and key not in met:
+                    met.add(key)
+                    for order, first in enumerate(prefixes(own, bands)):
+                        found.append((first & ~np.uint64(3) | np.uint64(order), len(own), key))
+            if found:
+                shingles, sizes, keys = zip(*found, strict=True)
+                counts = [len(s) for s in shingles]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(shingles).view("i8")), pa.array(np.repeat(np.array(sizes, "i4"), counts)),
+                     pa.array(np.repeat(np.array(keys, "i8"), counts))], names=["shingle", "n_shingles", "key"])
+
+    return documents.select("text").mapInArrow(run, "shingle long, n_shingles int, key long")
 
 
 def similar_sizes(small: int, large: int) -> bool:
@@ -99,33 +122,35 @@ def similar_sizes(small: int, large: int) -> bool:
 def _streamed(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, Iterator[tuple]]]:
     """Groups of equal keys in sorted rows, without holding a group."""
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-    return groupby(rows, key=itemgetter(*range(len(keys))))
+    return groupby(rows, key=itemgetter(slice(len(keys))))
 
 
-def neighbours(prefix_rows: DataFrame) -> DataFrame:
-    """Candidate links ``a``, ``b`` from rows (order, shingle, n_shingles, doc_id)."""
+def neighbours(rows: DataFrame) -> DataFrame:
+    """Candidate links ``a``, ``b`` between sets from their prefix rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
-        for (order, _), rows in _streamed(batches, "order", "shingle"):
-            held, first = [], None
-            for _, _, size, doc in rows:
-                if first is not None:  # a large group: all point at its first document
-                    found.append((first, doc, 0))
+        for (shingle,), same in _streamed(batches, "shingle"):
+            held, first, last = [], None, None
+            for _, size, key in same:
+                if key == last:  # a copy from another task
+                    continue
+                last = key
+                if first is not None:  # a large group: all point at its first set
+                    found.append((first, key, 0))
                 elif len(held) == GROUP:
                     first = held[0][1]
-                    found += [(first, d, 0) for _, d in held[1:]] + [(first, doc, 0)]
+                    found += [(first, k, 0) for _, k in [*held[1:], (size, key)]]
                 else:
-                    held.append((size, doc))
+                    held.append((size, key))
                 if len(found) > 50_000:
                     yield _links(found)
                     found = []
             if first is None:
-                found += [(min(a, b), max(a, b), 1 << order) for i, (m, a) in enumerate(held) for n, b in held[i + 1:]
-                          if a != b and similar_sizes(m, n)]
+                found += [(min(a, b), max(a, b), 1 << (shingle & 3)) for i, (m, a) in enumerate(held)
+                          for n, b in held[i + 1:] if similar_sizes(m, n)]
         yield _links(found)
 
-    key = ["order", "shingle"]
-    ordered = prefix_rows.repartition(*key).sortWithinPartitions(*key, "n_shingles", "doc_id")
+    ordered = rows.repartition("shingle").sortWithinPartitions("shingle", "n_shingles", "key")
     links = ordered.mapInArrow(run, "a long, b long, orders int")
     every = (1 << len(ORDERS)) - 1
     # 0 marks a pointer, which stands on its own; pairs need every order.
@@ -160,24 +185,31 @@ def forest(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return [(int(ids[root]), int(ids[i])) for i, root in enumerate(label) if root != i]
 
 
-def verified(members: DataFrame, documents: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between the documents of each neighbourhood whose sets are similar."""
+def verified(members: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between the sets of each neighbourhood that are similar.
+
+    ``members`` holds ``node`` (a set's key) and ``component``, ``classes`` the
+    ``first`` document of each key."""
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    texts = documents.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("node"))
+    placed = members.join(sizes, "component").join(classes, F.col("node") == F.col("key")).select(
+        "component", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"), "blocks", "key", "first")
+    texts = documents.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("first"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = pa.array([shingle_set(t).tobytes() for t in batch.column("text").to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("component", "block", "blocks", "doc_id")), own],
-                                             names=["component", "block", "blocks", "doc_id", "shingles"])
-
-    found = texts.select("component", "block", "blocks", "doc_id", "text").mapInArrow(
-        sets, "component long, block int, blocks int, doc_id long, shingles binary")
-    # Each document meets every block of its neighbourhood once.
+            own = [shingle_set(t) for t in batch.column("text").to_pylist()]
+            # rows can share an id and differ in text
+            right = pa.array([key_of(s) == k for s, k in zip(own, batch.column("key").to_pylist(), strict=True)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("component", "block", "blocks", "key")),
+                                              pa.array([s.tobytes() for s in own], pa.binary())],
+                                             names=["component", "block", "blocks", "key", "shingles"]).filter(right)
+
+    found = texts.select("component", "block", "blocks", "key", "text").mapInArrow(
+        sets, "component long, block int, blocks int, key long, shingles binary")
+    # Each set meets every block of its neighbourhood once.
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    meet = found.select("component", "block", other, "doc_id", "shingles").select(
-        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "shingles")
+    meet = found.select("component", "block", other, "key", "shingles").select(
+        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "key", "shingles")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _streamed(batches, "component", "i", "j"):
@@ -188,26 +220,20 @@ def verified(members: DataFrame, documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     key = ["component", "i", "j"]
-    return meet.repartition(*key).sortWithinPartitions(*key, "doc_id").mapInArrow(run, "a long, b long")
+    return meet.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) of every document."""
     counts = frequencies(documents)
     bands = np.clip(np.log2(np.maximum(counts / max(float(np.median(counts)), 1.0), 1)) * 2, 0, 63).astype("u1")
-    described = written(describe(documents, bands), "shingle_prefixes")
-    sets = described.select("doc_id", "n_shingles", "key_a", "key_b")
-    known = sets.filter("doc_id is not null and key_a is not null")
-    classes = known.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first"))
-    lists = F.array(*[F.struct(F.lit(i).alias("order"), F.col(f"prefix_{i}").alias("shingles")) for i in range(len(ORDERS))])
-    leading = described.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    rows = leading.select("doc_id", "n_shingles", F.explode(lists).alias("own")).select(
-        "own.order", F.explode("own.shingles").alias("shingle"), "n_shingles", "doc_id")
-    around = components(neighbours(rows))
-    # copies of a set link with its first document
-    copies = known.join(classes, ["key_a", "key_b"]).select("doc_id", "first")
-    joined = components(verified(around, documents))
-    of_copy = copies.distinct().join(joined, F.col("first") == F.col("node"), "left").groupBy("doc_id").agg(
-        F.min(F.coalesce("component", "first")).alias("component_id"))
-    return sets.join(of_copy, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    sets = written(describe(documents), "shingle_sets")
+    classes = sets.filter("doc_id is not null and key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
+    around = components(neighbours(prefix_rows(documents.filter("doc_id is not null"), bands)))
+    linked = components(verified(around, classes, documents))
+    joined = classes.join(linked, F.col("key") == F.col("node"), "left").select(
+        "key", "first", F.coalesce("component", "key").alias("component"))
+    smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
+    of_set = joined.join(smallest, "component").select("key", "component_id")
+    return sets.join(of_set, "key", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
