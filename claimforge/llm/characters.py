@@ -3,7 +3,6 @@ characters at once, and sums of arrays over a whole table."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -12,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 PIECE = 1 << 20
+SLICES = 64
 
 
 def codes(text: str) -> np.ndarray:
@@ -54,11 +54,34 @@ def groups(texts: list[str | None]) -> Iterator[tuple[str, np.ndarray]]:
 def summed(df: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
     """The sum of one array of fixed ``size`` from each partition.
 
-    Partial sums meet in a tree, so neither a task nor the driver holds more
-    than a few dozen arrays, however many partitions there are."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_arrays([pa.array([partial(batches).astype("f4").tobytes()], pa.binary())], names=["sum"])
-
-    parts = df.mapInArrow(run, "sum binary").rdd.map(lambda r: np.frombuffer(r["sum"], "f4"))
-    n = parts.getNumPartitions()
-    return parts.treeReduce(np.add, max(2, math.ceil(math.log(n, 32)))) if n else np.zeros(size, "f4")
+    The arrays are cut into slices that are added up by the executors, so the
+    driver receives one array, however many partitions there are."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, part in enumerate(np.array_split(partial(batches).astype("<f4"), SLICES)):
+            if part.any():
+                # bytes of equal weight side by side compress well
+                planes = part.view("u1").reshape(-1, 4).T.tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([planes], pa.binary())],
+                                                 names=["slice", "planes"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for i, planes in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                part = np.frombuffer(planes, "u1").reshape(4, -1).T.copy().view("<f4").ravel()
+                sums[i] = sums[i] + part if i in sums else part.astype("f8")
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
+                                         names=["slice", "sum"])
+
+    total = np.zeros(size)
+    parts, starts = df.mapInArrow(cut, "slice int, planes binary").repartition("slice"), _starts(size)
+    for row in parts.mapInArrow(add, "slice int, sum binary").collect():
+        part = np.frombuffer(row["sum"], "f8")
+        total[starts[row["slice"]]:starts[row["slice"]] + len(part)] = part
+    return total
+
+
+def _starts(size: int) -> np.ndarray:
+    """Where numpy's array_split cuts an array of ``size`` into slices."""
+    each, longer = divmod(size, SLICES)
+    return np.cumsum([0, *[each + 1] * longer, *[each] * (SLICES - longer)])

@@ -45,6 +45,7 @@ SHINGLE, PERCENT = 4, 85
 COUNTERS = 1 << 22
 ORDERS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
 GROUP, BLOCK = 32, 256
+MARKS = (1 << 21) - 9
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -185,6 +186,13 @@ def forest(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return [(int(ids[root]), int(ids[i])) for i, root in enumerate(label) if root != i]
 
 
+def _marks(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    total = np.zeros(MARKS, "i4")
+    for batch in batches:
+        total += np.bincount(batch.column(0).to_numpy() % MARKS, minlength=MARKS)
+    return total
+
+
 def verified(members: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between the sets of each neighbourhood that are similar.
 
@@ -193,19 +201,19 @@ def verified(members: DataFrame, classes: DataFrame, documents: DataFrame) -> Da
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = members.join(sizes, "component").join(classes, F.col("node") == F.col("key")).select(
         "component", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"), "blocks", "key", "first")
-    texts = documents.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("first"))
+    # Marks for the documents to compare; another document can share a mark, which the join below sorts out.
+    marked = summed(placed.select("first"), _marks, MARKS) > 0
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(marked[batch.column("doc_id").to_numpy(zero_copy_only=False) % MARKS]))
             own = [shingle_set(t) for t in batch.column("text").to_pylist()]
-            # rows can share an id and differ in text
-            right = pa.array([key_of(s) == k for s, k in zip(own, batch.column("key").to_pylist(), strict=True)], pa.bool_())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("component", "block", "blocks", "key")),
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(key_of, own), pa.int64()),
                                               pa.array([s.tobytes() for s in own], pa.binary())],
-                                             names=["component", "block", "blocks", "key", "shingles"]).filter(right)
+                                             names=["first", "key", "shingles"])
 
-    found = texts.select("component", "block", "blocks", "key", "text").mapInArrow(
-        sets, "component long, block int, blocks int, key long, shingles binary")
+    found = documents.select("doc_id", "text").filter("doc_id is not null").mapInArrow(
+        sets, "first long, key long, shingles binary").join(placed, ["first", "key"])
     # Each set meets every block of its neighbourhood once.
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     meet = found.select("component", "block", other, "key", "shingles").select(

@@ -1,7 +1,8 @@
 """Finding licence notices in texts through a positional index of rare words.
 
-Each licence template is indexed by its two rarest words, weighed by how few
-documents of the corpus hold them, together with their places in the template.
+Each licence template is indexed by the two rarest words of its key phrase,
+weighed by how few documents of the corpus hold them, together with their places
+in the template.
 A file's occurrences of indexed words each propose a place where a template
 would start; the places that both words propose are the candidates.  A candidate
 counts when the template's key phrase stands there word for word.
@@ -80,8 +81,8 @@ def word_weights(documents: DataFrame, templates: list[Template]) -> dict[str, f
 
 
 def rarest(template: Template, weights: dict[str, float]) -> list[str]:
-    """The two words that index a template."""
-    return sorted(set(template.words), key=lambda w: (-weights[w], w))[:2]
+    """The two words of the key phrase that index a template."""
+    return sorted(set(template.key.split()), key=lambda w: (-weights[w], w))[:2]
 
 
 def _candidates(template: Template, weights: dict[str, float]) -> Column:
@@ -91,7 +92,7 @@ def _candidates(template: Template, weights: dict[str, float]) -> Column:
     words = template.words
 
     def proposed(word: str) -> Column:
-        offset = words.index(word)
+        offset = template.key_at + template.key.split().index(word)
         return F.transform(F.filter("hits", lambda h: h["word"] == word), lambda h: h["at"] - offset)
 
     total = sum(weights[w] for w in words)
