@@ -29,10 +29,10 @@ from claimforge.functions import (age_days365, blank, class_code, clean_name, di
 from claimforge.operators.dedup import latest_lines, latest_per_key
 from claimforge.operators.pricing import price_fast
 from claimforge.operators.rules import claims_with_line_facts, evaluate, standard_rules
-from claimforge.operators.upsert import drop_orphans, merge_newest
+from claimforge.operators.upsert import drop_orphans, insert_missing, merge_newest
 from claimforge.plans.params import as_of_date, as_of_ts, ts_lit
 from claimforge.plans.reports import batch_rollup
-from claimforge.session import run_dir
+from claimforge.session import finished, run_dir
 from claimforge.sources import writers
 from claimforge.sources.schemas import CLAIMS
 from claimforge.sources.tables import Tables, small
@@ -106,14 +106,12 @@ def claim_outcomes(claims: DataFrame, lines: DataFrame, rvu: DataFrame, as_of,
 
 
 def _write_claims_job_sinks(spark: SparkSession, out: DataFrame, priced: DataFrame,
-                            out_dir: str, run_ts: dt.datetime, batch_id=None, run_key: str | None = None) -> None:
+                            out_dir: str, run_ts: dt.datetime, run_key: str, batch_id=None) -> None:
     """Fan the persisted outcome frame out to the job's five sinks.  The
     writes are independent Spark jobs and are submitted concurrently.
-    Appending sinks write to a folder named by ``run_key`` (overwrite), so
-    replaying the same run (e.g. a stream's micro-batch) does not append
-    twice."""
+    Failures, roll-up and metrics go to a folder named by ``run_key`` unless
+    that run already wrote it, so a rerun adds nothing."""
     now = ts_lit(run_ts)
-    stamp = run_key or f"{run_ts:%Y%m%dT%H%M%S}"
     done = out.filter(F.col("outcome") == "completed")
 
     def production_claims():
@@ -148,7 +146,7 @@ def _write_claims_job_sinks(spark: SparkSession, out: DataFrame, priced: DataFra
             F.to_json(F.struct(F.col("failure_reason").alias("reason"), F.col("line_count"))).alias("failure_details"),
             F.to_json(F.struct(*[F.col(c) for c in CLAIMS.fieldNames()])).alias("claim_data"),
             F.col("total_charges").alias("charge_amount"), now.alias("failed_at"))
-        failed.write.mode("overwrite").parquet(f"{out_dir}/failed_claims/run={stamp}")
+        writers.write_once(failed, f"{out_dir}/failed_claims/run={run_key}")
 
     def rollup_and_metrics():
         roll = out.agg(F.count(F.lit(1)).alias("total"),
@@ -157,11 +155,11 @@ def _write_claims_job_sinks(spark: SparkSession, out: DataFrame, priced: DataFra
                        F.coalesce(F.sum("expected_reimbursement"), F.lit(0)).cast("decimal(22,2)").alias("reimbursement"))
         roll = roll.select(F.lit(str(batch_id) if batch_id is not None else "all").alias("batch"),
                            now.alias("run_at"), "*").persist()
-        roll.write.mode("overwrite").parquet(f"{out_dir}/batch_rollup/run={stamp}")
+        writers.write_once(roll, f"{out_dir}/batch_rollup/run={run_key}")
         metrics = roll.select("batch", "run_at", F.expr(
             "stack(3, 'claims_processed', cast(processed as double), 'claims_failed', cast(failed as double), "
             "'success_rate', case when total > 0 then processed * 100.0D / total end) as (metric_name, metric_value)"))
-        metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics/run={stamp}")
+        writers.write_once(metrics, f"{out_dir}/metrics/run={run_key}")
         roll.unpersist()
 
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -179,7 +177,7 @@ def run_claims_job(spark: SparkSession, claims: DataFrame, lines: DataFrame, rvu
     out = claim_outcomes(claims, lines, rvu, as_of, priced).persist(StorageLevel.MEMORY_AND_DISK)
     if write:
         out_dir = out_dir or run_dir(spark, "process_claims")
-        _write_claims_job_sinks(spark, out, priced, out_dir, dt.datetime.now(), batch_id, run_key)
+        _write_claims_job_sinks(spark, out, priced, out_dir, dt.datetime.now(), run_key or f"{as_of}-{batch_id or 'all'}", batch_id)
     priced.unpersist()
     return out
 
@@ -203,7 +201,11 @@ def reprocess_failed_claims(spark: SparkSession, base: str, as_of=None, out_dir:
     failure per claim, run the claims rules on the claim, count the retry."""
     t = Tables(spark, base)
     d = as_of_date(as_of, t.claims, "created_at")
-    f = t.failed_claims.filter(
+    out_dir = out_dir or run_dir(spark, "reprocess_failed_claims")
+    # attempts add up: later runs start from the counts of the earlier ones
+    records = writers.read_current(spark, f"{out_dir}/failures")
+    records = t.failed_claims if records is None else records
+    f = records.filter(
         F.col("can_reprocess") & (F.col("reprocess_count") < max_attempts)
         & ~F.coalesce(F.lower(F.trim("resolution_status")).isin("resolved", "rejected"), F.lit(False))
         & F.col("original_claim_id").isNotNull())
@@ -219,15 +221,14 @@ def reprocess_failed_claims(spark: SparkSession, base: str, as_of=None, out_dir:
         "outcome", "failure_category", "expected_reimbursement")
     res = res.persist(StorageLevel.MEMORY_AND_DISK)
     if write:
-        out_dir = out_dir or run_dir(spark, "reprocess_failed_claims")
         now = dt.datetime.now()
-        upd = t.failed_claims.join(res.select(F.col("failed_id").alias("_fid"), "new_reprocess_count"),
+        upd = records.join(res.select(F.col("failed_id").alias("_fid"), "new_reprocess_count"),
                                    F.col("id") == F.col("_fid"), "left")
         upd = upd.select(*[F.col(c) for c in t.failed_claims.columns if c != "reprocess_count"],
                          F.coalesce("new_reprocess_count", "reprocess_count").alias("reprocess_count"),
                          F.when(F.col("_fid").isNotNull(), ts_lit(now)).alias("last_reprocessed_at"))
-        writers.write_version(upd, f"{out_dir}/failed_claims")
-        _write_claims_job_sinks(spark, out, priced, out_dir, now)
+        version = writers.write_version(upd, f"{out_dir}/failures")
+        _write_claims_job_sinks(spark, out, priced, out_dir, now, version.rsplit("/", 1)[1])
     return res
 
 
@@ -249,7 +250,7 @@ def process_batch(spark: SparkSession, base: str, batch_pk=None, as_of=None,
         batch_pk = first[0] if first else None
     claims = t.claims.filter(F.col("batch_id") == F.lit(batch_pk))
     lines = t.claim_lines.join(claims.select(F.col("id").alias("_s")), F.col("claim_id") == F.col("_s"), "left_semi")
-    ev = evaluate(claims_with_line_facts(claims, lines), standard_rules(d), ["id", "claim_id", "facility_id", "insurance_type"])
+    ev = evaluate(claims_with_line_facts(claims, latest_lines(lines)), standard_rules(d), ["id", "claim_id", "facility_id", "insurance_type"])
     dl = latest_lines(lines, ["procedure_code", "units", "modifier_codes"]).join(
         claims.select(F.col("id").alias("_cid"), F.col("insurance_type").alias("_ins"),
                                                 F.col("facility_id").alias("_facility")), F.col("claim_id") == F.col("_cid"))
@@ -470,9 +471,12 @@ def retention_archive(spark: SparkSession, base: str, as_of=None, retention_days
     cutoff = ts_lit(now - dt.timedelta(days=retention_days))
     routed = a.withColumn("target", F.when(F.col("created_at") < cutoff, F.lit("archive")).otherwise(F.lit("keep")))
     out_dir = out_dir or run_dir(spark, "retention_archive")
-    routed.filter(F.col("target") == "archive").drop("target") \
-        .withColumn("year_month", writers.year_month("created_at")) \
-        .write.mode("append").partitionBy("year_month").parquet(f"{out_dir}/audit_archive")
+    old = routed.filter(F.col("target") == "archive").drop("target").withColumn(
+        "year_month", writers.year_month("created_at"))
+    archive = f"{out_dir}/audit_archive"
+    if finished(archive):  # a rerun adds only what is not archived yet
+        old = insert_missing(spark.read.parquet(archive), old, ["id"])
+    old.write.mode("append").partitionBy("year_month").parquet(archive)
     writers.write_version(routed.filter(F.col("target") == "keep").drop("target"), f"{out_dir}/audit_logs")
     return routed.select("id", "created_at", "target")
 

@@ -197,7 +197,8 @@ def recording_rules(spark: SparkSession, base: str) -> DataFrame:
     x = x.select("service_name", "metric_name", "recorded_at",
                  F.sum(p_inc).over(span(300)).alias("p5"), F.sum(f_inc).over(span(300)).alias("f5"),
                  F.sum(p_inc).over(span(3600)).alias("p1h"), F.sum(p_inc).over(span(86400)).alias("p1d"))
-    x = x.filter(F.col("metric_name") == COUNTERS[0])
+    # samples of one time share their windows: one row each time
+    x = x.filter(F.col("metric_name") == COUNTERS[0]).dropDuplicates(["service_name", "recorded_at"])
     both = F.col("p5") + F.col("f5")
     return x.select("service_name", F.col("recorded_at").alias("t"),
                     (F.col("p5") / 300.0).alias("processed_rate_5m"), (F.col("f5") / 300.0).alias("failed_rate_5m"),
@@ -575,7 +576,7 @@ x AS (SELECT service_name, metric_name, recorded_at,
       WINDOW r5 AS (PARTITION BY service_name ORDER BY epoch_us(recorded_at) RANGE BETWEEN 299999999 PRECEDING AND CURRENT ROW),
              r1h AS (PARTITION BY service_name ORDER BY epoch_us(recorded_at) RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW),
              r1d AS (PARTITION BY service_name ORDER BY epoch_us(recorded_at) RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW))
-SELECT service_name, recorded_at AS t, p5 / 300.0 AS processed_rate_5m, f5 / 300.0 AS failed_rate_5m,
+SELECT DISTINCT service_name, recorded_at AS t, p5 / 300.0 AS processed_rate_5m, f5 / 300.0 AS failed_rate_5m,
   CASE WHEN p5 + f5 <> 0 THEN f5 * 100.0 / (p5 + f5) END AS failure_percent_5m, p1h / 3600.0 AS processed_rate_1h,
   p1d AS daily_processed
 FROM x WHERE metric_name = 'claims_processed_total'

@@ -10,6 +10,8 @@ metrics are saved under the job's output folder.
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -182,80 +184,55 @@ def forecast_accuracy_retrain(spark: SparkSession, base: str, as_of=None, horizo
                     F.coalesce("train_rows", F.lit(0)).alias("train_rows"))
 
 
-# Scaling rules: (rule, resource, action, condition over the tick's metric
-# values, factor, cooldown minutes, priority, min instances, max instances).
-SCALING_RULES = [
-    ("workers_queue_up", "worker_processes", "scale_up", "queue_depth > 1000 and latency_ms > 50", 1.5, 5, 8, 2, 20),
-    ("workers_cpu_up", "worker_processes", "scale_up", "cpu_percent > 80 and throughput_claims_per_sec > 100", 1.5, 3, 7, 2, 20),
-    ("workers_idle_down", "worker_processes", "scale_down", "queue_depth < 100 and cpu_percent < 40", 0.75, 10, 5, 2, 20),
-    ("api_latency_up", "api_instances", "scale_up", "latency_ms > 100", 1.5, 3, 9, 2, 10),
-    ("api_pool_up", "api_instances", "scale_up", "db_pool_usage_percent > 90", 1.25, 2, 10, 2, 10),
-    ("api_idle_down", "api_instances", "scale_down", "latency_ms < 30 and cpu_percent < 30", 0.75, 15, 4, 2, 10),
-    ("batch_load_up", "batch_processors", "scale_up", "queue_depth > 5000 and throughput_claims_per_sec < 500", 2.0, 5, 8, 1, 8),
-    ("batch_idle_down", "batch_processors", "scale_down", "queue_depth < 500 and cpu_percent < 25", 0.5, 20, 3, 1, 8),
-    ("ml_load_up", "ml_workers", "scale_up", "queue_depth > 2000 and latency_ms > 80", 1.5, 8, 7, 1, 6),
-    ("ml_idle_down", "ml_workers", "scale_down", "queue_depth < 200 and cpu_percent < 20", 0.5, 30, 2, 1, 6),
-]
-TICK_METRICS = ["queue_depth", "cpu_percent", "memory_percent", "latency_ms", "throughput_claims_per_sec",
-                "db_pool_usage_percent"]
-
-
-def _cooldown(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["tick", "priority"], ascending=[True, False], kind="mergesort")
-    keep, last = [], None
-    for _, r in pdf.iterrows():
-        if last is None or (r["tick"] - last).total_seconds() >= r["cooldown_minutes"] * 60:
-            keep.append(True)
-            last = r["tick"]
-        else:
-            keep.append(False)
-    return pdf[keep]
+# What each resource follows: the metric, the level one instance should run at,
+# and the least and most instances.  Levels leave a third of a percentage metric
+# free; queued claims per instance are what it clears in about a minute.
+SCALING_TARGETS = {
+    "worker_processes": ("cpu_percent", 65.0, 2, 20),
+    "api_instances": ("db_pool_usage_percent", 65.0, 2, 10),
+    "batch_processors": ("queue_depth", 1000.0, 1, 8),
+}
+TOLERANCE = 0.2  # no action while the load is this close to its level
+COOLDOWN_MINUTES = {"scale_up": 5, "scale_down": 15}
+SCALING_SCHEMA = ("service_name string, resource string, tick timestamp_ntz, metric string, action string, "
+                  "load double, current_instances int, target_instances int")
+
+
+def _follow_load(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Carry each resource's instance count through its samples in time order."""
+    key = count = last = None
+    for pdf in frames:
+        out = []
+        for r in pdf.itertuples(index=False):
+            metric, level, least, most = SCALING_TARGETS[r.resource]
+            if key != (r.service_name, r.resource):
+                key, count, last = (r.service_name, r.resource), least, None
+            # a queue is shared by all instances, a percentage holds for each
+            load = r.value / level / (count if metric == "queue_depth" else 1)
+            ahead = r.forecast / level / (count if metric == "queue_depth" else 1)
+            action = "scale_up" if min(load, ahead) > 1 + TOLERANCE else "scale_down" if max(load, ahead) < 1 - TOLERANCE else None
+            target = min(max(math.ceil(count * load), least), most)
+            rested = last is None or action is None or (r.tick - last).total_seconds() >= 60 * COOLDOWN_MINUTES[action]
+            if action and rested and target != count:
+                out.append((r.service_name, r.resource, r.tick, metric, action, load, count, target))
+                count, last = target, r.tick
+        yield pd.DataFrame(out, columns=[c.split()[0] for c in SCALING_SCHEMA.split(", ")])
 
 
 def scaling_recommendations(spark: SparkSession, base: str, horizon: int = 5) -> DataFrame:
-    """Scale-up / scale-down recommendations per service and resource.
-
-    Each queue-depth sample is a tick; every metric's latest value at or
-    before it is attached (as-of on one time-ordered timeline per service).
-    Rules are Spark expressions; per (tick, resource) the highest-priority
-    firing rule wins; a linear-trend queue forecast vetoes scale-ups that
-    would be undone (forecast < 0.7 x now) and scale-downs facing growth
-    (> 1.3 x now); a per-resource cooldown, which depends on the previous
-    emitted action, is applied per (service, resource) group in pandas over
-    the few surviving candidates."""
-    s = samples(spark, base, TICK_METRICS)
-    is_q = F.when(F.col("metric_name") == "queue_depth", 1).otherwise(0)
-    s = s.select("service_name", "recorded_at", "id", "metric_name", "value", is_q.alias("_isq"),
-                 *[F.when(F.col("metric_name") == m, F.col("value")).alias(m) for m in TICK_METRICS])
-    tl = Window.partitionBy("service_name").orderBy("recorded_at", "_isq", "id").rowsBetween(Window.unboundedPreceding, 0)
-    s = s.select("service_name", "recorded_at", "id", "_isq",
-                 *[F.last(m, ignorenulls=True).over(tl).alias(m) for m in TICK_METRICS])
-    ticks = s.filter(F.col("_isq") == 1)
-    qw = Window.partitionBy("service_name").orderBy("recorded_at", "id")
-    f = qw.rowsBetween(-9, 0)
-    fc = F.greatest(F.col("queue_depth") + (F.col("queue_depth") - F.first("queue_depth").over(f))
-                    / F.count(F.lit(1)).over(f) * horizon, F.lit(0.0))
-    ticks = ticks.withColumn("queue_forecast", fc)
-    rules = F.array(*[F.when(F.expr(cond), F.struct(
-        F.lit(r).alias("rule"), F.lit(res).alias("resource"), F.lit(act).alias("action"),
-        F.lit(fac).alias("factor"), F.lit(cd).alias("cooldown_minutes"), F.lit(pr).alias("priority"),
-        F.lit(lo).alias("min_instances"), F.lit(hi).alias("max_instances")))
-        for r, res, act, cond, fac, cd, pr, lo, hi in SCALING_RULES])
-    c = ticks.select("service_name", F.col("recorded_at").alias("tick"), "queue_depth", "queue_forecast",
-                     F.explode(F.array_compact(rules)).alias("r")).select("service_name", "tick", "queue_depth",
-                                                                          "queue_forecast", "r.*")
-    veto = ((F.col("action") == "scale_up") & (F.col("queue_forecast") < 0.7 * F.col("queue_depth"))) | \
-           ((F.col("action") == "scale_down") & (F.col("queue_forecast") > 1.3 * F.col("queue_depth")))
-    c = c.filter(~F.coalesce(veto, F.lit(False)))
-    best = c.groupBy("service_name", "tick", "resource").agg(
-        F.max(F.struct("priority", "rule", "action", "factor", "cooldown_minutes", "min_instances",
-                       "max_instances")).alias("b"))
-    best = best.select("service_name", "tick", "resource", "b.*")
-    schema = ("service_name string, tick timestamp_ntz, resource string, priority int, rule string, action string, "
-              "factor double, cooldown_minutes int, min_instances int, max_instances int")
-    kept = best.groupBy("service_name", "resource").applyInPandas(_cooldown, schema)
-    base_n = F.col("min_instances")
-    target = F.when(F.col("action") == "scale_up", F.least(F.col("max_instances"), F.ceil(base_n * F.col("factor") + 1)))\
-        .otherwise(F.greatest(F.col("min_instances"), F.floor(base_n * F.col("factor"))))
-    return kept.select("service_name", "resource", "tick", "rule", "action", "priority", "factor",
-                       target.cast("int").alias("target_instances"))
+    """Changes of instance counts that keep each resource at its load level.
+
+    The wanted count is proportional to the load.  It changes only when both the
+    latest sample and a linear forecast ``horizon`` samples ahead are off the
+    level in the same direction, and after a rest since the last change.  The
+    count depends on all earlier changes, so a task streams through the samples
+    of a resource in time order, holding one count at a time."""
+    of = {metric: resource for resource, (metric, *_) in SCALING_TARGETS.items()}
+    s = samples(spark, base, list(of))
+    last = Window.partitionBy("service_name", "metric_name").orderBy("recorded_at", "id").rowsBetween(-9, 0)
+    slope = (F.col("value") - F.first("value").over(last)) / F.count(F.lit(1)).over(last)
+    resource = F.element_at(F.create_map(*[F.lit(x) for pair in of.items() for x in pair]), F.col("metric_name"))
+    ticks = s.select("service_name", resource.alias("resource"), F.col("recorded_at").alias("tick"), "id", "value",
+                     F.greatest(F.col("value") + slope * horizon, F.lit(0.0)).alias("forecast"))
+    ordered = ticks.repartition("service_name", "resource").sortWithinPartitions("service_name", "resource", "tick", "id")
+    return ordered.mapInPandas(_follow_load, SCALING_SCHEMA)

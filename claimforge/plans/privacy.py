@@ -23,8 +23,8 @@ from claimforge.sources.tables import Tables
 PHI_COLUMNS = ["patient_first_name", "patient_middle_name", "patient_last_name", "patient_ssn",
                "medical_record_number", "patient_date_of_birth"]
 
-KEY_CONF = "spark.claimforge.phi.key"          # base64 key, from a secret store
-OLD_KEY_CONF = "spark.claimforge.phi.previous_key"
+KEY_CONF = "spark.claimforge.phi.secret.key"  # base64; Spark redacts settings named secret
+OLD_KEY_CONF = "spark.claimforge.phi.secret.previous_key"
 SALT_CONF = "spark.claimforge.anonymize.salt"
 
 
@@ -139,7 +139,7 @@ def detokenize(spark: SparkSession, tokens: DataFrame, key: bytes, role: str, fi
 
     def restore(f):
         t = F.col(f"{f}_token")
-        raw = F.try_aes_decrypt(F.unhex(F.substring(t, 5, 1 << 20)), k, F.lit("GCM")).cast("string")
+        raw = F.try_aes_decrypt(F.unhex(F.right(t, F.length(t) - 4)), k, F.lit("GCM")).cast("string")
         val = F.get_json_object(raw, "$.value")
         return (val if allowed else F.lit(None).cast("string")).alias(f)
 
@@ -185,7 +185,7 @@ def anonymize_claims(spark: SparkSession, base: str, as_of=None, salt: str | Non
 ROLE_PHI = {
     "admin": (True, False), "physician": (True, False), "nurse": (True, True),
     "billing_manager": (True, True), "billing_specialist": (True, True), "compliance_officer": (True, True),
-    "auditor": (True, True), "analyst": (False, False), "viewer": (False, False), "system": (False, False),
+    "auditor": (True, True), "claims_processor": (True, True), "analyst": (False, False), "viewer": (False, False), "system": (False, False),
 }
 VIEW_PHI = ["patient_first_name", "patient_middle_name", "patient_last_name", "patient_date_of_birth",
             "patient_ssn", "medical_record_number", "patient_account_number"]

@@ -359,7 +359,7 @@ def batch_performance(spark: SparkSession, base: str, as_of=None) -> DataFrame:
                     F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"),
                     pct(processed, "total_claims").alias("success_rate_percent"),
                     secs.alias("seconds"),
-                    (processed / F.greatest(secs, F.lit(1.0))).alias("throughput"),
+                    F.when(secs.isNotNull(), processed / F.greatest(secs, F.lit(1.0))).alias("throughput"),
                     "submitted_by", "priority")
 
 
@@ -377,7 +377,7 @@ def batch_rollup(batches: DataFrame, claims: DataFrame) -> DataFrame:
                     F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"),
                     F.coalesce("_amt", F.lit(0)).cast("decimal(22,2)").alias("total_amount"),
                     secs.alias("seconds"),
-                    (processed / F.greatest(secs, F.lit(1.0))).alias("throughput"))
+                    F.when(secs.isNotNull(), processed / F.greatest(secs, F.lit(1.0))).alias("throughput"))
 
 
 def status_distribution(spark: SparkSession, base: str) -> DataFrame:
@@ -585,7 +585,7 @@ b AS (SELECT b.*, coalesce(c.processed, 0) AS processed, coalesce(c.failed, 0) A
       WHERE status = 'completed' AND submitted_at >= (SELECT max(submitted_at) FROM batches) - INTERVAL 7 DAY)
 SELECT batch_id, facility_id, source_system, date_trunc('hour', submitted_at) AS processing_hour, total_claims,
   processed, failed, CASE WHEN total_claims <> 0 THEN processed * 100.0 / total_claims END AS success_rate_percent,
-  seconds, processed / greatest(seconds, 1.0) AS throughput, submitted_by, priority
+  seconds, CASE WHEN seconds IS NOT NULL THEN processed / greatest(seconds, 1.0) END AS throughput, submitted_by, priority
 FROM b
 """
 
@@ -632,6 +632,7 @@ WITH c AS (SELECT batch_id, count(*) AS total, count(*) FILTER (WHERE processing
 SELECT b.id AS batch_pk, b.batch_id, coalesce(total, 0) AS total, coalesce(processed, 0) AS processed,
   coalesce(failed, 0) AS failed, CAST(coalesce(amt, 0) AS DECIMAL(22,2)) AS total_amount,
   (epoch_us(completed_at) - epoch_us(started_at)) / 1e6 AS seconds,
-  coalesce(processed, 0) / greatest((epoch_us(completed_at) - epoch_us(started_at)) / 1e6, 1.0) AS throughput
+  CASE WHEN completed_at IS NOT NULL AND started_at IS NOT NULL THEN
+    coalesce(processed, 0) / greatest((epoch_us(completed_at) - epoch_us(started_at)) / 1e6, 1.0) END AS throughput
 FROM batches b LEFT JOIN c ON c.batch_id = b.id
 """

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing and skew
@@ -58,10 +58,24 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/claimforge/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python-side checks can stat the folder."""
-    return path[5:] if path.startswith("file:") else path
+def _on_store(path: str):
+    """Hadoop's file system and path objects, so that any store Spark can read works."""
+    context = SparkContext.getOrCreate()
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(context._jsc.hadoopConfiguration()), target
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def names_in(path: str) -> list[str]:
+    """Names in a folder, ascending; none if it does not exist."""
+    store, target = _on_store(path)
+    return sorted(s.getPath().getName() for s in store.listStatus(target)) if store.exists(target) else []
+
+
+def is_file(path: str) -> bool:
+    store, target = _on_store(path)
+    return store.exists(target) and store.getFileStatus(target).isFile()
+
+
+def finished(path: str) -> bool:
+    """Whether a Spark write to the folder ended well."""
+    return "_SUCCESS" in names_in(path)

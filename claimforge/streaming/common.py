@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimforge.operators.dedup import latest_per_key
-from claimforge.session import local_path, run_dir
+from claimforge.session import is_file, names_in, run_dir
 from claimforge.sources.schemas import SCHEMAS
 from claimforge.sources.tables import table_path
 
@@ -21,7 +19,7 @@ def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None
     r = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(local_path(path)):
+    if is_file(path):
         parent, leaf = path.rsplit("/", 1)
         return r.option("basePath", parent).parquet(f"{parent}/{leaf[:-1]}[{leaf[-1]}]")
     return r.parquet(path)
@@ -57,8 +55,7 @@ def run_available_now(stream: DataFrame, sink, checkpoint: str, output_mode: str
 
 
 def read_sink(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    p = local_path(out_dir)
-    if not os.path.isdir(p) or not any(n.startswith("batch=") for n in os.listdir(p)):
+    if not any(n.startswith("batch=") for n in names_in(out_dir)):
         return None
     return spark.read.parquet(out_dir)
 

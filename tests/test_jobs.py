@@ -31,9 +31,11 @@ def test_process_claims_reconciles_and_reruns(spark, sf001, tmp_path):
         spark.read.parquet(f"{sf001}/claims.parquet").select("id", "claim_id", "facility_id"), ["id", "claim_id", "facility_id"]
     ).select("claim_id", "facility_id").distinct().count()
     assert prod.count() == done_keys
-    failed = spark.read.parquet(f"{out}/failed_claims")
-    assert failed.count() == counts.get("failed", 0)
+    sinks = ["failed_claims", "batch_rollup", "metrics"]
+    sizes = [spark.read.parquet(f"{out}/{s}").count() for s in sinks]
+    assert sizes == [counts.get("failed", 0), 1, 3]
     jobs.process_claims(spark, sf001, out_dir=out)
+    assert [spark.read.parquet(f"{out}/{s}").count() for s in sinks] == sizes
     again = spark.read.parquet(writers.current_version(f"{out}/claims")).drop("updated_at", "processed_at")
     assert again.count() == prod.count()
     assert again.exceptAll(prod.drop("updated_at", "processed_at")).count() == 0
@@ -84,3 +86,55 @@ def test_gold_refresh_only_when_due(spark, sf001, tmp_path):
                                      only=["five_minute_metrics", "daily_claims_summary", "performance_alert_list"])
     assert sorted(r["table"] for r in again.collect()) == ["five_minute_metrics", "performance_alert_list"]
     assert gold.dependency_levels(gold.GOLD_TABLES)[-1] == ["performance_alert_list"]
+
+
+def test_retention_rerun_archives_nothing_twice(spark, sf001, tmp_path):
+    out = str(tmp_path / "r")
+    routed = jobs.retention_archive(spark, sf001, retention_days=100, out_dir=out)
+    old = routed.filter("target = 'archive'").count()
+    for _ in range(2):
+        assert spark.read.parquet(f"{out}/audit_archive").count() == old > 0
+        jobs.retention_archive(spark, sf001, retention_days=100, out_dir=out)
+
+
+def test_retries_add_up_to_the_limit(spark, sf001, tmp_path):
+    out = str(tmp_path / "f")
+    highest = [jobs.reprocess_failed_claims(spark, sf001, out_dir=out, max_attempts=3).agg(
+        F.max("new_reprocess_count")).first()[0] for _ in range(2)]
+    assert max(highest) <= 3
+    counts = spark.read.parquet(writers.current_version(f"{out}/failures")).agg(F.sum("reprocess_count")).first()[0]
+    before = spark.read.parquet(f"{sf001}/failed_claims.parquet").agg(F.sum("reprocess_count")).first()[0]
+    assert counts > before
+
+
+def test_targets_on_a_store_that_only_spark_reads(spark, sf001, tmp_path):
+    from claimforge.streaming.events import stream_claim_status, stream_live_counters
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.shop.link./out", f"file://{tmp_path}")
+    conf.set("fs.viewfs.mounttable.shop.link./in", f"file://{sf001}")
+    out = "viewfs://shop/out/u"
+    for version in (1, 2):
+        jobs.upsert_claims(spark, "viewfs://shop/in", out_dir=out)
+        assert writers.current_version(f"{out}/claims") == f"{out}/claims/v{version:06d}"
+    assert stream_claim_status(spark, "viewfs://shop/in", out_dir="viewfs://shop/out/s").count() > 0
+    assert stream_live_counters(spark, "viewfs://shop/in", out_dir="viewfs://shop/out/l").count() > 0
+
+
+def test_unfinished_batches_have_no_throughput(spark):
+    from claimforge.plans.reports import batch_rollup
+    # made-up batches: one finished after ten seconds, one still running
+    batches = spark.sql("""SELECT * FROM VALUES
+        (1L, 'a', timestamp_ntz'2024-01-01 00:00:00', timestamp_ntz'2024-01-01 00:00:10'),
+        (2L, 'b', timestamp_ntz'2024-01-01 00:00:00', null) AS t(id, batch_id, started_at, completed_at)""")
+    claims = spark.sql("SELECT explode(array(1L, 1L, 2L)) AS batch_id, 'completed' AS processing_status, 5.0 AS total_charges")
+    assert {r["batch_pk"]: r["throughput"] for r in batch_rollup(batches, claims).collect()} == {1: 0.2, 2: None}
+
+
+def test_resent_lines_do_not_fail_the_charge_rule(spark):
+    from claimforge.operators.dedup import latest_lines
+    from claimforge.operators.rules import line_facts
+    # a made-up line and its resent copy
+    lines = spark.sql("""SELECT 1L AS claim_id, 1 AS line_number, date'2024-01-01' AS service_date, '99213' AS procedure_code,
+        '' AS procedure_description, array('25') AS modifier_codes, 1 AS units, cast(80 AS decimal(10,2)) AS charge_amount,
+        '1' AS rendering_provider_npi, '1' AS diagnosis_pointers, explode(array(timestamp_ntz'2024-01-02', timestamp_ntz'2024-01-03')) AS updated_at""")
+    assert line_facts(latest_lines(lines)).first()["line_charge_sum"] == 80

@@ -59,15 +59,14 @@ def test_metric_ema_replay_and_shuffle_law(spark, sf001):
         assert abs(r.ema - want[r.id]) < 1e-6 * max(1.0, abs(want[r.id]))
 
 
-def test_scaling_recommendations_respect_cooldown(spark, sf001):
+def test_scaling_follows_the_running_count(spark, sf001):
     from claimforge.plans import ml
     got = ml.scaling_recommendations(spark, sf001).toPandas()
-    assert not got.duplicated(["service_name", "resource", "tick"]).any()
-    cooldown = {r[0]: r[5] for r in ml.SCALING_RULES}
-    for _, g in got.sort_values("tick").groupby(["service_name", "resource"]):
-        ticks, rules = list(g.tick), list(g.rule)
-        for i in range(1, len(ticks)):
-            gap = (pd.Timestamp(ticks[i]) - pd.Timestamp(ticks[i - 1])).total_seconds()
-            assert gap >= cooldown[rules[i]] * 60
-        lo, hi = g.target_instances.min(), g.target_instances.max()
-        assert lo >= 1 and hi <= 20
+    assert len(got)
+    for (_, resource), g in got.sort_values("tick").groupby(["service_name", "resource"]):
+        least, most = ml.SCALING_TARGETS[resource][2:]
+        assert list(g.current_instances) == [least, *g.target_instances[:-1]]
+        assert g.target_instances.between(least, most).all()
+        assert ((g.target_instances > g.current_instances) == (g.action == "scale_up")).all()
+        rest = g.tick.diff().dt.total_seconds()[1:] / 60
+        assert (rest >= g.action[1:].map(ml.COOLDOWN_MINUTES)).all()
