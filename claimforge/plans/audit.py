@@ -211,6 +211,11 @@ def _json_str(c):
     for a, b in [("\\\\", "\\\\\\\\"), ('"', '\\\\"'), ("\n", "\\\\n"), ("\r", "\\\\r"), ("\t", "\\\\t"),
                  ("\b", "\\\\b"), ("\f", "\\\\f")]:
         esc = F.regexp_replace(esc, a, b)
+    rare = [chr(i) for i in range(32) if chr(i) not in "\n\r\t\b\f"]
+    coded = esc
+    for c0 in rare:
+        coded = F.replace(coded, F.lit(c0), F.lit(f"\\u{ord(c0):04x}"))
+    esc = F.when(esc.rlike("[\\x00-\\x1F]"), coded).otherwise(esc)
     return F.concat(F.lit('"'), esc, F.lit('"'))
 
 

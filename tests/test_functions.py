@@ -98,3 +98,12 @@ def test_diagnosis_pointers(spark):
 def test_surgery_code(spark):
     assert _eval(spark, ["10000", "69999", "70000", "09999", "1000A", None], surgery_code) == \
         [True, True, False, False, False, False]
+
+
+def test_json_strings_escape_every_control_character(spark):
+    import json
+
+    from claimforge.plans.audit import _json_str
+    text = "".join(map(chr, range(40))) + '"\\ é'  # made up to hold every control character
+    row = spark.createDataFrame([(text,)], "t string").select(_json_str("t").alias("j")).first()
+    assert row["j"] == json.dumps(text, ensure_ascii=False)
