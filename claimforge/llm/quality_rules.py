@@ -75,11 +75,11 @@ def _cutoffs(measures: DataFrame) -> DataFrame:
         low, mid = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5))
         return mid + F.greatest(F.lit(margin), SPREADS * (mid - low))
 
-    by_lang, of_all = merged("lang").alias("l"), merged().alias("a")
-    joined = own.alias("o").join(by_lang, F.col("o.lang").eqNullSafe(F.col("l.lang"))).join(of_all, F.lit(True))
+    by_lang, of_all = merged("lang").alias("l"), merged().first()  # one row of a few kilobytes
+    joined = own.alias("o").join(by_lang, F.col("o.lang").eqNullSafe(F.col("l.lang")))
     return joined.select("o.lang", "o.source", *[
         limit(F.when(F.col("o.n") >= MIN_GROUP, F.col(f"o.{m}")).when(F.col("l.n") >= MIN_GROUP, F.col(f"l.{m}"))
-              .otherwise(F.col(f"a.{m}")), margin).alias(f"{m}_limit") for m, margin in MARGINS.items()])
+              .otherwise(F.lit(of_all[m]).cast("binary")), margin).alias(f"{m}_limit") for m, margin in MARGINS.items()])
 
 
 def apply_rules(documents: DataFrame) -> DataFrame:
