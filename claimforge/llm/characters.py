@@ -70,13 +70,13 @@ def summed(df: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarr
             for i, planes in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 part = np.frombuffer(planes, "u1").reshape(4, -1).T.copy().view("<f4").ravel()
                 sums[i] = sums[i] + part if i in sums else part.astype("f8")
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.astype("f4").tobytes() for s in sums.values()], pa.binary())],
                                          names=["slice", "sum"])
 
-    total = np.zeros(size)
+    total = np.zeros(size, "f4")
     parts, starts = df.mapInArrow(cut, "slice int, planes binary").repartition("slice"), _starts(size)
     for row in parts.mapInArrow(add, "slice int, sum binary").collect():
-        part = np.frombuffer(row["sum"], "f8")
+        part = np.frombuffer(row["sum"], "f4")
         total[starts[row["slice"]]:starts[row["slice"]] + len(part)] = part
     return total
 

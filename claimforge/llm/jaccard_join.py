@@ -68,6 +68,13 @@ def frequencies(documents: DataFrame) -> np.ndarray:
     return summed(documents.select("text"), partial, COUNTERS)
 
 
+def bands_of(counts: np.ndarray) -> np.ndarray:
+    """Half powers of two by which each counter exceeds the middle one."""
+    bands = counts / np.float32(max(float(np.median(counts)), 1.0))
+    np.log2(np.maximum(bands, 1, out=bands), out=bands)
+    return np.minimum(2 * bands, 63).astype("u1")
+
+
 def prefixes(own: np.ndarray, bands: np.ndarray) -> list[np.ndarray]:
     """The first shingles of a set under each order, as many as two similar sets need."""
     size = len(own) - -(-PERCENT * len(own) // 100) + 1
@@ -233,8 +240,7 @@ def verified(members: DataFrame, classes: DataFrame, documents: DataFrame) -> Da
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) of every document."""
-    counts = frequencies(documents)
-    bands = np.clip(np.log2(np.maximum(counts / max(float(np.median(counts)), 1.0), 1)) * 2, 0, 63).astype("u1")
+    bands = bands_of(frequencies(documents))
     sets = written(describe(documents), "shingle_sets")
     classes = sets.filter("doc_id is not null and key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
     around = components(neighbours(prefix_rows(documents.filter("doc_id is not null"), bands)))
