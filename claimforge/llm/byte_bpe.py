@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import base64
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -86,11 +87,11 @@ def _encoder(rank_file: bytes) -> RunMemo:
     model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(read_ranks(rank_file)))
     split = regex.compile(PATTERN).findall
 
-    def encode_many(runs: list[str]) -> list[list[int]]:
+    def encode_many(runs: list[str]) -> list[bytes]:
         # a space and letters only is the common case, and one match
         parts = [[run] if run[0] == " " and run[1:].isalpha() else split(run) for run in runs]
         ids = iter(model.encode(_as_characters(list(chain.from_iterable(parts))), num_threads=1))
-        return [next(ids) if len(own) == 1 else [i for _ in own for i in next(ids)] for own in parts]
+        return [array("i", chain.from_iterable(islice(ids, len(own)))).tobytes() for own in parts]
 
     return RunMemo(encode_many)
 

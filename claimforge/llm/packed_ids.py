@@ -20,6 +20,7 @@ separate documents, in a fixed order; a null id comes first.
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimforge.llm.runs import RunMemo, split_words
+from claimforge.llm.runs import RunMemo, split_words, task_tokenizer
 from claimforge.llm.tables import written
 from claimforge.session import run_dir
 
@@ -60,27 +61,45 @@ def unpack(packed: bytes, bits: int, start: int, count: int) -> np.ndarray:
     return (spread.astype("<u4") << np.arange(bits, dtype="<u4")).sum(axis=1, dtype="<u4")
 
 
-@lru_cache(maxsize=2)
-def _encoder(tokenizer: str) -> RunMemo:
-    """Ids by word for a lower-casing tokenizer that drops white space."""
-    model = Tokenizer.from_str(tokenizer)
-    model.no_truncation()
-    model.no_padding()
-
-    def parts(word: str) -> list[str]:
-        # a word's last full stop or comma is split off by the tokenizer anyway
-        if word.isascii() and word[:-1].isalpha():
-            return [word.lower()] if word.isalpha() else [word[:-1].lower(), word[-1]]
+def word_parts(word: str) -> list[str]:
+    """A word of letters and the signs that follow it, which the tokenizer splits anyway."""
+    letters = word.rstrip(string.punctuation)
+    if not letters.isalpha():
         return [word]
+    signs = word[len(letters):]
+    letters = letters.lower() if letters.isascii() else letters
+    return [letters, signs] if signs else [letters]
 
-    def encode_many(words: list[str]) -> list[list[int]]:
-        split = [parts(w) for w in words]
-        distinct = list({p for own in split for p in own})
-        ids = dict(zip(distinct, (e.ids for e in model.encode_batch_fast(distinct, add_special_tokens=False)),
-                       strict=True))
-        return [ids[own[0]] if len(own) == 1 else ids[own[0]] + ids[own[1]] for own in split]
 
-    return RunMemo(encode_many, split=split_words)
+@lru_cache(maxsize=2)
+def _encoder(tokenizer: str) -> RunMemo:
+    """Ids by word for a lower-casing tokenizer that drops white space and marks word ends."""
+    model = task_tokenizer(tokenizer)
+    ends = np.zeros(model.get_vocab_size(), bool)
+    ends[[i for token, i in model.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def each(words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<i4").tobytes() for e in model.encode_batch_fast(words, add_special_tokens=False)]
+
+    def together(words: list[str]) -> list[bytes]:
+        """One call for many words of letters, cut at the word ends."""
+        ids = np.array(model.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<i4")
+        cuts = 4 * (np.flatnonzero(ends[ids]) + 1)
+        if len(cuts) != len(words):  # the tokenizer's idea of a letter differs
+            return each(words)
+        packed, cuts = ids.tobytes(), cuts.tolist()
+        return [packed[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
+
+    def encode_many(words: list[str]) -> list[bytes]:
+        plain = [w for w in words if w.isalpha()]
+        other = [w for w in words if not w.isalpha()]
+        known = dict(zip(other, each(other), strict=True))
+        for i in range(0, len(plain), 1000):
+            known.update(zip(plain[i:i + 1000], together(plain[i:i + 1000]), strict=True))
+        return [known[w] for w in words]
+
+    parts = RunMemo(encode_many, limit=500_000, split=word_parts)
+    return RunMemo(parts.of_texts, split=split_words)
 
 
 def encode(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:

@@ -9,13 +9,14 @@ with the space before them), most of them are looked up.
 
 from __future__ import annotations
 
+import os
 import re
-from array import array
 from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 # Unicode's White_Space characters.
 WHITE_SPACE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
@@ -30,13 +31,23 @@ def split_words(text: str) -> list[str]:
     return text.split()
 
 
+def task_tokenizer(tokenizer: str) -> Tokenizer:
+    """The tokenizer of a JSON text for use inside a task: whole texts, and no
+    threads of its own, as Spark's tasks already take every core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    model = Tokenizer.from_str(tokenizer)
+    model.no_truncation()
+    model.no_padding()
+    return model
+
+
 class RunMemo:
     """Packed int32 ids (or one int32 count) of each run seen so far.
 
-    ``encode_many`` takes a list of runs and returns one list of ints each.
+    ``encode_many`` takes a list of runs and returns the packed values of each.
     The memo starts anew beyond ``limit`` runs, so memory stays bounded."""
 
-    def __init__(self, encode_many: Callable[[list[str]], list[list[int]]], limit: int = 1_000_000,
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 1_000_000,
                  split: Callable[[str], list[str]] = split_runs):
         self.encode_many, self.limit, self.split, self.known = encode_many, limit, split, {}
 
@@ -60,8 +71,7 @@ class RunMemo:
             self.known = {}
         known = self.known
         new = list(set(chain.from_iterable(runs)).difference(known))
-        for run, ids in zip(new, self.encode_many(new), strict=True):
-            known[run] = array("i", ids).tobytes()
+        known.update(zip(new, self.encode_many(new), strict=True))
         return [b"".join(map(known.__getitem__, own)) for own in runs]
 
 

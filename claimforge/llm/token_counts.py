@@ -24,9 +24,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from claimforge.llm.runs import RunMemo, split_runs
+from claimforge.llm.runs import RunMemo, split_runs, task_tokenizer
 
 CHUNK = 1 << 20
 
@@ -35,10 +34,8 @@ class Transducer:
     """Token counts of a byte-level tokenizer given as JSON text."""
 
     def __init__(self, tokenizer: str):
-        model = Tokenizer.from_str(tokenizer)
-        model.no_truncation()
-        model.no_padding()
-        self.arcs = RunMemo(lambda runs: [[len(e.ids)] for e in
+        model = task_tokenizer(tokenizer)
+        self.arcs = RunMemo(lambda runs: [len(e).to_bytes(4, "little") for e in
                                           model.encode_batch_fast(runs, add_special_tokens=False)])
 
     def walk(self, texts: list[str]) -> list[int]:

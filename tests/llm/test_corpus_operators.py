@@ -44,7 +44,8 @@ def corpus(seed=3):
                     changed[rng.randrange(len(changed))] = rng.choice(vocabulary)
             texts += [" ".join(changed), " \n".join(words)]
     return texts + [None, "", " \t\n", "one", "One two", "one two", "\x00 \x1c a\x85b", "x " * 30_000, "long" * 30_000,
-                    "Under the MIT License.", "<|endoftext|> and   spaces  ", texts[0]]
+                    "Under the MIT License.", "<|endoftext|> and   spaces  ",
+                    "Don't stop.. it's A.B. x<|endoftext|>y <|ENDOFTEXT|>", "क़ क़क़. İstanbul ΣΑΣ. Ⅷ ª 12.5, ABC123! </w> a</w>", texts[0]]
 
 
 @pytest.fixture(scope="module")
