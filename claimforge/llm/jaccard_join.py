@@ -1,7 +1,7 @@
-"""Linking documents whose sets of four-word shingles are nearly equal.
+"""Linking documents whose sets of word shingles are nearly equal.
 
-Two documents link when their shingle sets have a Jaccard similarity of at least
-``PERCENT`` / 100.  Equal sets are one class, known by a hash of the set.
+Two documents link when their sets of shingles (runs of ``length`` words) have a
+Jaccard similarity of at least ``percent`` / 100.  Equal sets are one class, known by a hash of the set.
 
 Candidates pass several prefix filters.  If all shingles are put in any fixed
 order, two similar sets share one among the first few of each (the prefix), so a
@@ -20,7 +20,7 @@ from a hashed table of fixed size filled from all documents; its collisions can
 change an order, which stays the same for all documents, but no result.
 
 Texts without words, and null texts, have the empty set and link with nothing.
-With fewer than four words the whole sequence is the only shingle.  Rows that
+With fewer words than a shingle the whole sequence is the only shingle.  Rows that
 share an id are judged by their own texts; rows with a null id link with nothing
 and have a null component.
 """
@@ -41,7 +41,6 @@ from claimforge.llm.components import components
 from claimforge.llm.shingles import mix, windows, word_hashes
 from claimforge.llm.tables import written
 
-SHINGLE, PERCENT = 4, 85
 COUNTERS = 1 << 22
 ORDERS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
 GROUP, BLOCK = 32, 256
@@ -50,19 +49,19 @@ MARKS = (1 << 21) - 9
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
-def shingle_set(text: str | None) -> np.ndarray:
+def shingle_set(text: str | None, length: int) -> np.ndarray:
     """The distinct shingle hashes of a text, ascending."""
     words = word_hashes((text or "").encode().translate(LOWER))
-    return np.unique(windows(words, min(SHINGLE, len(words)))) if len(words) else words
+    return np.unique(windows(words, min(length, len(words)))) if len(words) else words
 
 
-def frequencies(documents: DataFrame) -> np.ndarray:
+def frequencies(documents: DataFrame, length: int) -> np.ndarray:
     """How many documents hold a shingle of each hashed counter."""
     def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(COUNTERS, "i4")
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                np.add.at(total, shingle_set(text) % COUNTERS, 1)
+                np.add.at(total, shingle_set(text, length) % COUNTERS, 1)
         return total
 
     return summed(documents.select("text"), partial, COUNTERS)
@@ -75,9 +74,9 @@ def bands_of(counts: np.ndarray) -> np.ndarray:
     return np.minimum(2 * bands, 63).astype("u1")
 
 
-def prefixes(own: np.ndarray, bands: np.ndarray) -> list[np.ndarray]:
+def prefixes(own: np.ndarray, bands: np.ndarray, percent: int) -> list[np.ndarray]:
     """The first shingles of a set under each order, as many as two similar sets need."""
-    size = len(own) - -(-PERCENT * len(own) // 100) + 1
+    size = len(own) - -(-percent * len(own) // 100) + 1
     band = bands[own % COUNTERS].astype("u8") << np.uint64(58)
     return [own[np.argpartition(band | mix(own ^ seed) >> np.uint64(6), size - 1)[:size]] if len(own) else own
             for seed in ORDERS]
@@ -88,18 +87,18 @@ def key_of(own: np.ndarray) -> int | None:
     return int(mix(own ^ ORDERS[0]).sum(dtype="u8").view("i8")) if len(own) else None
 
 
-def describe(documents: DataFrame) -> DataFrame:
+def describe(documents: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``key`` of every document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
+            sets = [shingle_set(t, length) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                                               pa.array(map(key_of, sets), pa.int64())], names=["doc_id", "n_shingles", "key"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, key long")
 
 
-def prefix_rows(documents: DataFrame, bands: np.ndarray) -> DataFrame:
+def prefix_rows(documents: DataFrame, bands: np.ndarray, length: int, percent: int) -> DataFrame:
     """``shingle`` (its lowest bits name the order), ``n_shingles`` and ``key`` for
     every prefix shingle; a task leaves out sets that it has met before."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,11 +106,11 @@ def prefix_rows(documents: DataFrame, bands: np.ndarray) -> DataFrame:
         for batch in batches:
             found = []
             for text in batch.column("text").to_pylist():
-                own = shingle_set(text)
+                own = shingle_set(text, length)
                 key = key_of(own)
                 if key is not None and key not in met:
                     met.add(key)
-                    for order, first in enumerate(prefixes(own, bands)):
+                    for order, first in enumerate(prefixes(own, bands, percent)):
                         found.append((first & ~np.uint64(3) | np.uint64(order), len(own), key))
             if found:
                 shingles, sizes, keys = zip(*found, strict=True)
@@ -123,8 +122,8 @@ def prefix_rows(documents: DataFrame, bands: np.ndarray) -> DataFrame:
     return documents.select("text").mapInArrow(run, "shingle long, n_shingles int, key long")
 
 
-def similar_sizes(small: int, large: int) -> bool:
-    return 100 * small >= PERCENT * large
+def similar_sizes(small: int, large: int, percent: int) -> bool:
+    return 100 * small >= percent * large
 
 
 def _streamed(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, Iterator[tuple]]]:
@@ -133,7 +132,7 @@ def _streamed(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[t
     return groupby(rows, key=itemgetter(slice(len(keys))))
 
 
-def neighbours(rows: DataFrame) -> DataFrame:
+def neighbours(rows: DataFrame, percent: int) -> DataFrame:
     """Candidate links ``a``, ``b`` between sets from their prefix rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
@@ -155,7 +154,7 @@ def neighbours(rows: DataFrame) -> DataFrame:
                     found = []
             if first is None:
                 found += [(min(a, b), max(a, b), 1 << (shingle & 3)) for i, (m, a) in enumerate(held)
-                          for n, b in held[i + 1:] if similar_sizes(m, n)]
+                          for n, b in held[i + 1:] if similar_sizes(m, n, percent)]
         yield _links(found)
 
     ordered = rows.repartition("shingle").sortWithinPartitions("shingle", "n_shingles", "key")
@@ -172,7 +171,7 @@ def _links(found: list[tuple]) -> pa.RecordBatch:
                                       names=["a", "b", "orders"])
 
 
-def forest(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def forest(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join all documents whose sets are similar, directly or through others."""
     sizes = np.array([len(s) for s in sets])
     values, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -184,7 +183,7 @@ def forest(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
         held = np.zeros((len(sets), width), "f4")
         held[rows[inside], column[inside] - start] = 1
         shared += held @ held.T
-    linked = 100 * shared >= PERCENT * (sizes[:, None] + sizes - shared)
+    linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
     np.fill_diagonal(linked, True)
     label, before = np.arange(len(sets)), None
     while before is None or (label != before).any():
@@ -200,7 +199,7 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return total
 
 
-def verified(members: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+def verified(members: DataFrame, classes: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between the sets of each neighbourhood that are similar.
 
     ``members`` holds ``node`` (a set's key) and ``component``, ``classes`` the
@@ -214,7 +213,7 @@ def verified(members: DataFrame, classes: DataFrame, documents: DataFrame) -> Da
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(marked[batch.column("doc_id").to_numpy(zero_copy_only=False) % MARKS]))
-            own = [shingle_set(t) for t in batch.column("text").to_pylist()]
+            own = [shingle_set(t, length) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(key_of, own), pa.int64()),
                                               pa.array([s.tobytes() for s in own], pa.binary())],
                                              names=["first", "key", "shingles"])
@@ -229,7 +228,7 @@ def verified(members: DataFrame, classes: DataFrame, documents: DataFrame) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _streamed(batches, "component", "i", "j"):
             *_, ids, own = zip(*rows, strict=True)
-            links = forest(np.array(ids), [np.frombuffer(s, "u8") for s in own]) if len(ids) > 1 else []
+            links = forest(np.array(ids), [np.frombuffer(s, "u8") for s in own], percent) if len(ids) > 1 else []
             if links:
                 a, b = zip(*links, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -238,13 +237,13 @@ def verified(members: DataFrame, classes: DataFrame, documents: DataFrame) -> Da
     return meet.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, length: int, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) of every document."""
-    bands = bands_of(frequencies(documents))
-    sets = written(describe(documents), "shingle_sets")
+    bands = bands_of(frequencies(documents, length))
+    sets = written(describe(documents, length), "shingle_sets")
     classes = sets.filter("doc_id is not null and key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
-    around = components(neighbours(prefix_rows(documents.filter("doc_id is not null"), bands)))
-    linked = components(verified(around, classes, documents))
+    prefix = prefix_rows(documents.filter("doc_id is not null"), bands, length, percent)
+    linked = components(verified(components(neighbours(prefix, percent)), classes, documents, length, percent))
     joined = classes.join(linked, F.col("key") == F.col("node"), "left").select(
         "key", "first", F.coalesce("component", "key").alias("component"))
     smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -68,5 +68,5 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
-    """The group of nearly equal documents that each document belongs to."""
-    return jaccard_join.near_duplicates(read(spark, base, "documents"))
+    """The group of documents, 85 % equal in four-word shingles, that each document belongs to."""
+    return jaccard_join.near_duplicates(read(spark, base, "documents"), 4, 85)

@@ -221,25 +221,35 @@ def test_repeated_passages_are_removed(documents, nothing, rows):
     assert substring_dedup.remove_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("length, percent", [(4, 85), (5, 80)])
 @pytest.mark.parametrize("group, block", [(32, 256), (2, 3)])
-def test_near_duplicates(documents, nothing, rows, monkeypatch, group, block):
+def test_near_duplicates(documents, nothing, rows, monkeypatch, group, block, length, percent):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
     monkeypatch.setattr(jaccard_join, "GROUP", group)
-    out, sets = found(jaccard_join.near_duplicates(documents)), {}
+    out, sets = found(jaccard_join.near_duplicates(documents, length, percent)), {}
     for i, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
-        sets[i] = {tuple(words[k:k + 4]) for k in range(max(1, len(words) - 3))} if words else set()
+        sets[i] = {tuple(words[k:k + length]) for k in range(max(1, len(words) - length + 1))} if words else set()
     smallest = {i: i for i in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     smallest[a] = smallest[b] = min(smallest[a], smallest[b])
         if all(smallest[k] == k for k in set(smallest.values())):
             break
     assert {i: r["component_id"] for i, r in out.items()} == smallest
     assert all(out[i]["n_shingles"] == len(s) for i, s in sets.items())
-    assert jaccard_join.near_duplicates(nothing).count() == 0
+    assert jaccard_join.near_duplicates(nothing, length, percent).count() == 0
+
+
+def test_pipeline_drops_copies_with_a_few_changed_words(spark):
+    import corpus_pipeline
+    words = [f"w{i}" for i in range(96)]
+    # The texts share 82 of 102 five-word shingles (80.4 %), but 85 of 101 four-word ones (84.2 %).
+    changed = [*words[:30], "new", *words[31:70], "other", *words[71:]]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "another text")], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
 
 
 def test_pipeline_stages_keep_the_columns(spark):
