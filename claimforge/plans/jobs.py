@@ -32,7 +32,7 @@ from claimforge.operators.rules import claims_with_line_facts, evaluate, standar
 from claimforge.operators.upsert import drop_orphans, insert_missing, merge_newest
 from claimforge.plans.params import as_of_date, as_of_ts, ts_lit
 from claimforge.plans.reports import batch_rollup
-from claimforge.session import finished, run_dir
+from claimforge.session import finished, names_in, run_dir
 from claimforge.sources import writers
 from claimforge.sources.schemas import CLAIMS
 from claimforge.sources.tables import Tables, small
@@ -105,12 +105,23 @@ def claim_outcomes(claims: DataFrame, lines: DataFrame, rvu: DataFrame, as_of,
                     n.cast("int").alias("line_count"))
 
 
+FAILURE_KEY = ["original_claim_id", "failure_category", "failure_reason"]
+
+
+def _digest(out: DataFrame) -> str:
+    """A name for the content of an outcome frame, whatever the order of its rows."""
+    n, total = out.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*out.columns).cast("decimal(38,0)"))).first()
+    return f"{n}-{int(total or 0) % (1 << 64):016x}"
+
+
 def _write_claims_job_sinks(spark: SparkSession, out: DataFrame, priced: DataFrame,
-                            out_dir: str, run_ts: dt.datetime, run_key: str, batch_id=None) -> None:
+                            out_dir: str, run_ts: dt.datetime, run_key: str, batch_id=None,
+                            retries: bool = False) -> None:
     """Fan the persisted outcome frame out to the job's five sinks.  The
     writes are independent Spark jobs and are submitted concurrently.
-    Failures, roll-up and metrics go to a folder named by ``run_key`` unless
-    that run already wrote it, so a rerun adds nothing."""
+    Roll-up and metrics go to a folder named by ``run_key`` unless that run
+    already wrote it.  Failures are added unless the same failure of the claim
+    is there, or, for ``retries``, once per run, as each attempt counts."""
     now = ts_lit(run_ts)
     done = out.filter(F.col("outcome") == "completed")
 
@@ -139,14 +150,21 @@ def _write_claims_job_sinks(spark: SparkSession, out: DataFrame, priced: DataFra
         writers.write_version(merge_newest(tl, pl, ["claim_id", "line_number"], ["updated_at"]), line_dir)
 
     def failures():
-        # append failures with category, reason and the original claim as JSON
+        # add failures with category, reason and the original claim as JSON
         failed = out.filter(F.col("outcome") == "failed").select(
             F.col("id").alias("original_claim_id"), F.col("claim_id").alias("claim_reference"), "facility_id",
             "failure_category", "failure_reason",
             F.to_json(F.struct(F.col("failure_reason").alias("reason"), F.col("line_count"))).alias("failure_details"),
             F.to_json(F.struct(*[F.col(c) for c in CLAIMS.fieldNames()])).alias("claim_data"),
             F.col("total_charges").alias("charge_amount"), now.alias("failed_at"))
-        writers.write_once(failed, f"{out_dir}/failed_claims/run={run_key}")
+        folder = f"{out_dir}/failed_claims"
+        if retries:
+            writers.write_once(failed, f"{folder}/run={run_key}")
+            return
+        if names_in(folder):
+            known = spark.read.schema(failed.select(*FAILURE_KEY).schema).parquet(folder)
+            failed = insert_missing(known, failed, FAILURE_KEY)
+        writers.append(failed, f"{folder}/run={run_key}")
 
     def rollup_and_metrics():
         roll = out.agg(F.count(F.lit(1)).alias("total"),
@@ -177,21 +195,25 @@ def run_claims_job(spark: SparkSession, claims: DataFrame, lines: DataFrame, rvu
     out = claim_outcomes(claims, lines, rvu, as_of, priced).persist(StorageLevel.MEMORY_AND_DISK)
     if write:
         out_dir = out_dir or run_dir(spark, "process_claims")
-        _write_claims_job_sinks(spark, out, priced, out_dir, dt.datetime.now(), run_key or f"{as_of}-{batch_id or 'all'}", batch_id)
+        run_key = run_key or f"{as_of}-{batch_id or 'all'}-{_digest(out)}"
+        _write_claims_job_sinks(spark, out, priced, out_dir, dt.datetime.now(), run_key, batch_id)
     priced.unpersist()
     return out
 
 
 def process_claims(spark: SparkSession, base: str, as_of=None, batch_id=None,
-                   out_dir: str | None = None, write: bool = True) -> DataFrame:
+                   out_dir: str | None = None, write: bool = True, run_id: str | None = None) -> DataFrame:
     """Run the claims job over every pending claim (of one batch if given)
-    and return one outcome row per claim."""
+    and return one outcome row per claim.
+
+    A run whose ``run_id`` is already in ``out_dir`` is a rerun and adds no
+    roll-up or metrics.  By default, runs with equal outcomes share an id."""
     t = Tables(spark, base)
     d = as_of_date(as_of, t.claims, "created_at")
     cond = F.col("processing_status") == "pending"
     if batch_id is not None:
         cond = cond & (F.col("batch_id") == F.lit(batch_id))
-    out = run_claims_job(spark, t.claims.filter(cond), t.claim_lines, t.rvu_data, d, out_dir, batch_id, write)
+    out = run_claims_job(spark, t.claims.filter(cond), t.claim_lines, t.rvu_data, d, out_dir, batch_id, write, run_id)
     return out.select(*PROCESS_COLUMNS)
 
 
@@ -228,7 +250,7 @@ def reprocess_failed_claims(spark: SparkSession, base: str, as_of=None, out_dir:
                          F.coalesce("new_reprocess_count", "reprocess_count").alias("reprocess_count"),
                          F.when(F.col("_fid").isNotNull(), ts_lit(now)).alias("last_reprocessed_at"))
         version = writers.write_version(upd, f"{out_dir}/failures")
-        _write_claims_job_sinks(spark, out, priced, out_dir, now, version.rsplit("/", 1)[1])
+        _write_claims_job_sinks(spark, out, priced, out_dir, now, version.rsplit("/", 1)[1], retries=True)
     return res
 
 

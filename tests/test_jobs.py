@@ -41,6 +41,28 @@ def test_process_claims_reconciles_and_reruns(spark, sf001, tmp_path):
     assert again.exceptAll(prod.drop("updated_at", "processed_at")).count() == 0
 
 
+def test_process_claims_adds_what_new_pending_claims_bring(spark, sf001, tmp_path):
+    base, out = tmp_path / "base", str(tmp_path / "p")
+    base.mkdir()
+    for name in os.listdir(sf001):
+        if name != "claims.parquet":
+            (base / name).symlink_to(os.path.join(sf001, name))
+    claims = spark.read.parquet(f"{sf001}/claims.parquet")
+    newest = claims.agg(F.max("created_at")).first()[0]
+    early = (F.col("id") % 2 == 0) | (F.col("processing_status") != "pending") | (F.col("created_at") == newest)
+    sinks, failed = ["failed_claims", "batch_rollup", "metrics"], []
+    for run, rows in enumerate([claims.filter(early), claims, claims], 1):
+        rows.write.mode("overwrite").parquet(str(base / "claims.parquet"))
+        result = jobs.process_claims(spark, str(base), out_dir=out)
+        failed.append(result.filter("outcome = 'failed'").count())
+        runs = min(run, 2)  # the third repeats the second
+        assert [spark.read.parquet(f"{out}/{s}").count() for s in sinks] == [failed[-1], runs, 3 * runs]
+        result.unpersist()
+    assert failed[0] < failed[1]
+    totals = {r["failed"] for r in spark.read.parquet(f"{out}/batch_rollup").collect()}
+    assert totals == set(failed)
+
+
 def test_monthly_layout_prunes_partitions(spark, sf001, tmp_path):
     out = str(tmp_path / "m")
     summary = jobs.monthly_partitioned_claims(spark, sf001, out_dir=out)
