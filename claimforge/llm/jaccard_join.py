@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from claimforge.llm.characters import summed
 from claimforge.llm.components import components
 from claimforge.llm.shingles import mix, windows, word_hashes
-from claimforge.llm.tables import written
+from claimforge.llm.tables import free_name, written
 
 COUNTERS = 1 << 22
 ORDERS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
@@ -88,14 +88,16 @@ def key_of(own: np.ndarray) -> int | None:
 
 
 def describe(documents: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``key`` of every document's set."""
+    """``doc_id``, ``n_shingles`` and ``key`` of every document's set, and a ``digest`` of its text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t, length) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array(map(key_of, sets), pa.int64())], names=["doc_id", "n_shingles", "key"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(key_of, sets), pa.int64()),
+                 batch.column("digest")], names=["doc_id", "n_shingles", "key", "digest"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, key long")
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("digest")).mapInArrow(
+        run, "doc_id long, n_shingles long, key long, digest long")
 
 
 def prefix_rows(documents: DataFrame, bands: np.ndarray, length: int, percent: int) -> DataFrame:
@@ -237,8 +239,10 @@ def verified(members: DataFrame, classes: DataFrame, documents: DataFrame, lengt
     return meet.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) of every document."""
+def _grouped(documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """The columns of ``near_duplicates``, the ``digest`` of each text and the ``component`` of its set.
+
+    Groups can have the same smallest id if rows share it; their components differ."""
     bands = bands_of(frequencies(documents, length))
     sets = written(describe(documents, length), "shingle_sets")
     classes = sets.filter("doc_id is not null and key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
@@ -247,6 +251,23 @@ def near_duplicates(documents: DataFrame, length: int, percent: int) -> DataFram
     joined = classes.join(linked, F.col("key") == F.col("node"), "left").select(
         "key", "first", F.coalesce("component", "key").alias("component"))
     smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    of_set = joined.join(smallest, "component").select("key", "component_id")
+    of_set = joined.join(smallest, "component").select("key", "component", "component_id")
     return sets.join(of_set, "key", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+        "doc_id", "n_shingles", "digest", "component", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+
+
+def near_duplicates(documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) of every document."""
+    return _grouped(documents, length, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def without_near_duplicates(documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """One document of each group, that of the smallest id, with all columns; rows without an id stay.
+
+    Rows that share an id but not their text are told apart by the text's digest."""
+    digest = free_name(documents, "digest")
+    first = _grouped(documents, length, percent).filter("doc_id = component_id").groupBy("component", "doc_id").agg(
+        F.min("digest").alias(digest)).select("doc_id", digest).distinct()
+    kept = documents.filter("doc_id is not null").withColumn(digest, F.xxhash64("text")).join(
+        first, ["doc_id", digest], "left_semi").dropDuplicates(["doc_id", digest])
+    return kept.select(documents.columns).unionByName(documents.filter("doc_id is null"))

@@ -26,9 +26,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     """The document of the smallest id in each group, once; rows without an id stay.
 
     Documents group when at least 80 % of their five-word shingles are equal."""
-    groups = jaccard_join.near_duplicates(docs, 5, 80)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    return jaccard_join.without_near_duplicates(docs, 5, 80)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -252,6 +252,15 @@ def test_pipeline_drops_copies_with_a_few_changed_words(spark):
     assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
 
 
+def test_pipeline_decides_rows_of_one_id_by_their_texts(spark):
+    import corpus_pipeline
+    one, two = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
+    rows = [(1, one), (1, two), (1, two), (2, one + " end"), (3, two), (4, ""), (4, "c"), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [(1, one), (1, two), (4, ""), (4, "c"), (None, one)]))
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     import corpus_pipeline
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
