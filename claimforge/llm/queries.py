@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimforge.llm import (byte_bpe, decontaminate, jaccard_join, language_id, license_scan, packed_ids, quality_model,
-                            quality_rules, substring_dedup, token_counts)
+from claimforge.llm import (alignment, byte_bpe, decontaminate, jaccard_join, language_id, license_scan, packed_ids, quality_model,
+                            quality_rules, sharding, substring_dedup, token_counts, whitening)
 from claimforge.llm.tables import read
 
 
@@ -70,3 +70,19 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """The group of documents, 85 % equal in four-word shingles, that each document belongs to."""
     return jaccard_join.near_duplicates(read(spark, base, "documents"), 4, 85)
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The first 32 uncorrelated components of every embedding vector."""
+    return whitening.components_table(read(spark, base, "embeddings"))
+
+
+def tokenizer_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece tokenizer meet in every document."""
+    return alignment.alignment_table(read(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json").decode(),
+                                     tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """The place of every document in eight shards, and its shard if there were nine."""
+    return sharding.shard_places(read(spark, base, "documents"), 8)
