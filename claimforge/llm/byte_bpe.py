@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimforge.llm.runs import RunMemo, int_lists
+from claimforge.llm.tables import slices
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -96,10 +97,11 @@ def _encoder(rank_file: bytes) -> RunMemo:
     return RunMemo(encode_many)
 
 
-def encode(df: DataFrame, rank_file: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Replace column ``text`` by ``ids``: the token ids of the whole text."""
-    return _mapped(df, text, T.StructField(ids, T.ArrayType(T.IntegerType())),
-                   lambda column: int_lists(_encoder(rank_file).of_texts(column.to_pylist())))
+IDS = T.ArrayType(T.IntegerType())
+
+
+def _ids(texts: pa.Array, rank_file: bytes) -> pa.Array:
+    return int_lists(_encoder(rank_file).of_texts(texts.to_pylist()))
 
 
 @lru_cache(maxsize=2)
@@ -107,32 +109,46 @@ def _tokens(rank_file: bytes) -> list[bytes]:
     return read_ranks(rank_file)
 
 
-def decode(df: DataFrame, rank_file: bytes, ids: str = "ids", out: str = "decoded", keep: bool = False) -> DataFrame:
-    """Replace column ``ids`` by the decoded bytes (``keep``: add them instead)."""
-    def column(lists: pa.ListArray) -> pa.Array:
-        table = _tokens(rank_file)
-        ends, values = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
-        return pa.array([b"".join(map(table.__getitem__, values[a:b].tolist()))
-                         for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
+def _decoded(lists: pa.ListArray, rank_file: bytes) -> pa.Array:
+    table = _tokens(rank_file)
+    ends, values = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
+    return pa.array([b"".join(map(table.__getitem__, values[a:b].tolist()))
+                     for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
+
+
+def encode(df: DataFrame, rank_file: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
+    """Replace column ``text`` by ``ids``: the token ids of the whole text."""
+    return _mapped(df, text, {ids: IDS}, lambda column: [_ids(column, rank_file)])
+
+
+def decode(df: DataFrame, rank_file: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:
+    """Replace column ``ids`` by the decoded bytes."""
+    return _mapped(df, ids, {out: T.BinaryType()}, lambda column: [_decoded(column, rank_file)])
+
+
+def round_trip(df: DataFrame, rank_file: bytes, text: str = "text", ids: str = "ids", out: str = "decoded") -> DataFrame:
+    """``encode`` and ``decode`` in one step: both columns in place of ``text``."""
+    def both(column: pa.Array) -> list[pa.Array]:
+        lists = _ids(column, rank_file)
+        return [lists, _decoded(lists, rank_file)]
 
-    return _mapped(df, ids, T.StructField(out, T.BinaryType()), column, keep)
+    return _mapped(df, text, {ids: IDS, out: T.BinaryType()}, both)
 
 
-def _mapped(df: DataFrame, source: str, target: T.StructField, column, keep: bool = False) -> DataFrame:
-    rest = [f for f in df.schema.fields if (keep or f.name != source) and f.name != target.name]
+def _mapped(df: DataFrame, source: str, targets: dict[str, T.DataType], columns) -> DataFrame:
+    rest = [f for f in df.schema.fields if f.name != source and f.name not in targets]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), column(batch.column(source))],
-                                             names=[*(f.name for f in rest), target.name])
+        for batch in slices(batches, source):
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), *columns(batch.column(source))],
+                                             names=[*(f.name for f in rest), *targets])
 
-    return df.mapInArrow(run, T.StructType([*rest, target]))
+    return df.mapInArrow(run, T.StructType([*rest, *(T.StructField(*t) for t in targets.items())]))
 
 
 def round_trip_digests(documents: DataFrame, rank_file: bytes) -> DataFrame:
     """Token count and digests of ids and decoded bytes for every document."""
-    ids = encode(documents.select("doc_id", "text"), rank_file)
-    both = decode(ids, rank_file, keep=True)
+    both = round_trip(documents.select("doc_id", "text"), rank_file)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 PIECE = 1 << 20
@@ -51,32 +52,45 @@ def groups(texts: list[str | None]) -> Iterator[tuple[str, np.ndarray]]:
         yield "\n".join(held), np.repeat(rows, [len(h) + 1 for h in held])[:-1]
 
 
+_SLICES = "slice int, bucket int, planes binary"
+
+
+def _slice(number: int, values: np.ndarray) -> pa.RecordBatch:
+    # bytes of equal weight side by side compress well
+    planes = values.astype("<f4").view("u1").reshape(-1, 4).T.tobytes()
+    return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([TaskContext.get().partitionId() // 256], pa.int32()),
+                                       pa.array([planes], pa.binary())], names=["slice", "bucket", "planes"])
+
+
+def _values(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, "u1").reshape(4, -1).T.copy().view("<f4").ravel()
+
+
 def summed(df: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
     """The sum of one array of fixed ``size`` from each partition.
 
-    The arrays are cut into slices that are added up by the executors, so the
-    driver receives one array, however many partitions there are."""
+    The arrays are cut into slices that the executors add up in two rounds, first
+    those of up to 256 partitions, so that no task adds up very many.  The driver
+    receives one array."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for i, part in enumerate(np.array_split(partial(batches).astype("<f4"), SLICES)):
+        for i, part in enumerate(np.array_split(partial(batches), SLICES)):
             if part.any():
-                # bytes of equal weight side by side compress well
-                planes = part.view("u1").reshape(-1, 4).T.tobytes()
-                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([planes], pa.binary())],
-                                                 names=["slice", "planes"])
+                yield _slice(i, part)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for batch in batches:
-            for i, planes in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                part = np.frombuffer(planes, "u1").reshape(4, -1).T.copy().view("<f4").ravel()
-                sums[i] = sums[i] + part if i in sums else part.astype("f8")
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.astype("f4").tobytes() for s in sums.values()], pa.binary())],
-                                         names=["slice", "sum"])
-
-    total = np.zeros(size, "f4")
-    parts, starts = df.mapInArrow(cut, "slice int, planes binary").repartition("slice"), _starts(size)
-    for row in parts.mapInArrow(add, "slice int, sum binary").collect():
-        part = np.frombuffer(row["sum"], "f4")
+            for i, planes in zip(batch.column("slice").to_pylist(), batch.column("planes").to_pylist(), strict=True):
+                sums[i] = sums[i] + _values(planes) if i in sums else _values(planes).astype("f8")
+        for i, values in sums.items():
+            yield _slice(i, values)
+
+    parts = df.mapInArrow(cut, _SLICES)
+    for keys in ("slice", "bucket"), ("slice",):
+        parts = parts.repartition(*keys).mapInArrow(add, _SLICES)
+    total, starts = np.zeros(size, "f4"), _starts(size)
+    for row in parts.select("slice", "planes").collect():
+        part = _values(row["planes"])
         total[starts[row["slice"]]:starts[row["slice"]] + len(part)] = part
     return total
 

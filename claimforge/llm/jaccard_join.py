@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from claimforge.llm.characters import summed
 from claimforge.llm.components import components
 from claimforge.llm.shingles import mix, windows, word_hashes
-from claimforge.llm.tables import free_name, written
+from claimforge.llm.tables import free_name, slices, written
 
 COUNTERS = 1 << 22
 ORDERS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
@@ -90,7 +90,7 @@ def key_of(own: np.ndarray) -> int | None:
 def describe(documents: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``key`` of every document's set, and a ``digest`` of its text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             sets = [shingle_set(t, length) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(key_of, sets), pa.int64()),
@@ -105,7 +105,7 @@ def prefix_rows(documents: DataFrame, bands: np.ndarray, length: int, percent: i
     every prefix shingle; a task leaves out sets that it has met before."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = set()
-        for batch in batches:
+        for batch in slices(batches, "text"):
             found = []
             for text in batch.column("text").to_pylist():
                 own = shingle_set(text, length)
@@ -179,12 +179,12 @@ def forest(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     values, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rows = np.repeat(np.arange(len(sets)), sizes)
     column = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[at]
-    shared, width = np.zeros((len(sets), len(sets)), "f4"), 4096
+    shared, width = np.zeros((len(sets), len(sets)), "i8"), 4096
     for start in range(0, int((counts > 1).sum()), width):
         inside = (column >= start) & (column < start + width)
         held = np.zeros((len(sets), width), "f4")
         held[rows[inside], column[inside] - start] = 1
-        shared += held @ held.T
+        shared += (held @ held.T).astype("i8")
     linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
     np.fill_diagonal(linked, True)
     label, before = np.arange(len(sets)), None
@@ -213,7 +213,7 @@ def verified(members: DataFrame, classes: DataFrame, documents: DataFrame, lengt
     marked = summed(placed.select("first"), _marks, MARKS) > 0
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             batch = batch.filter(pa.array(marked[batch.column("doc_id").to_numpy(zero_copy_only=False) % MARKS]))
             own = [shingle_set(t, length) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(key_of, own), pa.int64()),

@@ -12,6 +12,7 @@ Counting runs over all documents.  The network learns from at most
 
 Null, empty and blank texts have the zero vector and the score that goes with
 it.  Without labels of both kinds every score is the share of label 1, or 0.5.
+Repeated rows get the same score; the network learns from one row of each id.
 """
 
 from __future__ import annotations
@@ -148,9 +149,10 @@ def fit(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Network]:
     vectors = word_vectors(documents)
     wanted = labels.filter("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(
         F.min("quality").alias("quality"))
-    picked = documents.select("doc_id", "text").join(wanted, "doc_id").withColumn("pick", F.xxhash64("doc_id"))
-    sample = picked.join(picked.select("pick").orderBy("pick").limit(MAX_LABELLED).agg(F.max("pick").alias("last")),
-                         F.col("pick") <= F.col("last"))
+    # The ids are picked first and go to where the texts lie.
+    picked = wanted.join(documents.select("doc_id"), "doc_id", "left_semi").withColumn("pick", F.xxhash64("doc_id")).orderBy(
+        "pick", "doc_id").limit(MAX_LABELLED)
+    sample = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,7 +162,8 @@ def fit(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Network]:
                 names=["pick", "quality", "vector"])
 
     rows = sample.select("pick", F.col("quality").cast("int").alias("quality"), "text").mapInArrow(
-        run, "pick long, quality int, vector array<double>").toPandas().sort_values("pick", ignore_index=True)
+        run, "pick long, quality int, vector array<double>").groupBy("pick", "quality").agg(
+        F.min("vector").alias("vector")).toPandas().sort_values("pick", ignore_index=True)
     x = np.array(rows["vector"].tolist(), "f8").reshape(len(rows), SIZE)
     return vectors, train(x, rows["quality"].to_numpy("f8"))
 

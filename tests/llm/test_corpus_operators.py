@@ -72,11 +72,11 @@ def test_byte_bpe_equals_the_library_and_round_trips(documents, nothing, rows):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, special_tokens={},
                                 mergeable_ranks={t: i for i, t in enumerate(byte_bpe.read_ranks(ranks))})
-    encoded = byte_bpe.encode(documents, ranks)
-    out = found(byte_bpe.decode(encoded, ranks, keep=True))
+    out = found(byte_bpe.round_trip(documents, ranks))
+    apart = found(byte_bpe.decode(byte_bpe.encode(documents, ranks), ranks))
     for i, text in rows:
         assert out[i]["ids"] == library.encode_ordinary(text or "")
-        assert bytes(out[i]["decoded"]) == (text or "").encode()
+        assert bytes(out[i]["decoded"]) == bytes(apart[i]["decoded"]) == (text or "").encode()
     assert byte_bpe.round_trip_digests(nothing, ranks).count() == 0
 
 
@@ -243,6 +243,13 @@ def test_near_duplicates(documents, nothing, rows, monkeypatch, group, block, le
     assert jaccard_join.near_duplicates(nothing, length, percent).count() == 0
 
 
+def test_very_long_sets_link_at_exactly_the_limit():
+    shared, one, two = (np.arange(n, dtype="u8") + np.uint64(k << 40) for k, n in ((1, 700_009), (2, 61_765), (3, 61_766)))
+    sets = [np.concatenate([shared, own]) for own in (one, two)]
+    assert jaccard_join.forest(np.array([5, 6]), sets, 85) == [(5, 6)]
+    assert jaccard_join.forest(np.array([5, 6]), [sets[0], np.concatenate([sets[1], two[:1] + np.uint64(1 << 50)])], 85) == []
+
+
 def test_pipeline_drops_copies_with_a_few_changed_words(spark):
     import corpus_pipeline
     words = [f"w{i}" for i in range(96)]
@@ -271,3 +278,26 @@ def test_pipeline_stages_keep_the_columns(spark):
         assert i == len(corpus_pipeline.STAGES) - 1 or after.columns == docs.columns
         docs = after
     assert docs.filter("not lossless").count() == 0
+
+
+def test_pipeline_on_odd_and_empty_tables(spark, tmp_path):
+    import corpus_pipeline
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(500)]
+    texts = [" ".join(rng.choices(words, k=120)) for _ in range(6)]
+    passage = " ".join(rng.choices(words, k=60))
+    texts = [f"{texts[0]} {passage}", texts[0] + " " + passage, f"{texts[1]} {passage} {texts[2]}", texts[3], None, "", f"{texts[4]} {texts[5]}"]
+    schema = "doc_id long, text string, lang string, source string, n_words string, score string, digest string, component string"
+    for rows in [(i, t, None, "a", f"n{i}", "s", "d", "c") for i, t in enumerate(texts)], []:
+        base = f"{tmp_path}/{len(rows)}"
+        spark.createDataFrame(rows, schema).write.parquet(f"{base}/documents.parquet")
+        spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{base}/labels.parquet")
+        spark.createDataFrame([(1, texts[4] if rows else None), (2, " ".join(texts[6].split()[10:30]))], "item_id long, text string").write.parquet(
+            f"{base}/benchmark.parquet")
+        docs = spark.read.parquet(f"{base}/documents.parquet")
+        passages = found(corpus_pipeline.drop_repeated_passages(spark, docs, base).filter("doc_id != 1"))
+        if rows:
+            assert passages[2]["n_words"] == "n2" and passages[2]["text"].split() == texts[2].replace(passage, "").split()
+        out = found(corpus_pipeline.run(spark, base))
+        assert set(out) == ({0, 2, 3, 4, 5} if rows else set())
+        assert all(r["lossless"] for r in out.values()) and (not rows or out[4]["n_tokens"] == out[5]["n_tokens"] == 0)
