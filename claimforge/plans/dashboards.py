@@ -1,17 +1,20 @@
 """Dashboard panels: metric summaries, analytics grouped by a chosen
 dimension, processing metrics over a range with per-second peaks, the
-"today" card, queue depth over time and scaling oscillation."""
+"today" card, queue depth over time, scaling oscillation, and the whole
+claims dashboard in one result."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimforge.functions import pct, seconds_between, trunc_ts
-from claimforge.operators.dedup import metric_samples
+from claimforge.operators.dedup import latest_lines, metric_samples
+from claimforge.operators.pricing import fee_schedule, price_fast
 from claimforge.plans.params import as_of_ts, between_inclusive, optional_eq, ts_lit
+from claimforge.plans.pricing import EFFECTIVE_TOTAL_SQL, FAST_LINE_COLUMNS, LINES_DEDUP_SQL, RVU_NOW_SQL
 from claimforge.sources.tables import Tables
 
 
@@ -155,3 +158,99 @@ SELECT minute, arrivals, departures,
     AS queue_depth
 FROM m
 """
+
+
+# What each panel shows: its measures, as expressions over the sums of its items.
+PANELS = {
+    "processing": {"total": "claims", "completed": "completed", "failed": "failed",
+                   "success_percent": "coalesce(try_divide(completed, claims), 0) * 100"},
+    "failures": {"count": "claims", "amount": "charges", "count_percent": "coalesce(try_divide(claims, all_claims), 0) * 100"},
+    "throughput": {"claims": "claims"},
+    "revenue": {"claims": "claims", "charges": "charges", "expected": "expected",
+                "charge_percent": "coalesce(try_divide(charges, all_charges), 0) * 100"},
+    "rvu": {"total_rvu": "rvu"},
+}
+_FACTS = {"claims": "long", "completed": "long", "failed": "long", "charges": "decimal(12,2)", "expected": "decimal(22,2)",
+          "rvu": "decimal(24,4)"}
+
+
+def _fact(panel: str, item, **values) -> Column:
+    """What one row adds to an item of a panel."""
+    return F.struct(F.lit(panel).alias("panel"), item.cast("string").alias("item"),
+                    *[values.get(name, F.lit(0)).cast(kind).alias(name) for name, kind in _FACTS.items()])
+
+
+def claims_with_lines(t: Tables, claims: DataFrame, day) -> DataFrame:
+    """``claims`` with ``expected`` (fast-priced reimbursement) and ``rvus`` (category
+    and RVU of each line that the fee schedule knows).  Lines meet their claims once,
+    and everything after that stays in the same partitions."""
+    lines = t.claim_lines.select(F.col("claim_id").alias("_claim"), "line_number", "updated_at", "charge_amount", *FAST_LINE_COLUMNS)
+    both = claims.withColumnRenamed("id", "claim_id").join(lines, F.col("claim_id") == F.col("_claim"), "left").select(
+        "claim_id", "line_number", "updated_at", "charge_amount", *FAST_LINE_COLUMNS, *[c for c in claims.columns if c != "id"])
+    category = fee_schedule(t.rvu_data, day).select("_code", "_category")
+    priced = price_fast(latest_lines(both), t.rvu_data, day).join(category, F.col("procedure_code") == F.col("_code"), "left")
+    own = F.col("line_number").isNotNull()
+    rvu = F.struct(F.col("_category").alias("category"), (F.col("rvu_total") * F.coalesce("units", F.lit(1))).cast("decimal(24,4)").alias("rvu"))
+    return priced.groupBy("claim_id").agg(
+        *[F.first(c).alias(c) for c in claims.columns if c != "id"],
+        F.coalesce(F.round(F.sum(F.when(own, F.col("line_amount_exact"))), 2), F.lit(0)).alias("expected"),
+        F.collect_list(F.when(own & F.col("_code").isNotNull(), rvu)).alias("rvus"))  # a claim has few lines
+
+
+def claims_dashboard(spark: SparkSession, base: str, as_of=None, days: int = 30, facility_id=None) -> DataFrame:
+    """Every panel of the claims dashboard over the last ``days``, one row per measure.
+
+    One pass over claims and lines feeds all panels: each claim adds a row to every
+    panel that counts it, and the rows are summed by panel and item."""
+    t = Tables(spark, base)
+    now = as_of_ts(as_of, t.claims, "created_at")
+    start = now - dt.timedelta(days=days)
+    here = optional_eq("facility_id", facility_id)
+    claims = t.claims.filter(between_inclusive("created_at", start, now) & here).select(
+        "id", "created_at", "processing_status", "insurance_type", "total_charges")
+    one, status = F.lit(1), F.col("processing_status")
+    of_claim = F.array(
+        _fact("processing", F.lit("all"), claims=one, completed=F.coalesce(status == "completed", F.lit(False)),
+              failed=F.coalesce(status == "failed", F.lit(False))),
+        _fact("throughput", F.to_date("created_at"), claims=one),
+        _fact("revenue", F.col("insurance_type"), claims=one, charges=F.coalesce("total_charges", F.lit(0)), expected=F.col("expected")))
+    of_lines = F.transform("rvus", lambda r: _fact("rvu", r["category"], rvu=r["rvu"]))
+    facts = claims_with_lines(t, claims, now.date()).select(F.inline(F.concat(of_claim, of_lines)))
+    failures = t.failed_claims.filter(between_inclusive("failed_at", start, now) & here).select(
+        F.inline(F.array(_fact("failures", F.col("failure_category"), claims=one, charges=F.coalesce("charge_amount", F.lit(0))))))
+    nothing = spark.range(1).select(F.inline(F.array(_fact("processing", F.lit("all")))))  # so that an empty range shows zeros
+    items = facts.unionByName(failures).unionByName(nothing).groupBy("panel", "item").agg(*[F.sum(c).cast("double").alias(c) for c in _FACTS])
+    panel = Window.partitionBy("panel")  # over its items, not over claims
+    items = items.withColumns({f"all_{c}": F.sum(c).over(panel) for c in ("claims", "charges")})
+    measures = [F.when(F.col("panel") == name, F.array(*[F.struct(F.lit(m).alias("measure"), F.expr(e).cast("double").alias("value"))
+                                                         for m, e in shown.items()])) for name, shown in PANELS.items()]
+    return items.select("panel", "item", F.inline(F.coalesce(*measures)))
+
+
+CLAIMS_DASHBOARD_SQL = f"""
+WITH {RVU_NOW_SQL}, {LINES_DEDUP_SQL},
+span AS (SELECT max(created_at) AS until, max(created_at) - INTERVAL 30 DAY AS since FROM claims),
+c AS (SELECT claims.* FROM claims, span WHERE created_at BETWEEN since AND until),
+p AS (SELECT l.claim_id, r.category, CAST(coalesce({EFFECTIVE_TOTAL_SQL}, 0.1) AS DECIMAL(8,4)) * coalesce(l.units, 1) AS rvu
+      FROM lines l JOIN c ON c.id = l.claim_id LEFT JOIN rvu_now r ON l.procedure_code = r.procedure_code),
+e AS (SELECT claim_id, round(sum(rvu * 38.87), 2) AS expected FROM p GROUP BY 1),
+f AS (SELECT failed_claims.* FROM failed_claims, span WHERE failed_at BETWEEN since AND until),
+r AS (SELECT insurance_type, count(*) AS claims, sum(total_charges) AS charges, coalesce(sum(expected), 0) AS expected
+      FROM c LEFT JOIN e ON e.claim_id = c.id GROUP BY 1),
+k AS (SELECT failure_category, count(*) AS n, sum(charge_amount) AS amount FROM f GROUP BY 1),
+a AS (SELECT count(*) AS total, count(*) FILTER (WHERE processing_status = 'completed') AS completed,
+        count(*) FILTER (WHERE processing_status = 'failed') AS failed FROM c)
+SELECT 'processing' AS panel, 'all' AS item, 'total' AS measure, CAST(total AS DOUBLE) AS value FROM a
+UNION ALL SELECT 'processing', 'all', 'completed', completed FROM a
+UNION ALL SELECT 'processing', 'all', 'failed', failed FROM a
+UNION ALL SELECT 'processing', 'all', 'success_percent', CASE WHEN total = 0 THEN 0 ELSE completed * 100.0 / total END FROM a
+UNION ALL SELECT 'failures', failure_category, 'count', n FROM k
+UNION ALL SELECT 'failures', failure_category, 'amount', amount FROM k
+UNION ALL SELECT 'failures', failure_category, 'count_percent', n * 100.0 / sum(n) OVER () FROM k
+UNION ALL SELECT 'throughput', strftime(created_at, '%Y-%m-%d'), 'claims', count(*) FROM c GROUP BY 2
+UNION ALL SELECT 'revenue', insurance_type, 'claims', claims FROM r
+UNION ALL SELECT 'revenue', insurance_type, 'charges', charges FROM r
+UNION ALL SELECT 'revenue', insurance_type, 'expected', expected FROM r
+UNION ALL SELECT 'revenue', insurance_type, 'charge_percent', coalesce(charges * 100.0 / nullif(sum(charges) OVER (), 0), 0) FROM r
+UNION ALL SELECT 'rvu', category, 'total_rvu', sum(rvu) FROM p WHERE category IS NOT NULL GROUP BY 2
+"""

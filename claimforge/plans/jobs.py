@@ -23,6 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimforge.functions import (age_days365, blank, class_code, clean_name, diagnosis_pointers,
                                   gender_code, priority_rank, seconds_between)
@@ -217,43 +218,100 @@ def process_claims(spark: SparkSession, base: str, as_of=None, batch_id=None,
     return out.select(*PROCESS_COLUMNS)
 
 
-def reprocess_failed_claims(spark: SparkSession, base: str, as_of=None, out_dir: str | None = None,
-                            write: bool = True, max_attempts: int = 5) -> DataFrame:
-    """Retry failed claims that may be retried: pick the newest eligible
-    failure per claim, run the claims rules on the claim, count the retry."""
-    t = Tables(spark, base)
-    d = as_of_date(as_of, t.claims, "created_at")
-    out_dir = out_dir or run_dir(spark, "reprocess_failed_claims")
-    # attempts add up: later runs start from the counts of the earlier ones
-    records = writers.read_current(spark, f"{out_dir}/failures")
-    records = t.failed_claims if records is None else records
+def failure_records(spark: SparkSession, failures: DataFrame, out_dir: str) -> DataFrame:
+    """``failures`` with what earlier retries under ``out_dir`` left: the higher retry
+    count, the time of the last retry, and whether a retry since completed the claim."""
+    kinds = {"reprocess_count": "int", "last_reprocessed_at": "timestamp_ntz", "completed_on_retry": "boolean"}
+    earlier = writers.read_current(spark, f"{out_dir}/failures")
+    if earlier is None:
+        return failures.select("*", *[F.lit(None).cast(kinds[c]).alias(c) for c in kinds if c not in failures.columns])
+    known = earlier.select(F.col("id").alias("_known"), *[F.col(c).alias(f"_{c}") for c in kinds])
+    return failures.join(known, F.col("id") == F.col("_known"), "left").select(
+        *[c for c in failures.columns if c not in kinds], F.greatest("reprocess_count", "_reprocess_count").alias("reprocess_count"),
+        F.col("_last_reprocessed_at").alias("last_reprocessed_at"), F.col("_completed_on_retry").alias("completed_on_retry"))
+
+
+def eligible_failures(records: DataFrame, max_attempts: int = 5) -> DataFrame:
+    """The newest failure of each claim that may be retried: ``_oc`` (the claim),
+    ``failed_id`` and its retry count ``_rc``."""
     f = records.filter(
         F.col("can_reprocess") & (F.col("reprocess_count") < max_attempts)
         & ~F.coalesce(F.lower(F.trim("resolution_status")).isin("resolved", "rejected"), F.lit(False))
-        & F.col("original_claim_id").isNotNull())
-    chosen = latest_per_key(
+        & ~F.coalesce("completed_on_retry", F.lit(False)) & F.col("original_claim_id").isNotNull())
+    return latest_per_key(
         f.select(F.col("original_claim_id").alias("_oc"), "failed_at", F.col("id").alias("failed_id"),
                  F.col("reprocess_count").alias("_rc")),
         ["_oc"], ["failed_at", "failed_id"])
+
+
+def with_corrections(claims: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``claims`` with the values that ``corrections`` (``claim_pk``, ``correction``) give them.
+
+    A correction is a JSON object of claim columns and their new values, null included;
+    columns that it does not name stay.  ``corrected_fields`` lists the named columns.
+    Other names, the row key ``id`` and text that is no JSON object change nothing; a
+    value that does not fit its column's type becomes null, which validation reports."""
+    fields = [T.StructField(f.name, T.DecimalType(22, 2) if f.name == "total_charges" else f.dataType)
+              for f in CLAIMS.fields if f.name in claims.columns and f.name != "id"]
+    names = F.array_intersect(F.json_object_keys("correction"), F.array(*[F.lit(f.name) for f in fields]))
+    patch = corrections.select(F.col("claim_pk").alias("_patched"), F.from_json("correction", T.StructType(fields)).alias("_new"),
+                               F.array_sort(names).alias("_names"))
+    joined = claims.join(patch, F.col("id") == F.col("_patched"), "left").withColumn(
+        "corrected_fields", F.coalesce("_names", F.array().cast("array<string>")))
+    new = {f.name: F.when(F.array_contains("corrected_fields", f.name), F.col(f"_new.{f.name}")).otherwise(F.col(f.name).cast(f.dataType))
+           for f in fields}
+    return joined.select(*[new.get(c, F.col(c)).alias(c) for c in claims.columns], "corrected_fields")
+
+
+def retry_claims(spark: SparkSession, base: str, as_of, out_dir: str, write: bool, max_attempts: int,
+                 corrections: DataFrame | None = None) -> DataFrame:
+    """Send the claims of all eligible failures through the claims job again."""
+    t = Tables(spark, base)
+    d = as_of_date(as_of, t.claims, "created_at")
+    # attempts add up: later runs start from the counts of the earlier ones
+    records = failure_records(spark, t.failed_claims, out_dir)
+    chosen = eligible_failures(records, max_attempts)
     claims = t.claims.join(chosen.select(F.col("_oc").alias("_sel")), F.col("id") == F.col("_sel"), "left_semi")
+    if corrections is None:
+        corrections = spark.createDataFrame([], "claim_pk long, correction string")
+    corrected = with_corrections(claims, corrections)
     priced = priced_claim_lines(claims, t.claim_lines, t.rvu_data, d).persist(StorageLevel.MEMORY_AND_DISK)
-    out = claim_outcomes(claims, t.claim_lines, t.rvu_data, d, priced)
+    out = claim_outcomes(corrected, t.claim_lines, t.rvu_data, d, priced)
     res = out.join(chosen, F.col("id") == F.col("_oc"), "inner").select(
-        "failed_id", F.col("id").alias("claim_pk"), (F.col("_rc") + 1).cast("int").alias("new_reprocess_count"),
+        F.col("id").alias("claim_pk"), "failed_id", "corrected_fields", "total_charges", (F.col("_rc") + 1).cast("int").alias("new_reprocess_count"),
         "outcome", "failure_category", "expected_reimbursement")
     res = res.persist(StorageLevel.MEMORY_AND_DISK)
     if write:
         now = dt.datetime.now()
-        upd = records.join(res.select(F.col("failed_id").alias("_fid"), "new_reprocess_count"),
-                                   F.col("id") == F.col("_fid"), "left")
+        upd = records.join(res.select("claim_pk", F.col("failed_id").alias("_fid"), "new_reprocess_count", "outcome"),
+                           F.col("original_claim_id") == F.col("claim_pk"), "left")
+        tried = F.col("id") == F.col("_fid")
         upd = upd.select(*[F.col(c) for c in t.failed_claims.columns if c != "reprocess_count"],
-                         F.coalesce("new_reprocess_count", "reprocess_count").alias("reprocess_count"),
-                         F.when(F.col("_fid").isNotNull(), ts_lit(now)).alias("last_reprocessed_at"))
+                         F.when(tried, F.col("new_reprocess_count")).otherwise(F.col("reprocess_count")).alias("reprocess_count"),
+                         F.when(tried, ts_lit(now)).otherwise(F.col("last_reprocessed_at")).alias("last_reprocessed_at"),
+                         F.when(F.col("outcome") == "completed", True).otherwise(F.col("completed_on_retry")).alias("completed_on_retry"))
         version = writers.write_version(upd, f"{out_dir}/failures")
         _write_claims_job_sinks(spark, out, priced, out_dir, now, version.rsplit("/", 1)[1], retries=True)
     return res
 
 
+def reprocess_failed_claims(spark: SparkSession, base: str, as_of=None, out_dir: str | None = None,
+                            write: bool = True, max_attempts: int = 5) -> DataFrame:
+    """Retry failed claims that may be retried: pick the newest eligible
+    failure per claim, run the claims rules on the claim, count the retry.
+
+    A claim that a retry completed is left alone until it fails anew."""
+    return retry_claims(spark, base, as_of, out_dir or run_dir(spark, "reprocess_failed_claims"), write, max_attempts).select(
+        "failed_id", "claim_pk", "new_reprocess_count", "outcome", "failure_category", "expected_reimbursement")
+
+
+def retry_corrected_claims(spark: SparkSession, base: str, corrections: DataFrame, as_of=None, out_dir: str | None = None,
+                           write: bool = True, max_attempts: int = 5) -> DataFrame:
+    """``reprocess_failed_claims`` after correcting the claims: see ``with_corrections``.
+    Completed claims reach the production table with their corrected values."""
+    return retry_claims(spark, base, as_of, out_dir or run_dir(spark, "retry_corrected_claims"), write, max_attempts, corrections)
+
+
 # ---------------------------------------------------------------------------
 # batch job with the standard rules and full pricing
 # ---------------------------------------------------------------------------

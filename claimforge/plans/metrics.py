@@ -54,36 +54,6 @@ def metric_threshold_alerts(spark: SparkSession, base: str) -> DataFrame:
     return s.select("id", "service_name", "recorded_at", F.explode(alerts).alias("alert"), "value")
 
 
-# (rule, threshold: value below it, hold seconds, severity)
-HOLD_RULES = [("throughput_low", 5000.0, 120, "warning"), ("throughput_critical", 3000.0, 60, "critical")]
-
-
-def hold_time_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Firing episodes of throughput rules that must hold for a period:
-    islands of consecutive samples meeting the condition, fired when their
-    span reaches the hold time."""
-    s = samples(spark, base, ["throughput_claims_per_sec"])
-    rules = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(th).alias("th"), F.lit(h).alias("hold"),
-                               F.lit(sev).alias("severity")) for r, th, h, sev in HOLD_RULES])
-    x = s.select("id", "service_name", "recorded_at", "value", F.explode(rules).alias("r")) \
-        .select("id", "service_name", "recorded_at", "value", "r.*")
-    w = Window.partitionBy("service_name", "rule").orderBy("recorded_at", "id")
-    cond = F.col("value") < F.col("th")
-    x = x.withColumn("_c", cond)
-    x = x.withColumn("_chg", F.when(F.lag("_c").over(w).eqNullSafe(F.col("_c")), 0).otherwise(1))
-    x = x.withColumn("_isl", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    x = x.filter("_c")
-    isl = Window.partitionBy("service_name", "rule", "_isl")
-    x = x.withColumn("_start", F.min("recorded_at").over(isl))
-    reached = seconds_between("_start", "recorded_at") >= F.col("hold")
-    g = x.groupBy("service_name", "rule", "severity", "_isl").agg(
-        F.min("recorded_at").alias("started_at"),
-        F.min(F.when(reached, F.col("recorded_at"))).alias("fired_at"),
-        F.max("recorded_at").alias("ended_at"), F.count(F.lit(1)).alias("samples"))
-    return g.filter(F.col("fired_at").isNotNull()).select(
-        "service_name", "rule", "severity", "started_at", "fired_at", "ended_at", "samples")
-
-
 # (metric, warning, critical, recovery)
 HYSTERESIS = [("cpu_percent", 70.0, 85.0, 60.0), ("memory_percent", 75.0, 90.0, 65.0),
               ("queue_depth", 1000.0, 5000.0, 500.0)]
@@ -415,11 +385,11 @@ def seasonal_lag_features(spark: SparkSession, base: str) -> DataFrame:
 # The results stated in SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
-_SAMPLES = """s AS (SELECT *, CAST(metric_value AS DOUBLE) AS value
+SAMPLES_SQL = """s AS (SELECT *, CAST(metric_value AS DOUBLE) AS value
       FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at) AS rn FROM performance_metrics) WHERE rn = 1)"""
 
 METRIC_THRESHOLD_ALERTS_SQL = f"""
-WITH {_SAMPLES}
+WITH {SAMPLES_SQL}
 SELECT id, service_name, recorded_at, 'high_cpu' AS alert, value FROM s WHERE metric_name = 'cpu_percent' AND value > 90
 UNION ALL SELECT id, service_name, recorded_at, 'low_cpu', value FROM s WHERE metric_name = 'cpu_percent' AND value < 10
 UNION ALL SELECT id, service_name, recorded_at, 'high_memory', value FROM s WHERE metric_name = 'memory_percent' AND value > 85
@@ -432,7 +402,7 @@ UNION ALL SELECT id, service_name, recorded_at, 'latency_above_target', value FR
 """
 
 COUNTER_RATES_SQL = f"""
-WITH {_SAMPLES},
+WITH {SAMPLES_SQL},
 x AS (SELECT id, service_name, metric_name, recorded_at, value,
         lag(value) OVER w AS prev, lag(recorded_at) OVER w AS prev_ts
       FROM s WHERE metric_name IN ('claims_processed_total', 'claims_failed_total')
@@ -447,14 +417,14 @@ FROM x WHERE prev_ts IS NOT NULL
 """
 
 SLA_TARGET_ADHERENCE_SQL = f"""
-WITH {_SAMPLES}
+WITH {SAMPLES_SQL}
 SELECT service_name, date_trunc('hour', recorded_at) AS hour, count(*) AS samples, avg(value) AS avg_throughput,
   least(100.0, avg(value) / 6667.0 * 100.0) AS adherence, count(*) FILTER (WHERE value >= 6667) * 100.0 / count(*) AS met_percent
 FROM s WHERE metric_name = 'throughput_claims_per_sec' GROUP BY 1, 2
 """
 
 NEAREST_RANK_PERCENTILES_SQL = f"""
-WITH {_SAMPLES}
+WITH {SAMPLES_SQL}
 SELECT service_name, CAST(recorded_at AS DATE) AS day, count(*) AS n, avg(value) AS avg,
   list_sort(list(value))[CAST(least(floor(count(*) * 0.95), count(*) - 1) AS BIGINT) + 1] AS p95,
   list_sort(list(value))[CAST(least(floor(count(*) * 0.99), count(*) - 1) AS BIGINT) + 1] AS p99
@@ -462,7 +432,7 @@ FROM s WHERE metric_name = 'latency_ms' GROUP BY 1, 2
 """
 
 METRIC_TRAILING_STATS_SQL = f"""
-WITH {_SAMPLES}
+WITH {SAMPLES_SQL}
 SELECT id, service_name, metric_name, recorded_at, value, avg(value) OVER f AS mean5, max(value) OVER f AS max5,
   stddev_pop(value) OVER f AS std5, value - first_value(value) OVER f AS change5, lead(value, 5) OVER w AS lead5
 FROM s
@@ -471,7 +441,7 @@ WINDOW w AS (PARTITION BY service_name, metric_name, tags ORDER BY recorded_at,
 """
 
 METRIC_TREND_FORECAST_SQL = f"""
-WITH {_SAMPLES},
+WITH {SAMPLES_SQL},
 x AS (SELECT id, service_name, metric_name, recorded_at, value, count(*) OVER f AS n,
         (value - first_value(value) OVER f) / count(*) OVER f AS slope
       FROM s WHERE metric_name IN ('queue_depth', 'cpu_percent', 'memory_percent')
@@ -483,7 +453,7 @@ FROM x
 """
 
 THROUGHPUT_DROP_ALERTS_SQL = f"""
-WITH {_SAMPLES},
+WITH {SAMPLES_SQL},
 x AS (SELECT id, service_name, recorded_at, value AS v3, lag(value, 1) OVER w AS v2, lag(value, 2) OVER w AS v1,
         lag(recorded_at, 2) OVER w AS t1
       FROM s WHERE metric_name = 'throughput_claims_per_sec'
@@ -503,11 +473,11 @@ FROM (SELECT *, avg(value) OVER f AS m, stddev_pop(value) OVER f AS sd, count(va
 WHERE k >= {need} AND sd > 0 AND abs(value - m) / sd > {thr}"""
 
 
-METRIC_ZSCORE_ANOMALIES_SQL = f"WITH {_SAMPLES}\n" + "\nUNION ALL\n".join(
+METRIC_ZSCORE_ANOMALIES_SQL = f"WITH {SAMPLES_SQL}\n" + "\nUNION ALL\n".join(
     _zscore_sql(m, thr, h, n) for m, (thr, h, n) in ZSCORE.items())
 
 BASELINE_ANOMALIES_24H_SQL = f"""
-WITH {_SAMPLES},
+WITH {SAMPLES_SQL},
 t AS (SELECT * FROM (VALUES ('cpu_percent', 2.5), ('memory_percent', 2.0), ('queue_depth', 3.0), ('latency_ms', 2.0))
       v(metric_name, thr)),
 x AS (SELECT s.id, s.metric_name, s.service_name, s.value, t.thr,
@@ -522,7 +492,7 @@ FROM x WHERE k >= 10 AND sd > 0 AND abs(value - m) / sd > thr
 """
 
 ROLLING_TARGET_GRADE_SQL = f"""
-WITH {_SAMPLES},
+WITH {SAMPLES_SQL},
 w AS (SELECT * FROM s WHERE metric_name IN ('throughput_claims_per_sec', 'latency_ms')
       AND recorded_at > (SELECT max(recorded_at) FROM s WHERE metric_name IN ('throughput_claims_per_sec', 'latency_ms'))
                          - INTERVAL 5 MINUTE),
@@ -541,7 +511,7 @@ FROM g WHERE samples > 0
 """
 
 LATENCY_HISTOGRAM_QUANTILE_SQL = f"""
-WITH {_SAMPLES},
+WITH {SAMPLES_SQL},
 b AS (SELECT service_name, recorded_at, value AS cnt,
         CASE WHEN json_extract_string(tags, '$.le') = '+Inf' THEN 'Infinity'::DOUBLE
              ELSE TRY_CAST(json_extract_string(tags, '$.le') AS DOUBLE) END AS le
@@ -562,7 +532,7 @@ FROM g LEFT JOIN hit h ON h.service_name = g.service_name AND h.recorded_at = g.
 """
 
 RECORDING_RULES_SQL = f"""
-WITH {_SAMPLES},
+WITH {SAMPLES_SQL},
 c AS (SELECT service_name, metric_name, recorded_at, id,
         coalesce(CASE WHEN value < lag(value) OVER w THEN value ELSE value - lag(value) OVER w END, 0) AS inc
       FROM s WHERE metric_name IN ('claims_processed_total', 'claims_failed_total')
@@ -582,25 +552,8 @@ SELECT DISTINCT service_name, recorded_at AS t, p5 / 300.0 AS processed_rate_5m,
 FROM x WHERE metric_name = 'claims_processed_total'
 """
 
-HOLD_TIME_ALERTS_SQL = f"""
-WITH {_SAMPLES},
-r AS (SELECT * FROM (VALUES ('throughput_low', 5000.0, 120, 'warning'), ('throughput_critical', 3000.0, 60, 'critical'))
-      v(rule, th, hold, severity)),
-x AS (SELECT s.id, s.service_name, s.recorded_at, s.value, r.*, s.value < r.th AS c
-      FROM s, r WHERE s.metric_name = 'throughput_claims_per_sec'),
-x2 AS (SELECT *, lag(c) OVER (PARTITION BY service_name, rule ORDER BY recorded_at, id) AS pc FROM x),
-y AS (SELECT *, sum(CASE WHEN c IS NOT DISTINCT FROM pc THEN 0 ELSE 1 END)
-                  OVER (PARTITION BY service_name, rule ORDER BY recorded_at, id ROWS UNBOUNDED PRECEDING) AS isl FROM x2),
-z AS (SELECT *, min(recorded_at) OVER (PARTITION BY service_name, rule, isl) AS st FROM y WHERE c)
-SELECT service_name, rule, severity, min(recorded_at) AS started_at,
-  min(recorded_at) FILTER (WHERE (epoch_us(recorded_at) - epoch_us(st)) / 1e6 >= hold) AS fired_at,
-  max(recorded_at) AS ended_at, count(*) AS samples
-FROM z GROUP BY service_name, rule, severity, isl
-HAVING min(recorded_at) FILTER (WHERE (epoch_us(recorded_at) - epoch_us(st)) / 1e6 >= hold) IS NOT NULL
-"""
-
 SEASONAL_LAG_FEATURES_SQL = f"""
-WITH {_SAMPLES},
+WITH {SAMPLES_SQL},
 q AS (SELECT id, service_name, recorded_at, value FROM s WHERE metric_name = 'queue_depth')
 SELECT q.id, q.service_name, q.recorded_at, q.value,
   (SELECT arg_max(p.value, (p.recorded_at, p.id)) FROM q p WHERE p.service_name = q.service_name

@@ -3,8 +3,9 @@
 forecaster, forecast-accuracy tracking, and scaling recommendations.
 
 Training data are built with DataFrame operations; fitting uses Spark ML
-estimators, so both scale with the cluster.  Fitted models and test
-metrics are saved under the job's output folder.
+estimators, so both scale with the cluster.  Every training of a classifier
+saves a new version of it with its test metrics (see ``sources.models``);
+``score_pending_claims`` scores with a saved one.
 """
 
 from __future__ import annotations
@@ -14,19 +15,20 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimforge.operators.scoring import SCORING_FEATURES, scoring_features
 from claimforge.plans.metrics import samples
 from claimforge.plans.params import as_of_date, as_of_ts, ts_lit
 from claimforge.session import run_dir
+from claimforge.sources.models import load_model, save_model, saved_versions, store_of
 from claimforge.sources.tables import Tables
 
 
@@ -41,8 +43,12 @@ def outcome_examples(t: Tables, as_of) -> DataFrame:
     lab = c.select(F.col("id").alias("_id"), F.when(F.col("processing_status") == "completed", 1).otherwise(0)
                    .alias("label"))
     j = f.join(lab, f.id == lab._id)
-    return j.select("id", F.col("label").cast("int"),
-                    *[F.coalesce(F.col(x).cast("double"), F.lit(0.0)).alias(x) for x in SCORING_FEATURES])
+    return j.select("id", F.col("label").cast("int"), *model_inputs())
+
+
+def model_inputs() -> list[Column]:
+    """The scoring features as a model takes them: doubles, nulls as 0."""
+    return [F.coalesce(F.col(x).cast("double"), F.lit(0.0)).alias(x) for x in SCORING_FEATURES]
 
 
 def _fit_and_score(spark: SparkSession, t: Tables, estimator, name: str, as_of, out_dir) -> DataFrame:
@@ -60,12 +66,10 @@ def _fit_and_score(spark: SparkSession, t: Tables, estimator, name: str, as_of,
     p1 = vector_to_array("probability")[1]
     out = scored.select("id", "label", p1.alias("probability"))
     out = out.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-    out_dir = out_dir or run_dir(spark, name)
-    model.write().overwrite().save(f"{out_dir}/model")
-    out.agg(F.lit(name).alias("model"), F.count(F.lit(1)).alias("test_rows"),
-            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-            F.greatest(F.avg("label"), 1 - F.avg("label")).alias("majority_share")) \
-        .write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    metrics = out.agg(F.lit(name).alias("model"), F.count(F.lit(1)).alias("test_rows"),
+                      F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+                      F.greatest(F.avg("label"), 1 - F.avg("label")).alias("majority_share"))
+    save_model(model, metrics, out_dir or store_of(spark, name))
     return out
 
 
@@ -99,6 +103,49 @@ def train_neural_classifier(spark: SparkSession, base: str, as_of=None, out_dir:
     return _fit_and_score(spark, Tables(spark, base), est, "neural_classifier", as_of, out_dir)
 
 
+# Probability of completion above which a claim is processed without a person looking at it.
+PROCESS_ABOVE = 0.85
+
+
+def score_distinct(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """``id`` and ``probability`` for every row of ``features``.
+
+    The model sees each distinct feature row once; claims that are equal in all
+    features share its answer."""
+    keys = F.xxhash64(*SCORING_FEATURES)
+    distinct = features.select(*SCORING_FEATURES).distinct()
+    scored = model.transform(distinct).select(
+        keys.alias("_digest"), *[F.col(x).alias(f"_{x}") for x in SCORING_FEATURES], vector_to_array("probability")[1].alias("probability"))
+    # the digest finds the row, the features decide
+    same = [F.col(x) == F.col(f"_{x}") for x in SCORING_FEATURES]
+    return features.withColumn("_key", keys).join(scored, [F.col("_key") == F.col("_digest"), *same], "left").select("id", "probability")
+
+
+def score_pending_claims(spark: SparkSession, base: str, as_of=None, store: str | None = None, version: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Score every pending claim with the saved boosted-tree model and decide which to process.
+
+    ``version`` pins a saved version; by default the newest one is used.  A model
+    is trained only if none is saved.  The scores are written as a table, which
+    the result reads."""
+    t = Tables(spark, base)
+    d = as_of_date(as_of, t.claims, "created_at")
+    store = store or store_of(spark, "boosted_classifier")
+    if version is None:
+        if not saved_versions(store):
+            train_boosted_classifier(spark, base, as_of, store)
+        version = saved_versions(store)[-1]
+    pending = t.claims.filter(F.col("processing_status") == "pending")
+    features = scoring_features(pending, t.claim_lines, d).select("id", *model_inputs())
+    scores = score_distinct(load_model(store, version), features)
+    out = pending.select("id", "claim_id", "facility_id").join(scores, "id").select(
+        "id", "claim_id", "facility_id", "probability", (F.col("probability") > PROCESS_ABOVE).alias("should_process"),
+        F.lit(f"{store.rsplit('/', 1)[1]}/{version}").alias("model"))
+    path = f"{out_dir or run_dir(spark, 'score_pending_claims')}/scores"
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
+
+
 LOAD_FEATURES = ["hour", "weekday", "minute", "q_mean5", "q_max5", "q_std5", "cpu_mean5", "mem_mean5",
                  "thr_mean5", "q_change5"]
 

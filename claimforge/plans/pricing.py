@@ -262,7 +262,7 @@ def scenario_estimates(scenarios: DataFrame, rvu: DataFrame, facilities: DataFra
 # ---------------------------------------------------------------------------
 
 _AS_OF = "(SELECT CAST(max(created_at) AS DATE) FROM claims)"
-_RVU_NOW = f"""rvu_now AS (
+RVU_NOW_SQL = f"""rvu_now AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY procedure_code ORDER BY effective_date DESC, total_rvu DESC) AS rn
                  FROM rvu_data WHERE end_date IS NULL OR end_date >= {_AS_OF}) WHERE rn = 1)"""
 
@@ -275,40 +275,40 @@ def _lines_dedup(ties: list[str]) -> str:
                  FROM claim_lines) WHERE rn2 = 1)"""
 
 
-_LINES_DEDUP = _lines_dedup(FAST_LINE_COLUMNS)
-_EFF_TOTAL = "coalesce(r.total_rvu, r.work_rvu + r.practice_expense_rvu + r.malpractice_rvu)"
+LINES_DEDUP_SQL = _lines_dedup(FAST_LINE_COLUMNS)
+EFFECTIVE_TOTAL_SQL = "coalesce(r.total_rvu, r.work_rvu + r.practice_expense_rvu + r.malpractice_rvu)"
 
 PRICE_LINES_FAST_SQL = f"""
-WITH {_RVU_NOW}, {_LINES_DEDUP},
+WITH {RVU_NOW_SQL}, {LINES_DEDUP_SQL},
 p AS (SELECT l.claim_id, l.line_number, l.procedure_code,
-        CAST(coalesce({_EFF_TOTAL}, 0.1) AS DECIMAL(8,4)) AS rvu_total, l.units,
-        CAST(round(CAST(coalesce({_EFF_TOTAL}, 0.1) AS DECIMAL(8,4)) * coalesce(l.units, 1) * 38.87, 2) AS DECIMAL(12,2))
+        CAST(coalesce({EFFECTIVE_TOTAL_SQL}, 0.1) AS DECIMAL(8,4)) AS rvu_total, l.units,
+        CAST(round(CAST(coalesce({EFFECTIVE_TOTAL_SQL}, 0.1) AS DECIMAL(8,4)) * coalesce(l.units, 1) * 38.87, 2) AS DECIMAL(12,2))
           AS line_reimbursement
       FROM lines l LEFT JOIN rvu_now r ON l.procedure_code = r.procedure_code)
 SELECT *, CAST(sum(line_reimbursement) OVER (PARTITION BY claim_id) AS DECIMAL(22,2)) AS claim_reimbursement FROM p
 """
 
 PRICE_LINES_TABLE_SQL = f"""
-WITH {_RVU_NOW}
+WITH {RVU_NOW_SQL}
 SELECT l.claim_id, count(*) AS lines, count(*) FILTER (WHERE r.procedure_code IS NOT NULL AND r.conversion_factor IS NOT NULL)
     AS priced_lines,
   CAST(round(sum(CASE WHEN r.procedure_code IS NOT NULL AND r.conversion_factor IS NOT NULL
-                      THEN {_EFF_TOTAL} * coalesce(l.units, 1) * r.conversion_factor ELSE 0 END), 2) AS DECIMAL(22,2))
+                      THEN {EFFECTIVE_TOTAL_SQL} * coalesce(l.units, 1) * r.conversion_factor ELSE 0 END), 2) AS DECIMAL(22,2))
     AS expected_reimbursement
 FROM claim_lines l LEFT JOIN rvu_now r ON l.procedure_code = r.procedure_code
 GROUP BY 1
 """
 
 EFFECTIVE_RVU_ASOF_SQL = f"""
-WITH {_RVU_NOW}
+WITH {RVU_NOW_SQL}
 SELECT procedure_code, {_AS_OF} AS on_date, effective_date, work_rvu, total_rvu FROM rvu_now
 """
 
 TOP_PROCEDURES_BY_RVU_SQL = f"""
-WITH {_RVU_NOW},
+WITH {RVU_NOW_SQL},
 g AS (SELECT l.procedure_code, any_value(r.description) AS description, any_value(r.category) AS category,
         count(*) AS line_count, CAST(sum(coalesce(l.units, 1)) AS BIGINT) AS units,
-        CAST(sum({_EFF_TOTAL} * coalesce(l.units, 1)) AS DECIMAL(28,4)) AS total_rvu,
+        CAST(sum({EFFECTIVE_TOTAL_SQL} * coalesce(l.units, 1)) AS DECIMAL(28,4)) AS total_rvu,
         CAST(sum(l.charge_amount) AS DECIMAL(20,2)) AS charges
       FROM claim_lines l JOIN rvu_now r ON l.procedure_code = r.procedure_code GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY total_rvu DESC, procedure_code) AS INTEGER) AS rank, procedure_code, description,
@@ -317,8 +317,8 @@ FROM g ORDER BY total_rvu DESC, procedure_code LIMIT 20
 """
 
 RVU_BY_CATEGORY_SQL = f"""
-WITH {_RVU_NOW},
-j AS (SELECT r.category, l.procedure_code, {_EFF_TOTAL} * coalesce(l.units, 1) AS rvu
+WITH {RVU_NOW_SQL},
+j AS (SELECT r.category, l.procedure_code, {EFFECTIVE_TOTAL_SQL} * coalesce(l.units, 1) AS rvu
       FROM claim_lines l JOIN rvu_now r ON l.procedure_code = r.procedure_code),
 g AS (SELECT category, count(*) AS lines, count(DISTINCT procedure_code) AS distinct_procedures,
         CAST(sum(rvu) AS DECIMAL(28,4)) AS total_rvu FROM j GROUP BY 1
@@ -330,8 +330,8 @@ FROM g
 """
 
 REVENUE_BY_PAYER_SQL = f"""
-WITH {_RVU_NOW}, {_LINES_DEDUP},
-e AS (SELECT l.claim_id, round(sum(CAST(coalesce({_EFF_TOTAL}, 0.1) AS DECIMAL(8,4)) * coalesce(l.units, 1) * 38.87), 2)
+WITH {RVU_NOW_SQL}, {LINES_DEDUP_SQL},
+e AS (SELECT l.claim_id, round(sum(CAST(coalesce({EFFECTIVE_TOTAL_SQL}, 0.1) AS DECIMAL(8,4)) * coalesce(l.units, 1) * 38.87), 2)
         AS expected FROM lines l LEFT JOIN rvu_now r ON l.procedure_code = r.procedure_code GROUP BY 1),
 g AS (SELECT insurance_type, count(*) AS claims, CAST(sum(total_charges) AS DECIMAL(22,2)) AS charges,
         CAST(coalesce(sum(expected), 0) AS DECIMAL(22,2)) AS reimbursement
@@ -358,7 +358,7 @@ SELECT *, charges * 100.0 / sum(charges) OVER () AS share FROM g
 """
 
 PRICING_AUDIT_SQL = f"""
-WITH {_RVU_NOW}, {_lines_dedup(FULL_LINE_COLUMNS)},
+WITH {RVU_NOW_SQL}, {_lines_dedup(FULL_LINE_COLUMNS)},
 j AS (SELECT l.claim_id, l.line_number, l.procedure_code, l.charge_amount, l.units, l.modifier_codes,
         c.insurance_type, coalesce(f.work_gpci, 1.000) AS gw, coalesce(f.pe_gpci, 1.000) AS gp,
         coalesce(f.mp_gpci, 1.000) AS gm, coalesce(r.work_rvu, 0) AS w, coalesce(r.practice_expense_rvu, 0) AS p,

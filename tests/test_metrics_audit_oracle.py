@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimforge.plans import audit, metrics, scoring
+from claimforge.plans import alerts, audit, dashboards, metrics, scoring
 from tests.oracle import compare
 
 CASES = [
@@ -18,7 +18,9 @@ CASES = [
     (metrics.rolling_target_grade, metrics.ROLLING_TARGET_GRADE_SQL),
     (metrics.latency_histogram_quantile, metrics.LATENCY_HISTOGRAM_QUANTILE_SQL),
     (metrics.recording_rules, metrics.RECORDING_RULES_SQL),
-    (metrics.hold_time_alerts, metrics.HOLD_TIME_ALERTS_SQL),
+    (alerts.hold_time_alerts, alerts.HOLD_TIME_ALERTS_SQL),
+    (alerts.alert_rule_episodes, alerts.ALERT_RULE_EPISODES_SQL),
+    (dashboards.claims_dashboard, dashboards.CLAIMS_DASHBOARD_SQL),
     (metrics.seasonal_lag_features, metrics.SEASONAL_LAG_FEATURES_SQL),
     (audit.audit_phi_analytics, audit.AUDIT_PHI_ANALYTICS_SQL),
     (audit.login_lockout, audit.LOGIN_LOCKOUT_SQL),
