@@ -94,7 +94,7 @@ def _encoder(rank_file: bytes) -> RunMemo:
         ids = iter(model.encode(_as_characters(list(chain.from_iterable(parts))), num_threads=1))
         return [array("i", chain.from_iterable(islice(ids, len(own)))).tobytes() for own in parts]
 
-    return RunMemo(encode_many)
+    return RunMemo(encode_many, 250_000)
 
 
 IDS = T.ArrayType(T.IntegerType())

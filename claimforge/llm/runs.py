@@ -45,9 +45,9 @@ class RunMemo:
     """Packed int32 ids (or one int32 count) of each run seen so far.
 
     ``encode_many`` takes a list of runs and returns the packed values of each.
-    The memo starts anew beyond ``limit`` runs (about 50 MB), so memory stays bounded."""
+    The memo starts anew beyond ``limit`` runs (some 200 MB for a million), so memory stays bounded."""
 
-    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 250_000,
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 1_000_000,
                  split: Callable[[str], list[str]] = split_runs):
         self.encode_many, self.limit, self.split, self.known = encode_many, limit, split, {}
 
