@@ -16,9 +16,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +26,21 @@ import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimforge.llm.runs import RunMemo, int_lists, split_runs, task_tokenizer
+from claimforge.llm.runs import WHITE_SPACE, RunMemo, int_lists, task_tokenizer
 from claimforge.llm.tables import slices, written
 
 SPACE = "▁"
 # Links are sent to the tasks in tables of at most this many pairs of ids (12 bytes each).
 TABLE = 4_000_000
 
-# No piece goes on after a space, so texts are cut there.
-split_at_spaces = re.compile(" +[^ ]*").findall
+# Marks a run of which a tokenizer does not give the bytes back.
+LOST = np.int32(-1 << 31)
+
+# A run goes on until a space follows another sign than white space.  No token of
+# either tokenizer crosses such a place.
+_other = WHITE_SPACE.replace(" ", "")
+split_at_spaces = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+(?:[{_other}][{WHITE_SPACE}]*(?:[^{WHITE_SPACE}]+|\\Z))*"
+                             f"|[{WHITE_SPACE}]+").findall
 
 
 def byte_of_character() -> dict[str, int]:
@@ -44,45 +50,69 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*visible}))}
 
 
-class Side:
-    """One tokenizer: the ids of texts, and the bytes of each id.
-
-    ``ends`` writes an id for the digest: followed by a comma, or by ``last`` at its group's end."""
-
-    def __init__(self, encode_many, split, tokens: list[bytes], last: str):
-        self.memo, self.tokens = RunMemo(encode_many, split=split), tokens
-        self.lengths = np.array([len(t) for t in tokens])
-        self.ends = [f"{i}{sign}" for i in range(len(tokens)) for sign in (",", last)]
-
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text; none where they do not give its bytes back."""
-        found = [np.frombuffer(ids, "i4") for ids in self.memo.of_texts(texts)]
-        return [ids if b"".join(map(self.tokens.__getitem__, ids.tolist())) == text.encode() else None
-                for text, ids in zip(texts, found, strict=True)]
-
-
-def byte_level(tokenizer: str) -> Side:
-    """A byte-level BPE given as JSON text; special strings in a text are plain text."""
-    model, byte = task_tokenizer(tokenizer), byte_of_character()
-    model.encode_special_tokens = True
-    words = map(model.id_to_token, range(model.get_vocab_size()))
-    return Side(lambda runs: [array("i", e.ids).tobytes() for e in model.encode_batch_fast(runs, add_special_tokens=False)],
-                split_runs, [bytes(byte.get(c, 0) for c in w) for w in words], "|")
-
-
-def pieces(model_file: bytes) -> Side:
-    """A sentencepiece BPE with byte pieces, which adds the space before a text by itself."""
-    model = sentencepiece.SentencePieceProcessor(model_proto=model_file)
-    names = map(model.id_to_piece, range(model.get_piece_size()))
-    tokens = [bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
-    space = [model.piece_to_id(SPACE)]  # what is left of a run that is one space
-    return Side(lambda runs: [array("i", ids or space).tobytes() for ids in model.encode([r[1:] for r in runs], num_threads=1)],
-                split_at_spaces, tokens, ";")
+class Vocabulary:
+    """The bytes of each id, and ``ends``: the id written for the digest, followed by a
+    comma or by ``last`` at its group's end, and padded with zero bytes."""
+
+    def __init__(self, tokens: list[bytes], last: str):
+        self.tokens, self.lengths = tokens, np.array([len(t) for t in tokens])
+        ends = np.array([f"{i}{sign}".encode() for i in range(len(tokens)) for sign in (",", last)])
+        self.ends = ends.view("u1").reshape(len(ends), -1)
+
+    def bytes_of(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
+
+class Tokenizers:
+    """A byte-level BPE (A, given as JSON text) and a sentencepiece BPE with byte pieces (B)."""
+
+    def __init__(self, tokenizer: str, model_file: bytes):
+        self.model_a, byte = task_tokenizer(tokenizer), byte_of_character()
+        self.model_a.encode_special_tokens = True  # special strings in a text are plain text
+        words = map(self.model_a.id_to_token, range(self.model_a.get_vocab_size()))
+        self.a = Vocabulary([bytes(byte.get(c, 0) for c in w) for w in words], "|")
+        self.model_b = b = sentencepiece.SentencePieceProcessor(model_proto=model_file)
+        names = map(b.id_to_piece, range(b.get_piece_size()))
+        self.b = Vocabulary([bytes([int(name[3:5], 16)]) if b.is_byte(i) else name.replace(SPACE, " ").encode()
+                             for i, name in enumerate(names)], ";")
+        self.memo = RunMemo(self.encode_runs, 250_000, split_at_spaces)
+
+    def encode_runs(self, runs: list[str]) -> list[bytes]:
+        """A's ids of each run, then B's, written as -1 - id."""
+        sizes = np.array([len(r.encode()) for r in runs], "i8")
+        # A takes many runs side by side, which is faster; white space at the end of one must not meet the next.
+        ends = [i for i, r in enumerate(runs, 1) if i % 500 == 0 or i == len(runs) or r[-1].isspace()]
+        joined = ["".join(runs[start:end]) for start, end in pairwise([0, *ends])]
+        a = np.array([i for e in self.model_a.encode_batch_fast(joined, add_special_tokens=False) for i in e.ids], "i4")
+        n_a = np.diff(np.searchsorted(np.cumsum(self.a.lengths[a]), np.cumsum([0, *sizes]), "right"))
+        # B adds the first space itself, and nothing is left of a single one.
+        space = [self.model_b.piece_to_id(SPACE)]
+        of_b = [ids or space for ids in self.model_b.encode([r[1:] for r in runs], num_threads=1)]
+        b, n_b = np.array(list(chain.from_iterable(of_b)), "i4"), np.array([len(ids) for ids in of_b], "i8")
+        starts = np.cumsum(n_a + n_b) - n_a - n_b
+        out = np.empty(len(a) + len(b), "i4")
+        out[np.arange(len(a)) + np.repeat(starts - np.cumsum(n_a) + n_a, n_a)] = a
+        out[np.arange(len(b)) + np.repeat(starts + n_a - np.cumsum(n_b) + n_b, n_b)] = -1 - b
+        packed, cuts = out.tobytes(), (4 * np.append(starts, len(out))).tolist()
+        found = [packed[start:end] for start, end in pairwise(cuts)]
+        if any(v.bytes_of(ids) != "".join(runs).encode() for v, ids in ((self.a, a), (self.b, b))):
+            for i, run in enumerate(runs):
+                own = np.frombuffer(found[i], "i4")
+                if not self.a.bytes_of(own[own >= 0]) == self.b.bytes_of(-1 - own[own < 0]) == run.encode():
+                    found[i] = LOST.tobytes()
+        return found
+
+    def ids(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of A and of B for each text, none if any byte is lost."""
+        for packed in self.memo.of_texts(texts):
+            both = np.frombuffer(packed, "i4")
+            in_b = both < 0
+            yield (both[:0], both[:0]) if (both == LOST).any() else (both[~in_b], -1 - both[in_b])
 
 
 @lru_cache(maxsize=1)
-def sides(tokenizer: str, model_file: bytes) -> tuple[Side, Side]:
-    return byte_level(tokenizer), pieces(model_file)
+def tokenizers(tokenizer: str, model_file: bytes) -> Tokenizers:
+    return Tokenizers(tokenizer, model_file)
 
 
 def groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,15 +135,15 @@ def overlaps(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(a)), counts), np.arange(counts.sum()) + np.repeat(first - skipped, counts)
 
 
-def written_groups(ids: tuple[np.ndarray, np.ndarray], group: tuple[np.ndarray, np.ndarray], both: tuple[Side, Side]) -> str:
+def written_groups(ids: tuple[np.ndarray, np.ndarray], group: tuple[np.ndarray, np.ndarray], both: Tokenizers) -> bytes:
     """``a1,a2|b1;a3|b2,b3``: the ids of each group in order."""
     (a, b), (in_a, in_b) = ids, group
-    out = np.empty(len(a) + len(b), object)
-    for own, at, side, before in ((a, in_a, both[0], np.searchsorted(in_b, in_a, "left")),
-                                  (b, in_b, both[1], np.searchsorted(in_a, in_b, "right"))):
+    out = np.zeros((len(a) + len(b), max(both.a.ends.shape[1], both.b.ends.shape[1])), "u1")
+    for own, at, side, before in ((a, in_a, both.a, np.searchsorted(in_b, in_a, "left")),
+                                  (b, in_b, both.b, np.searchsorted(in_a, in_b, "right"))):
         last = np.concatenate([at[1:] != at[:-1], [True]])
-        out[np.arange(len(own)) + before] = list(map(side.ends.__getitem__, (2 * own + last).tolist()))
-    return "".join(out.tolist())[:-1]
+        out[np.arange(len(own)) + before, :side.ends.shape[1]] = side.ends[2 * own + last]
+    return out[out > 0].tobytes()[:-1]
 
 
 def align(documents: DataFrame, tokenizer: str, model_file: bytes) -> DataFrame:
@@ -121,19 +151,18 @@ def align(documents: DataFrame, tokenizer: str, model_file: bytes) -> DataFrame:
     times the size of B's vocabulary plus B id for every linked pair of tokens."""
     names = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"]
 
-    def one(a: np.ndarray | None, b: np.ndarray | None, both: tuple[Side, Side]) -> tuple[int, int, int, str, bytes]:
-        if a is None or b is None or not len(a):
+    def one(a: np.ndarray, b: np.ndarray, both: Tokenizers) -> tuple[int, int, int, str, bytes]:
+        if not len(a):
             return 0, 0, 0, "", b""
-        lengths = both[0].lengths[a], both[1].lengths[b]
+        lengths = both.a.lengths[a], both.b.lengths[b]
         group, (left, right) = groups(*lengths), overlaps(*lengths)
-        digest = hashlib.sha256(written_groups((a, b), group, both).encode()).hexdigest()
-        return len(a), len(b), int(group[0][-1]) + 1, digest, (a[left] * len(both[1].tokens) + b[right]).astype("i4").tobytes()
+        digest = hashlib.sha256(written_groups((a, b), group, both)).hexdigest()
+        return len(a), len(b), int(group[0][-1]) + 1, digest, (a[left] * len(both.b.tokens) + b[right]).astype("i4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = sides(tokenizer, model_file)
+        both = tokenizers(tokenizer, model_file)
         for batch in slices(batches, "text"):
-            texts = [" " + t if t else "" for t in batch.column("text").to_pylist()]
-            rows = [one(a, b, both) for a, b in zip(*(side.ids(texts) for side in both), strict=True)]
+            rows = [one(a, b, both) for a, b in both.ids([" " + t if t else "" for t in batch.column("text").to_pylist()])]
             *counts, digests, links = zip(*rows, strict=True) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(n, pa.int64()) for n in counts),
                                               pa.array(digests, pa.string()), int_lists(links)], names=names)
@@ -188,7 +217,8 @@ def _adding(links: np.ndarray, documents: np.ndarray, best: np.ndarray):
 
 def alignment_table(documents: DataFrame, tokenizer: str, model_file: bytes) -> DataFrame:
     """How the two tokenizers' tokens meet in every document, and how usual its links are."""
-    size_a, size_b = (len(side.tokens) for side in sides(tokenizer, model_file))
+    both = tokenizers(tokenizer, model_file)
+    size_a, size_b = len(both.a.tokens), len(both.b.tokens)
     if size_a * size_b >= 1 << 31:
         raise ValueError("a pair of ids must fit 31 bits")
     aligned = written(align(documents, tokenizer, model_file), "alignment")
