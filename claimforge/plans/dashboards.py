@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimforge.functions import pct, seconds_between, trunc_ts
 from claimforge.operators.dedup import latest_lines, metric_samples
 from claimforge.operators.pricing import fee_schedule, price_fast
+from claimforge.operators.quantiles import exact_quantiles
 from claimforge.plans.params import as_of_ts, between_inclusive, optional_eq, ts_lit
 from claimforge.plans.pricing import EFFECTIVE_TOTAL_SQL, FAST_LINE_COLUMNS, LINES_DEDUP_SQL, RVU_NOW_SQL
 from claimforge.sources.tables import Tables
@@ -64,15 +65,16 @@ def processing_metrics_range(spark: SparkSession, base: str, start=None, end=Non
     g = c.agg(F.count(F.lit(1)).alias("claims"), F.min("created_at").alias("_a"), F.max("created_at").alias("_b"),
               F.count_if(F.col("processing_status") == "completed").alias("completed"),
               F.count_if(F.col("processing_status") == "failed").alias("failed"),
-              F.avg(ms).alias("avg_ms"), F.percentile(ms, 0.95).alias("p95_ms"), F.percentile(ms, 0.99).alias("p99_ms"))
+              F.avg(ms).alias("avg_ms"))
+    slow = exact_quantiles(c.select(ms.alias("ms")), [], "ms", {"p95_ms": 0.95, "p99_ms": 0.99})
     status = c.groupBy("processing_status").count().agg(
         F.map_from_entries(F.collect_list(F.struct(F.coalesce("processing_status", F.lit("null")), "count")))
         .alias("status_breakdown"))
     span = F.greatest(seconds_between("_a", "_b"), F.lit(1.0))
     out = g.select("claims", (F.col("claims") / span).alias("avg_per_second"), "completed", "failed",
-                   pct("completed", "claims").alias("success_rate"), "avg_ms", "p95_ms", "p99_ms")
-    # both sides are single rows: a union of the three one-row results, folded into one row
-    return out.unionByName(peak, allowMissingColumns=True).unionByName(status, allowMissingColumns=True) \
+                   pct("completed", "claims").alias("success_rate"), "avg_ms")
+    # a union of the four one-row results, folded into one row
+    return out.unionByName(slow, allowMissingColumns=True).unionByName(peak, allowMissingColumns=True).unionByName(status, allowMissingColumns=True) \
         .agg(*[F.max(c).alias(c) for c in ["claims", "avg_per_second", "completed", "failed", "success_rate",
                                           "avg_ms", "p95_ms", "p99_ms", "peak_per_second"]],
              F.first("status_breakdown", ignorenulls=True).alias("status_breakdown"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from claimforge.functions import seconds_between, trunc_ts
 from claimforge.operators.dedup import metric_samples
+from claimforge.operators.quantiles import exact_quantiles, nearest
 from claimforge.operators.series import by_time, counter_increase, epoch_us, ordered, with_value
 from claimforge.plans.params import as_of_ts, ts_lit
 from claimforge.sources.tables import Tables
@@ -211,18 +212,10 @@ def rolling_target_grade(spark: SparkSession, base: str, as_of=None, minutes: in
 
 
 def nearest_rank_percentiles(spark: SparkSession, base: str) -> DataFrame:
-    """Per service and day: mean and nearest-rank p95/p99 of latency.  Ranks
-    come from a sort per group (row_number), not from collected lists."""
+    """Per service and day: mean and nearest-rank p95/p99 of latency."""
     s = samples(spark, base, ["latency_ms"]).withColumn("day", F.to_date("recorded_at"))
-    w = Window.partitionBy("service_name", "day")
-    x = s.withColumn("_pos", F.row_number().over(w.orderBy("value", "id")) - 1) \
-         .withColumn("_n", F.count(F.lit(1)).over(w))
-    p95 = F.least(F.floor(F.col("_n") * 0.95), F.col("_n") - 1)
-    p99 = F.least(F.floor(F.col("_n") * 0.99), F.col("_n") - 1)
-    return x.groupBy("service_name", "day").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("avg"),
-        F.max(F.when(F.col("_pos") == p95, F.col("value"))).alias("p95"),
-        F.max(F.when(F.col("_pos") == p99, F.col("value"))).alias("p99"))
+    ranks = exact_quantiles(s, ["service_name", "day"], "value", {"p95": 0.95, "p99": 0.99}, nearest)
+    return s.groupBy("service_name", "day").agg(F.count("*").alias("n"), F.avg("value").alias("avg")).join(ranks, ["service_name", "day"])
 
 
 def load_estimates(spark: SparkSession, base: str) -> DataFrame:

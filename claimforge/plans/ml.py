@@ -24,6 +24,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimforge.operators.quantiles import exact_quantiles
 from claimforge.operators.scoring import SCORING_FEATURES, scoring_features
 from claimforge.plans.metrics import samples
 from claimforge.plans.params import as_of_date, as_of_ts, ts_lit
@@ -184,7 +185,7 @@ def load_forecast_model(spark: SparkSession, base: str, out_dir: str | None = No
     trees, depth 10) trained on the earliest 80 % of samples by time and
     evaluated on the latest 20 %."""
     ex = load_examples(spark, base).withColumn("_us", F.unix_micros(F.col("recorded_at").cast("timestamp")))
-    cut = ex.agg(F.percentile("_us", 0.8)).first()[0]
+    cut = (exact_quantiles(ex, [], "_us", {"cut": 0.8}).first() or [None])[0]
     train, test = ex.filter(F.col("_us") <= cut), ex.filter(F.col("_us") > cut)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=LOAD_FEATURES, outputCol="features"),
                             RandomForestRegressor(featuresCol="features", labelCol="target", numTrees=50,

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimforge.functions import age_band, age_calendar, blank
+from claimforge.plans.audit import audit_rows
 from claimforge.plans.params import as_of_date
 from claimforge.session import run_dir
-from claimforge.sources.tables import Tables
+from claimforge.sources.tables import Tables, table_path
 
 PHI_COLUMNS = ["patient_first_name", "patient_middle_name", "patient_last_name", "patient_ssn",
                "medical_record_number", "patient_date_of_birth"]
@@ -265,3 +266,37 @@ FROM b
 """
 
 ROLE_ROW_SCOPE_SQL = "SELECT id, facility_id FROM claims"
+
+
+# Patient columns that claims processing cannot do without.
+NECESSARY = ["medical_record_number", "patient_first_name", "patient_last_name", "patient_date_of_birth", "patient_ssn",
+             "patient_account_number"]
+
+
+def patient_columns(claims: DataFrame) -> list[str]:
+    """Columns that hold patient data by their name, also such as were added later."""
+    return [c for c in claims.columns if "patient" in c.lower() or "ssn" in c.lower() or c == "medical_record_number"]
+
+
+def minimisation_report(claims: DataFrame, reads: DataFrame) -> DataFrame:
+    """Per patient column of ``claims``: whether it is needed, in how many rows it is
+    stored, and who read it, from ``reads`` (audit rows, one per event)."""
+    columns = patient_columns(claims)
+
+    def stored(c: str) -> Column:
+        held = F.col(c).isNotNull()
+        return F.count_if(held & (F.trim(c) != "") if claims.schema[c].dataType.typeName() == "string" else held)
+
+    held = claims.agg(*[stored(c).alias(c) for c in columns]).unpivot([], columns, "column_name", "stored_rows")
+    seen = reads.filter("accessed_phi").select("user_id", "created_at", F.explode(F.array_distinct("phi_fields_accessed")).alias("_field"))
+    used = seen.groupBy("_field").agg(F.count("*").alias("reads"), F.countDistinct("user_id").alias("users"), F.max("created_at").alias("last_read"))
+    necessary = F.col("column_name").isin(NECESSARY)
+    return held.join(used, F.col("column_name") == F.col("_field"), "left").select(
+        "column_name", necessary.alias("necessary"), "stored_rows", F.coalesce("reads", F.lit(0)).alias("reads"),
+        F.coalesce("users", F.lit(0)).alias("users"), "last_read", (~necessary & (F.col("stored_rows") > 0)).alias("violation"))
+
+
+def phi_minimisation_report(spark: SparkSession, base: str) -> DataFrame:
+    """Check that claims keep only necessary patient data.  The columns come from the
+    stored table, not from the declared ones."""
+    return minimisation_report(spark.read.parquet(table_path(base, "claims")), audit_rows(spark, base))

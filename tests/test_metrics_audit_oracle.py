@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimforge.plans import alerts, audit, dashboards, metrics, scoring
+from claimforge.plans import alerts, audit, dashboards, metrics, operations, scoring
 from tests.oracle import compare
 
 CASES = [
@@ -20,6 +20,8 @@ CASES = [
     (metrics.recording_rules, metrics.RECORDING_RULES_SQL),
     (alerts.hold_time_alerts, alerts.HOLD_TIME_ALERTS_SQL),
     (alerts.alert_rule_episodes, alerts.ALERT_RULE_EPISODES_SQL),
+    (operations.stage_time_report, operations.STAGE_TIME_REPORT_SQL),
+    (operations.processed_day_summary, operations.PROCESSED_DAY_SUMMARY_SQL),
     (dashboards.claims_dashboard, dashboards.CLAIMS_DASHBOARD_SQL),
     (metrics.seasonal_lag_features, metrics.SEASONAL_LAG_FEATURES_SQL),
     (audit.audit_phi_analytics, audit.AUDIT_PHI_ANALYTICS_SQL),
