@@ -118,7 +118,7 @@ def _decoded(lists: pa.ListArray, rank_file: bytes) -> pa.Array:
 
 def encode(df: DataFrame, rank_file: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
     """Replace column ``text`` by ``ids``: the token ids of the whole text."""
-    return _mapped(df, text, {ids: IDS}, lambda column: [_ids(column, rank_file)])
+    return _mapped(df, text, {ids: IDS}, lambda column: [_ids(column, rank_file)], lambda: _encoder(rank_file).forget())
 
 
 def decode(df: DataFrame, rank_file: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:
@@ -132,16 +132,18 @@ def round_trip(df: DataFrame, rank_file: bytes, text: str = "text", ids: str = "
         lists = _ids(column, rank_file)
         return [lists, _decoded(lists, rank_file)]
 
-    return _mapped(df, text, {ids: IDS, out: T.BinaryType()}, both)
+    return _mapped(df, text, {ids: IDS, out: T.BinaryType()}, both, lambda: _encoder(rank_file).forget())
 
 
-def _mapped(df: DataFrame, source: str, targets: dict[str, T.DataType], columns) -> DataFrame:
+def _mapped(df: DataFrame, source: str, targets: dict[str, T.DataType], columns, finish=lambda: None) -> DataFrame:
     rest = [f for f in df.schema.fields if f.name != source and f.name not in targets]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, source):
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), *columns(batch.column(source))],
                                              names=[*(f.name for f in rest), *targets])
+        # the worker process goes on to other tasks, which need the memory
+        finish()
 
     return df.mapInArrow(run, T.StructType([*rest, *(T.StructField(*t) for t in targets.items())]))
 

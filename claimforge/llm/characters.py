@@ -25,24 +25,24 @@ def letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-def pieces(text: str) -> Iterator[str]:
-    """The text in pieces of about a million characters, cut before a space where there is one."""
+def pieces(text: str, size: int = PIECE) -> Iterator[str]:
+    """The text in pieces of about ``size`` characters, cut before a space where there is one."""
     start = 0
     while start < len(text):
-        end = start + PIECE
+        end = start + size
         if end < len(text):
             end = max(text.rfind(" ", start + 1, end), 0) or end
         yield text[start:end]
         start = end
 
 
-def groups(texts: list[str | None]) -> Iterator[tuple[str, np.ndarray]]:
+def groups(texts: list[str | None], most: int = PIECE) -> Iterator[tuple[str, np.ndarray]]:
     """Texts of one batch, or pieces of long ones, joined by line ends up to
-    about a million characters, with the row of each one's characters."""
+    about ``most`` characters, with the row of each one's characters."""
     held, rows, size = [], [], 0
     for row, text in enumerate(texts):
-        for piece in pieces(text or ""):
-            if held and size + len(piece) > PIECE:
+        for piece in pieces(text or "", most):
+            if held and size + len(piece) > most:
                 yield "\n".join(held), np.repeat(rows, [len(h) + 1 for h in held])[:-1]
                 held, rows, size = [], [], 0
             held.append(piece)

@@ -28,10 +28,12 @@ from pyspark.sql import types as T
 
 from claimforge.llm.characters import codes, groups, letters, summed
 from claimforge.llm.language_id import remainder
+from claimforge.llm.tables import slices
 
 ROWS, SIZE, SIGNS = 1 << 14, 32, 4
 PRIOR_WORDS = 5
 MAX_LABELLED = 20_000
+GROUP = 1 << 18  # characters worked on at once, each taking some 70 bytes
 HIDDEN, STEPS, RATE, DECAY = 24, 400, 0.02, 1e-4
 
 
@@ -66,8 +68,8 @@ def word_vectors(documents: DataFrame) -> np.ndarray:
 
     def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total, seen = np.zeros(ROWS * SIZE), np.zeros(ROWS)
-        for batch in batches:
-            for text, row_of in groups(batch.column("text").to_pylist()):
+        for batch in slices(batches, "text"):
+            for text, row_of in groups(batch.column("text").to_pylist(), GROUP):
                 words, at = word_rows(text)
                 seen += np.bincount(words, minlength=ROWS)
                 together = np.flatnonzero(row_of[at[1:]] == row_of[at[:-1]])
@@ -86,7 +88,7 @@ def pooled(texts: list[str | None], vectors: np.ndarray) -> np.ndarray:
     """The mean word vector of each text, drawn towards the corpus mean (zero) as
     if ``PRIOR_WORDS`` average words stood in it."""
     total, count = np.zeros((len(texts), SIZE)), np.zeros(len(texts))
-    for text, row_of in groups(texts):
+    for text, row_of in groups(texts, GROUP):
         words, at = word_rows(text)
         if len(at):
             rows = row_of[at]
@@ -155,7 +157,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Network]:
     sample = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("pick"), batch.column("quality"),
                  pa.array(pooled(batch.column("text").to_pylist(), vectors).tolist(), pa.list_(pa.float64()))],
@@ -174,7 +176,7 @@ def score(documents: DataFrame, model: tuple[np.ndarray, Network], out: str = "s
     rest = [f for f in documents.schema.fields if f.name not in ("text", out)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             scores = network.score(pooled(batch.column("text").to_pylist(), vectors))
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), pa.array(scores, pa.float64())],
                                              names=[*(f.name for f in rest), out])
@@ -185,11 +187,10 @@ def score(documents: DataFrame, model: tuple[np.ndarray, Network], out: str = "s
 def accepted(documents: DataFrame, model: tuple[np.ndarray, Network], threshold: float = 0.3) -> DataFrame:
     """The documents that score at least ``threshold``, with all their columns."""
     vectors, network = model
-    text = documents.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(network.score(pooled(batch.column(text).to_pylist(), vectors)) >= threshold))
+        for batch in slices(batches, "text"):
+            yield batch.filter(pa.array(network.score(pooled(batch.column("text").to_pylist(), vectors)) >= threshold))
 
     return documents.mapInArrow(run, documents.schema)
 

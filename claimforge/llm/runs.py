@@ -51,6 +51,9 @@ class RunMemo:
                  split: Callable[[str], list[str]] = split_runs):
         self.encode_many, self.limit, self.split, self.known = encode_many, limit, split, {}
 
+    def forget(self) -> None:
+        self.known = {}
+
     def of_texts(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of every text of one batch, null read as empty.
 

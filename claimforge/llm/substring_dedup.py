@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimforge.llm.shingles import runs, windows, word_hashes
-from claimforge.llm.tables import free_name, written
+from claimforge.llm.tables import free_name, slices, written
 
 WINDOW, ANCHOR = 50, 10
 
@@ -58,7 +58,7 @@ def _mapped(df: DataFrame, schema: str, rows) -> DataFrame:
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             ids, others = batch.column("doc_id").to_pylist(), [batch.column(c) for c in batch.schema.names if c != "doc_id"]
             found = [rows(*(o[i] for o in others)) for i in range(len(ids))]
             columns = [np.concatenate([f[k] for f in found]) if found else np.zeros(0, "i8") for k in range(len(names) - 1)]
@@ -139,7 +139,7 @@ def remove_duplicates(documents: DataFrame, text: str = "text") -> DataFrame:
     counted = [T.StructField(c, T.LongType()) for c in ("n_words", "n_removed")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, text):
             kept, counts, removed = [], [], []
             for own, found, single in zip(*(batch.column(c).to_pylist() for c in (text, found_in, single_in)), strict=True):
                 words, gone = (own or "").encode().split(), np.zeros(0, bool)
