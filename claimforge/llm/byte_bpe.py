@@ -20,7 +20,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
-import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece

@@ -1,7 +1,6 @@
 """Token alignment against sets of byte offsets on made-up texts."""
 
 import hashlib
-import os
 from collections import Counter
 from functools import cache
 
