@@ -12,13 +12,14 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimforge.functions import seconds_between, trunc_ts
 from claimforge.operators.dedup import metric_samples
 from claimforge.operators.quantiles import exact_quantiles, nearest
-from claimforge.operators.series import by_time, counter_increase, epoch_us, ordered, with_value
+from claimforge.operators.series import counter_increase, in_blocks, timed, with_value
+from claimforge.operators.timeline import DAY_US, HOUR_US, previous_value, running_max, time_frames
 from claimforge.plans.params import as_of_ts, ts_lit
 from claimforge.sources.tables import Tables
 
@@ -63,47 +64,34 @@ HYSTERESIS = [("cpu_percent", 70.0, 85.0, 60.0), ("memory_percent", 75.0, 90.0,
 def alert_hysteresis(spark: SparkSession, base: str) -> DataFrame:
     """Replay warning/critical alerts with recovery thresholds.
 
-    The state machine has a closed form: the state after a sample is
-    'critical' if the last sample at or before it that was >= critical or
-    <= recovery (a "decisive" sample) was a critical one; otherwise
-    'warning' if some sample >= warning came after the last recovery;
-    otherwise none.  So it is evaluated with running window aggregates per
-    series — no per-row Python and no collected series.
+    An alert ends only at a recovery, so the samples after one recovery up to
+    and including the next can be judged as one group: its first warning sample
+    starts a warning unless a critical one came earlier, its first critical
+    sample starts a critical alert, and its recovery resolves what is active.
     """
     s = samples(spark, base, [m for m, *_ in HYSTERESIS])
-    th = F.create_map(*[x for m, wv, cv, rv in HYSTERESIS
-                        for x in (F.lit(m), F.struct(F.lit(wv).alias("w"), F.lit(cv).alias("c"), F.lit(rv).alias("r")))])
-    s = s.withColumn("_t", F.element_at(th, F.col("metric_name")))
-    v, warn, crit, rec = F.col("value"), F.col("_t.w"), F.col("_t.c"), F.col("_t.r")
+    levels = F.create_map(*[x for m, wv, cv, rv in HYSTERESIS
+                            for x in (F.lit(m), F.struct(F.lit(wv).alias("w"), F.lit(cv).alias("c"), F.lit(rv).alias("r")))])
+    level, v = F.element_at(levels, F.col("metric_name")), F.col("value")
+    kind = F.when(v >= level["c"], "critical").when(v >= level["w"], "warning").when(v <= level["r"], "recovery")
+    s = timed(s.withColumn("_kind", kind).filter("_kind is not null"))
     keys = ["service_name", "metric_name"]
-    w = ordered(keys)
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    s = s.withColumn("_i", F.row_number().over(w))
-    is_c = v >= crit
-    is_r = (v < warn) & (v <= rec)
-    is_w = (v >= warn) & (v < crit)
-    s = s.withColumn("_last_c", F.max(F.when(is_c, F.col("_i"))).over(run)) \
-         .withColumn("_last_r", F.max(F.when(is_r, F.col("_i"))).over(run)) \
-         .withColumn("_last_w", F.max(F.when(is_w, F.col("_i"))).over(run))
-    lc, lr, lw = F.coalesce("_last_c", F.lit(0)), F.coalesce("_last_r", F.lit(0)), F.coalesce("_last_w", F.lit(0))
-    state = F.when(lc > lr, F.lit("critical")).when(lw > lr, F.lit("warning")).otherwise(F.lit("none"))
-    s = s.withColumn("_state", state)
-    s = s.withColumn("_prev", F.coalesce(F.lag("_state").over(w), F.lit("none")))
-    # next recovery and next critical strictly after each sample
-    fwd = w.rowsBetween(1, Window.unboundedFollowing)
-    s = s.withColumn("_next_r_i", F.min(F.when(is_r, F.col("_i"))).over(fwd)) \
-         .withColumn("_next_r_ts", F.min(F.when(is_r, F.col("recorded_at"))).over(fwd)) \
-         .withColumn("_next_c_i", F.min(F.when(is_c, F.col("_i"))).over(fwd))
-    starts = s.filter((F.col("_state") != F.col("_prev")) & F.col("_state").isin("warning", "critical"))
-    sup = (F.col("_state") == "warning") & F.col("_next_c_i").isNotNull() & (
-        F.col("_next_r_i").isNull() | (F.col("_next_c_i") < F.col("_next_r_i")))
-    resolved = F.when(sup, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("_next_r_ts"))
-    return starts.select(
-        "service_name", "metric_name", F.col("recorded_at").alias("triggered_at"),
-        F.col("_state").alias("severity"), "value",
-        F.when(F.col("_state") == "critical", crit).otherwise(warn).alias("threshold"),
-        sup.alias("superseded"), resolved.alias("resolved_at"),
-        F.timestamp_diff("SECOND", F.col("recorded_at"), resolved).alias("duration_seconds"))
+    s = s.withColumn("_recovery", F.when(F.col("_kind") == "recovery", F.struct("_us", "_rid")))
+    s = previous_value(running_max(s, keys, "_recovery", "_latest"), keys, "_latest", "_since")
+    sample = F.struct("recorded_at", "_rid", "value")
+    g = s.groupBy(*keys, "_since").agg(*[F.min(F.when(F.col("_kind") == k, sample)).alias(k) for k in ("warning", "critical", "recovery")])
+    warned = F.col("warning").isNotNull() & (F.col("critical").isNull() | (F.col("warning") < F.col("critical")))
+    superseded = F.col("critical").isNotNull()
+
+    def alert(severity: str, threshold: str, replaced: Column) -> Column:
+        return F.struct(F.col(severity)["recorded_at"].alias("triggered_at"), F.lit(severity).alias("severity"),
+                        F.col(severity)["value"].alias("value"), level[threshold].alias("threshold"),
+                        replaced.alias("superseded"), F.when(~replaced, F.col("recovery")["recorded_at"]).alias("resolved_at"))
+
+    started = F.array_compact(F.array(F.when(warned, alert("warning", "w", superseded)),
+                                      F.when(superseded, alert("critical", "c", F.lit(False)))))
+    return g.select(*keys, F.inline(started)).withColumn(
+        "duration_seconds", F.timestamp_diff("SECOND", F.col("triggered_at"), F.col("resolved_at")))
 
 
 # ---------------------------------------------------------------------------
@@ -153,28 +141,19 @@ def counter_rates(spark: SparkSession, base: str) -> DataFrame:
 def recording_rules(spark: SparkSession, base: str) -> DataFrame:
     """Precomputed rates at every processed-counter sample: 5-minute
     processed/failed rates and failure percent, 1-hour processed rate and
-    1-day processed volume.  Both counters share one time-ordered window per
-    service; windows are (t - w, t] over epoch microseconds."""
-    s = samples(spark, base, COUNTERS)
-    x = counter_increase(s, ["service_name", "metric_name"]).withColumn("_us", epoch_us("recorded_at"))
-    inc = F.coalesce("increase", F.lit(0.0))
-    p_inc = F.when(F.col("metric_name") == COUNTERS[0], inc).otherwise(0.0)
-    f_inc = F.when(F.col("metric_name") == COUNTERS[1], inc).otherwise(0.0)
-    w = by_time(["service_name"])
-
-    def span(seconds: int):
-        return w.rangeBetween(-(seconds * 1_000_000 - 1), 0)
-
-    x = x.select("service_name", "metric_name", "recorded_at",
-                 F.sum(p_inc).over(span(300)).alias("p5"), F.sum(f_inc).over(span(300)).alias("f5"),
-                 F.sum(p_inc).over(span(3600)).alias("p1h"), F.sum(p_inc).over(span(86400)).alias("p1d"))
-    # samples of one time share their windows: one row each time
+    1-day processed volume.  Spans are (t - w, t]."""
+    x = counter_increase(samples(spark, base, COUNTERS), ["service_name", "metric_name"])
+    processed, failed = [F.when(F.col("metric_name") == m, F.col("increase")).cast("decimal(28,6)") for m in COUNTERS]
+    minute = 60 * 1_000_000
+    x = time_frames(x.select("service_name", "metric_name", "recorded_at", "increase", "_us", "_rid"), ["service_name"], {
+        "p5": (processed, 5 * minute), "f5": (failed, 5 * minute), "p1h": (processed, HOUR_US), "p1d": (processed, DAY_US)})
+    # samples of one time share their sums: one row each time
     x = x.filter(F.col("metric_name") == COUNTERS[0]).dropDuplicates(["service_name", "recorded_at"])
-    both = F.col("p5") + F.col("f5")
+    p5, f5, p1h, p1d = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in ("p5", "f5", "p1h", "p1d")]
     return x.select("service_name", F.col("recorded_at").alias("t"),
-                    (F.col("p5") / 300.0).alias("processed_rate_5m"), (F.col("f5") / 300.0).alias("failed_rate_5m"),
-                    F.when(both != 0, F.col("f5") * 100.0 / both).alias("failure_percent_5m"),
-                    (F.col("p1h") / 3600.0).alias("processed_rate_1h"), F.col("p1d").alias("daily_processed"))
+                    (p5 / 300.0).alias("processed_rate_5m"), (f5 / 300.0).alias("failed_rate_5m"),
+                    F.when(p5 + f5 != 0, f5 * 100.0 / (p5 + f5)).alias("failure_percent_5m"),
+                    (p1h / 3600.0).alias("processed_rate_1h"), p1d.alias("daily_processed"))
 
 
 def sla_target_adherence(spark: SparkSession, base: str) -> DataFrame:
@@ -238,47 +217,55 @@ def load_estimates(spark: SparkSession, base: str) -> DataFrame:
 
 def metric_trailing_stats(spark: SparkSession, base: str) -> DataFrame:
     """Trailing 5-sample mean/max/std/change and the value 5 samples later."""
-    s = samples(spark, base)
-    w = ordered(["service_name", "metric_name", "tags"])
+    s, w = in_blocks(samples(spark, base), ["service_name", "metric_name", "tags"], before=4, after=5)
+    return trailing_five(s, w).filter("_own").select(
+        "id", "service_name", "metric_name", "recorded_at", "value", "mean5", "max5", "std5", "change5", "lead5")
+
+
+def trailing_five(s: DataFrame, w: WindowSpec) -> DataFrame:
     f = w.rowsBetween(-4, 0)
-    return s.select("id", "service_name", "metric_name", "recorded_at", "value",
-                    F.avg("value").over(f).alias("mean5"), F.max("value").over(f).alias("max5"),
-                    F.stddev_pop("value").over(f).alias("std5"),
-                    (F.col("value") - F.first("value").over(f)).alias("change5"),
-                    F.lead("value", 5).over(w).alias("lead5"))
+    return s.withColumns({
+        "mean5": F.avg("value").over(f), "max5": F.max("value").over(f), "std5": F.stddev_pop("value").over(f),
+        "change5": F.col("value") - F.first("value").over(f), "lead5": F.lead("value", 5).over(w)})
 
 
-def metric_trend_forecast(spark: SparkSession, base: str, horizon: int = 5) -> DataFrame:
-    """Linear-trend forecast from the last ten samples, clamped per metric."""
-    s = samples(spark, base, ["queue_depth", "cpu_percent", "memory_percent"])
-    w = ordered(["service_name", "metric_name"])
+def linear_forecasts(s: DataFrame, horizon: int) -> DataFrame:
+    """Samples with the slope of their last ten, the value expected ``horizon``
+    samples later (clamped per metric), and the sample found there."""
+    x, w = in_blocks(s, ["service_name", "metric_name"], before=9, after=horizon)
     f = w.rowsBetween(-9, 0)
     n = F.count(F.lit(1)).over(f)
-    slope = (F.col("value") - F.first("value").over(f)) / n
-    raw = F.col("value") + slope * horizon
-    clamped = F.when(F.col("metric_name") == "queue_depth", F.greatest(raw, F.lit(0.0))) \
-        .otherwise(F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0)))
-    x = s.select("id", "service_name", "metric_name", "recorded_at", "value", n.alias("_n"), slope.alias("slope"),
-                 clamped.alias("_f"))
-    return x.select("id", "service_name", "metric_name", "recorded_at", "slope",
-                    F.when(F.col("_n") < 2, F.col("value")).otherwise(F.col("_f")).alias("forecast"))
+    x = x.withColumns({"_n": n, "slope": (F.col("value") - F.first("value").over(f)) / n,
+                       "later": F.lead(F.struct("recorded_at", "value"), horizon).over(w)}).filter("_own")
+    raw = F.greatest(F.col("value") + F.col("slope") * horizon, F.lit(0.0))
+    clamped = F.when(F.col("metric_name") == "queue_depth", raw).otherwise(F.least(raw, F.lit(100.0)))
+    return x.withColumn("forecast", F.when(F.col("_n") < 2, F.col("value")).otherwise(clamped))
 
 
-def _ema_series(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["recorded_at", "id"], kind="mergesort")
-    ema = pdf["value"].ewm(alpha=0.1, adjust=False).mean()
-    return pd.DataFrame({"id": pdf["id"].values, "service_name": pdf["service_name"].values,
-                         "metric_name": pdf["metric_name"].values, "recorded_at": pdf["recorded_at"].values,
-                         "ema": ema.values})
+def metric_trend_forecast(spark: SparkSession, base: str, horizon: int = 5) -> DataFrame:
+    """Linear-trend forecast from the last ten samples, clamped per metric."""
+    return linear_forecasts(samples(spark, base, ["queue_depth", "cpu_percent", "memory_percent"]), horizon).select(
+        "id", "service_name", "metric_name", "recorded_at", "slope", "forecast")
+
+
+# A sample this many places back weighs 0.9 ** 1000, far below a double's precision.
+EMA_REACH = 1000
+
+
+def _ema_block(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("_at")
+    pdf["ema"] = pdf["value"].ewm(alpha=0.1, adjust=False).mean()
+    return pdf.loc[pdf["_own"], ["id", "service_name", "metric_name", "recorded_at", "ema"]]
 
 
 def metric_ema(spark: SparkSession, base: str) -> DataFrame:
     """EMA (alpha 0.1, seeded by the first value) per series.  The recurrence
-    is sequential, so each series is handed to pandas once (grouped by the
-    series key, sorted inside the group)."""
-    s = samples(spark, base).select("id", "service_name", "metric_name", "tags", "recorded_at", "value")
-    return s.groupBy("service_name", "metric_name", "tags").applyInPandas(
-        _ema_series, "id long, service_name string, metric_name string, recorded_at timestamp_ntz, ema double")
+    is sequential, but forgets: each block of a series starts from the samples
+    just before it."""
+    keys = ["service_name", "metric_name", "tags"]
+    s, _ = in_blocks(samples(spark, base).select("id", *keys, "recorded_at", "value"), keys, before=EMA_REACH)
+    return s.select("id", *keys, "recorded_at", "value", "_block", "_at", "_own").groupBy(*keys, "_block").applyInPandas(
+        _ema_block, "id long, service_name string, metric_name string, recorded_at timestamp_ntz, ema double")
 
 
 # metric -> (threshold, history length, minimum history)
@@ -287,24 +274,21 @@ ZSCORE = {"cpu_percent": (2.0, 29, 10), "memory_percent": (2.0, 29, 10), "queue_
 
 def metric_zscore_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Samples far from the mean of their recent history (current excluded)."""
-    s = samples(spark, base, list(ZSCORE))
-    w = ordered(["service_name", "metric_name"])
-    outs = []
-    for m, (thr, hist, need) in ZSCORE.items():
-        f = w.rowsBetween(-hist, -1)
-        x = s.filter(F.col("metric_name") == m).select(
-            "id", "service_name", "metric_name", "recorded_at", "value",
-            F.avg("value").over(f).alias("mean"), F.stddev_pop("value").over(f).alias("std"),
-            F.count("value").over(f).alias("_k"))
-        x = x.filter((F.col("_k") >= need) & (F.col("std") > 0))
-        x = x.withColumn("z", F.abs(F.col("value") - F.col("mean")) / F.col("std")).filter(F.col("z") > thr)
-        outs.append(x.select("id", "service_name", "metric_name", "recorded_at", "value", "mean", "std", "z",
-                             F.lit(thr).alias("threshold"),
-                             F.when(F.col("z") > 1.5 * thr, "high").otherwise("medium").alias("severity")))
-    u = outs[0]
-    for o in outs[1:]:
-        u = u.unionByName(o)
-    return u
+    lengths = sorted({hist for _, hist, _ in ZSCORE.values()})
+    s, w = in_blocks(samples(spark, base, list(ZSCORE)), ["service_name", "metric_name"], before=max(lengths))
+    rules = F.create_map(*[x for m, (thr, hist, need) in ZSCORE.items() for x in (
+        F.lit(m), F.struct(F.lit(thr).alias("threshold"), F.lit(hist).alias("hist"), F.lit(need).alias("need")))])
+    s = s.withColumn("_rule", F.element_at(rules, F.col("metric_name")))
+
+    def history(measure: Column) -> Column:
+        return F.coalesce(*[F.when(F.col("_rule.hist") == n, measure.over(w.rowsBetween(-n, -1))) for n in lengths])
+
+    x = s.withColumns({"mean": history(F.avg("value")), "std": history(F.stddev_pop("value")), "_k": history(F.count("value"))})
+    thr = F.col("_rule.threshold")
+    x = x.filter(F.col("_own") & (F.col("_k") >= F.col("_rule.need")) & (F.col("std") > 0))
+    x = x.withColumn("z", F.abs(F.col("value") - F.col("mean")) / F.col("std")).filter(F.col("z") > thr)
+    return x.select("id", "service_name", "metric_name", "recorded_at", "value", "mean", "std", "z", thr.alias("threshold"),
+                    F.when(F.col("z") > 1.5 * thr, "high").otherwise("medium").alias("severity"))
 
 
 BASELINE = {"cpu_percent": 2.5, "memory_percent": 2.0, "queue_depth": 3.0, "latency_ms": 2.0}
@@ -315,11 +299,12 @@ def baseline_anomalies_24h(spark: SparkSession, base: str) -> DataFrame:
     s = samples(spark, base, list(BASELINE))
     thr = F.element_at(F.create_map(*[x for k, v in BASELINE.items() for x in (F.lit(k), F.lit(v))]),
                        F.col("metric_name"))
-    f = ordered(["service_name", "metric_name"]).rowsBetween(-1440, -1)
-    x = s.select("id", "service_name", "metric_name", "value", thr.alias("thr"),
+    s, w = in_blocks(s, ["service_name", "metric_name"], before=1440)
+    f = w.rowsBetween(-1440, -1)
+    x = s.select("id", "service_name", "metric_name", "value", "_own", thr.alias("thr"),
                  F.avg("value").over(f).alias("mean"), F.stddev_pop("value").over(f).alias("std"),
                  F.count("value").over(f).alias("_k"))
-    x = x.filter((F.col("_k") >= 10) & (F.col("std") > 0))
+    x = x.filter(F.col("_own") & (F.col("_k") >= 10) & (F.col("std") > 0))
     x = x.withColumn("z", F.abs(F.col("value") - F.col("mean")) / F.col("std")).filter(F.col("z") > F.col("thr"))
     return x.select("id", "metric_name", "service_name", "z",
                     F.when(F.col("z") > 1.5 * F.col("thr"), "critical").otherwise("warning").alias("severity"),
@@ -329,14 +314,13 @@ def baseline_anomalies_24h(spark: SparkSession, base: str) -> DataFrame:
 def throughput_drop_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Three consecutive throughput samples where both later ones fall below
     90 % of the first within five minutes."""
-    s = samples(spark, base, ["throughput_claims_per_sec"])
-    w = ordered(["service_name"])
-    x = s.select("id", "service_name", "recorded_at", F.col("value").alias("v3"),
+    s, w = in_blocks(samples(spark, base, ["throughput_claims_per_sec"]), ["service_name"], before=2)
+    x = s.select("id", "service_name", "recorded_at", "_own", F.col("value").alias("v3"),
                  F.lag("value", 1).over(w).alias("v2"), F.lag("value", 2).over(w).alias("v1"),
                  F.lag("recorded_at", 2).over(w).alias("_t1"))
     cond = (F.col("v2") < 0.9 * F.col("v1")) & (F.col("v3") < 0.9 * F.col("v1")) & \
         (seconds_between("_t1", "recorded_at") <= 300)
-    return x.filter(cond).select("id", "service_name", "recorded_at", "v1", "v2", "v3")
+    return x.filter(F.col("_own") & cond).select("id", "service_name", "recorded_at", "v1", "v2", "v3")
 
 
 def metric_trend_class(spark: SparkSession, base: str, last: int = 30) -> DataFrame:
@@ -359,17 +343,16 @@ def metric_trend_class(spark: SparkSession, base: str, last: int = 30) -> DataFr
 
 def seasonal_lag_features(spark: SparkSession, base: str) -> DataFrame:
     """Queue-depth samples with values about 1 h and 24 h earlier, a 7-day
-    mean and calendar parts (range frames over epoch microseconds)."""
-    s = samples(spark, base, ["queue_depth"]).withColumn("_us", epoch_us("recorded_at"))
-    w = by_time(["service_name"])
-    hour_us, day_us = 3600 * 1_000_000, 86400 * 1_000_000
+    mean (both ends included) and calendar parts."""
+    s = timed(samples(spark, base, ["queue_depth"])).select("id", "service_name", "recorded_at", "value", "metric_value", "_us", "_rid")
+    week, v = 7 * DAY_US + 1, F.col("metric_value")
+    s = time_frames(s, ["service_name"], {"_sum": (v.cast("decimal(28,6)"), week), "_n": (v.isNotNull().cast("long"), week)},
+                    {"lag_1h": (F.col("value"), HOUR_US), "lag_24h": (F.col("value"), DAY_US)})
     t = F.col("recorded_at")
     wd = F.weekday(t)
     return s.select(
-        "id", "service_name", "recorded_at", "value",
-        F.last("value", ignorenulls=True).over(w.rangeBetween(Window.unboundedPreceding, -hour_us)).alias("lag_1h"),
-        F.last("value", ignorenulls=True).over(w.rangeBetween(Window.unboundedPreceding, -day_us)).alias("lag_24h"),
-        F.avg("value").over(w.rangeBetween(-7 * day_us, 0)).alias("mean_7d"),
+        "id", "service_name", "recorded_at", "value", "lag_1h", "lag_24h",
+        F.when(F.col("_n") > 0, F.col("_sum").cast("double") / F.col("_n")).alias("mean_7d"),
         F.hour(t).alias("hour"), wd.alias("weekday"), F.month(t).alias("month"),
         ((wd < 5) & (F.hour(t) >= 9) & (F.hour(t) < 17)).alias("business_hours"))
 

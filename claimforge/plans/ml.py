@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 from claimforge.operators.quantiles import exact_quantiles
 from claimforge.operators.scoring import SCORING_FEATURES, scoring_features
-from claimforge.plans.metrics import samples
+from claimforge.operators.series import in_blocks
+from claimforge.operators.timeline import running_max
+from claimforge.plans.metrics import linear_forecasts, samples, trailing_five
 from claimforge.plans.params import as_of_date, as_of_ts, ts_lit
 from claimforge.session import run_dir
 from claimforge.sources.models import load_model, save_model, saved_versions, store_of
@@ -158,19 +160,18 @@ def load_examples(spark: SparkSession, base: str) -> DataFrame:
     lookup on one merged, time-ordered timeline per service."""
     names = {"queue_depth": "q", "cpu_percent": "cpu", "memory_percent": "mem", "throughput_claims_per_sec": "thr"}
     s = samples(spark, base, list(names))
-    w = Window.partitionBy("service_name", "metric_name").orderBy("recorded_at", "id")
-    f5 = w.rowsBetween(-4, 0)
-    s = s.select("id", "service_name", "metric_name", "recorded_at", "value",
-                 F.avg("value").over(f5).alias("m5"), F.max("value").over(f5).alias("x5"),
-                 F.stddev_pop("value").over(f5).alias("s5"),
-                 (F.col("value") - F.first("value").over(f5)).alias("c5"),
-                 F.lead("value", 5).over(w).alias("target"))
+    s, w = in_blocks(s, ["service_name", "metric_name"], before=4, after=5)
+    s = trailing_five(s, w).filter("_own").select(
+        "id", "service_name", "metric_name", "recorded_at", "_us", "_b", F.col("mean5").alias("m5"), F.col("max5").alias("x5"),
+        F.col("std5").alias("s5"), F.col("change5").alias("c5"), F.col("lead5").alias("target"))
     is_m = {k: F.col("metric_name") == k for k in names}
-    s = s.select("*", *[F.when(is_m[k], F.col("m5")).alias(f"_{v}") for k, v in names.items() if v != "q"],
-                 F.when(is_m["queue_depth"], 1).otherwise(0).alias("_isq"))
-    tl = Window.partitionBy("service_name").orderBy("recorded_at", "_isq", "id") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    s = s.select("*", *[F.last(f"_{v}", ignorenulls=True).over(tl).alias(f"{v}_mean5") for v in ("cpu", "mem", "thr")])
+    # queue samples see the other metrics of their own moment
+    s = s.withColumn("_rid", F.struct(is_m["queue_depth"].alias("q"), "id"))
+    for k, v in names.items():
+        if v != "q":
+            known = F.when(is_m[k] & F.col("m5").isNotNull(), F.struct("_us", "_rid", "m5"))
+            s = running_max(s.withColumn("_known", known), ["service_name"], "_known", f"_{v}")
+    s = s.withColumns({f"{v}_mean5": F.col(f"_{v}.m5") for v in names.values() if v != "q"})
     q = s.filter(is_m["queue_depth"] & F.col("target").isNotNull())
     t = F.col("recorded_at")
     return q.select("service_name", "recorded_at", F.hour(t).cast("double").alias("hour"),
@@ -207,16 +208,8 @@ def forecast_accuracy_retrain(spark: SparkSession, base: str, as_of=None, horizo
     ``threshold`` and the training window of the last ``train_days``."""
     s = samples(spark, base, ["queue_depth", "cpu_percent", "memory_percent"])
     now = as_of_ts(as_of, s, "recorded_at")
-    w = Window.partitionBy("service_name", "metric_name").orderBy("recorded_at", "id")
-    f = w.rowsBetween(-9, 0)
-    n = F.count(F.lit(1)).over(f)
-    slope = (F.col("value") - F.first("value").over(f)) / n
-    raw = F.col("value") + slope * horizon
-    fc = F.when(F.col("metric_name") == "queue_depth", F.greatest(raw, F.lit(0.0))) \
-        .otherwise(F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0)))
-    x = s.select("service_name", "metric_name", "recorded_at", fc.alias("forecast"),
-                 F.lead("value", horizon).over(w).alias("actual"),
-                 F.lead("recorded_at", horizon).over(w).alias("_at"))
+    x = linear_forecasts(s, horizon).select("service_name", "metric_name", "forecast", F.col("later.value").alias("actual"),
+                                            F.col("later.recorded_at").alias("_at"))
     day = x.filter(F.col("actual").isNotNull() & (F.col("_at") > ts_lit(now - dt.timedelta(days=1)))
                    & (F.col("_at") <= ts_lit(now)))
     g = day.groupBy("service_name", "metric_name").agg(

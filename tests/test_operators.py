@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimforge.operators.dedup import latest_lines, latest_per_key
 from claimforge.operators.pricing import modifier_factor, payer_conversion_factor
-from claimforge.operators.timeline import previous_value, running_max, trailing_count, with_time
+from claimforge.operators.timeline import previous_value, row_blocks, running_max, time_frames, trailing_count, with_time
 
 D = decimal.Decimal
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
@@ -134,3 +134,42 @@ def test_weighted_ensemble_renormalises_over_present_scores(spark):
     assert got[2]["ensemble_probability"] is None and got[2]["should_process_ensemble"] is False
     assert abs(got[3]["ensemble_probability"] - 0.2) < 1e-12 and abs(got[3]["ensemble_confidence"] - 0.6) < 1e-12
     assert [r["models_used"] for r in got] == ["a+b+c", "b+c", "", "a"]
+
+
+def _moments(spark):
+    """Two series, one without a key, with equal times; and their rows in order."""
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice(["a", None]), T0 + dt.timedelta(seconds=rnd.randint(0, 150)), rnd.choice([None, 1, 2, 5, 9]))
+            for i in range(120)]
+    df = spark.createDataFrame(rows, "_rid long, k string, at timestamp_ntz, v long").repartition(5)
+    return with_time(df, "at", 20_000_000), sorted(rows, key=lambda r: (r[2], r[0]))
+
+
+def test_row_blocks_hold_whole_frames(spark):
+    df, rows = _moments(spark)
+    x, w = row_blocks(df, ["k"], before=3, after=2, size=4)
+    x = x.select("_rid", "_own", F.collect_list("_rid").over(w.rowsBetween(-3, 2)).alias("frame")).filter("_own")
+    want = {}
+    for key in ("a", None):
+        ids = [r[0] for r in rows if r[1] == key]
+        want |= {i: ids[max(0, n - 3):n + 3] for n, i in enumerate(ids)}
+    assert {r["_rid"]: r["frame"] for r in x.collect()} == want
+    assert x.count() == len(rows)
+
+
+def test_time_frames_equal_a_plain_replay(spark):
+    df, rows = _moments(spark)
+    second = 1_000_000
+    x = time_frames(df, ["k"], {"short": (F.col("v"), 5 * second), "long": (F.col("v"), 60 * second)},
+                    {"before": (F.col("v"), 30 * second)}, bucket_us=20 * second)
+    got = {r["_rid"]: (r["short"] or 0, r["long"] or 0, r["before"]) for r in x.collect()}
+
+    def total(row, seconds):
+        start = row[2] - dt.timedelta(seconds=seconds)
+        return sum(r[3] or 0 for r in rows if r[1] == row[1] and start < r[2] <= row[2])
+
+    def known(row):
+        seen = [r[3] for r in rows if r[1] == row[1] and r[3] is not None and r[2] <= row[2] - dt.timedelta(seconds=30)]
+        return seen[-1] if seen else None
+
+    assert got == {r[0]: (total(r, 5), total(r, 60), known(r)) for r in rows}
