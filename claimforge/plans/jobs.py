@@ -35,6 +35,7 @@ from claimforge.plans.params import as_of_date, as_of_ts, ts_lit
 from claimforge.plans.reports import batch_rollup
 from claimforge.session import finished, names_in, run_dir
 from claimforge.sources import writers
+from claimforge.sources.monthly import merge_months
 from claimforge.sources.schemas import CLAIMS
 from claimforge.sources.tables import Tables, small
 
@@ -128,27 +129,21 @@ def _write_claims_job_sinks(spark: SparkSession, out: DataFrame, priced: DataFra
 
     def production_claims():
         # upsert completed claims on (claim_id, facility_id), stamped
-        prod_dir = f"{out_dir}/claims"
         prod = done.select(*[F.col(c) for c in CLAIMS.fieldNames() if c not in
                              ("processing_status", "updated_at", "processed_at")],
                            F.lit("completed").alias("processing_status"),
                            now.alias("updated_at"), now.alias("processed_at"),
                            F.col("expected_reimbursement"))
-        target = writers.read_current(spark, prod_dir)
-        merged = merge_newest(target, prod, ["claim_id", "facility_id"], ["created_at", "id", "updated_at"])
-        writers.write_version(merged.withColumn("year_month", writers.year_month("created_at")),
-                              prod_dir, ["year_month"])
+        merge_months(prod, f"{out_dir}/claims", ["claim_id", "facility_id"], ["created_at", "id", "updated_at"], "created_at")
 
     def priced_lines():
         # priced lines of completed claims: upsert on (claim_id, line_number)
         ids = done.select(F.col("id").alias("_done"))
         pl = priced.join(ids, priced.claim_id == ids._done, "left_semi")
-        line_dir = f"{out_dir}/claim_lines"
-        tl = writers.read_current(spark, line_dir)
         pl = pl.select("claim_id", "line_number", "service_date", "procedure_code", "units", "charge_amount",
                        "rendering_provider_npi", "rvu_total",
                        F.col("line_reimbursement").alias("expected_reimbursement"), "updated_at")
-        writers.write_version(merge_newest(tl, pl, ["claim_id", "line_number"], ["updated_at"]), line_dir)
+        merge_months(pl, f"{out_dir}/claim_lines", ["claim_id", "line_number"], ["updated_at"], "service_date")
 
     def failures():
         # add failures with category, reason and the original claim as JSON
@@ -380,22 +375,12 @@ def merged_claims(claims: DataFrame) -> DataFrame:
 
 def upsert_claims(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Merge the claims table into a production table keyed by (claim_id,
-    facility_id), newest version wins; the target is written partitioned by
-    creation month with ``updated_at`` stamped on the rows it changes."""
+    facility_id), newest version wins; the target is kept by creation month
+    and ``updated_at`` is stamped on every row merged in."""
     c = Tables(spark, base).claims
     out_dir = out_dir or run_dir(spark, "upsert_claims")
-    prod_dir = f"{out_dir}/claims"
-    now = ts_lit(dt.datetime.now())
-    target = writers.read_current(spark, prod_dir)
-    src = c.withColumn("year_month", writers.year_month("created_at"))
-    merged = merge_newest(target, src, ["claim_id", "facility_id"], ["created_at", "id"])
-    if target is not None:
-        old = target.select(F.col("claim_id").alias("_oc"), F.col("facility_id").alias("_of"), F.col("id").alias("_oid"))
-        merged = merged.join(old, (F.col("claim_id") == F.col("_oc")) & (F.col("facility_id") == F.col("_of")), "left")
-        merged = merged.withColumn("updated_at", F.when(F.col("_oid").eqNullSafe(F.col("id")), F.col("updated_at")).otherwise(now)).drop("_oc", "_of", "_oid")
-    else:
-        merged = merged.withColumn("updated_at", now)
-    writers.write_version(merged, prod_dir, ["year_month"])
+    merge_months(c.withColumn("updated_at", ts_lit(dt.datetime.now())), f"{out_dir}/claims", ["claim_id", "facility_id"],
+                 ["created_at", "id", "updated_at"], "created_at")
     return merged_claims(c)
 
 
@@ -415,16 +400,12 @@ def merged_lines(lines: DataFrame, claims: DataFrame) -> DataFrame:
 
 def upsert_claim_lines(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Merge resent line items into a line table keyed by (claim_id,
-    line_number), partitioned by service month; a rerun rewrites the same
+    line_number) and kept by service month; a rerun rewrites the same
     rows."""
     t = Tables(spark, base)
     m = merged_lines(t.claim_lines, t.claims)
     out_dir = out_dir or run_dir(spark, "upsert_claim_lines")
-    tdir = f"{out_dir}/claim_lines"
-    target = writers.read_current(spark, tdir)
-    src = m.withColumn("service_month", writers.year_month("service_date"))
-    merged = merge_newest(target, src, ["claim_id", "line_number"], ["updated_at", "charge_amount"])
-    writers.write_version(merged, tdir, ["service_month"])
+    merge_months(m, f"{out_dir}/claim_lines", ["claim_id", "line_number"], ["updated_at", "charge_amount"], "service_date")
     return m
 
 

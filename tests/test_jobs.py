@@ -1,19 +1,21 @@
 """Job laws: reruns converge, counts reconcile, layouts prune."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from claimforge.plans import jobs
 from claimforge.sources import writers
+from claimforge.sources.monthly import UNDATED, merge_months, month_runs, read_months
 
 
 def test_upsert_claims_twice_is_once(spark, sf001, tmp_path):
     out = str(tmp_path / "u")
     jobs.upsert_claims(spark, sf001, out_dir=out)
-    first = spark.read.parquet(writers.current_version(f"{out}/claims")).drop("updated_at")
+    first = read_months(spark, f"{out}/claims").drop("updated_at")
     jobs.upsert_claims(spark, sf001, out_dir=out)
-    second = spark.read.parquet(writers.current_version(f"{out}/claims")).drop("updated_at")
+    second = read_months(spark, f"{out}/claims").drop("updated_at")
     assert first.count() == second.count()
     assert first.exceptAll(second).count() == 0
     keys = second.select("claim_id", "facility_id").distinct().count()
@@ -26,7 +28,7 @@ def test_process_claims_reconciles_and_reruns(spark, sf001, tmp_path):
     pending = spark.read.parquet(f"{sf001}/claims.parquet").filter("processing_status = 'pending'").count()
     counts = {r["outcome"]: r["count"] for r in res.groupBy("outcome").count().collect()}
     assert sum(counts.values()) == pending
-    prod = spark.read.parquet(writers.current_version(f"{out}/claims"))
+    prod = read_months(spark, f"{out}/claims")
     done_keys = res.filter("outcome = 'completed'").join(
         spark.read.parquet(f"{sf001}/claims.parquet").select("id", "claim_id", "facility_id"), ["id", "claim_id", "facility_id"]
     ).select("claim_id", "facility_id").distinct().count()
@@ -36,7 +38,7 @@ def test_process_claims_reconciles_and_reruns(spark, sf001, tmp_path):
     assert sizes == [counts.get("failed", 0), 1, 3]
     jobs.process_claims(spark, sf001, out_dir=out)
     assert [spark.read.parquet(f"{out}/{s}").count() for s in sinks] == sizes
-    again = spark.read.parquet(writers.current_version(f"{out}/claims")).drop("updated_at", "processed_at")
+    again = read_months(spark, f"{out}/claims").drop("updated_at", "processed_at")
     assert again.count() == prod.count()
     assert again.exceptAll(prod.drop("updated_at", "processed_at")).count() == 0
 
@@ -137,7 +139,7 @@ def test_targets_on_a_store_that_only_spark_reads(spark, sf001, tmp_path):
     out = "viewfs://shop/out/u"
     for version in (1, 2):
         jobs.upsert_claims(spark, "viewfs://shop/in", out_dir=out)
-        assert writers.current_version(f"{out}/claims") == f"{out}/claims/v{version:06d}"
+        assert writers.current_version(f"{out}/claims/months") == f"{out}/claims/months/v{version:06d}"
     assert stream_claim_status(spark, "viewfs://shop/in", out_dir="viewfs://shop/out/s").count() > 0
     assert stream_live_counters(spark, "viewfs://shop/in", out_dir="viewfs://shop/out/l").count() > 0
 
@@ -160,3 +162,30 @@ def test_resent_lines_do_not_fail_the_charge_rule(spark):
         '' AS procedure_description, array('25') AS modifier_codes, 1 AS units, cast(80 AS decimal(10,2)) AS charge_amount,
         '1' AS rendering_provider_npi, '1' AS diagnosis_pointers, explode(array(timestamp_ntz'2024-01-02', timestamp_ntz'2024-01-03')) AS updated_at""")
     assert line_facts(latest_lines(lines)).first()["line_charge_sum"] == 80
+
+
+def test_a_merge_leaves_other_months_alone(spark, tmp_path):
+    table = str(tmp_path / "t")
+
+    def merge(*rows):
+        source = spark.createDataFrame(rows, "k string, day date, version int")
+        return sorted(merge_months(source, table, ["k"], ["version"], "day"))
+
+    def stored():
+        return {r["k"]: (str(r["day"]), r["version"]) for r in read_months(spark, table).collect()}
+
+    jan, feb, mar = dt.date(2024, 1, 5), dt.date(2024, 2, 5), dt.date(2024, 3, 5)
+    assert merge(("a", jan, 1), ("b", feb, 1), ("c", mar, 1), ("d", None, 1)) == ["2024-01", "2024-02", "2024-03", UNDATED]
+    first = month_runs(spark, table)
+    assert merge(("b", feb, 2), ("e", feb, 1)) == ["2024-02"]
+    second = month_runs(spark, table)
+    assert {m for m in first if first[m] != second[m]} == {"2024-02"}
+    # a key that moves leaves its old month, which then has no rows
+    assert merge(("c", jan, 2)) == ["2024-01"]
+    assert stored() == {"a": (str(jan), 1), "b": (str(feb), 2), "c": (str(jan), 2), "d": ("None", 1), "e": (str(feb), 1)}
+    assert sorted(month_runs(spark, table)) == ["2024-01", "2024-02", UNDATED]
+    assert [r["k"] for r in read_months(spark, table, [UNDATED]).collect()] == ["d"]
+    # an older version changes nothing, an empty source writes nothing
+    merge(("b", mar, 1))
+    before = stored()
+    assert merge() == [] and stored() == before

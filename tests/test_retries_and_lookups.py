@@ -8,6 +8,7 @@ import pytest
 from claimforge.plans import alerts, jobs
 from claimforge.plans.lookups import audited_lookups
 from claimforge.sources import writers
+from claimforge.sources.monthly import read_months
 from tests.tables import NOON, table, write_tables
 
 CLAIMS = [{"id": 1}, {"id": 2, "claim_id": "C2", "total_charges": 0}, {"id": 3, "claim_id": "C3"}, {"id": 4, "claim_id": "C4", "total_charges": -5}]
@@ -47,7 +48,7 @@ def test_corrections_change_only_what_they_name(spark, tmp_path):
         1: ([], "completed"), 2: (["total_charges"], "completed"), 3: (["patient_account_number"], "failed"), 4: ([], "failed"),
         5: ([], "completed"), 6: (["facility_id", "service_to_date"], "completed")}
     assert out[2]["total_charges"] == decimal.Decimal("250.50") and out[1]["total_charges"] == 100
-    stored = {r["id"]: r for r in writers.read_current(spark, f"{tmp_path}/o/claims").collect()}
+    stored = {r["id"]: r for r in read_months(spark, f"{tmp_path}/o/claims").collect()}
     assert set(stored) == {1, 2, 5, 6} and stored[2]["total_charges"] == decimal.Decimal("250.50")
     assert (stored[6]["facility_id"], stored[6]["service_to_date"], stored[6]["patient_last_name"]) == ("F9", dt.date(2024, 2, 1), "Lee")
 
