@@ -1,12 +1,16 @@
 """Document quality rules whose cutoffs follow the corpus.
 
 A first pass measures every text with DataFrame functions.  Quantile sketches of
-the measures are built per language and source; sketches merge, so groups with
-few documents use the sketch of their language, and small languages that of the
-whole corpus.  A measure fails when it lies beyond its group's median by more
-than ``SPREADS`` times the distance from the lowest tenth to the median, and by
-at least a stated margin, so that a group of equal documents rejects none of
-them.  The cutoffs are joined to the measures and decide.
+the measures are built per language and source, and merged into those of the
+languages and of the corpus.  The highest value a group accepts is its median
+plus ``SPREADS`` times the distance from there to its upper fifth.  The cutoffs of
+a small group lean on its language, and those of a small language on the corpus,
+by weight, so that no size of a group changes its rule at once.
+
+A text fails if it lies beyond a cutoff by more than chance explains: a share of
+few characters or lines says little, so its count is first lowered by ``CHANCE``
+standard deviations.  Repeated words are left to the fixed rule: in most groups
+few texts repeat anything, so no quantile tells a refrain from a fault.
 
 Null, empty and blank texts have no words and fail the fixed rules.  A null
 language or source is a group of its own.  Repeated rows give repeated results.
@@ -24,9 +28,12 @@ BLANK = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
 SPREADS = 6.0
-MIN_GROUP = 200
-# Least distance from the median at which a measure can fail.
-MARGINS = {"symbol_share": 0.05, "repeat_share": 0.3, "dup_line_share": 0.5, "upper_share": 0.3, "word_length": 4.0}
+CHANCE = 4.0
+# Documents of the next larger group that weigh on a group's cutoffs.
+LEANING = 20
+# Measures as a count and what it is a share of.
+MEASURES = {"symbols": ("n_symbols", "word_chars"), "capitals": ("n_upper", "word_chars"),
+            "repeated_lines": ("n_dup_lines", "n_lines"), "word_length": ("word_chars", "n_words")}
 
 
 def _count_of(characters: str) -> Column:
@@ -58,43 +65,47 @@ def measure(documents: DataFrame) -> DataFrame:
         _count_of("ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_upper"))
 
 
-def _share(part: str, whole: str) -> Column:
-    return F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double")), F.lit(0.0))
+def _share(part: Column, whole: str) -> Column:
+    return F.coalesce(F.try_divide(part.cast("double"), F.col(whole).cast("double")), F.lit(0.0))
+
+
+def _surely(part: str, whole: str) -> Column:
+    """The share that is left when the count is lowered by what chance may add."""
+    return _share(F.pow(F.greatest(F.sqrt(part) - CHANCE / 2, F.lit(0.0)), 2), whole)
 
 
 def _cutoffs(measures: DataFrame) -> DataFrame:
     """The highest accepted value of each measure by language and source."""
-    own = measures.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MARGINS])
+    own = measures.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *[
+        F.kll_sketch_agg_double(_share(F.col(part), whole)).alias(m) for m, (part, whole) in MEASURES.items()])
 
     def merged(*keys: str) -> DataFrame:
         out = own.groupBy(*keys) if keys else own.groupBy()
-        return out.agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MARGINS])
+        return out.agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
+
+    def limit(sketch: Column) -> Column:
+        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.8))
+        return middle + SPREADS * (upper - middle)
 
-    def limit(sketch: Column, margin: float) -> Column:
-        low, mid = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5))
-        return mid + F.greatest(F.lit(margin), SPREADS * (mid - low))
+    def leaning(group: str, m: str, on: Column) -> Column:
+        n = F.col(f"{group}.n")
+        return (n * limit(F.col(f"{group}.{m}")) + LEANING * on) / (n + LEANING)
 
     by_lang, of_all = merged("lang").alias("l"), merged().first()  # one row of a few kilobytes
     joined = own.alias("o").join(by_lang, F.col("o.lang").eqNullSafe(F.col("l.lang")))
     return joined.select("o.lang", "o.source", *[
-        limit(F.when(F.col("o.n") >= MIN_GROUP, F.col(f"o.{m}")).when(F.col("l.n") >= MIN_GROUP, F.col(f"l.{m}"))
-              .otherwise(F.lit(of_all[m]).cast("binary")), margin).alias(f"{m}_limit") for m, margin in MARGINS.items()])
+        leaning("o", m, leaning("l", m, limit(F.lit(of_all[m]).cast("binary")))).alias(m) for m in MEASURES])
 
 
 def apply_rules(documents: DataFrame) -> DataFrame:
     """Measures of every document, whether it fails the fixed rules
     (``base_failed``) and whether it is ``kept``."""
-    counts = written(measure(documents), "quality_measures")
-    measures = counts.withColumns({
-        "symbol_share": _share("n_symbols", "word_chars"), "repeat_share": _share("n_repeat_words", "n_words"),
-        "dup_line_share": _share("n_dup_lines", "n_lines"), "upper_share": _share("n_upper", "word_chars"),
-        "word_length": _share("word_chars", "n_words")})
+    measures = written(measure(documents), "quality_measures")
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     cutoffs = _cutoffs(measures).alias("c")
     within = F.lit(True)
-    for m in MARGINS:
-        within = within & (F.col(f"m.{m}") <= F.col(f"c.{m}_limit"))
+    for m, (part, whole) in MEASURES.items():
+        within = within & (_surely(part, whole) <= F.col(f"c.{m}"))
     joined = measures.alias("m").join(cutoffs, F.col("m.lang").eqNullSafe(F.col("c.lang"))
                                       & F.col("m.source").eqNullSafe(F.col("c.source")), "left")
     return joined.select("m.doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",

@@ -185,6 +185,23 @@ def test_quality_measures(documents, nothing, rows):
     assert quality_rules.apply_rules(nothing).count() == 0
 
 
+def test_groups_judge_the_same_text_by_their_own_measure(spark):
+    rng = random.Random(4)
+
+    def text(share):
+        return " ".join("".join(rng.choices("abcdefg") + rng.choices("hij#", [1, 1, 1, 3 * share / (1 - share)], k=4)) for _ in range(80))
+
+    # made-up sources: formulas are full of symbols, letters have none
+    rows = [(i, "en", "formulas", text(rng.uniform(0.1, 0.3))) for i in range(300)]
+    rows += [(i, "en", "letters", text(0)) for i in range(300, 600)]
+    same = text(0.25)
+    rows += [(600, "en", "formulas", same), (601, "en", "letters", same), (602, "en", "letters", text(0) + " # # #"), (603, None, None, same)]
+    out = found(quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")))
+    assert all(out[i]["kept"] for i in range(600))
+    assert [out[i]["kept"] for i in (600, 601, 602)] == [True, False, True]
+    assert not any(out[i]["base_failed"] for i in (600, 601, 602, 603))
+
+
 def test_benchmark_items_in_documents(spark, documents, nothing, rows):
     rng, texts = random.Random(9), [t or "" for _, t in rows]
     items = [(k, " ".join(texts[k].replace("a", "A").split()[5:5 + rng.randint(3, 40)])) for k in range(20)] + [(90, None), (91, "")]
