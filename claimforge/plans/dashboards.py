@@ -115,19 +115,24 @@ def queue_depth_by_minute(spark: SparkSession, base: str, start=None, end=None)
     return out.filter(between_inclusive("minute", start, end))
 
 
-def scaling_oscillation(spark: SparkSession, base: str, window_minutes: int = 30) -> DataFrame:
-    """Resources whose last four scaling recommendations alternate up/down
-    within ``window_minutes`` — a sign that thresholds are too tight."""
-    from claimforge.plans.ml import scaling_recommendations
-    r = scaling_recommendations(spark, base)
+def oscillations(changes: DataFrame, window_minutes: int) -> DataFrame:
+    """Scaling changes that end a run of four alternating ones within the window."""
     w = Window.partitionBy("service_name", "resource").orderBy("tick")
     a = [F.lag("action", k).over(w) for k in (1, 2, 3)]
-    t3 = F.lag("tick", 3).over(w)
-    alt = (F.col("action") != a[0]) & (a[0] != a[1]) & (a[1] != a[2])
-    x = r.select("service_name", "resource", "tick", "action", alt.alias("_alt"),
-                 (seconds_between(t3, "tick") <= window_minutes * 60).alias("_close"))
-    return x.filter(F.col("_alt") & F.col("_close")).select("service_name", "resource",
-                                                            F.col("tick").alias("detected_at"), "action")
+    turned = (F.col("action") != a[0]) & (a[0] != a[1]) & (a[1] != a[2])
+    near = seconds_between(F.lag("tick", 3).over(w), "tick") <= window_minutes * 60
+    x = changes.select("service_name", "resource", F.col("tick").alias("detected_at"), "action", (turned & near).alias("_found"))
+    return x.filter("_found").drop("_found")
+
+
+def scaling_oscillation(spark: SparkSession, base: str, window_minutes: int = 60) -> DataFrame:
+    """Resources whose last four scaling recommendations alternate up/down
+    within ``window_minutes`` — a sign that thresholds are too tight.
+
+    Rests between changes stretch four of them over 35 minutes at least when
+    the last one scales down, so the window has to be longer than that."""
+    from claimforge.plans.ml import scaling_recommendations
+    return oscillations(scaling_recommendations(spark, base), window_minutes)
 
 
 # The results stated in SQL (DuckDB) for the default parameters.

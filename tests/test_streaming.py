@@ -2,6 +2,7 @@
 do not double count.  Inputs are split into several files so that the
 streams run several micro-batches."""
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -13,6 +14,7 @@ from claimforge.operators.dedup import unique_events
 from claimforge.plans import jobs
 from claimforge.streaming import events as sev
 from claimforge.streaming import intake
+from tests.tables import NOON, table
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +67,15 @@ def test_event_dedup_emits_each_id_once(spark, split_base, tmp_path):
     assert got.select("event_id", "ingested_at").exceptAll(first).count() == 0
 
 
+def test_a_repeat_after_weeks_is_not_emitted_again(spark, tmp_path):
+    for day, ids in enumerate([(1, 2), (3,), (1, 4)]):
+        at = NOON + dt.timedelta(days=15 * day)
+        rows = [{"event_id": i, "event_type": "claim_failed", "event_ts": at, "ingested_at": at} for i in ids]
+        table(spark, "claim_events", rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/claim_events.parquet")
+    got = sev.stream_event_dedup(spark, str(tmp_path), out_dir=str(tmp_path / "out")).collect()
+    assert sorted((r["event_id"], (r["ingested_at"] - NOON).days) for r in got) == [(1, 0), (2, 0), (3, 15), (4, 30)]
+
+
 def test_claim_status_equals_batch(spark, split_base, tmp_path):
     got = sev.stream_claim_status(spark, split_base, out_dir=str(tmp_path / "s"))
     e = unique_events(spark.read.parquet(f"{split_base}/claim_events.parquet")).filter("claim_id IS NOT NULL")
