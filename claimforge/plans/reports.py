@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimforge.functions import pct, seconds_between, trunc_ts, floor_minutes
-from claimforge.operators.pricing import fee_schedule
+from claimforge.operators.pricing import fee_schedule, with_fee_schedule
 from claimforge.plans.params import (as_of_date, as_of_ts, between_inclusive, midnight,
                                      minus_months, optional_eq, ts_lit)
 from claimforge.sources.tables import Tables, small
@@ -252,28 +252,22 @@ def revenue_analytics_daily(spark: SparkSession, base: str, as_of=None) -> DataF
     t = Tables(spark, base)
     c = t.claims
     d = as_of_date(as_of, c, "created_at")
-    lines = t.claim_lines
-    parts = rvu_parts_per_claim(lines, t.rvu_data, d)
-    procs = (lines.filter(F.col("procedure_code").isNotNull())
-             .select(F.col("claim_id").alias("_pc"), "procedure_code").distinct())
-    j = c.join(parts, c.id == parts._cid, "left")
-    z = F.lit(0).cast("decimal(8,4)")
     day = F.to_date("created_at")
-    g = (j.groupBy(day.alias("revenue_date"), F.col("insurance_type").alias("payer"))
+    g = (c.groupBy(day.alias("revenue_date"), F.col("insurance_type").alias("payer"))
          .agg(F.count(F.lit(1)).alias("claims"),
               F.sum("total_charges").cast("decimal(22,2)").alias("billed"),
               _dec_sum(F.when(F.col("processing_status") == "completed", F.col("total_charges"))).alias("approved"),
               _dec_sum(F.when(F.col("processing_status") == "failed", F.col("total_charges"))).alias("denied"),
-              F.coalesce(F.sum("_work"), z).cast("decimal(28,4)").alias("work_rvu"),
-              F.coalesce(F.sum("_pe"), z).cast("decimal(28,4)").alias("pe_rvu"),
-              F.coalesce(F.sum("_mp"), z).cast("decimal(28,4)").alias("mp_rvu"),
               F.countDistinct("primary_diagnosis_code").alias("distinct_diagnoses"),
               _status("completed").alias("_completed")))
-    # distinct procedures per (day, payer): distinct (day, payer, code) first
-    cp = (c.select(F.col("id").alias("_id"), day.alias("_d"), F.col("insurance_type").alias("_p"))
-          .join(procs, F.col("_id") == F.col("_pc"), "inner")
-          .groupBy("_d", "_p").agg(F.countDistinct("procedure_code").alias("distinct_procedures")))
-    out = g.join(cp, (g.revenue_date == cp._d) & g.payer.eqNullSafe(cp._p), "left")
+    # lines are counted per day, payer and code before they meet the fee schedule
+    codes = (t.claim_lines.filter(F.col("procedure_code").isNotNull()).select(F.col("claim_id").alias("_cid"), "procedure_code")
+             .join(c.select("id", day.alias("_d"), F.col("insurance_type").alias("_p")), F.col("_cid") == F.col("id"))
+             .groupBy("_d", "_p", "procedure_code").agg(F.count(F.lit(1)).cast("decimal(12,0)").alias("_n")))
+    per = with_fee_schedule(codes, t.rvu_data, d).groupBy("_d", "_p").agg(
+        F.count(F.lit(1)).alias("distinct_procedures"), *[F.sum(F.col(x) * F.col("_n")).alias(x) for x in ("_work", "_pe", "_mp")])
+    out = g.join(per, g.revenue_date.eqNullSafe(per._d) & g.payer.eqNullSafe(per._p), "left").withColumns({
+        name: F.coalesce(F.col(x), F.lit(0)).cast("decimal(28,4)") for name, x in (("work_rvu", "_work"), ("pe_rvu", "_pe"), ("mp_rvu", "_mp"))})
     return out.select("revenue_date", "payer", "claims", "billed", "approved", "denied",
                       "work_rvu", "pe_rvu", "mp_rvu",
                       F.coalesce("distinct_procedures", F.lit(0)).cast("bigint").alias("distinct_procedures"),
