@@ -10,9 +10,9 @@
   layout, batch finalisation, duplicate-submission guard, retention.
 
 A job's outcome frame is computed once, persisted, and fanned out to its
-sinks; each sink is a folder under the job's output root.  Merged targets
-are written as new versions (see ``sources.writers``) so a rerun after a
-stop converges to the same tables.
+sinks; each sink is a folder under the job's output root.  Merged claims and
+lines are kept by month (see ``sources.monthly``), smaller targets as numbered
+versions, so a rerun after a stop converges to the same tables.
 """
 
 from __future__ import annotations
