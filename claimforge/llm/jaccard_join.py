@@ -12,8 +12,13 @@ are frequent in the corpus last and differ by hash within equal frequency:
     ``GROUP`` documents share one, each points at the first instead of at all.
 2.  Pairs found under all orders, and those pointers, join documents into
     neighbourhoods.  Any two similar documents are in the same one.
-3.  Within a neighbourhood all sets are compared exactly, in blocks of bounded
-    size, and every block returns a spanning forest of its links, not all pairs.
+3.  Neighbourhoods can grow with the corpus.  Within each, all sets are compared by
+    a few bits that bound how much two sets differ.  Sets that may be similar
+    join into groups.
+4.  Within a group all sets are compared exactly.
+
+Steps 3 and 4 compare blocks of bounded size, and every block returns a spanning
+forest of its links, not all pairs.  Whole sets are sent only to others of their group.
 
 Nothing is capped: an order decides only where work is done.  Frequencies come
 from a hashed table of fixed size filled from all documents; its collisions can
@@ -27,7 +32,7 @@ and have a null component.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -43,8 +48,9 @@ from claimforge.llm.tables import free_name, slices, written
 
 COUNTERS = 1 << 22
 ORDERS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
-GROUP, BLOCK = 32, 256
+GROUP, BLOCK, WIDE_BLOCK = 32, 256, 1024
 MARKS = (1 << 21) - 9
+FEWEST_BITS, MOST_BITS = 64, 1 << 15
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -87,17 +93,27 @@ def key_of(own: np.ndarray) -> int | None:
     return int(mix(own ^ ORDERS[0]).sum(dtype="u8").view("i8")) if len(own) else None
 
 
+def parities(own: np.ndarray) -> bytes | None:
+    """Whether an odd number of a set's shingles falls on each of its bits, about as many
+    bits as shingles.  Two sets differ in at least as many shingles as bits."""
+    if not len(own):
+        return None
+    bits = min(max(1 << (len(own) - 1).bit_length(), FEWEST_BITS), MOST_BITS)
+    return np.packbits(np.bincount((own % np.uint64(bits)).view("i8"), minlength=bits) & 1 > 0).tobytes()
+
+
 def describe(documents: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``key`` of every document's set, and a ``digest`` of its text."""
+    """``doc_id``, ``n_shingles``, ``key`` and ``parities`` of every document's set, and a ``digest`` of its text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = [shingle_set(t, length) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(key_of, sets), pa.int64()),
-                 batch.column("digest")], names=["doc_id", "n_shingles", "key", "digest"])
+                 pa.array(map(parities, sets), pa.binary()), batch.column("digest")],
+                names=["doc_id", "n_shingles", "key", "parities", "digest"])
 
     return documents.select("doc_id", "text", F.xxhash64("text").alias("digest")).mapInArrow(
-        run, "doc_id long, n_shingles long, key long, digest long")
+        run, "doc_id long, n_shingles long, key long, parities binary, digest long")
 
 
 def prefix_rows(documents: DataFrame, bands: np.ndarray, length: int, percent: int) -> DataFrame:
@@ -185,15 +201,41 @@ def forest(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
         held = np.zeros((len(sets), width), "f4")
         held[rows[inside], column[inside] - start] = 1
         shared += (held @ held.T).astype("i8")
-    linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+    return spanning(ids, 100 * shared >= percent * (sizes[:, None] + sizes - shared))
+
+
+def spanning(ids: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
+    """A link from the first of each group that a symmetric matrix of links joins to every other."""
     np.fill_diagonal(linked, True)
-    label, before = np.arange(len(sets)), None
+    label, before = np.arange(len(ids)), None
     while before is None or (label != before).any():
         before = label
-        label = np.where(linked, label, len(sets)).min(axis=1)
+        label = np.where(linked, label, len(ids)).min(axis=1)
     return [(int(ids[root]), int(ids[i])) for i, root in enumerate(label) if root != i]
 
 
+def possible(ids: np.ndarray, sizes: np.ndarray, bits: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets whose sizes and parities allow them to be similar."""
+    widths, linked = np.array([len(b) for b in bits]), np.zeros((len(ids), len(ids)), bool)
+    rows = {w: np.flatnonzero(widths == w) for w in np.unique(widths)}
+    packed = {w: np.frombuffer(b"".join(bits[i] for i in at), "u1").reshape(len(at), w) for w, at in rows.items()}
+    for few, a in rows.items():
+        for many, b in rows.items():
+            if many < few or not similar_sizes(sizes[a].max(), sizes[b].min(), percent):
+                continue
+            # bits that are equal modulo the smaller width fall together
+            folded = np.bitwise_xor.reduce(packed[many].reshape(len(b), many // few, few), axis=1)
+            apart = np.zeros((len(a), len(b)), "f4")
+            for start in range(0, few, 1024):
+                x, y = (np.unpackbits(p[:, start:start + 1024], axis=1).astype("f4") for p in (packed[few], folded))
+                apart += x.sum(axis=1)[:, None] + y.sum(axis=1) - 2 * (x @ y.T)
+            m, n = sizes[a][:, None], sizes[b]
+            near = (apart * (100 + percent) <= (m + n) * (100 - percent)) & similar_sizes(np.minimum(m, n), np.maximum(m, n), percent)
+            linked[np.ix_(a, b)] = near
+            linked[np.ix_(b, a)] = near.T
+    return spanning(ids, linked)
+
+
 def _marks(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     total = np.zeros(MARKS, "i4")
     for batch in batches:
@@ -201,16 +243,48 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return total
 
 
-def verified(members: DataFrame, classes: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between the sets of each neighbourhood that are similar.
+def placed(members: DataFrame, classes: DataFrame, size: int) -> DataFrame:
+    """``key`` and ``first`` document of every member, its ``component`` and which of its
+    ``blocks`` of about ``size`` sets it is in.
 
     ``members`` holds ``node`` (a set's key) and ``component``, ``classes`` the
     ``first`` document of each key."""
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = members.join(sizes, "component").join(classes, F.col("node") == F.col("key")).select(
+    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+    return members.join(sizes, "component").join(classes, F.col("node") == F.col("key")).select(
         "component", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"), "blocks", "key", "first")
+
+
+def compared(sets: DataFrame, columns: list[str], links: Callable[..., list[tuple[int, int]]]) -> DataFrame:
+    """Links ``a``, ``b`` that ``links`` finds among the sets of every two blocks of a
+    component, given their keys and ``columns``."""
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    meet = sets.select("component", "block", other, "key", *columns).select(
+        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "key", *columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _streamed(batches, "component", "i", "j"):
+            _, _, _, ids, *values = zip(*rows, strict=True)
+            found = links(np.array(ids), *values) if len(ids) > 1 else []
+            if found:
+                a, b = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    key = ["component", "i", "j"]
+    return meet.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, "a long, b long")
+
+
+def candidates(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between the sets of each neighbourhood that may be similar."""
+    found = sets.select("key", F.col("doc_id").alias("first"), "n_shingles", "parities").join(
+        placed(members, classes, WIDE_BLOCK), ["first", "key"])
+    return compared(found, ["n_shingles", "parities"], lambda ids, sizes, bits: possible(ids, np.array(sizes), bits, percent))
+
+
+def verified(members: DataFrame, classes: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between the sets of each group that are similar."""
+    of_group = placed(members, classes, BLOCK)
     # Marks for the documents to compare; another document can share a mark, which the join below sorts out.
-    marked = summed(placed.select("first"), _marks, MARKS) > 0
+    marked = summed(of_group.select("first"), _marks, MARKS) > 0
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -221,22 +295,8 @@ def verified(members: DataFrame, classes: DataFrame, documents: DataFrame, lengt
                                              names=["first", "key", "shingles"])
 
     found = documents.select("doc_id", "text").filter("doc_id is not null").mapInArrow(
-        sets, "first long, key long, shingles binary").join(placed, ["first", "key"])
-    # Each set meets every block of its neighbourhood once.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    meet = found.select("component", "block", other, "key", "shingles").select(
-        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "key", "shingles")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in _streamed(batches, "component", "i", "j"):
-            *_, ids, own = zip(*rows, strict=True)
-            links = forest(np.array(ids), [np.frombuffer(s, "u8") for s in own], percent) if len(ids) > 1 else []
-            if links:
-                a, b = zip(*links, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-    key = ["component", "i", "j"]
-    return meet.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, "a long, b long")
+        sets, "first long, key long, shingles binary").join(of_group, ["first", "key"])
+    return compared(found, ["shingles"], lambda ids, own: forest(ids, [np.frombuffer(s, "u8") for s in own], percent))
 
 
 def _grouped(documents: DataFrame, length: int, percent: int) -> DataFrame:
@@ -247,7 +307,8 @@ def _grouped(documents: DataFrame, length: int, percent: int) -> DataFrame:
     sets = written(describe(documents, length), "shingle_sets")
     classes = sets.filter("doc_id is not null and key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
     prefix = prefix_rows(documents.filter("doc_id is not null"), bands, length, percent)
-    linked = components(verified(components(neighbours(prefix, percent)), classes, documents, length, percent))
+    groups = components(candidates(components(neighbours(prefix, percent)), classes, sets, percent))
+    linked = components(verified(groups, classes, documents, length, percent))
     joined = classes.join(linked, F.col("key") == F.col("node"), "left").select(
         "key", "first", F.coalesce("component", "key").alias("component"))
     smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))

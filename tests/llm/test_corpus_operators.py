@@ -242,6 +242,7 @@ def test_repeated_passages_are_removed(documents, nothing, rows):
 @pytest.mark.parametrize("group, block", [(32, 256), (2, 3)])
 def test_near_duplicates(documents, nothing, rows, monkeypatch, group, block, length, percent):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    monkeypatch.setattr(jaccard_join, "WIDE_BLOCK", block)
     monkeypatch.setattr(jaccard_join, "GROUP", group)
     out, sets = found(jaccard_join.near_duplicates(documents, length, percent)), {}
     for i, text in rows:
@@ -267,6 +268,33 @@ def test_very_long_sets_link_at_exactly_the_limit():
     assert jaccard_join.forest(np.array([5, 6]), [sets[0], np.concatenate([sets[1], two[:1] + np.uint64(1 << 50)])], 85) == []
 
 
+def test_only_sets_that_may_be_similar_are_compared_whole(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "GROUP", 4)
+    compare, compared = jaccard_join.verified, []
+
+    def verified(members, *rest):
+        compared.append(members.count())
+        return compare(members, *rest)
+
+    monkeypatch.setattr(jaccard_join, "verified", verified)
+    # Made-up texts: any two share 111 of 149 shingles, enough for one neighbourhood; the last two differ in one word.
+    shared = " ".join(f"w{k}" for k in range(114))
+    texts = [" ".join([shared, *(f"own{i}x{k}" for k in range(19))]) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[-1] + " end"])), "doc_id long, text string")
+    out = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(docs, 4, 85).collect()}
+    assert out == {**{i: i for i in range(60)}, 60: 59}
+    assert compared == [2]
+
+
+def test_parities_never_part_similar_sets():
+    rng = np.random.default_rng(5)
+    for size in (1, 7, 63, 64, 65, 130, 1030, 70_000):
+        whole = rng.integers(0, 1 << 63, size).astype("u8")
+        sets = [whole, whole[:-(-85 * size // 100)], rng.integers(0, 1 << 63, size).astype("u8")]
+        links = jaccard_join.possible(np.arange(3), np.array([len(s) for s in sets]), [jaccard_join.parities(s) for s in sets], 85)
+        assert (0, 1) in links and (size < 10 or len(links) == 1)
+
+
 def test_pipeline_drops_copies_with_a_few_changed_words(spark):
     import corpus_pipeline
     words = [f"w{i}" for i in range(96)]
