@@ -13,7 +13,7 @@ from claimforge.streaming.common import read_sink, read_stream, run_available_no
 
 
 def stream_claim_intake(spark: SparkSession, base: str, as_of=None, out_dir: str | None = None,
-                        max_files: int | None = 1) -> DataFrame:
+                        max_files: int | None = None) -> DataFrame:
     """Read claims as a stream; each micro-batch's pending claims go through
     the claims job (static lines and fee schedule), upserting its claims and
     lines and appending failures under the batch's own folder.  Progress is

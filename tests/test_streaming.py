@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimforge.operators.dedup import unique_events
 from claimforge.plans import jobs
 from claimforge.streaming import events as sev
-from claimforge.streaming import intake
+from claimforge.streaming import intake, security
 from tests.tables import NOON, table
 
 
@@ -40,7 +40,7 @@ def _same(a, b, keys):
 
 
 def test_windowed_counts_equal_batch(spark, split_base, tmp_path):
-    got = sev.stream_windowed_counts(spark, split_base, out_dir=str(tmp_path / "w"))
+    got = sev.stream_windowed_counts(spark, split_base, out_dir=str(tmp_path / "w"), max_files=1)
     e = unique_events(spark.read.parquet(f"{split_base}/claim_events.parquet"))
     want = e.groupBy(F.window("event_ts", "5 minutes").alias("w"), "event_type").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("claim_id").alias("claims")).select(
@@ -50,17 +50,17 @@ def test_windowed_counts_equal_batch(spark, split_base, tmp_path):
 
 def test_live_counters_equal_batch_and_restart(spark, split_base, tmp_path):
     out = str(tmp_path / "lc")
-    got = sev.stream_live_counters(spark, split_base, out_dir=out)
+    got = sev.stream_live_counters(spark, split_base, out_dir=out, max_files=1)
     e = unique_events(spark.read.parquet(f"{split_base}/claim_events.parquet")).filter(
         F.col("event_type").isin(*sev.LIVE_TYPES))
     want = e.groupBy("event_type").agg(F.count(F.lit(1)).alias("total"), F.max("event_ts").alias("last_event_ts"))
     _same(got, want, ["event_type"])
-    again = sev.stream_live_counters(spark, split_base, out_dir=out)
+    again = sev.stream_live_counters(spark, split_base, out_dir=out, max_files=1)
     _same(again, want, ["event_type"])
 
 
 def test_event_dedup_emits_each_id_once(spark, split_base, tmp_path):
-    got = sev.stream_event_dedup(spark, split_base, out_dir=str(tmp_path / "d"))
+    got = sev.stream_event_dedup(spark, split_base, out_dir=str(tmp_path / "d"), max_files=1)
     src = spark.read.parquet(f"{split_base}/claim_events.parquet")
     assert got.count() == got.select("event_id").distinct().count() == src.select("event_id").distinct().count()
     first = unique_events(src).select("event_id", "ingested_at")
@@ -72,12 +72,12 @@ def test_a_repeat_after_weeks_is_not_emitted_again(spark, tmp_path):
         at = NOON + dt.timedelta(days=15 * day)
         rows = [{"event_id": i, "event_type": "claim_failed", "event_ts": at, "ingested_at": at} for i in ids]
         table(spark, "claim_events", rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/claim_events.parquet")
-    got = sev.stream_event_dedup(spark, str(tmp_path), out_dir=str(tmp_path / "out")).collect()
+    got = sev.stream_event_dedup(spark, str(tmp_path), out_dir=str(tmp_path / "out"), max_files=1).collect()
     assert sorted((r["event_id"], (r["ingested_at"] - NOON).days) for r in got) == [(1, 0), (2, 0), (3, 15), (4, 30)]
 
 
 def test_claim_status_equals_batch(spark, split_base, tmp_path):
-    got = sev.stream_claim_status(spark, split_base, out_dir=str(tmp_path / "s"))
+    got = sev.stream_claim_status(spark, split_base, out_dir=str(tmp_path / "s"), max_files=1)
     e = unique_events(spark.read.parquet(f"{split_base}/claim_events.parquet")).filter("claim_id IS NOT NULL")
     want = e.groupBy("claim_id").agg(F.max(F.struct("event_ts", "event_id", "event_type", "stage")).alias("m"),
                                      F.count(F.lit(1)).alias("events")).select(
@@ -87,7 +87,7 @@ def test_claim_status_equals_batch(spark, split_base, tmp_path):
 
 
 def test_metric_windows_equal_batch(spark, split_base, tmp_path):
-    got = sev.stream_metric_windows(spark, split_base, out_dir=str(tmp_path / "m"))
+    got = sev.stream_metric_windows(spark, split_base, out_dir=str(tmp_path / "m"), max_files=1)
     m = spark.read.parquet(f"{split_base}/performance_metrics.parquet").dropDuplicates(["id"])
     v = F.col("metric_value").cast("double")
     want = m.groupBy("service_name", "metric_name", F.window("recorded_at", "1 minute").start.alias("window_start")).agg(
@@ -96,7 +96,7 @@ def test_metric_windows_equal_batch(spark, split_base, tmp_path):
 
 
 def test_claim_intake_equals_claims_job(spark, split_base, tmp_path):
-    got = intake.stream_claim_intake(spark, split_base, out_dir=str(tmp_path / "i"))
+    got = intake.stream_claim_intake(spark, split_base, out_dir=str(tmp_path / "i"), max_files=1)
     want = jobs.process_claims(spark, split_base, write=False)
     _same(got, want, ["id"])
     assert got.count() == got.select("id").distinct().count()
@@ -104,9 +104,9 @@ def test_claim_intake_equals_claims_job(spark, split_base, tmp_path):
 
 def test_claim_intake_replay_does_not_duplicate_failures(spark, split_base, tmp_path):
     out = str(tmp_path / "ir")
-    first = intake.stream_claim_intake(spark, split_base, out_dir=out)
+    first = intake.stream_claim_intake(spark, split_base, out_dir=out, max_files=1)
     failed_once = spark.read.parquet(f"{out}/output/sinks/failed_claims").count()
-    again = intake.stream_claim_intake(spark, split_base, out_dir=out)
+    again = intake.stream_claim_intake(spark, split_base, out_dir=out, max_files=1)
     assert again.count() == first.count()
     assert spark.read.parquet(f"{out}/output/sinks/failed_claims").count() == failed_once
     assert failed_once == first.filter("outcome = 'failed'").count()
@@ -114,13 +114,27 @@ def test_claim_intake_replay_does_not_duplicate_failures(spark, split_base, tmp_
 
 def test_stream_lockout_equals_batch(spark, sf001, tmp_path_factory, tmp_path):
     from claimforge.plans import audit
-    from claimforge.streaming import security
     base = tmp_path_factory.mktemp("audit_split")
     table = pq.read_table(f"{sf001}/audit_logs.parquet").sort_by([("created_at", "ascending"), ("id", "ascending")])
     os.makedirs(base / "audit_logs.parquet")
     n = table.num_rows
     for i in range(3):
         pq.write_table(table.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3), base / "audit_logs.parquet" / f"p{i}.parquet")
-    got = security.stream_login_lockout(spark, str(base), out_dir=str(tmp_path / "lk"))
+    got = security.stream_login_lockout(spark, str(base), out_dir=str(tmp_path / "lk"), max_files=1)
     want = audit.login_lockout(spark, sf001)
     _same(got, want, ["user_id", "locked_at"])
+
+
+def newest_first(spark, base, name, days):
+    """A table of one file per day, the newest written first."""
+    for rows in days:
+        table(spark, name, rows).coalesce(1).write.mode("append").parquet(f"{base}/{name}.parquet")
+    return str(base)
+
+
+def test_claims_that_wait_in_many_files_are_one_batch(spark, tmp_path):
+    newest_first(spark, tmp_path, "claims", [[{"id": i, "claim_id": f"C{i}"}] for i in range(4)])
+    newest_first(spark, tmp_path, "claim_lines", [[{"claim_id": i} for i in range(4)]])
+    newest_first(spark, tmp_path, "rvu_data", [[{}]])
+    assert intake.stream_claim_intake(spark, str(tmp_path), out_dir=str(tmp_path / "out")).count() == 4
+    assert len(os.listdir(tmp_path / "out/output/outcomes")) == 1
