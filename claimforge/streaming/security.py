@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,29 +29,30 @@ STATE_SCHEMA = "times array<timestamp_ntz>, prev_attempts long"
 
 def _lockout_fn(attempts: int, minutes: int):
     span = dt.timedelta(minutes=minutes)
+    width = np.timedelta64(span)
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user = key[0]
         if state.hasTimedOut:
             state.remove()
             return
-        times, prev = [], None
+        earlier, prev = np.array([], "M8[us]"), None
         if state.exists:
             saved, prev = state.get
-            times = list(saved or [])
+            earlier = np.sort(np.array(saved or [], "M8[us]"))
         rows = pd.concat(list(pdfs)).sort_values(["created_at", "id"], kind="mergesort")
-        out = []
-        for t in rows["created_at"]:
-            t = pd.Timestamp(t).to_pydatetime()
-            times = [x for x in times if x > t - span] + [t]
-            n = sum(1 for x in times if x <= t)
-            if n >= attempts and (prev is None or prev < attempts):
-                out.append((user, t, n, t + span))
-            prev = n
-        state.update((times, prev))
-        last = max(times) if times else None
-        if last is not None:
-            state.setTimeoutTimestamp(int((last + span - dt.datetime(1970, 1, 1)).total_seconds() * 1000) + 1)
+        times = rows["created_at"].to_numpy("M8[us]")
+        # failures up to each one, less those that have left its window
+        counts = np.arange(1, len(times) + 1) - np.searchsorted(times, times - width, "right")
+        counts += np.searchsorted(earlier, times, "right") - np.searchsorted(earlier, times - width, "right")
+        before = np.concatenate([[0 if prev is None else prev], counts[:-1]])
+        out = [(user, t, n, t + span) for t, n in ((times[i].item(), int(counts[i]))
+                                                   for i in np.flatnonzero((counts >= attempts) & (before < attempts)))]
+        held = np.concatenate([earlier, times])
+        held = held[held > times[-1] - width]
+        state.update((held.tolist(), int(counts[-1])))
+        due = int((held.max().item() + span - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs()) + 1)
         yield pd.DataFrame(out, columns=["user_id", "locked_at", "attempts", "locked_until"])
 
     return fn
@@ -58,7 +60,7 @@ def _lockout_fn(attempts: int, minutes: int):
 
 def stream_login_lockout(spark: SparkSession, base: str, attempts: int = 5, minutes: int = 30,
                          watermark: str = "1 hour", out_dir: str | None = None,
-                         max_files: int | None = 1) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     """Emit the moments when a user reaches ``attempts`` failed logins
     within ``minutes`` (the start of each lockout), continuously."""
     out, ck = stream_dirs(spark, "stream_login_lockout", out_dir)

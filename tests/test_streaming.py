@@ -132,6 +132,15 @@ def newest_first(spark, base, name, days):
     return str(base)
 
 
+def test_a_backlog_of_logins_locks_out_whatever_the_order_of_its_files(spark, tmp_path):
+    days = [[{"id": 10 * day + i, "user_id": user, "action_type": "LOGIN_FAILED", "created_at": NOON + dt.timedelta(days=-day, minutes=i)}
+             for i in range(7)] for day, user in enumerate("abca")]
+    got = security.stream_login_lockout(spark, newest_first(spark, tmp_path, "audit_logs", days), out_dir=str(tmp_path / "out")).collect()
+    at = dt.timedelta(minutes=4)
+    assert sorted((r["user_id"], r["locked_at"], r["attempts"]) for r in got) == [
+        ("a", NOON - dt.timedelta(days=3) + at, 5), ("a", NOON + at, 5), ("b", NOON - dt.timedelta(days=1) + at, 5), ("c", NOON - dt.timedelta(days=2) + at, 5)]
+
+
 def test_claims_that_wait_in_many_files_are_one_batch(spark, tmp_path):
     newest_first(spark, tmp_path, "claims", [[{"id": i, "claim_id": f"C{i}"}] for i in range(4)])
     newest_first(spark, tmp_path, "claim_lines", [[{"claim_id": i} for i in range(4)]])
