@@ -132,6 +132,17 @@ def newest_first(spark, base, name, days):
     return str(base)
 
 
+@pytest.mark.parametrize("stream, count", [
+    (sev.stream_metric_windows, "sum(samples)")])
+def test_a_backlog_is_counted_whole_whatever_the_order_of_its_files(spark, tmp_path, stream, count):
+    times = [NOON - dt.timedelta(days=40 * i) for i in range(4)]
+    newest_first(spark, tmp_path, "claim_events", [
+        [{"event_id": i, "claim_id": i, "event_type": "claim_failed", "event_ts": t, "ingested_at": t}] for i, t in enumerate(times)])
+    newest_first(spark, tmp_path, "performance_metrics", [
+        [{"id": i, "service_name": "s", "metric_name": "m", "metric_value": 1, "recorded_at": t, "received_at": t}] for i, t in enumerate(times)])
+    assert stream(spark, str(tmp_path), out_dir=str(tmp_path / "out")).selectExpr(count).first()[0] == 4
+
+
 def test_a_backlog_of_logins_locks_out_whatever_the_order_of_its_files(spark, tmp_path):
     days = [[{"id": 10 * day + i, "user_id": user, "action_type": "LOGIN_FAILED", "created_at": NOON + dt.timedelta(days=-day, minutes=i)}
              for i in range(7)] for day, user in enumerate("abca")]
