@@ -134,7 +134,8 @@ def newest_first(spark, base, name, days):
 
 @pytest.mark.parametrize("stream, count", [
     (sev.stream_metric_windows, "sum(samples)"), (sev.stream_windowed_counts, "sum(events)"),
-    (sev.stream_live_counters, "sum(total)"), (sev.stream_claim_status, "sum(events)")])
+    (sev.stream_live_counters, "sum(total)"), (sev.stream_claim_status, "sum(events)"),
+    (sev.stream_sliding_rates, "sum(failed) / 5")])
 def test_a_backlog_is_counted_whole_whatever_the_order_of_its_files(spark, tmp_path, stream, count):
     times = [NOON - dt.timedelta(days=40 * i) for i in range(4)]
     newest_first(spark, tmp_path, "claim_events", [
