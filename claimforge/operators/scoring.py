@@ -44,18 +44,21 @@ def hash_bucket(c, n: int) -> Column:
 
 
 def line_rollup(lines: DataFrame) -> DataFrame:
-    """Per-claim statistics of the (already deduplicated) lines."""
+    """Per-claim statistics of the (already deduplicated) lines.
+
+    Distinct values are counted as sets, since a claim's lines are few: several
+    distinct counts would copy every line for each and hold all copies in memory."""
     ch = F.coalesce(F.col("charge_amount"), F.lit(0)).cast("double")
     units = F.coalesce(F.col("units"), F.lit(1))
     return lines.groupBy(F.col("claim_id").alias("_rc")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg(ch).alias("_avg"), F.max(ch).alias("_max"), F.min(ch).alias("_min"),
         F.stddev_pop(ch).alias("_std"), F.var_pop(ch).alias("_var"),
-        F.countDistinct(F.coalesce("procedure_code", F.lit(""))).alias("_uniq"),
+        F.size(F.collect_set(F.coalesce("procedure_code", F.lit("")))).cast("bigint").alias("_uniq"),
         F.max(surgery_code("procedure_code").cast("int")).alias("_surg"),
         F.count_if(surgery_code("procedure_code")).alias("_surg_n"),
         F.sum(units).alias("_units"),
-        F.countDistinct("rendering_provider_npi").alias("_rend"))
+        F.size(F.collect_set("rendering_provider_npi")).cast("bigint").alias("_rend"))
 
 
 # Line columns the features read (also the tie-break order among copies).

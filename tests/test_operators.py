@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimforge.operators.dedup import latest_lines, latest_per_key
 from claimforge.operators.pricing import modifier_factor, payer_conversion_factor
+from claimforge.operators.scoring import line_rollup
 from claimforge.operators.timeline import previous_value, row_blocks, running_max, time_frames, trailing_count, with_time
 
 D = decimal.Decimal
@@ -173,3 +174,11 @@ def test_time_frames_equal_a_plain_replay(spark):
         return seen[-1] if seen else None
 
     assert got == {r[0]: (total(r, 5), total(r, 60), known(r)) for r in rows}
+
+
+def test_line_rollup_counts_distinct_values_without_copying_lines(spark):
+    lines = spark.createDataFrame([(1, "a", "x", 1, 2), (1, "a", None, 1, 2), (1, None, "y", 1, 2), (2, None, None, 1, 2)],
+                                  "claim_id long, procedure_code string, rendering_provider_npi string, units int, charge_amount int")
+    out = line_rollup(lines)
+    assert {r["_rc"]: (r["_n"], r["_uniq"], r["_rend"]) for r in out.collect()} == {1: (3, 2, 2), 2: (1, 1, 0)}
+    assert "Expand" not in out._jdf.queryExecution().executedPlan().toString()
