@@ -124,6 +124,9 @@ def eigen(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         x = x + x @ step
         if np.abs(step).max() < 1e-17:
             break
+    # Very close eigenvalues can leave the last step short of orthogonal.
+    for _ in range(3):
+        x = x + x @ _state(a, x)[0] / 2
     values = _state(a, x)[2]
     order = np.argsort(-values)
     return (values[order] * scale).astype("f8"), x[:, order].astype("f8")
