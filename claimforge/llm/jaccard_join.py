@@ -3,15 +3,16 @@
 Two documents link when their sets of shingles (runs of ``length`` words) have a
 Jaccard similarity of at least ``percent`` / 100.  Equal sets are one class, known by a hash of the set.
 
-Candidates pass several prefix filters.  If all shingles are put in any fixed
-order, two similar sets share one among the first few of each (the prefix), so a
-pair must do so under every order.  The orders used here all place shingles that
-are frequent in the corpus last and differ by hash within equal frequency:
+Candidates pass a prefix filter.  All shingles are put in one order, which places
+those that are frequent in the corpus last and goes by hash within equal frequency.
+Two similar sets share a shingle among the first few of each (the prefix).  A single
+one is shared by ever more unrelated texts as a corpus grows, so a longer prefix is
+taken, in which similar sets share two shingles with no other of either set between them:
 
-1.  Per order, documents that share a prefix shingle pair up.  Where more than
+1.  Documents that share such a pair of prefix shingles link.  Where more than
     ``GROUP`` documents share one, each points at the first instead of at all.
-2.  Pairs found under all orders, and those pointers, join documents into
-    neighbourhoods.  Any two similar documents are in the same one.
+2.  These links join documents into neighbourhoods.  Any two similar documents are
+    in the same one.
 3.  Neighbourhoods can grow with the corpus.  Within each, all sets are compared by
     a few bits that bound how much two sets differ.  Sets that may be similar
     join into groups.
@@ -20,9 +21,9 @@ are frequent in the corpus last and differ by hash within equal frequency:
 Steps 3 and 4 compare blocks of bounded size, and every block returns a spanning
 forest of its links, not all pairs.  Whole sets are sent only to others of their group.
 
-Nothing is capped: an order decides only where work is done.  Frequencies come
+Nothing is capped: the order decides only where work is done.  Frequencies come
 from a hashed table of fixed size filled from all documents; its collisions can
-change an order, which stays the same for all documents, but no result.
+change the order, which stays the same for all documents, but no result.
 
 Texts without words, and null texts, have the empty set and link with nothing.
 With fewer words than a shingle the whole sequence is the only shingle.  Rows that
@@ -47,7 +48,7 @@ from claimforge.llm.shingles import mix, windows, word_hashes
 from claimforge.llm.tables import free_name, slices, written
 
 COUNTERS = 1 << 22
-ORDERS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
+SEED = np.uint64(0x9E3779B97F4A7C15)
 GROUP, BLOCK, WIDE_BLOCK = 32, 256, 1024
 MARKS = (1 << 21) - 9
 FEWEST_BITS, MOST_BITS = 64, 1 << 15
@@ -80,17 +81,26 @@ def bands_of(counts: np.ndarray) -> np.ndarray:
     return np.minimum(2 * bands, 63).astype("u1")
 
 
-def prefixes(own: np.ndarray, bands: np.ndarray, percent: int) -> list[np.ndarray]:
-    """The first shingles of a set under each order, as many as two similar sets need."""
-    size = len(own) - -(-percent * len(own) // 100) + 1
-    band = bands[own % COUNTERS].astype("u8") << np.uint64(58)
-    return [own[np.argpartition(band | mix(own ^ seed) >> np.uint64(6), size - 1)[:size]] if len(own) else own
-            for seed in ORDERS]
+def prefix(own: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of every two neighbours among the first shingles of a set; two different
+    sets that are similar share one.
+
+    Say the sets differ in u shingles of this one and v of the other.  These cut the
+    shared ones into at most u + v + 1 runs, and while all runs are single the first
+    longer one ends by place 2u + v + 2, which is within the prefix.  Up to two thirds of
+    similarity all runs can be single; there the prefix shingles stand alone."""
+    if 100 * len(own) < percent * (len(own) + 1):  # one shingle more or less is too much
+        return own[:0]
+    run = 2 if 3 * percent > 200 else 1
+    size = min(run * (100 - percent) * len(own) // 100 + run, len(own))
+    place = bands[own % COUNTERS].astype("u8") << np.uint64(58) | mix(own ^ SEED) >> np.uint64(6)
+    first = np.argpartition(place, size - 1)[:size]
+    return windows(own[first[np.argsort(place[first])]], run)
 
 
 def key_of(own: np.ndarray) -> int | None:
     """A hash that identifies a set; none for the empty one."""
-    return int(mix(own ^ ORDERS[0]).sum(dtype="u8").view("i8")) if len(own) else None
+    return int(mix(own ^ SEED).sum(dtype="u8").view("i8")) if len(own) else None
 
 
 def parities(own: np.ndarray) -> bytes | None:
@@ -117,8 +127,8 @@ def describe(documents: DataFrame, length: int) -> DataFrame:
 
 
 def prefix_rows(documents: DataFrame, bands: np.ndarray, length: int, percent: int) -> DataFrame:
-    """``shingle`` (its lowest bits name the order), ``n_shingles`` and ``key`` for
-    every prefix shingle; a task leaves out sets that it has met before."""
+    """``shared`` (a hash of prefix shingles), ``n_shingles`` and ``key`` for all that
+    similar sets may share; a task leaves out sets that it has met before."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = set()
         for batch in slices(batches, "text"):
@@ -128,16 +138,15 @@ def prefix_rows(documents: DataFrame, bands: np.ndarray, length: int, percent: i
                 key = key_of(own)
                 if key is not None and key not in met:
                     met.add(key)
-                    for order, first in enumerate(prefixes(own, bands, percent)):
-                        found.append((first & ~np.uint64(3) | np.uint64(order), len(own), key))
+                    found.append((prefix(own, bands, percent), len(own), key))
             if found:
-                shingles, sizes, keys = zip(*found, strict=True)
-                counts = [len(s) for s in shingles]
+                shared, sizes, keys = zip(*found, strict=True)
+                counts = [len(s) for s in shared]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(shingles).view("i8")), pa.array(np.repeat(np.array(sizes, "i4"), counts)),
-                     pa.array(np.repeat(np.array(keys, "i8"), counts))], names=["shingle", "n_shingles", "key"])
+                    [pa.array(np.concatenate(shared).view("i8")), pa.array(np.repeat(np.array(sizes, "i4"), counts)),
+                     pa.array(np.repeat(np.array(keys, "i8"), counts))], names=["shared", "n_shingles", "key"])
 
-    return documents.select("text").mapInArrow(run, "shingle long, n_shingles int, key long")
+    return documents.select("text").mapInArrow(run, "shared long, n_shingles int, key long")
 
 
 def similar_sizes(small: int, large: int, percent: int) -> bool:
@@ -154,39 +163,33 @@ def neighbours(rows: DataFrame, percent: int) -> DataFrame:
     """Candidate links ``a``, ``b`` between sets from their prefix rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
-        for (shingle,), same in _streamed(batches, "shingle"):
+        for _, same in _streamed(batches, "shared"):
             held, first, last = [], None, None
             for _, size, key in same:
                 if key == last:  # a copy from another task
                     continue
                 last = key
                 if first is not None:  # a large group: all point at its first set
-                    found.append((first, key, 0))
+                    found.append((first, key))
                 elif len(held) == GROUP:
                     first = held[0][1]
-                    found += [(first, k, 0) for _, k in [*held[1:], (size, key)]]
+                    found += [(first, k) for _, k in [*held[1:], (size, key)]]
                 else:
                     held.append((size, key))
                 if len(found) > 50_000:
                     yield _links(found)
                     found = []
             if first is None:
-                found += [(min(a, b), max(a, b), 1 << (shingle & 3)) for i, (m, a) in enumerate(held)
-                          for n, b in held[i + 1:] if similar_sizes(m, n, percent)]
+                found += [(a, b) for i, (m, a) in enumerate(held) for n, b in held[i + 1:] if similar_sizes(m, n, percent)]
         yield _links(found)
 
-    ordered = rows.repartition("shingle").sortWithinPartitions("shingle", "n_shingles", "key")
-    links = ordered.mapInArrow(run, "a long, b long, orders int")
-    every = (1 << len(ORDERS)) - 1
-    # 0 marks a pointer, which stands on its own; pairs need every order.
-    return links.groupBy("a", "b").agg(F.bit_or("orders").alias("orders"), F.min("orders").alias("pointer")).filter(
-        (F.col("pointer") == 0) | (F.col("orders") == every)).select("a", "b")
+    ordered = rows.repartition("shared").sortWithinPartitions("shared", "n_shingles", "key")
+    return ordered.mapInArrow(run, "a long, b long")
 
 
-def _links(found: list[tuple]) -> pa.RecordBatch:
-    a, b, orders = zip(*set(found), strict=True) if found else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(orders, pa.int32())],
-                                      names=["a", "b", "orders"])
+def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*set(found), strict=True) if found else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
 def forest(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -306,8 +309,8 @@ def _grouped(documents: DataFrame, length: int, percent: int) -> DataFrame:
     bands = bands_of(frequencies(documents, length))
     sets = written(describe(documents, length), "shingle_sets")
     classes = sets.filter("doc_id is not null and key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
-    prefix = prefix_rows(documents.filter("doc_id is not null"), bands, length, percent)
-    groups = components(candidates(components(neighbours(prefix, percent)), classes, sets, percent))
+    rows = prefix_rows(documents.filter("doc_id is not null"), bands, length, percent)
+    groups = components(candidates(components(neighbours(rows, percent)), classes, sets, percent))
     linked = components(verified(groups, classes, documents, length, percent))
     joined = classes.join(linked, F.col("key") == F.col("node"), "left").select(
         "key", "first", F.coalesce("component", "key").alias("component"))

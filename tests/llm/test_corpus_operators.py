@@ -286,6 +286,28 @@ def test_only_sets_that_may_be_similar_are_compared_whole(spark, monkeypatch):
     assert compared == [2]
 
 
+@pytest.mark.parametrize("percent", [50, 66, 67, 80, 85, 95])
+def test_similar_sets_share_prefix_hashes(percent):
+    rng = np.random.default_rng(percent)
+    bands = rng.integers(0, 3, jaccard_join.COUNTERS).astype("u1")
+    for shared in [*range(1, 60), 400]:
+        most = shared * (100 - percent) // percent  # shingles in which similar sets can differ
+        for own in {0, 1, most // 2, most} if most else ():
+            for _ in range(20):
+                values = np.unique(rng.integers(0, 1 << 63, shared + most).astype("u8"))
+                rng.shuffle(values)
+                one, two = (np.sort(np.concatenate([values[:shared], v])) for v in np.split(values[shared:], [own]))
+                assert len(np.intersect1d(*(jaccard_join.prefix(s, bands, percent) for s in (one, two))))
+
+
+def test_a_common_phrase_makes_no_neighbourhood(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "GROUP", 4)
+    texts = [" ".join(["this page was printed", *(f"own{i}x{k}" for k in range(96))]) for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    equally_frequent = np.zeros(jaccard_join.COUNTERS, "u1")
+    assert jaccard_join.neighbours(jaccard_join.prefix_rows(docs, equally_frequent, 4, 85), 85).count() == 0
+
+
 def test_parities_never_part_similar_sets():
     rng = np.random.default_rng(5)
     for size in (1, 7, 63, 64, 65, 130, 1030, 70_000):
