@@ -16,14 +16,14 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (GBTClassifier, MultilayerPerceptronClassifier,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimforge.operators.network import NetworkClassifier
 from claimforge.operators.quantiles import exact_quantiles
 from claimforge.operators.scoring import SCORING_FEATURES, scoring_features
 from claimforge.operators.series import in_blocks
@@ -100,9 +100,8 @@ def train_neural_classifier(spark: SparkSession, base: str, as_of=None, out_dir:
     """Feed-forward network 10-512-256-128-64-2 (softmax output), trained
     with L-BFGS for ``max_iter`` iterations (more iterations overfit the
     small, imbalanced training sets)."""
-    est = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label",
-                                         layers=[len(SCORING_FEATURES), 512, 256, 128, 64, 2],
-                                         maxIter=max_iter, blockSize=256, seed=42)
+    est = NetworkClassifier(featuresCol="features", labelCol="label", layers=[len(SCORING_FEATURES), 512, 256, 128, 64, 2],
+                            maxIter=max_iter, seed=42)
     return _fit_and_score(spark, Tables(spark, base), est, "neural_classifier", as_of, out_dir)
 
 
