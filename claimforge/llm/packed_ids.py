@@ -21,22 +21,27 @@ separate documents, in a fixed order; a null id comes first.
 from __future__ import annotations
 
 import string
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from claimforge.llm.runs import RunMemo, split_words, task_tokenizer
-from claimforge.llm.tables import written
+from claimforge.llm.runs import RunMemo, task_tokenizer
+from claimforge.llm.tables import slices, written
 from claimforge.session import run_dir
 
 BLOCK_IDS = 1 << 20
+# Larger slices repeat more of their words, but take more memory.
+SLICE_BYTES = 1 << 23
 
 
 def width(vocabulary: int) -> int:
@@ -61,19 +66,49 @@ def unpack(packed: bytes, bits: int, start: int, count: int) -> np.ndarray:
     return (spread.astype("<u4") << np.arange(bits, dtype="<u4")).sum(axis=1, dtype="<u4")
 
 
-def word_parts(word: str) -> list[str]:
-    """A word of letters and the signs that follow it, which the tokenizer splits anyway."""
-    letters = word.rstrip(string.punctuation)
-    if not letters.isalpha():
-        return [word]
-    signs = word[len(letters):]
-    letters = letters.lower() if letters.isascii() else letters
-    return [letters, signs] if signs else [letters]
+def word_parts(words: pa.LargeStringArray) -> pa.LargeStringArray:
+    """Two values for each word: its letters and the signs that follow them,
+    which the tokenizer splits anyway.  Other words stay whole, with nothing after them."""
+    letters = pc.utf8_rtrim(words, characters=string.punctuation)
+    # A last letter that the tokenizer turns into a letter and a mark is not cut from signs, which it joins to the mark.
+    last = pc.utf8_slice_codeunits(letters, -1).dictionary_encode()
+    stays = pa.array([unicodedata.normalize("NFC", c).lower().isalpha() for c in last.dictionary.to_pylist()], pa.bool_())
+    plain = pc.and_(pc.utf8_is_alpha(letters), stays.take(last.indices))
+    words = pc.if_else(pc.and_(plain, pc.string_is_ascii(words)), pc.ascii_lower(words), words)
+    starts = value_bounds(words)
+    cuts = np.empty(2 * len(words) + 1, "<i8")
+    cuts[::2] = starts
+    cuts[1::2] = starts[:-1] + pc.binary_length(pc.if_else(plain, letters, words)).to_numpy()
+    return cut_at(words, cuts)
+
+
+def value_bounds(values: pa.Array) -> np.ndarray:
+    """Where each value of a large string or binary array begins in its bytes, and where the last one ends."""
+    return np.frombuffer(values.buffers()[1], "<i8", len(values) + 1, 8 * values.offset)
+
+
+def cut_at(values: pa.Array, cuts: np.ndarray) -> pa.Array:
+    """The bytes of all ``values``, not copied but cut at other places."""
+    return pa.Array.from_buffers(values.type, len(cuts) - 1, [None, pa.py_buffer(cuts), values.buffers()[2]])
+
+
+def text_ids(texts: pa.Array, parts: RunMemo) -> list[bytes]:
+    """The packed ids of every text, null read as empty.
+
+    Arrow numbers the different words, so only these are looked up one by one."""
+    if not len(texts):
+        return []
+    words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+    places = words.flatten().dictionary_encode()
+    halves = word_parts(places.dictionary).dictionary_encode()
+    ids = pa.array(parts.of_runs(halves.dictionary.to_pylist()), pa.large_binary()).take(halves.indices)
+    ids = cut_at(ids, value_bounds(ids)[::2].copy()).take(places.indices)
+    return cut_at(ids, value_bounds(ids)[words.offsets.to_numpy()]).to_pylist()
 
 
 @lru_cache(maxsize=2)
 def _encoder(tokenizer: str) -> RunMemo:
-    """Ids by word for a lower-casing tokenizer that drops white space and marks word ends."""
+    """Ids by part of a word for a lower-casing tokenizer that drops white space and marks word ends."""
     model = task_tokenizer(tokenizer)
     ends = np.zeros(model.get_vocab_size(), bool)
     ends[[i for token, i in model.get_vocab().items() if token.endswith("</w>")]] = True
@@ -81,25 +116,29 @@ def _encoder(tokenizer: str) -> RunMemo:
     def each(words: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<i4").tobytes() for e in model.encode_batch_fast(words, add_special_tokens=False)]
 
-    def together(words: list[str]) -> list[bytes]:
+    def together(words: list[str], by: Tokenizer) -> list[bytes]:
         """One call for many words of letters, cut at the word ends."""
-        ids = np.array(model.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<i4")
+        ids = np.array(by.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<i4")
         cuts = 4 * (np.flatnonzero(ends[ids]) + 1)
         if len(cuts) != len(words):  # the tokenizer's idea of a letter differs
             return each(words)
         packed, cuts = ids.tobytes(), cuts.tolist()
         return [packed[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
 
+    # Lower-case ASCII letters need neither normalising nor a split pattern, which take half of the time.
+    bare = Tokenizer(model.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+
     def encode_many(words: list[str]) -> list[bytes]:
-        plain = [w for w in words if w.isalpha()]
+        letters = [w for w in words if w.isalpha()]
         other = [w for w in words if not w.isalpha()]
         known = dict(zip(other, each(other), strict=True))
-        for i in range(0, len(plain), 1000):
-            known.update(zip(plain[i:i + 1000], together(plain[i:i + 1000]), strict=True))
+        for some, by in (([w for w in letters if w.isascii()], bare), ([w for w in letters if not w.isascii()], model)):
+            for i in range(0, len(some), 100):
+                known.update(zip(some[i:i + 100], together(some[i:i + 100], by), strict=True))
         return [known[w] for w in words]
 
-    parts = RunMemo(encode_many, limit=500_000, split=word_parts)
-    return RunMemo(parts.of_texts, split=split_words)
+    return RunMemo(encode_many)
 
 
 def encode(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -111,8 +150,8 @@ def encode(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     end = np.array([end_id], "<i4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            each = [ids + end for ids in _encoder(tokenizer).of_texts(batch.column("text").to_pylist())]
+        for batch in slices(batches, "text", SLICE_BYTES):
+            each = [ids + end for ids in text_ids(batch.column("text"), _encoder(tokenizer))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(i) // 4 for i in each], pa.int64()),
                  pa.array([zlib.crc32(i) for i in each], pa.int64()),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import chain
 
 import numpy as np
@@ -24,13 +24,6 @@ WHITE_SPACE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(
 split_runs = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
 
 
-def split_words(text: str) -> list[str]:
-    """Words between white space, which itself is dropped."""
-    if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # str.split takes these for white space
-        return [w for w in (r.lstrip(WHITE_SPACE) for r in split_runs(text)) if w]
-    return text.split()
-
-
 def task_tokenizer(tokenizer: str) -> Tokenizer:
     """The tokenizer of a JSON text for use inside a task: whole texts, and no
     threads of its own, as Spark's tasks already take every core."""
@@ -68,14 +61,22 @@ class RunMemo:
                 group, size = [], 0
         return out + self._group(group)
 
+    def of_runs(self, runs: list[str]) -> list[bytes]:
+        """The packed ids of every run."""
+        return list(map(self._knowing(runs).__getitem__, runs))
+
     def _group(self, texts: list[str]) -> list[bytes]:
         runs = [self.split(text) for text in texts]
+        known = self._knowing(chain.from_iterable(runs))
+        return [b"".join(map(known.__getitem__, own)) for own in runs]
+
+    def _knowing(self, runs: Iterable[str]) -> dict[str, bytes]:
+        """The memo with all of ``runs`` in it."""
         if len(self.known) > self.limit:
             self.known = {}
-        known = self.known
-        new = list(set(chain.from_iterable(runs)).difference(known))
-        known.update(zip(new, self.encode_many(new), strict=True))
-        return [b"".join(map(known.__getitem__, own)) for own in runs]
+        new = list(set(runs).difference(self.known))
+        self.known.update(zip(new, self.encode_many(new), strict=True))
+        return self.known
 
 
 def int_lists(packed: list[bytes]) -> pa.Array:

@@ -8,9 +8,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -91,6 +93,27 @@ def test_packed_ids_hold_every_document_in_order(documents, nothing, rows):
     assert packed_ids.write_and_read(nothing, text, 2).count() == 0
 
 
+def test_only_different_words_are_taken_one_by_one():
+    text = tokenizer_file("word_bpe_49k.json").decode()
+    words, parts = [f"made{'up' * (i % 50)}, " for i in range(300_000)], packed_ids._encoder(text)
+    own = pa.array(["".join(words)])
+    packed_ids.text_ids(own[:0], parts)
+    tracemalloc.start()
+    ids, = packed_ids.text_ids(own, parts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids == np.array(Tokenizer.from_str(text).encode("".join(words), add_special_tokens=False).ids, "<i4").tobytes()
+    assert most < len(ids) + 30 * len(words)  # a Python string for every word takes over 50 bytes
+
+
+def test_signs_after_letters_that_become_marks():
+    text = tokenizer_file("word_bpe_49k.json").decode()
+    library, words = Tokenizer.from_str(text), ["İ.", "aİ!", "\u0958.", "x\ufb4c,", "É.", "ß***", "a\u0301.", "ABC's.", "\u00a0a.\u2003b"]
+    found_ids = packed_ids.text_ids(pa.array([*words, " ".join(words), None]), packed_ids._encoder(text))
+    for own, ids in zip([*words, " ".join(words), ""], found_ids, strict=True):
+        assert np.frombuffer(ids, "<i4").tolist() == library.encode(own, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 32])
 def test_unpacking_any_range(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001, dtype="u8").astype("u4")
