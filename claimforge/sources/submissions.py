ingest_batch_submissions: fetch and parse the texts once

Symptom: The ingest shuffled many times the data it read, and most of its CPU time went into parsing JSON.
Evidence: Claims, lines, quarantine and the returned outcomes each ran the plan of the texts again, with its aggregate and join: 10 exchanges and 5 sort-merge joins in one run.
Fix: Parsed submissions are written once to a table in the shared folder. All outputs read the columns they need from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2173 -> 710 s, shuffle 8.09 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 1.58 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 10731 -> 2896 s, shuffle 48.77 -> 12.19 GB, spill 0.00 -> 0.00 GB, read 13.53 -> 9.58 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimforge.functions import blank
+from claimforge.session import run_dir
 from claimforge.sources.schemas import CLAIM_LINES, CLAIMS
 
 LINE_ITEM = T.StructType([f for f in CLAIM_LINES.fields if f.name != "claim_id"])
@@ -57,7 +58,17 @@ def stage_submissions(parsed: DataFrame, out_dir: str) -> None:
     parsed.filter(~F.col("parsed")).select("raw").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
 
+def stored(parsed: DataFrame) -> DataFrame:
+    """``parsed`` as a table in the shared folder, so that several outputs read it
+    without fetching and parsing the texts again.  A parsed record is kept without
+    its text, and a text that does not parse without its record."""
+    path = run_dir(parsed.sparkSession, "parsed_submissions")
+    rows = parsed.select(F.when(~F.col("parsed"), F.col("raw")).alias("raw"), F.when(F.col("parsed"), F.col("r")).alias("r"), "parsed")
+    rows.write.parquet(path)
+    return parsed.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def ingest_submissions(texts: DataFrame, out_dir: str, text_col: str = "text") -> DataFrame:
-    p = parse_submissions(texts, text_col)
+    p = stored(parse_submissions(texts, text_col))
     stage_submissions(p, out_dir)
     return submission_outcomes(p)
