@@ -145,6 +145,18 @@ def test_a_backlog_is_counted_whole_whatever_the_order_of_its_files(spark, tmp_p
     assert stream(spark, str(tmp_path), out_dir=str(tmp_path / "out")).selectExpr(count).first()[0] == 4
 
 
+def test_sliding_rates_drop_expired_state_only_if_a_later_run_reads_it(spark, tmp_path):
+    # the last file repeats the id of the first one, long behind the newest event
+    base = newest_first(spark, tmp_path, "claim_events", [
+        [{"event_id": i % 3, "claim_id": i, "event_type": kind, "event_ts": NOON - dt.timedelta(days=40 * i), "ingested_at": NOON}]
+        for i, kind in enumerate(["claim_failed", "claim_completed", None, "claim_failed"])])
+    for files in 1, None:
+        own = sev.stream_sliding_rates(spark, base, max_files=files)
+        kept = sev.stream_sliding_rates(spark, base, out_dir=str(tmp_path / f"out{files}"), max_files=files)
+        _same(own, kept, ["window_start"])
+    assert [len({os.path.dirname(f) for f in rates.inputFiles()}) for rates in (own, kept)] == [1, 2]
+
+
 def test_a_backlog_of_logins_locks_out_whatever_the_order_of_its_files(spark, tmp_path):
     days = [[{"id": 10 * day + i, "user_id": user, "action_type": "LOGIN_FAILED", "created_at": NOON + dt.timedelta(days=-day, minutes=i)}
              for i in range(7)] for day, user in enumerate("abca")]
