op5_license_scan: split texts instead of extracting every word

Symptom: The licence scan took hundreds of CPU seconds for each GB of text.
Evidence: Both passes, counting template words and scanning, spent most of their CPU time in regexp_extract_all. On the same texts a split at the characters between words took about a fifth of its CPU time.
Fix: Words come from a split at everything that is not part of a word, without the empty strings at the ends. They are the same words as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 564 -> 322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4757 -> 1847 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 56 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 258 -> 192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -63,11 +63,12 @@ NOTICES = [Template(*t) for t in [
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
 ]]
 
-WORD = "[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
+BETWEEN_WORDS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
 
 def words_of(text: str) -> Column:
-    return F.regexp_extract_all(ascii_lower(F.coalesce(F.col(text), F.lit(""))), F.lit(WORD), F.lit(0))
+    """Lower-case words.  Splitting takes far less time than extracting every word by a pattern."""
+    return F.array_remove(F.split(ascii_lower(F.coalesce(F.col(text), F.lit(""))), BETWEEN_WORDS), "")
 
 
 def word_weights(documents: DataFrame, templates: list[Template]) -> dict[str, float]:

@@ -193,6 +193,16 @@ def test_licence_places(documents, nothing, spark):
     assert license_scan.scan(nothing).count() == 0
 
 
+def test_words_for_licences(spark):
+    texts = ["  --Under THE\tmit\x00license 2.0!", "...", " ", "", None, "a", "a ", "\x7f\u0130stanbul \u212aelvin\u00a0\u4e2d\U0001f600x [y]_Z`\u00c9T\u00c9"]
+    words = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select("doc_id", license_scan.words_of("text").alias("words"))
+    assert {r["doc_id"]: r["words"] for r in words.collect()} == {
+        i: ["".join(chr(ord(c) | 32) if "A" <= c <= "Z" else c for c in w) for w in re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", t or "")]
+        for i, t in enumerate(texts)}
+    # splitting gives the same words in less time
+    assert "regexp_extract_all" not in words._jdf.queryExecution().toString()
+
+
 def test_quality_measures(documents, nothing, rows):
     out = found(quality_rules.apply_rules(documents))
     for i, text in rows:
